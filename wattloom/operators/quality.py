@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from wattloom.functions.numbers import floor_div, is_finite
-from wattloom.functions.sql import aggregate, assign, literal, quoted
+from wattloom.functions.sql import aggregate, assign, listed, literal, pick, quoted
 from wattloom.functions.times import MICROSECOND, from_micros, on_grid, to_micros
 from wattloom.operators.reshape import unpivot
 from wattloom.operators.series import AT, BEFORE, BY_TIME, Axis, neighbours, row_axis
@@ -109,3 +109,16 @@ def absent_step_ranges(df: DataFrame, keys: Sequence[str], step: timedelta, time
         steps="sum(_last - _first + 1)",
         off_grid_rows="sum(_strays)",
     ).drop("_run")
+
+
+def merge_stretches(df: DataFrame, keys: Sequence[str], longest_gap: timedelta) -> DataFrame:
+    """Merge each key's stretches, from ``first_seen`` to ``last_seen``, that overlap or lie at most a gap apart.
+
+    A key's rows meet in one task, so merge within days first where a series has many.
+    """
+    in_order = f"PARTITION BY {listed(keys)} ORDER BY first_seen, last_seen"
+    reached = f"max(last_seen) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    marked = assign(df, _breaks=f"first_seen > {reached} + {literal(longest_gap)}")
+    numbered = assign(marked, _stretch=f"count_if(_breaks) OVER ({in_order})")
+    merged = aggregate(numbered, [*keys, "_stretch"], first_seen="min(first_seen)", last_seen="max(last_seen)")
+    return merged.drop("_stretch")

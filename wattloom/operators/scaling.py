@@ -17,15 +17,13 @@ from wattloom.operators.statistics import summarize_columns
 SCALINGS = {"standard": ("standard",), "minmax": ("minmax",), "both": ("standard", "after_standard")}
 """Each scaling's stages, in the order they are applied."""
 
-
-def _moments(value: str) -> dict[str, str]:
-    return {
-        "n": f"count({value})",
-        "mean": f"avg({value})",
-        "deviation": f"stddev_pop({value})",
-        "low": f"min({value})",
-        "high": f"max({value})",
-    }
+_MOMENTS = {
+    "n": "count(value)",
+    "mean": "avg(value)",
+    "deviation": "stddev_pop(value)",
+    "low": "min(value)",
+    "high": "max(value)",
+}
 
 
 def fit_stages(train: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
@@ -34,7 +32,7 @@ def fit_stages(train: DataFrame, columns: Sequence[str], keys: Sequence[str] = (
     Nulls are skipped. A constant column gets scale 1; one without values gets null shift and scale.
     """
     moments = assign(
-        summarize_columns(train, keys, columns, _moments),
+        summarize_columns(train, keys, columns, _MOMENTS),
         mean="if(low = high, low, mean)",
         deviation="if(low = high OR deviation = 0, 1D, deviation)",
     )

@@ -14,6 +14,15 @@ QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 _BIN = "if(value = 0, 0, int(signum(value) * (70000 + floor(log2(abs(value)) * 64))))"
 
 
+def _cells(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """A row per value. One narrow aggregate over these is much faster than hundreds of aggregates side by side."""
+    return df.selectExpr(*map(quoted, keys), f"posexplode(array({listed(columns)})) AS (_column, value)")
+
+
+def _named(summary: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return assign(summary, feature=f"array({', '.join(map(literal, columns))})[_column]")
+
+
 def describe(
     df: DataFrame,
     keys: Sequence[str],
@@ -28,8 +37,7 @@ def describe(
     quantile. ``keep`` is applied to the small tables between the passes, for instance to store them.
     """
     series = [*keys, "_column"]
-    cells = df.selectExpr(*map(quoted, keys), f"posexplode(array({listed(columns)})) AS (_column, value)")
-    cells = assign(cells, _bin=_BIN)
+    cells = assign(_cells(df, keys, columns), _bin=_BIN)
     histogram = keep(_histogram(cells, series))
     moments = aggregate(
         histogram,
@@ -42,8 +50,7 @@ def describe(
         maximum="max(_high)",
     )
     summary = moments.join(_quantiles(cells, histogram, series, quantiles, keep), series, "left")
-    named = assign(summary, feature=f"array({', '.join(map(literal, columns))})[_column]")
-    return pick(named, *keys, "feature", "n", "mean", "std", "minimum", *quantiles, "maximum")
+    return pick(_named(summary, columns), *keys, "feature", "n", "mean", "std", "minimum", *quantiles, "maximum")
 
 
 def _histogram(cells: DataFrame, series: Sequence[str]) -> DataFrame:
@@ -101,12 +108,10 @@ def approximate_summary(value: str, quantiles: Mapping[str, float] = QUARTILES,
     }
 
 
-def summarize_columns(
-    df: DataFrame, keys: Sequence[str], columns: Sequence[str], summary: Callable[[str], Mapping[str, str]]
-) -> DataFrame:
-    """Apply the same named aggregates to many columns in one pass: a row per key and column (``feature``)."""
-    rows = []
-    for column in columns:
-        fields = ", ".join(f"{sql} AS {quoted(name)}" for name, sql in summary(quoted(column)).items())
-        rows.append(f"struct({literal(column)} AS feature, {fields})")
-    return aggregate(df, keys, _rows=f"array({', '.join(rows)})").selectExpr(*map(quoted, keys), "inline(_rows)")
+def summarize_columns(df: DataFrame, keys: Sequence[str], columns: Sequence[str], summary: Mapping[str, str]) -> DataFrame:
+    """Apply named aggregates of ``value`` to many columns in one pass: a row per key and column (``feature``)."""
+    cells = _cells(df, keys, columns)
+    if not keys:
+        # One null per column, so that an empty table still lists them all.
+        cells = cells.union(df.sparkSession.range(0, len(columns), 1, 1).selectExpr("int(id)", "double(NULL)"))
+    return pick(_named(aggregate(cells, [*keys, "_column"], **summary), columns), *keys, "feature", *summary)

@@ -45,4 +45,5 @@ def describe_features(spark: SparkSession, data_dir: str, *, settings: Settings
 
 def describe_features_approx(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Summarize each filled feature over all markets in one pass, with approximate quartiles."""
-    return summarize_columns(filled_rows(spark, data_dir, settings), [], all_features(settings), approximate_summary)
+    filled = filled_rows(spark, data_dir, settings)
+    return summarize_columns(filled, [], all_features(settings), approximate_summary("value"))

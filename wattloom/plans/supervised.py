@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -111,12 +112,12 @@ class Anchors:
             rows = stretch(rows, self.spans, MARKET, step)
         return resample(rows, MARKET, columns, step, forward_to_edges if feed in HOURLY_FEEDS else linear_to_edges)
 
-    def splits(self) -> DataFrame:
+    def splits(self, lag: timedelta = DAY) -> DataFrame:
         """Per market and split, the ``first_ts``, ``last_ts`` and ``row_count`` of the steps that have a lag."""
         settings = self.settings
         starts = [new_year(y, settings.time_zone) for y in (settings.first_year, settings.test_year, settings.years.stop)]
         bounds = ", ".join(
-            f"'{split}', greatest(span_start + {literal(DAY)}, {literal(start)}), "
+            f"'{split}', greatest(span_start + {literal(lag)}, {literal(start)}), "
             f"least(span_end, {literal(end - settings.step)})"
             for split, start, end in zip(("train", "test"), starts, starts[1:])
         )
@@ -128,16 +129,16 @@ class Anchors:
         priced = self._in_span(REALTIME_PRICES).dropna(subset=[target_feature(self.settings)])
         return self.splits().join(priced.select(*MARKET).distinct(), list(MARKET), "left_semi")
 
-    def supervised(self, features: Sequence[str]) -> DataFrame:
+    def supervised(self, features: Sequence[str], lag: timedelta = DAY) -> DataFrame:
         """Unscaled rows with ``split``, ``label``, their ``position`` among the split's ``row_count``, and features."""
-        steps = self.grid(DAY_AHEAD_PRICES).join(self.splits(), list(MARKET)).where("ts BETWEEN first_ts AND last_ts")
+        steps = self.grid(DAY_AHEAD_PRICES).join(self.splits(lag), list(MARKET)).where("ts BETWEEN first_ts AND last_ts")
         placed = assign(steps, position=f"(ts - first_ts) div {literal(self.settings.step)}")
         target = target_feature(self.settings)
         grids = [self.grid(REALTIME_PRICES, [target]).withColumnRenamed(target, "label")]
         for feed in list(self.rows)[1:]:
             if columns := [column for column in value_columns(self.rows[feed]) if column in features]:
                 grid = self.grid(feed, columns)
-                grids.append(assign(grid, ts=f"ts + {literal(DAY)}") if feed in REALTIME_FEEDS else grid)
+                grids.append(assign(grid, ts=f"ts + {literal(lag)}") if feed in REALTIME_FEEDS else grid)
         return pick(align(placed, grids, MARKET_TIME).dropna(subset=["label"]), *ROW, *PLACE, *features)
 
 
@@ -148,9 +149,11 @@ def filled_rows(spark: SparkSession, data_dir: str, settings: Settings) -> DataF
     return align(day_ahead.where(in_years("ts", settings.years, "UTC")), others, MARKET_TIME)
 
 
-def supervised_rows(spark: SparkSession, data_dir: str, features: Sequence[str], settings: Settings) -> DataFrame:
+def supervised_rows(
+    spark: SparkSession, data_dir: str, features: Sequence[str], settings: Settings, lag: timedelta = DAY
+) -> DataFrame:
     """See :meth:`Anchors.supervised`. Feeds that none of the features come from are not read."""
-    return Anchors.build(spark, data_dir, [*features, target_feature(settings)], settings).supervised(features)
+    return Anchors.build(spark, data_dir, [*features, target_feature(settings)], settings).supervised(features, lag)
 
 
 def with_split(rows: DataFrame, settings: Settings) -> DataFrame:

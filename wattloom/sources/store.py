@@ -118,6 +118,27 @@ class StoredTable(VersionedFolder):
         return _read_parquet(self.spark, self.current())
 
 
+def _narrowed(rows: DataFrame, where: str, among: DataFrame | None) -> DataFrame:
+    kept = rows.where(where)
+    return kept if among is None else pick(kept.join(among, among.columns, "left_semi"), *rows.columns)
+
+
+class AppendedTable(VersionedFolder):
+    """A table that only ever gains rows."""
+
+    def append_once(self, df: DataFrame, tag: str) -> DataFrame:
+        """Add the rows unless a write with this tag has finished, and return that write's rows as read back."""
+        commit = next((commit for commit in self.commits() if commit.tag == tag), None)
+        if commit is None:
+            with self.writing(tag, _CHANGES) as commit:
+                _write_parquet(df, commit.path)
+        return _read_parquet(self.spark, [commit])
+
+    def read(self, where: str = "true", among: DataFrame | None = None) -> DataFrame:
+        """All rows, or those that satisfy ``where`` and match a row of ``among``."""
+        return _narrowed(_read_parquet(self.spark, self.current()), where, among)
+
+
 class KeyedTable(VersionedFolder):
     """A table with one row per key, changed by appending the rows that differ.
 
@@ -153,10 +174,8 @@ class KeyedTable(VersionedFolder):
         narrow read shuffles little and skips files by their statistics.
         """
         current = self.current()
-        rows = _read_parquet(self.spark, current).where(where)
+        rows = _narrowed(_read_parquet(self.spark, current), where, among)
         columns = [column for column in rows.columns if column not in (DELETED, _VERSION)]
-        if among is not None:
-            rows = rows.join(among, among.columns, "left_semi")
         if len(current) > 1:
             rows = keep_last(rows, self.keys, [_VERSION])
         return pick(rows.where(f"NOT {DELETED}"), *columns)
