@@ -8,24 +8,25 @@ that one builds on, and ``$features`` stands for the list of feature names.
 from __future__ import annotations
 
 import re
+from functools import cache
 from importlib.resources import files
 
 from wattloom.feeds import all_features
 from wattloom.settings import DEFAULTS
 
-_FOLDERS = ("plans", "streaming")
 
+@cache
+def _texts() -> dict[str, str]:
+    found = (file for package in ("plans", "streaming") for file in (files("wattloom") / package / "sql").iterdir())
+    return {file.name.removesuffix(".sql"): file.read_text(encoding="utf-8") for file in found}
 
-def _text(name: str) -> str:
-    for folder in _FOLDERS:
-        file = files("wattloom") / folder / "sql" / f"{name}.sql"
-        if file.is_file():
-            return file.read_text(encoding="utf-8")
-    raise KeyError(f"no SQL definition named {name!r}")
+
+def names() -> list[str]:
+    return sorted(_texts())
 
 
 def _with_what_it_uses(name: str) -> dict[str, str]:
-    text, parts = _text(name), {}
+    text, parts = _texts()[name], {}
     for line in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE):
         for used in line.split(", "):
             parts |= _with_what_it_uses(used)

@@ -8,8 +8,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from wattloom.functions.numbers import floor_div
-from wattloom.functions.sql import aggregate, assign, pick, quoted
-from wattloom.functions.times import MICROSECOND, floor_time, from_micros, on_grid
+from wattloom.functions.sql import assign, pick, quoted
+from wattloom.functions.times import MICROSECOND, from_micros, on_grid
 from wattloom.operators.series import AT, BY_TIME, Axis, Point, first_point, neighbours, own_point, time_axis
 from wattloom.settings import WEEK
 
@@ -29,11 +29,6 @@ def forward(at: str, before: Point, after: Point) -> str:
     return before.value
 
 
-def forward_to_edges(at: str, before: Point, after: Point) -> str:
-    """Like :func:`forward`, but level before the first value too."""
-    return f"coalesce({before.value}, {after.value})"
-
-
 def backward(at: str, before: Point, after: Point) -> str:
     """The nearest later value."""
     return f"if({before.at} = {at}, {before.value}, {after.value})"
@@ -110,18 +105,6 @@ def _around(at: str, left: Point, right: Point) -> tuple[Point, Point]:
     return before, Point(*(f"if({early}, {own}, {later})" for own, later in zip(left, right)))
 
 
-def stretch(df: DataFrame, spans: DataFrame, keys: Sequence[str], step: timedelta, time: str = "ts") -> DataFrame:
-    """Add empty rows so that each series' grid covers its span, from ``span_start`` to ``span_end``.
-
-    A series whose own grid lies wholly outside its span says nothing about it, and is left alone.
-    """
-    own = aggregate(df, keys, _start=floor_time(f"min({quoted(time)})", step), _end=f"max({quoted(time)})")
-    overlapping = own.join(spans, list(keys)).where("_start <= span_end AND _end >= span_start")
-    ends = "array(if(span_start < _start, span_start, NULL), if(span_end > _end, span_end, NULL))"
-    added = overlapping.selectExpr(*map(quoted, keys), f"explode({ends}) AS {quoted(time)}")
-    return df.unionByName(added.where(f"{quoted(time)} IS NOT NULL"), allowMissingColumns=True)
-
-
 def explode_range(df: DataFrame, first: str, last: str, name: str) -> DataFrame:
     """Repeat each row for every integer from ``first`` to ``last``, without ever building one long array."""
     pieces = assign(df, _piece=f"explode(if({first} <= {last}, sequence({first}, {last}, {_STEPS_PER_ARRAY}), NULL))")

@@ -91,6 +91,10 @@ class Scalers:
         """Scale the columns in place. Values beyond the fitted range are not clipped."""
         return assign(df, **{column: self.scaled(scaling, column, fill_with_mean) for column in columns})
 
+    def undo(self, df: DataFrame, scaling: str, columns: Sequence[str]) -> DataFrame:
+        """The inverse of :meth:`apply`."""
+        return assign(df, **{column: self.unscaled(scaling, column, quoted(column)) for column in columns})
+
 
 def undo_stages(value: str, stages: str) -> str:
     """SQL that undoes stages given as data, an ``array<struct<shift, scale>>``, last stage first."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.feeds import DAY_AHEAD_PRICES, LOAD_FORECASTS, MARKET_TIME, REALTIME_FEEDS, Feed
 from wattloom.functions.names import feature_name_sql
+from wattloom.plans.features import FEATURE_STAGE, aligned_features, read_feeds, value_columns
 from wattloom.plans.lines import market_clock, read_feed, wide_table
 from wattloom.settings import DEFAULTS, Settings
 from wattloom.sources.csv_export import read_flat_csv, read_two_header_csv, write_flat_csv, write_two_header_csv
@@ -46,4 +47,15 @@ def offset_csv_exchange(
 ) -> DataFrame:
     """Write load forecasts as time-sorted CSV with local UTC offsets, and read them back to the same instants."""
     folder = _export(spark, data_dir, out_dir, LOAD_FORECASTS, settings)
-    return read_flat_csv(spark, folder, list(LOAD_FORECASTS.columns(settings)))
+    return read_flat_csv(spark, folder, list(LOAD_FORECASTS.columns(settings)), with_places=True)
+
+
+def feature_csv_exchange(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Write the feature table as a CSV per market in UTC, for notebooks on one machine, and read it back."""
+    table = materialize(aligned_features(read_feeds(spark, data_dir, settings), settings), FEATURE_STAGE)
+    features = value_columns(table)
+    with VersionedFolder(spark, f"{output_folder(spark, out_dir)}/csv/{FEATURE_STAGE}").writing() as commit:
+        write_flat_csv(table, commit.path, dict(zip(features, features)), wall_time="ts")
+    return read_flat_csv(spark, commit.path, features)

@@ -2,30 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import partial
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattloom.feeds import (
-    ALL_FEEDS,
-    DAY_AHEAD_PRICES,
-    HOURLY_FEEDS,
-    MARKET,
-    MARKET_TIME,
-    REALTIME_FEEDS,
-    WEATHER,
-    Feed,
-)
-from wattloom.functions.sql import assign, quoted
-from wattloom.functions.times import from_micros, in_years, on_grid
-from wattloom.operators.fill import fill, forward, linear, resample
+from wattloom.feeds import ALL_FEEDS, DAY_AHEAD_PRICES, HOURLY_FEEDS, MARKET, MARKET_TIME, REALTIME_FEEDS, WEATHER, Feed
+from wattloom.functions.sql import aggregate, assign, literal, quoted
+from wattloom.functions.times import floor_time, from_micros, new_year, on_grid
+from wattloom.operators.fill import fill, forward, linear
+from wattloom.operators.grid import Track, sample_on_grid
 from wattloom.operators.quality import profile_null_runs
-from wattloom.operators.reshape import align, union_by_name
+from wattloom.operators.reshape import union_by_name
+from wattloom.operators.series import time_axis
 from wattloom.plans.lines import read_feed, wide_table
-from wattloom.plans.weather import screened_weather, weather_grid
+from wattloom.plans.weather import screened_readings, weather_knots
 from wattloom.session import concurrently
-from wattloom.settings import DEFAULTS, Settings
+from wattloom.settings import DEFAULTS, WEEK, Settings
 from wattloom.sources.scratch import materialize, output_folder
 from wattloom.sources.store import StoredTable
 
@@ -34,21 +28,22 @@ FEATURE_STAGE = "feature_table"
 ByFeed = Mapping[Feed, DataFrame]
 
 
-def read_feeds(spark: SparkSession, data_dir: str, settings: Settings, feeds: tuple[Feed, ...] = ALL_FEEDS) -> ByFeed:
-    """The raw lines of several feeds, with their columns and types checked."""
-    return dict(zip(feeds, concurrently(spark, *(partial(read_feed, spark, data_dir, f, settings) for f in feeds))))
+def for_each_feed(spark: SparkSession, feeds: Iterable[Feed], build: Callable[[Feed], DataFrame]) -> ByFeed:
+    """Build a table per feed, side by side."""
+    feeds = list(feeds)
+    return dict(zip(feeds, concurrently(spark, *(partial(build, feed) for feed in feeds))))
 
 
-def consolidate_feeds(lines: ByFeed, settings: Settings) -> ByFeed:
-    """Consolidate feeds side by side into scratch storage, without their reports and exports."""
+def read_feeds(spark: SparkSession, data_dir: str, settings: Settings, feeds: Iterable[Feed] = ALL_FEEDS) -> ByFeed:
+    """The raw lines of several feeds, with their columns and types checked."""
+    return for_each_feed(spark, feeds, lambda feed: read_feed(spark, data_dir, feed, settings))
 
-    def consolidate(feed: Feed) -> DataFrame:
-        if feed == WEATHER:
-            return weather_grid(screened_weather(lines[feed], settings)[0], settings)
-        return materialize(wide_table(lines[feed], feed, settings), feed.table)
 
-    spark = next(iter(lines.values())).sparkSession
-    return dict(zip(lines, concurrently(spark, *(partial(consolidate, feed) for feed in lines))))
+def consolidated(lines: DataFrame, feed: Feed, settings: Settings, columns: list[str] | None = None) -> DataFrame:
+    """A feed's wide table, or some of its columns. Weather has only the steps that a line needs to pass through."""
+    if feed == WEATHER:
+        return weather_knots(screened_readings(lines, settings)[0], settings, columns)
+    return wide_table(lines, feed, settings, columns)
 
 
 def value_columns(table: DataFrame) -> list[str]:
@@ -56,55 +51,97 @@ def value_columns(table: DataFrame) -> list[str]:
     return [column for column in table.columns if column not in MARKET_TIME]
 
 
-def under_feature_names(table: DataFrame, feed: Feed, settings: Settings) -> DataFrame:
-    """A consolidated table, or some of its columns, named as in the feature table."""
+def _filled_in_place(table: DataFrame, feed: Feed, settings: Settings) -> DataFrame:
+    """A consolidated table under its feature names, with nulls filled from its own other rows."""
     names = [f"{quoted(c)} AS {quoted(name)}" for name, c in feed.features(settings).items() if c in table.columns]
-    return table.selectExpr(*MARKET_TIME, *names)
-
-
-def realtime_on_grid(table: DataFrame, settings: Settings) -> DataFrame:
-    """A real-time table's on-grid rows, their nulls interpolated in time over all its rows, off-grid ones too."""
-    return fill(table, MARKET, value_columns(table), linear).where(on_grid("ts", settings.step))
-
-
-def align_feeds(tables: ByFeed, settings: Settings) -> DataFrame:
-    """Join consolidated tables: one row per market and day-ahead step within the study's years in UTC.
-
-    Hourly values are carried forward. A feed without a row at a step leaves nulls there. The years are cut
-    last, as rows beyond them anchor fills.
-    """
-    grids = []
-    for feed in ALL_FEEDS:
-        table = under_feature_names(tables[feed], feed, settings)
-        if feed in HOURLY_FEEDS:
-            table = resample(table, MARKET, value_columns(table), settings.step, forward)
-        elif feed in REALTIME_FEEDS:
-            table = realtime_on_grid(table, settings)
-        grids.append(table)
-    return align(grids[0], grids[1:], MARKET_TIME).where(in_years("ts", settings.years, "UTC"))
-
-
-def realtime_null_runs(tables: ByFeed) -> DataFrame:
-    """Per market and real-time column: its nulls, their runs, and the length and ends of the longest run."""
-    profiles = (profile_null_runs(tables[feed], MARKET, value_columns(tables[feed])) for feed in REALTIME_FEEDS)
-    ends = assign(union_by_name(profiles), run_start=from_micros("first_at"), run_end=from_micros("last_at"))
+    table = table.selectExpr(*MARKET_TIME, *names)
+    columns, is_step = value_columns(table), on_grid("ts", settings.step)
+    if feed in REALTIME_FEEDS:
+        return fill(table, MARKET, columns, linear).where(is_step)
+    if feed in HOURLY_FEEDS:
+        usable = assign(table, **{column: f"if({is_step}, {quoted(column)}, NULL)" for column in columns})
+        return fill(usable, MARKET, columns, forward, time_axis(chunk=4 * WEEK))
+    return table
+
+
+def _spans(day_ahead: DataFrame, settings: Settings) -> DataFrame:
+    first, last = new_year(settings.years.start, "UTC"), new_year(settings.years.stop, "UTC") - settings.step
+    spans = aggregate(
+        day_ahead,
+        MARKET,
+        span_start=f"greatest({floor_time('min(ts)', settings.step)}, {literal(first)})",
+        span_end=f"least({floor_time('max(ts)', settings.step)}, {literal(last)})",
+    )
+    return spans.where("span_start <= span_end")
+
+
+@dataclass(frozen=True)
+class Anchors:
+    """Each feed's stored rows, ready to be sampled, and each market's span: its day-ahead steps in the UTC years."""
+
+    rows: ByFeed
+    spans: DataFrame
+    settings: Settings
+
+    @classmethod
+    def build(
+        cls, spark: SparkSession, feeds: Iterable[Feed], table_of: Callable[[Feed], DataFrame], settings: Settings
+    ) -> Anchors:
+        """Prepare feeds, among them day-ahead prices, from the consolidated tables that ``table_of`` gives."""
+
+        def anchors_of(feed: Feed) -> DataFrame:
+            return materialize(_filled_in_place(table_of(feed), feed, settings), feed.table)
+
+        rows = for_each_feed(spark, feeds, anchors_of)
+        return cls(rows, materialize(_spans(rows[DAY_AHEAD_PRICES], settings), "spans"), settings)
+
+    def table(self) -> DataFrame:
+        """The feature table. Nulls remain where a real-time feed has no row, and beyond any feed's own ends."""
+        methods = dict.fromkeys(HOURLY_FEEDS, "forward") | dict.fromkeys(REALTIME_FEEDS, "exact") | {WEATHER: "linear"}
+        tracks = [Track(rows, methods[feed]) for feed, rows in self.rows.items()]
+        # Chunks of four weeks, so that storing the table by market makes few files.
+        grid = sample_on_grid(self.spans, tracks, MARKET, self.settings.step, 4 * self.settings.week_steps)
+        return grid.drop("span_start", "span_end")
+
+
+def aligned_features(lines: ByFeed, settings: Settings) -> DataFrame:
+    """The feature table of raw lines, with nothing reported."""
+    spark = lines[DAY_AHEAD_PRICES].sparkSession
+    return Anchors.build(spark, lines, lambda feed: consolidated(lines[feed], feed, settings), settings).table()
+
+
+def realtime_null_runs(tables: Iterable[DataFrame]) -> DataFrame:
+    """Per market and column of consolidated tables: its nulls, their runs, and the longest run's length and ends."""
+    profiles = union_by_name(profile_null_runs(table, MARKET, value_columns(table)) for table in tables)
+    ends = assign(profiles, run_start=from_micros("first_at"), run_end=from_micros("last_at"))
     return ends.drop("row_count", "first_at", "last_at")
 
 
-def store_feature_table(tables: ByFeed, out_dir: str, settings: Settings, tag: str = "") -> DataFrame:
+def store_feature_table(
+    spark: SparkSession, table_of: Callable[[Feed], DataFrame], out_dir: str, settings: Settings, tag: str = ""
+) -> DataFrame:
     """Store the feature table, a folder per market, with the report on real-time gaps, and return the table."""
-    spark = tables[DAY_AHEAD_PRICES].sparkSession
     report = StoredTable(spark, f"{out_dir}/reports/realtime_null_runs")
-    # Gathering each market's quarters keeps the files few without giving a whole market to one task.
-    quarters = assign(align_feeds(tables, settings), _quarter="trunc(date(ts), 'quarter')")
-    rows = quarters.repartition(*MARKET, "_quarter").drop("_quarter").sortWithinPartitions(*MARKET_TIME)
-    table = StoredTable(spark, f"{out_dir}/{FEATURE_STAGE}")
-    return table.replace(rows, MARKET, tag, along_with=[lambda: report.replace(realtime_null_runs(tables))])
+    return StoredTable(spark, f"{out_dir}/{FEATURE_STAGE}").replace(
+        Anchors.build(spark, ALL_FEEDS, table_of, settings).table(),
+        MARKET,
+        tag,
+        along_with=[lambda: report.replace(realtime_null_runs(map(table_of, REALTIME_FEEDS)))],
+    )
 
 
 def feature_table(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Align prices, loads, forecasts and weather on each market's grid, as one flat stored table."""
-    tables = consolidate_feeds(read_feeds(spark, data_dir, settings), settings)
-    return store_feature_table(tables, output_folder(spark, out_dir), settings)
+    """Align prices, loads, forecasts and weather on each market's grid, as one flat stored table.
+
+    Hourly values are carried forward. Real-time nulls are interpolated in time over all the feed's rows, off-grid
+    ones too. Rows beyond the study's years still anchor these fills.
+    """
+
+    @cache
+    def table_of(feed: Feed) -> DataFrame:
+        table = consolidated(read_feed(spark, data_dir, feed, settings), feed, settings)
+        return materialize(table, feed.table) if feed in REALTIME_FEEDS else table
+
+    return store_feature_table(spark, table_of, output_folder(spark, out_dir), settings)

@@ -11,7 +11,7 @@ from wattloom.feeds import LOAD_FORECASTS, MARKET, MARKET_TIME, REALTIME_PRICES,
 from wattloom.functions.sql import aggregate, assign, listed, literal, pick
 from wattloom.operators.changes import changed_rows
 from wattloom.operators.reshape import union_by_name
-from wattloom.plans.features import ByFeed, align_feeds, consolidate_feeds, read_feeds, value_columns
+from wattloom.plans.features import ByFeed, aligned_features, read_feeds, value_columns
 from wattloom.plans.lines import read_feed, winning_lines
 from wattloom.settings import DEFAULTS, Settings
 from wattloom.sources.scratch import materialize, output_folder
@@ -92,7 +92,7 @@ def refresh_features(table: KeyedTable, all_lines: ByFeed, new_lines: ByFeed, de
     """
     markets = materialize(union_by_name(lines.select(*MARKET) for lines in new_lines.values()).distinct(), "markets")
     touched = {feed: lines.join(markets, list(MARKET), "left_semi") for feed, lines in all_lines.items()}
-    rows = assign(align_feeds(consolidate_feeds(touched, settings), settings), first_delivery=literal(delivery))
+    rows = assign(aligned_features(touched, settings), first_delivery=literal(delivery))
     if table.exists():
         rows = changed_rows(rows, table.read(among=markets), MARKET_TIME, keep_old=["first_delivery"])
     table.upsert(rows)

@@ -8,7 +8,7 @@ from wattloom.feeds import LOAD_FORECASTS, MARKET, MARKET_TIME, REALTIME_LOADS,
 from wattloom.functions.sql import aggregate, assign, literal, pick, quoted
 from wattloom.functions.times import floor_time
 from wattloom.operators.dedup import keep_last
-from wattloom.operators.fill import backward, forward, linear
+from wattloom.operators.fill import backward, forward, linear, resample
 from wattloom.operators.metrics import forecast_errors
 from wattloom.operators.reshape import pivot_wide, wide_column
 from wattloom.operators.scaling import fit_stages
@@ -80,3 +80,9 @@ def load_forecast_error_by_lead(spark: SparkSession, data_dir: str, *, settings:
         .selectExpr("market_id", "lead_days", f"stack({len(settings.zones)}, {zones}) AS (zone, predicted, actual)")
     )
     return forecast_errors(pairs.dropna(), [*ZONE, "lead_days"], ["pairs", "bias", "mae", "mse"])
+
+
+def upsample_load_forecast(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """Carry the latest hourly load forecasts forward to every step, out to the last hour that is forecast."""
+    table = wide_table(read_feed(spark, data_dir, LOAD_FORECASTS, settings), LOAD_FORECASTS, settings)
+    return resample(table, MARKET, list(LOAD_FORECASTS.columns(settings)), settings.step, forward)

@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattloom.feeds import DAY_AHEAD_PRICES, REALTIME_PRICES, SOURCE_ORDER, ZONE, ZONE_TIME, Feed
+from wattloom.feeds import DAY_AHEAD_PRICES, MARKET, REALTIME_PRICES, SOURCE_ORDER, ZONE, ZONE_TIME, Feed
 from wattloom.functions.sql import aggregate, assign, pick
 from wattloom.functions.times import floor_time, on_grid
 from wattloom.operators.asof import join_as_of
 from wattloom.operators.dedup import keep_last
-from wattloom.operators.fill import fill, forward, linear, linear_to_edges, resample, stretch
-from wattloom.operators.reshape import align
-from wattloom.plans.lines import accepted_lines, read_feed, winning_lines
+from wattloom.operators.fill import fill, linear, resample
+from wattloom.operators.grid import Track, sample_on_grid
+from wattloom.plans.lines import accepted_lines, read_feed, wide_table, winning_lines
 from wattloom.session import concurrently
-from wattloom.settings import DEFAULTS, HOUR, Settings
+from wattloom.settings import DAY, DEFAULTS, HOUR, Settings
 from wattloom.sources.scratch import materialize
 
 _PRICE_NAMES = {DAY_AHEAD_PRICES: "day_ahead", REALTIME_PRICES: "realtime"}
@@ -35,7 +35,7 @@ def price_grid(day_ahead: DataFrame, realtime: DataFrame, settings: Settings) ->
     The day-ahead price is carried forward. Null real-time prices are first interpolated over all ticks; then the
     ticks on the span's steps anchor the steps that have none.
     """
-    step = settings.step
+    step, is_step = settings.step, on_grid("ts", settings.step)
 
     def hours_and_spans() -> tuple[DataFrame, DataFrame]:
         hours = materialize(day_ahead, "day-ahead")
@@ -45,11 +45,14 @@ def price_grid(day_ahead: DataFrame, realtime: DataFrame, settings: Settings) ->
     (hours, spans), ticks = concurrently(
         day_ahead.sparkSession,
         hours_and_spans,
-        lambda: materialize(fill(realtime, ZONE, ["realtime"], linear).where(on_grid("ts", step)), "ticks"),
+        lambda: materialize(fill(realtime, ZONE, ["realtime"], linear).where(is_step).dropna(), "ticks"),
     )
     anchors = pick(ticks.join(spans, list(ZONE)).where("ts BETWEEN span_start AND span_end"), *ticks.columns)
-    filled = resample(stretch(anchors, spans, ZONE, step), ZONE, ["realtime"], step, linear_to_edges)
-    return align(resample(hours, ZONE, ["day_ahead"], step, forward), [filled], ZONE_TIME)
+    tracks = [
+        Track(hours.dropna().where(is_step), "forward", trailing=True),
+        Track(anchors, "linear", leading=True, trailing=True),
+    ]
+    return sample_on_grid(spans, tracks, ZONE, step).drop("span_start", "span_end")
 
 
 def zone_price_grid(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
@@ -77,3 +80,9 @@ def hourly_realtime_prices(spark: SparkSession, data_dir: str, *, settings: Sett
         mean_losses="avg(losses)",
         mean_congestion="avg(congestion)",
     )
+
+
+def realtime_prices_on_grid(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """Put real-time prices on a complete grid with nothing filled, for tools that want observed values only."""
+    table = wide_table(read_feed(spark, data_dir, REALTIME_PRICES, settings), REALTIME_PRICES, settings)
+    return resample(table, MARKET, list(REALTIME_PRICES.columns(settings)), settings.step, chunk=DAY)

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattloom.feeds import MARKET, MARKET_TIME, REALTIME_FEEDS, REALTIME_PRICES, all_features
+from wattloom.feeds import MARKET, MARKET_TIME, REALTIME_FEEDS, REALTIME_PRICES, Feed, all_features
 from wattloom.functions.sql import assign, pick
 from wattloom.operators.quality import absent_step_ranges, count_nulls
 from wattloom.operators.statistics import approximate_summary, describe, summarize_columns
-from wattloom.plans.features import align_feeds, consolidate_feeds, read_feeds, realtime_null_runs
-from wattloom.plans.lines import accepted_lines, read_feed
+from wattloom.plans.features import aligned_features, for_each_feed, read_feeds, realtime_null_runs
+from wattloom.plans.lines import accepted_lines, read_feed, wide_table
 from wattloom.plans.supervised import filled_rows
 from wattloom.settings import DEFAULTS, Settings
 from wattloom.sources.scratch import materialize
@@ -17,7 +17,7 @@ from wattloom.sources.scratch import materialize
 
 def null_counts(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Count the nulls of every feature in each market. Filling repairs all but the columns without any value."""
-    table = align_feeds(consolidate_feeds(read_feeds(spark, data_dir, settings), settings), settings)
+    table = aligned_features(read_feeds(spark, data_dir, settings), settings)
     counts = assign(
         count_nulls(table, MARKET, all_features(settings)),
         nulls_after_fill="if(nulls = row_count, row_count, 0)",
@@ -28,7 +28,11 @@ def null_counts(spark: SparkSession, data_dir: str, *, settings: Settings = DEFA
 
 def longest_null_runs(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Find the longest run of missing values, in rows, of each real-time series before it is interpolated."""
-    return realtime_null_runs(consolidate_feeds(read_feeds(spark, data_dir, settings, REALTIME_FEEDS), settings))
+
+    def table_of(feed: Feed) -> DataFrame:
+        return materialize(wide_table(read_feed(spark, data_dir, feed, settings), feed, settings), feed.table)
+
+    return realtime_null_runs(for_each_feed(spark, REALTIME_FEEDS, table_of).values())
 
 
 def missing_step_ranges(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:

@@ -69,7 +69,7 @@ class Workspace:
     def align(self) -> None:
         def store(tag: str) -> DataFrame:
             tables = {feed: self.table(feed.stage).read() for feed in ALL_FEEDS}
-            return store_feature_table(tables, self.out_dir, self.settings, tag)
+            return store_feature_table(self.spark, tables.get, self.out_dir, self.settings, tag)
 
         self.ensure(FEATURE_STAGE, self.tags(*FEED_STAGES), store)
 

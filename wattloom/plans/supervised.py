@@ -4,22 +4,19 @@ The label is the target zone's real-time price. Real-time features come from one
 aren't known when a forecast is due. Weather is not lagged and fills look ahead, so scores are somewhat kinder
 than live forecasting would be.
 
-From raw lines, each feed is filled while it is still narrow and sparse, and the wide row is assembled once.
-:func:`supervised_from_table` gives the same rows from a stored feature table.
+From raw lines, the feeds are sampled straight onto the grid, gap-free and lagged, without making the feature table
+first. :func:`supervised_from_table` gives the same rows from a stored feature table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.feeds import (
     ALL_FEEDS,
-    DAY_AHEAD_PRICES,
     HOURLY_FEEDS,
     MARKET,
     MARKET_TIME,
@@ -30,18 +27,17 @@ from wattloom.feeds import (
     Feed,
     all_features,
     check_features,
+    price_features,
     target_feature,
 )
 from wattloom.functions.sql import aggregate, assign, literal, pick, quoted
-from wattloom.functions.times import floor_time, in_years, new_year, step_number
-from wattloom.operators.fill import fill, forward_to_edges, linear_to_edges, resample, stretch
-from wattloom.operators.reshape import align
+from wattloom.functions.times import in_years, new_year, step_number
+from wattloom.operators.fill import fill, linear_to_edges
+from wattloom.operators.grid import Track, sample_on_grid
 from wattloom.operators.series import lag_rows, time_axis
 from wattloom.operators.windows import validation_tail
-from wattloom.plans.features import ByFeed, realtime_on_grid, under_feature_names, value_columns
-from wattloom.plans.lines import market_clock, read_feed, wide_table
-from wattloom.plans.weather import screened_weather
-from wattloom.session import concurrently
+from wattloom.plans.features import Anchors, ByFeed, consolidated, for_each_feed, value_columns
+from wattloom.plans.lines import market_clock, read_feed
 from wattloom.settings import DAY, DEFAULTS, WEEK, Settings
 from wattloom.sources.scratch import materialize
 
@@ -49,111 +45,94 @@ SPLIT = ("market_id", "split")
 ROW = (*MARKET_TIME, "split", "label")
 PLACE = ("position", "row_count")
 
+# The rows of each feed whose values show in the feature table. Only they may close its gaps.
+_REACHES_TABLE = {
+    **dict.fromkeys(REALTIME_FEEDS, "ts BETWEEN span_start AND span_end"),
+    **dict.fromkeys(HOURLY_FEEDS, "ts <= span_end"),
+    WEATHER: "true",
+}
 
-def _anchor_rows(lines: DataFrame, feed: Feed, features: Sequence[str], settings: Settings) -> DataFrame:
-    columns = [column for name, column in feed.features(settings).items() if name in features]
-    if feed == WEATHER:
-        return under_feature_names(pick(screened_weather(lines, settings)[0], *MARKET_TIME, *columns), feed, settings)
-    table = wide_table(lines, feed, settings, columns or list(feed.columns(settings))[:1])
-    table = under_feature_names(table, feed, settings)
-    return materialize(realtime_on_grid(table, settings) if feed in REALTIME_FEEDS else table, feed.table)
 
+def anchors_for(spark: SparkSession, data_dir: str, features: Sequence[str], settings: Settings) -> Anchors:
+    """The anchors of the given features and of the target zone's prices. No other feed or column is read."""
+    check_features(features, settings)
+    wanted = {*features, *price_features(settings)}
+    columns = {feed: [c for name, c in feed.features(settings).items() if name in wanted] for feed in ALL_FEEDS}
 
-def _spans(day_ahead: DataFrame, settings: Settings) -> DataFrame:
-    first, last = new_year(settings.years.start, "UTC"), new_year(settings.years.stop, "UTC") - settings.step
-    spans = aggregate(
-        day_ahead,
-        MARKET,
-        span_start=f"greatest({floor_time('min(ts)', settings.step)}, {literal(first)})",
-        span_end=f"least({floor_time('max(ts)', settings.step)}, {literal(last)})",
-    )
-    return materialize(spans.where("span_start <= span_end"), "spans")
-
-
-@dataclass(frozen=True)
-class Anchors:
-    """The stored rows from which each feed's grid is filled, and each market's span in the feature table."""
-
-    rows: ByFeed
-    spans: DataFrame
-    settings: Settings
-
-    @classmethod
-    def build(cls, spark: SparkSession, data_dir: str, features: Sequence[str], settings: Settings) -> Anchors:
-        """Prepare, side by side, the day-ahead prices and the other feeds behind the given features."""
-        check_features(features, settings)
-        others = [feed for feed in ALL_FEEDS[1:] if feed.features(settings).keys() & set(features)]
-
-        def rows_of(feed: Feed) -> DataFrame:
-            return _anchor_rows(read_feed(spark, data_dir, feed, settings), feed, features, settings)
-
-        def day_ahead_and_spans() -> tuple[DataFrame, DataFrame]:
-            rows = rows_of(DAY_AHEAD_PRICES)
-            return rows, _spans(rows, settings)
-
-        (day_ahead, spans), *rest = concurrently(spark, day_ahead_and_spans, *(partial(rows_of, f) for f in others))
-        return cls({DAY_AHEAD_PRICES: day_ahead, **dict(zip(others, rest))}, spans, settings)
-
-    def _in_span(self, feed: Feed) -> DataFrame:
-        return self.rows[feed].join(self.spans, list(MARKET)).where("ts BETWEEN span_start AND span_end")
-
-    def grid(self, feed: Feed, columns: Sequence[str] | None = None) -> DataFrame:
-        """A feed at every step of each span, just as filling its columns of the feature table would give it."""
-        rows, step = self.rows[feed], self.settings.step
-        columns = columns or value_columns(rows)
-        # Values that never reach the feature table must not anchor a fill.
-        if feed in REALTIME_FEEDS:
-            rows = self._in_span(feed)
-        elif feed in HOURLY_FEEDS:
-            in_time = {column: f"if(ts <= span_end, {quoted(column)}, NULL)" for column in columns}
-            rows = assign(rows.join(self.spans, list(MARKET)), **in_time)
-        rows = pick(rows, *MARKET_TIME, *columns)
-        if feed != DAY_AHEAD_PRICES:
-            rows = stretch(rows, self.spans, MARKET, step)
-        return resample(rows, MARKET, columns, step, forward_to_edges if feed in HOURLY_FEEDS else linear_to_edges)
-
-    def splits(self, lag: timedelta = DAY) -> DataFrame:
-        """Per market and split, the ``first_ts``, ``last_ts`` and ``row_count`` of the steps that have a lag."""
-        settings = self.settings
-        starts = [new_year(y, settings.time_zone) for y in (settings.first_year, settings.test_year, settings.years.stop)]
-        bounds = ", ".join(
-            f"'{split}', greatest(span_start + {literal(lag)}, {literal(start)}), "
-            f"least(span_end, {literal(end - settings.step)})"
-            for split, start, end in zip(("train", "test"), starts, starts[1:])
+    def table_of(feed: Feed) -> DataFrame:
+        return consolidated(read_feed(spark, data_dir, feed, settings), feed, settings, columns[feed])
+
+    return Anchors.build(spark, [feed for feed in ALL_FEEDS if columns[feed]], table_of, settings)
+
+
+def _completed(anchors: Anchors) -> ByFeed:
+    """The anchors that reach the feature table, with their remaining nulls, all leading, set to the first value."""
+
+    def complete(feed: Feed) -> DataFrame:
+        rows, reaches = anchors.rows[feed], _REACHES_TABLE[feed]
+        columns = value_columns(rows)
+        firsts = {f"_first_{c}": f"min_by({quoted(c)}, ts) FILTER (WHERE {quoted(c)} IS NOT NULL AND {reaches})" for c in columns}
+        starts = aggregate(
+            rows.join(anchors.spans, list(MARKET)),
+            anchors.spans.columns,
+            _overlaps="min(ts) <= span_end AND max(ts) >= span_start",
+            **firsts,
         )
-        extents = self.spans.selectExpr(*MARKET, f"stack(2, {bounds}) AS (split, first_ts, last_ts)")
-        return assign(extents.where("first_ts <= last_ts"), row_count=f"(last_ts - first_ts) div {literal(settings.step)} + 1")
-
-    def labelled_splits(self) -> DataFrame:
-        """The splits of the markets that have a label, found without building any grid."""
-        priced = self._in_span(REALTIME_PRICES).dropna(subset=[target_feature(self.settings)])
-        return self.splits().join(priced.select(*MARKET).distinct(), list(MARKET), "left_semi")
-
-    def supervised(self, features: Sequence[str], lag: timedelta = DAY) -> DataFrame:
-        """Unscaled rows with ``split``, ``label``, their ``position`` among the split's ``row_count``, and features."""
-        steps = self.grid(DAY_AHEAD_PRICES).join(self.splits(lag), list(MARKET)).where("ts BETWEEN first_ts AND last_ts")
-        placed = assign(steps, position=f"(ts - first_ts) div {literal(self.settings.step)}")
-        target = target_feature(self.settings)
-        grids = [self.grid(REALTIME_PRICES, [target]).withColumnRenamed(target, "label")]
-        for feed in list(self.rows)[1:]:
-            if columns := [column for column in value_columns(self.rows[feed]) if column in features]:
-                grid = self.grid(feed, columns)
-                grids.append(assign(grid, ts=f"ts + {literal(lag)}") if feed in REALTIME_FEEDS else grid)
-        return pick(align(placed, grids, MARKET_TIME).dropna(subset=["label"]), *ROW, *PLACE, *features)
+        reaching = rows.join(materialize(starts.where("_overlaps"), "first-values"), list(MARKET)).where(reaches)
+        filled = {column: f"coalesce({quoted(column)}, {quoted(first)})" for column, first in zip(columns, firsts)}
+        return pick(assign(reaching, **filled), *rows.columns)
+
+    return for_each_feed(anchors.spans.sparkSession, anchors.rows, complete)
+
+
+def _gap_free(rows: DataFrame, feed: Feed) -> Track:
+    return Track(rows, "forward" if feed in HOURLY_FEEDS else "linear", leading=True, trailing=True)
 
 
 def filled_rows(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     """The feature table with every gap closed: a line between values, level at the ends. Empty columns stay null."""
-    anchors = Anchors.build(spark, data_dir, all_features(settings), settings)
-    day_ahead, *others = (anchors.grid(feed) for feed in ALL_FEEDS)
-    return align(day_ahead.where(in_years("ts", settings.years, "UTC")), others, MARKET_TIME)
+    anchors = anchors_for(spark, data_dir, all_features(settings), settings)
+    tracks = [_gap_free(rows, feed) for feed, rows in _completed(anchors).items()]
+    return sample_on_grid(anchors.spans, tracks, MARKET, settings.step).drop("span_start", "span_end")
+
+
+def _split_spans(anchors: Anchors, lag: timedelta) -> DataFrame:
+    """Per market and split, the span and ``row_count`` of the steps that have a lagged value."""
+    settings = anchors.settings
+    starts = [new_year(y, settings.time_zone) for y in (settings.first_year, settings.test_year, settings.years.stop)]
+    bounds = ", ".join(
+        f"'{split}', greatest(span_start + {literal(lag)}, {literal(start)}), "
+        f"least(span_end, {literal(end - settings.step)})"
+        for split, start, end in zip(("train", "test"), starts, starts[1:])
+    )
+    spans = anchors.spans.selectExpr(*MARKET, f"stack(2, {bounds}) AS (split, span_start, span_end)")
+    row_count = f"(span_end - span_start) div {literal(settings.step)} + 1"
+    return assign(spans.where("span_start <= span_end"), row_count=row_count)
+
+
+def split_sizes(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    """Per market and split with supervised rows: ``first_ts``, ``last_ts`` and ``row_count``. No grid is built."""
+    anchors = anchors_for(spark, data_dir, [], settings)
+    prices = anchors.rows[REALTIME_PRICES].dropna().join(anchors.spans, list(MARKET))
+    labelled = prices.where(_REACHES_TABLE[REALTIME_PRICES]).select(*MARKET).distinct()
+    sizes = _split_spans(anchors, DAY).join(labelled, list(MARKET), "left_semi")
+    return sizes.withColumnsRenamed({"span_start": "first_ts", "span_end": "last_ts"})
 
 
 def supervised_rows(
     spark: SparkSession, data_dir: str, features: Sequence[str], settings: Settings, lag: timedelta = DAY
 ) -> DataFrame:
-    """See :meth:`Anchors.supervised`. Feeds that none of the features come from are not read."""
-    return Anchors.build(spark, data_dir, [*features, target_feature(settings)], settings).supervised(features, lag)
+    """Unscaled rows with ``split``, ``label``, their ``position`` among the split's ``row_count``, and the features."""
+    anchors = anchors_for(spark, data_dir, features, settings)
+    completed = _completed(anchors)
+    labels = completed[REALTIME_PRICES].selectExpr(*MARKET_TIME, f"{quoted(target_feature(settings))} AS label")
+    tracks = [_gap_free(labels, REALTIME_PRICES)]
+    for feed, rows in completed.items():
+        if columns := [column for column in value_columns(rows) if column in features]:
+            shifted = assign(rows, ts=f"ts + {literal(lag)}") if feed in REALTIME_FEEDS else rows
+            tracks.append(_gap_free(pick(shifted, *MARKET_TIME, *columns), feed))
+    grid = sample_on_grid(_split_spans(anchors, lag), tracks, MARKET, settings.step).where("label IS NOT NULL")
+    return pick(assign(grid, position=f"(ts - span_start) div {literal(settings.step)}"), *ROW, *PLACE, *features)
 
 
 def with_split(rows: DataFrame, settings: Settings) -> DataFrame:
@@ -184,6 +163,11 @@ def lagged_features(spark: SparkSession, data_dir: str, *, settings: Settings =
     return supervised_rows(spark, data_dir, all_features(settings), settings).drop(*PLACE)
 
 
+def complete_supervised_rows(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """Keep only the supervised rows that have every feature, for learners that take neither nulls nor stand-ins."""
+    return lagged_features(spark, data_dir, settings=settings).dropna()
+
+
 def lag_preview(spark: SparkSession, data_dir: str, *, rows: int = 5, settings: Settings = DEFAULTS) -> DataFrame:
     """Show each market's first supervised rows, to check the label against its lagged copy."""
     target = target_feature(settings)

@@ -138,3 +138,12 @@ def export_training_sets(
     out_dir = output_folder(spark, out_dir)
     TrainingSet.build(spark, data_dir, settings, features or core_features(settings), out_dir).export(out_dir)
     return load_training_set(spark, out_dir, scaling)
+
+
+def restore_training_units(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, scaling: str = "both", settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Take an exported training set back to prices and megawatts, using only the scalers saved beside it."""
+    out_dir = output_folder(spark, out_dir)
+    exported = export_training_sets(spark, data_dir, out_dir, scaling=scaling, settings=settings)
+    return load_scalers(spark, out_dir).undo(exported, scaling, ["label", *core_features(settings)])

@@ -9,15 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.feeds import MARKET, MARKET_TIME, WEATHER
 from wattloom.functions.numbers import parse_decimal
-from wattloom.functions.sql import aggregate, assign, literal, one_of, pick
-from wattloom.functions.times import MICROSECOND, from_fixed_offset, on_grid, to_micros
+from wattloom.functions.sql import aggregate, assign, literal, pick
+from wattloom.functions.times import MICROSECOND, floor_time, from_fixed_offset, on_grid, to_micros
 from wattloom.operators.dedup import Keep, deduplicate
-from wattloom.operators.fill import linear_to_edges, resample
+from wattloom.operators.fill import fill, linear_to_edges, resample
 from wattloom.operators.quality import profile_null_runs, with_run_length
 from wattloom.operators.reshape import pivot_wide, unpivot
-from wattloom.operators.series import row_axis
+from wattloom.operators.series import row_axis, time_axis
 from wattloom.plans.lines import read_feed
-from wattloom.settings import DAY, DEFAULTS, Settings
+from wattloom.settings import DAY, DEFAULTS, WEEK, Settings
 from wattloom.sources.csv_export import write_flat_csv
 from wattloom.sources.scratch import materialize, output_folder
 from wattloom.sources.store import StoredTable, VersionedFolder
@@ -58,35 +58,52 @@ def outage_profile(readings: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def stations_side_by_side(readings: DataFrame, settings: Settings) -> DataFrame:
-    """One row per market and time at which a known station reported, with a column per measure and station."""
+def _known_stations(readings: DataFrame, settings: Settings) -> DataFrame:
     names = " ".join(f"WHEN {station_file(literal(s))} THEN {literal(s)}" for s in settings.stations)
-    known = assign(readings, station=f"CASE file_path {names} END").where(one_of("station", settings.stations))
+    return assign(readings, station=f"CASE file_path {names} END").where("station IS NOT NULL")
+
+
+def stations_by_time(readings: DataFrame, settings: Settings) -> DataFrame:
+    """One row per market and time at which known ``stations`` reported, with a column per measure and station."""
+    known = _known_stations(readings, settings)
     return pivot_wide(known, MARKET_TIME, "station", settings.stations, MEASURES, extra={"stations": "count(*)"})
 
 
-def screened_weather(reports: DataFrame, settings: Settings) -> tuple[DataFrame, DataFrame]:
-    """The stations side by side, with series that have too long an outage blanked, and the outage profile."""
+def stations_by_step(readings: DataFrame, settings: Settings) -> DataFrame:
+    """Like :func:`stations_by_time`, but a report between steps only marks the step before it as covered."""
+    snapped = assign(
+        _known_stations(readings, settings),
+        station=f"if({on_grid('ts', settings.step)}, station, NULL)",
+        ts=floor_time("ts", settings.step),
+    )
+    return pivot_wide(snapped, MARKET_TIME, "station", settings.stations, MEASURES)
+
+
+def screened_readings(reports: DataFrame, settings: Settings) -> tuple[DataFrame, DataFrame]:
+    """The unrepeated readings, with the series that have too long an outage blanked, and the outage profile."""
     readings = materialize(unrepeated_readings(reports, settings), "readings")
     profile = materialize(outage_profile(readings, settings), "outages")
     dropped = aggregate(profile.where("dropped"), STATION, dropped="collect_list(measure)")
     blanked = {m: f"if(array_contains(dropped, {literal(m)}), NULL, {m})" for m in MEASURES}
-    screened = assign(readings.join(dropped, list(STATION), "left"), **blanked)
-    return materialize(stations_side_by_side(screened, settings).drop("stations"), "stations"), profile
+    return assign(readings.join(dropped, list(STATION), "left"), **blanked).drop("dropped"), profile
 
 
-def weather_grid(screened: DataFrame, settings: Settings, use_off_grid: bool = False) -> DataFrame:
-    """Screened stations on each market's grid, interpolated in time and level at both ends."""
-    columns = list(WEATHER.columns(settings))
-    return resample(screened, MARKET, columns, settings.step, linear_to_edges, use_off_grid=use_off_grid)
+def weather_knots(readings: DataFrame, settings: Settings, columns: list[str] | None = None) -> DataFrame:
+    """The filled grid at the steps with reports. Every other step lies on the line between two of these."""
+    columns = columns or list(WEATHER.columns(settings))
+    steps = pick(stations_by_step(readings, settings), *MARKET_TIME, *columns)
+    return fill(steps, MARKET, columns, linear_to_edges, time_axis(chunk=WEEK))
 
 
 def store_clean_weather(reports: DataFrame, out_dir: str, settings: Settings, tag: str = "") -> DataFrame:
-    """Store the outage profile and the filled weather grid, and return the grid."""
+    """Store the filled weather grid with the outage profile, and return the grid."""
     spark = reports.sparkSession
-    screened, profile = screened_weather(reports, settings)
-    StoredTable(spark, f"{out_dir}/reports/weather_outages").replace(profile)
-    return StoredTable(spark, f"{out_dir}/{WEATHER.stage}").replace(weather_grid(screened, settings), tag=tag)
+    readings, profile = screened_readings(reports, settings)
+    columns = list(WEATHER.columns(settings))
+    grid = resample(stations_by_step(readings, settings), MARKET, columns, settings.step, linear_to_edges)
+    report = StoredTable(spark, f"{out_dir}/reports/weather_outages")
+    table = StoredTable(spark, f"{out_dir}/{WEATHER.stage}")
+    return table.replace(grid, tag=tag, along_with=[lambda: report.replace(profile)])
 
 
 def clean_weather(
@@ -106,8 +123,9 @@ def clean_weather(
 
 def weather_grid_all_readings(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Resample weather from every reading, so that stations that report at odd minutes are not lost."""
-    screened, _ = screened_weather(read_feed(spark, data_dir, WEATHER, settings), settings)
-    return weather_grid(screened, settings, use_off_grid=True)
+    readings, _ = screened_readings(read_feed(spark, data_dir, WEATHER, settings), settings)
+    table, columns = stations_by_time(readings, settings), list(WEATHER.columns(settings))
+    return resample(table, MARKET, columns, settings.step, linear_to_edges, use_off_grid=True)
 
 
 def weather_dedup(
@@ -121,7 +139,7 @@ def weather_dedup(
 def weather_outer_align(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Put a market's stations side by side on the times at which any reported, with nothing dropped or filled."""
     readings = unrepeated_readings(read_feed(spark, data_dir, WEATHER, settings), settings)
-    return stations_side_by_side(readings, settings)
+    return stations_by_time(readings, settings)
 
 
 def weather_series_screen(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:

@@ -114,13 +114,18 @@ def _read_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_flat_csv(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
-    """Read flat files: ``ts``, the line's ``position`` in its file, ``time_text`` and the given double columns."""
-    data = _read_lines(spark, folder).where(_STARTS_WITH_DATE)
-    numbered = number_rows(data, ["file"], "block", ["arrival"])
+def read_flat_csv(spark: SparkSession, folder: str, columns: Sequence[str], with_places: bool = False) -> DataFrame:
+    """Read flat files as ``ts`` and the given double columns.
+
+    ``with_places`` adds each line's ``position`` among its file's data, and its ``time_text`` as written.
+    """
+    data, places = _read_lines(spark, folder).where(_STARTS_WITH_DATE), []
+    if with_places:
+        data, places = number_rows(data, ["file"], "block", ["arrival"]), ["position", "fields.time_text"]
     schema = ", ".join(["time_text string", *(f"{quoted(column)} double" for column in columns)])
-    parsed = assign(numbered, fields=f"from_csv(value, {literal(schema)}, map('mode', 'FAILFAST'))")
-    return parsed.selectExpr("market_id", f"{parse_with_offset('fields.time_text')} AS ts", "position", "fields.*")
+    parsed = assign(data, fields=f"from_csv(value, {literal(schema)}, map('mode', 'FAILFAST'))")
+    ts = f"{parse_with_offset('fields.time_text')} AS ts"
+    return parsed.selectExpr("market_id", ts, *places, *(f"fields.{quoted(column)}" for column in columns))
 
 
 def read_two_header_csv(spark: SparkSession, folder: str) -> DataFrame:
