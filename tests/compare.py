@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import cache
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from wattloom.definitions import definition
+from wattloom.sources.store import StoredTable
 from wattloom.sources.tables import SCHEMAS
 
 
@@ -25,11 +29,26 @@ def run_sql(data_dir: str, sql: str, **tables: pa.Table) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+@cache
 def defined(name: str, data_dir: str) -> pa.Table:
     """The result of a SQL definition."""
     return run_sql(data_dir, definition(name))
 
 
+def stored(spark: SparkSession, path: Path) -> DataFrame:
+    return StoredTable(spark, str(path)).read()
+
+
+def like(df: DataFrame, rows: Iterable[dict]) -> pa.Table:
+    """The rows as a table with the DataFrame's columns and types."""
+    return pa.Table.from_pylist(list(rows), to_arrow_schema(df.schema))
+
+
+def column(df: DataFrame, name: str, *order: str) -> list:
+    """One column's values, sorted by other columns."""
+    return [row[name] for row in df.orderBy(*order).collect()]
+
+
 def _in_order(table: pa.Table) -> pa.Table:
     flat = [field for field in table.schema if not pa.types.is_list(field.type)]
     exact_first = sorted(flat, key=lambda field: pa.types.is_floating(field.type))
@@ -49,7 +68,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             got, want = got.flatten(), want.flatten()
         assert got.type == want.type, f"{name} is {got.type}, not {want.type}"
         assert got.is_null().equals(want.is_null()), f"nulls in {name}"
-        got, want = (column.drop_null().to_numpy(zero_copy_only=False) for column in (got, want))
+        got, want = (values.drop_null().to_numpy(zero_copy_only=False) for values in (got, want))
         if got.dtype.kind == "f":
             np.testing.assert_allclose(got, want, rtol=tolerance, atol=tolerance, equal_nan=False, err_msg=name)
         else:

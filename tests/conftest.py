@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.archive_data import write_downloads
 from tests.sample_data import write_awkward_tables, write_empty_tables
 from wattloom.session import local_session
 
@@ -54,3 +55,9 @@ def built_dir(tiny_dir, tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tiny_dir, tmp_path_factory) -> str:
     return write_empty_tables(tmp_path_factory.mktemp("empty"), tiny_dir)
+
+
+@pytest.fixture(scope="session")
+def downloads_dir(small_dir, tmp_path_factory) -> str:
+    """The small table of ZIP downloads, plus damaged and hostile ones."""
+    return write_downloads(tmp_path_factory.mktemp("downloads"), small_dir)

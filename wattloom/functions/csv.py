@@ -7,7 +7,7 @@ empty fields, so lines are split here and bound to their own file's header after
 from __future__ import annotations
 
 _FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def split_fields(line: str) -> str:

@@ -101,16 +101,15 @@ def write_two_header_csv_by_name(
 
 def _read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines with their file. ``block`` and then ``arrival`` give their order, even in a file read in splits."""
-    return (
-        spark.read.schema("value string, market_id bigint")
-        .text(folder)
-        .selectExpr(
-            "market_id",
-            "value",
-            "_metadata.file_path AS file",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS arrival",
-        )
+    lines = spark.read.text(folder)
+    # An export without rows has no market folders.
+    market_id = "market_id" if "market_id" in lines.columns else "NULL"
+    return lines.selectExpr(
+        f"bigint({market_id}) AS market_id",
+        "value",
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS arrival",
     )
 
 
