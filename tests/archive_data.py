@@ -38,7 +38,9 @@ def zipped(*members: tuple[str, bytes]) -> bytes:
 
 def write_downloads(folder: Path, given_dir: str) -> str:
     """Write the given downloads along with the made-up ones."""
-    hostile = [(name, name.encode()) for name in ("../../../../out.txt", "/abs.txt", "..", "a", "a/b", "n" * 300, "x.gz")]
+    hostile = [
+        (name, name.encode()) for name in ("../../../../out.txt", "/abs.txt", "..", "a", "a/b", "n" * 300, "x.gz")
+    ]
     good = zipped(("d.csv", b"replaced"), ("folder/", b""), ("d.csv", LOADS), ("empty.csv", b""), *hostile)
     loads = "pal/20170101pal_csv.zip"
     downloads = [
@@ -119,7 +121,9 @@ FIELDS = {
     },
     "pal": {"time_zone": ("Time Zone", str), **ZONAL_FIELDS, "load_mw": ("Load", decimal)},
     "isolf": {zone: (zone, decimal) for zone in ("cty", "lakevl", "upland", "total")},
-    "weather": {name.lower(): (f"Hourly{name}", decimal) for name in ("DryBulbTemperature", "RelativeHumidity", "WindSpeed")},
+    "weather": {
+        name.lower(): (f"Hourly{name}", decimal) for name in ("DryBulbTemperature", "RelativeHumidity", "WindSpeed")
+    },
 }
 
 
@@ -137,6 +141,8 @@ def good_lines(data_dir: str, feeds: str) -> Iterator[dict]:
         for line_no, line in enumerate(lines, 2):
             cells = dict(zip(header[::-1], line[::-1]))
             if len(line) == len(header) and (time := _time(cells.get("DATE", ""))):
-                values = {c: kind(cells[name]) if cells.get(name) else None for c, (name, kind) in FIELDS[feeds].items()}
+                values = {
+                    c: kind(cells[name]) if cells.get(name) else None for c, (name, kind) in FIELDS[feeds].items()
+                }
                 source = {"feed": file["archive_path"].split("/")[0], "station": file["member"][-5]}
                 yield {**file, **source, "line_no": line_no, "time_stamp": time, **values}

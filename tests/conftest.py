@@ -19,7 +19,7 @@ def spark():
         # On tiny inputs the optimizing compiler costs more time than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Xmn512m",
     }
-    session = local_session(4, "wattloom-tests", config)
+    session = local_session("*", "wattloom-tests", config)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

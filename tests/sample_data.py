@@ -16,7 +16,7 @@ from wattloom.sources.tables import SCHEMAS
 
 NAN, INF = math.nan, math.inf
 NAMES = ["C.T.Y.", "LAKE VL", "UPLAND"]
-ODD_NAMES = ["C. T. Y.", " UPLAND", "Upland", "LAKE VL", "", None]
+ODD_NAMES = ["C. T. Y.", " UPLAND", "Upland", "LAKE\u00a0VL", "", None]
 ODD_READINGS = [" 41 ", "+7", "9e0", ".5", "5.", "45s", "12d", "4,5", "NaN", "Infinity", "1e999", "４５", "", None]
 AUTUMN_HOURS = {datetime(2012, 11, 4, 1), datetime(2016, 11, 6, 1), datetime(2018, 11, 4, 1)}
 
@@ -97,7 +97,9 @@ class _Market:
         times = list(self.times(60))
         for lead in (2, 0, -1):
             for time in times:
-                issue = self.sometimes(self.file("isolf", time - timedelta(days=lead)), ["20170201/20170231isolf.csv", "x"])
+                issue = self.sometimes(
+                    self.file("isolf", time - timedelta(days=lead)), ["20170201/20170231isolf.csv", "x"]
+                )
                 yield self.line(issue, time, **{column: at(time) for column, at in measures.items()})
 
     def weather(self) -> Iterator[dict]:
@@ -106,7 +108,9 @@ class _Market:
             delay = timedelta(minutes=self.random.choice([0, 0, 10, 51]))
             blank = range(20, 20 + self.random.choice([0, 14, 15, 16, 70]))
             for i, time in enumerate(times):
-                temperature, humidity, wind = (self.sometimes(str(self.random.randrange(99)), ODD_READINGS, 0.1) for _ in "thw")
+                temperature, humidity, wind = (
+                    self.sometimes(str(self.random.randrange(99)), ODD_READINGS, 0.1) for _ in "thw"
+                )
                 readings = {"drybulbtemperature": temperature, "relativehumidity": humidity, "windspeed": wind}
                 yield self.line(file, time + delay, **{**readings, **({"windspeed": None} if i in blank else {})})
 
@@ -135,7 +139,9 @@ def _run_rows() -> dict[str, list[dict]]:
         for i, (p, s) in enumerate(zip(patience, scalers))
     ]
     epochs = [
-        {"run_id": i, "epoch": 2 * e + 1, "val_loss": loss} for i, log in enumerate(losses) for e, loss in enumerate(log)
+        {"run_id": i, "epoch": 2 * e + 1, "val_loss": loss}
+        for i, log in enumerate(losses)
+        for e, loss in enumerate(log)
     ]
     samples = [
         {"run_id": i, "sample_no": n, "first_ts": datetime(2018, 3, 10, 23, 50), "y_true": true, "y_pred": predicted}

@@ -33,7 +33,9 @@ def test_manifest_counts_downloads_of_expected_paths(spark, downloads_dir):
 
 
 def test_manifest_takes_months_within_each_year(spark, downloads_dir):
-    plants = archives.archive_manifest(spark, downloads_dir, years=[2016, 2018], months=[2], feeds=["realtime"], zonal=False)
+    plants = archives.archive_manifest(
+        spark, downloads_dir, years=[2016, 2018], months=[2], feeds=["realtime"], zonal=False
+    )
     paths = column(plants.where("market_id = 1"), "archive_path", "month_key")
     assert paths == ["realtime/20160201realtime_gen_csv.zip", "realtime/20180201realtime_gen_csv.zip"]
     with pytest.raises(ValueError, match="unknown feeds"):
@@ -44,7 +46,9 @@ def test_unpacking_writes_exact_bytes_inside_its_folders_and_only_once(spark, do
     out = tmp_path / "out"
     listing = archives.unpack_archives(spark, downloads_dir, str(out))
     files = chosen_files(downloads_dir)
-    digests = [{**f, "size_bytes": len(f["content"]), "sha256": hashlib.sha256(f["content"]).hexdigest()} for f in files]
+    digests = [
+        {**f, "size_bytes": len(f["content"]), "sha256": hashlib.sha256(f["content"]).hexdigest()} for f in files
+    ]
     assert_same_rows(listing, like(listing, digests))
 
     written = {(out / "files" / row.location): row for row in stored(spark, out / "unpack_archives").collect()}
@@ -83,7 +87,8 @@ def test_files_are_read_by_their_own_headers(spark, downloads_dir, tmp_path, job
     assert_same_rows(lines, like(lines, good_lines(downloads_dir, feeds)))
     if job is archives.read_load_files:
         bad = stored(spark, tmp_path / "quarantine/pal_files").where("market_id = 1").orderBy("line_no")
-        assert bad.select("member", "line_no", "reason").collect() == [("d.csv", 5, "field_count"), ("d.csv", 6, "bad_time")]
+        expected = [("d.csv", 5, "field_count"), ("d.csv", 6, "bad_time")]
+        assert bad.select("member", "line_no", "reason").collect() == expected
     if job is archives.read_price_files:
         missing = stored(spark, tmp_path / "reports/missing_month_folders")
         read = lines.selectExpr("market_id", "feed", "left(split(archive_path, '/')[1], 8)")
@@ -105,10 +110,13 @@ def test_header_layouts(spark, downloads_dir):
 
 
 def feed_table(downloads_dir: str, feeds: str, *path_parts: str) -> pa.Table:
-    lines = [line for line in good_lines(downloads_dir, feeds) if all(part in line["archive_path"] for part in path_parts)]
+    lines = [
+        line for line in good_lines(downloads_dir, feeds) if all(part in line["archive_path"] for part in path_parts)
+    ]
     for line in lines:
-        line["file_path"] = f"Zone{line['station']}.csv" if feeds == "weather" else f"{line['archive_path']}/{line['member']}"
+        line["file_path"] = f"{line['archive_path']}/{line['member']}"
         if feeds == "weather":
+            line["file_path"] = f"Zone{line['station']}.csv"
             line |= {name: str(line[name]) for name in ("drybulbtemperature", "relativehumidity", "windspeed")}
     return pa.Table.from_pylist(lines).drop_columns("feed")
 
@@ -131,7 +139,8 @@ def test_archives_give_the_feature_table_of_their_lines_and_a_rerun_redoes_nothi
 
 def test_plants_get_their_own_columns(spark, downloads_dir, empty_dir, tmp_path):
     latest = f"""
-        SELECT market_id, zone AS plant, ts, lbmp, losses, coalesce(congestion, 0) + coalesce(congestion_cut, 0) AS congestion
+        SELECT market_id, zone AS plant, ts, lbmp, losses,
+            coalesce(congestion, 0) + coalesce(congestion_cut, 0) AS congestion
         FROM ({definition("timed_lines")}) WHERE zone != '' AND ts IS NOT NULL
         QUALIFY row_number() OVER (PARTITION BY market_id, zone, ts ORDER BY file_path DESC, line_no DESC) = 1"""
     expected = run_sql(empty_dir, latest, day_ahead_prices=feed_table(downloads_dir, "damlbmp|realtime", "damlbmp_gen"))

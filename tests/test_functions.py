@@ -30,7 +30,8 @@ def test_only_finite_ascii_decimals_are_numbers(evaluate):
 
 
 def test_integers_must_fit_and_have_no_fraction(evaluate):
-    assert evaluate(parse_integer("x"), ["4000000070", "-3", "1.0", "9" * 20, "n/a"]) == [4000000070, -3, None, None, None]
+    parsed = evaluate(parse_integer("x"), ["4000000070", "-3", "1.0", "9" * 20, "n/a"])
+    assert parsed == [4000000070, -3, None, None, None]
 
 
 def test_spellings_add_up_with_missing_as_zero(evaluate):

@@ -14,10 +14,6 @@ from wattloom.settings import DEFAULTS
 from wattloom.sources.store import KeyedTable
 
 
-def last_write(table: KeyedTable):
-    return table.spark.read.parquet(table.current()[-1].path)
-
-
 def test_late_and_replayed_forecast_deliveries_end_in_the_same_table(spark, built_dir, tmp_path):
     lines = read_feed(spark, built_dir, LOAD_FORECASTS, DEFAULTS)
     deliveries = [(f"part-{part}", lines.where(f"pmod(hash(file_path), 3) = {part}")) for part in (2, 0, 1, 0)]
@@ -36,14 +32,14 @@ def test_corrections_leave_the_winning_lines_and_a_repeat_changes_nothing(spark,
     winners = defined("winning_lines", built_dir).filter(pc.field("feed") == "realtime_prices")
     assert_same_rows(table.read(), winners.select(table.read().columns))
     apply_corrections(read_feed(spark, built_dir, REALTIME_PRICES, DEFAULTS).where(IS_CORRECTION), table, DEFAULTS)
-    assert last_write(table).isEmpty()
+    assert table.last_written().isEmpty()
 
 
-def test_a_refresh_writes_only_markets_with_new_lines_and_a_repeat_nothing(spark, built_dir, tmp_path):
-    refreshed = refresh_feature_table(spark, built_dir, str(tmp_path)).toArrow()
+def test_a_refresh_writes_only_markets_with_new_lines_and_a_repeat_nothing(spark, tiny_dir, tmp_path):
+    refreshed = refresh_feature_table(spark, tiny_dir, str(tmp_path)).toArrow()
     table = KeyedTable(spark, str(tmp_path / "refreshed_feature_table"), MARKET_TIME)
     assert not table.read().where("year(ts) = 2016").isEmpty()
-    assert last_write(table).where("year(ts) = 2016").isEmpty()
-    assert not last_write(table).where("first_delivery = 'before-2018'").isEmpty()
-    assert_same_rows(refresh_feature_table(spark, built_dir, str(tmp_path)), refreshed)
-    assert last_write(table).isEmpty()
+    assert table.last_written().where("year(ts) = 2016").isEmpty()
+    assert not table.last_written().where("first_delivery = 'before-2018'").isEmpty()
+    assert_same_rows(refresh_feature_table(spark, tiny_dir, str(tmp_path)), refreshed)
+    assert table.last_written().isEmpty()

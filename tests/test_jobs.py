@@ -104,7 +104,7 @@ def test_stages_resume_after_a_stop_and_redo_nothing(spark, built_dir, tmp_path,
     for stage in stages.STAGES:
         expected = defined(stage, built_dir)
         assert_same_rows(stored(spark, tmp_path / stage), expected)
-        assert len(StoredTable(spark, str(tmp_path / stage)).commits()) == 1
+        assert StoredTable(spark, str(tmp_path / stage)).latest().version == 1
         summary = expected.select(["market_id", "ts"]).to_pandas().groupby("market_id").ts.agg(["count", "min", "max"])
         reported = report[report.stage == stage].drop(columns="stage").set_index("market_id").sort_index()
         assert list(reported.itertuples()) == list(summary.itertuples())
@@ -114,7 +114,7 @@ def test_stages_resume_after_a_stop_and_redo_nothing(spark, built_dir, tmp_path,
 
     lenient = Settings(longest_weather_outage=99)
     stages.run_all_stages(spark, built_dir, str(tmp_path), stages=["clean_weather"], settings=lenient)
-    assert len(StoredTable(spark, str(tmp_path / "clean_weather")).commits()) == 2
+    assert StoredTable(spark, str(tmp_path / "clean_weather")).latest().version == 2
 
 
 def test_stages_check_their_inputs_before_writing(spark, tmp_path):
@@ -137,7 +137,9 @@ def test_an_export_refuses_unknown_features_and_loads_one_scaling_alone(spark, b
     with pytest.raises(ValueError, match="unknown features"):
         export_training_sets(spark, built_dir, str(tmp_path), features=["moon_phase"])
     loaded = export_training_sets(spark, built_dir, str(tmp_path), features=["windspeed_b"])
-    assert_same_rows(loaded, defined("scaled_rows", built_dir).filter(pc.field("scaling") == "minmax").select(loaded.columns))
+    assert_same_rows(
+        loaded, defined("scaled_rows", built_dir).filter(pc.field("scaling") == "minmax").select(loaded.columns)
+    )
     assert len(list(tmp_path.glob("training_sets/*/scaling=*/split=*"))) == 6
     assert re.search(r"PartitionFilters: \[.*minmax", loaded._jdf.queryExecution().executedPlan().toString())
 
@@ -157,7 +159,8 @@ def test_window_starts_come_from_each_splits_candidates(spark, tiny_dir, tmp_pat
     for key, starts in drawn.groupby(["market_id", "split"]).start:
         assert starts.nunique() == len(starts) == min(counts[key], 50 if key[1] == "train" else 500)
         assert starts.between(0, counts[key] - 1).all()
-    assert stored(spark, tmp_path / "reports/too_few_window_starts").where("candidates = 0").count() == (counts == 0).sum()
+    reported = stored(spark, tmp_path / "reports/too_few_window_starts")
+    assert reported.where("candidates = 0").count() == (counts == 0).sum()
 
 
 def assert_close_in_rank(values: np.ndarray, quantile: float, result: float) -> None:
@@ -178,7 +181,9 @@ def test_approximate_feature_quartiles(spark, built_dir):
 def test_approximate_price_quantiles(spark, awkward_dir):
     lines = read_feed(spark, awkward_dir, REALTIME_PRICES, DEFAULTS).toArrow().to_pandas()
     lines = lines[np.isfinite(lines.lbmp)]
-    groups = lines.groupby(["market_id", lines.name.str.replace("[ .]", "", regex=True), lines.time_stamp.dt.strftime("%Y-%m")])
+    groups = lines.groupby(
+        ["market_id", lines.name.str.replace("[ .]", "", regex=True), lines.time_stamp.dt.strftime("%Y-%m")]
+    )
     rows = price_quantiles_approx(spark, awkward_dir).collect()
     assert len(rows) == groups.ngroups
     for row in rows:

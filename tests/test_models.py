@@ -53,7 +53,9 @@ def test_every_step_of_the_lasso_path_is_optimal(spark, tiny_dir, design):
     for step, rows in path.groupby("step"):
         weights, alpha = rows.set_index("feature").coefficient[FEATURES].to_numpy(), rows.alpha.iloc[0]
         assert alpha == pytest.approx(np.abs(x.T @ y).max() / len(y) / 1000 ** (step / 99))
-        assert rows.objective.iloc[0] == pytest.approx(np.mean((y - x @ weights) ** 2) / 2 + alpha * np.abs(weights).sum())
+        assert rows.objective.iloc[0] == pytest.approx(
+            np.mean((y - x @ weights) ** 2) / 2 + alpha * np.abs(weights).sum()
+        )
         assert_lasso_optimum(x, y, weights, alpha)
 
 
@@ -98,7 +100,8 @@ def planted(spark):
     """A label that bends with one feature, beside a useless feature and a constant one."""
     signal, useless, noise = np.random.default_rng(1).normal(size=(3, 3000))
     columns = {"signal": signal, "useless": useless, "constant": 1.0, "label": np.abs(signal) + noise / 4}
-    return spark.createDataFrame(pd.DataFrame(columns).assign(validation=np.arange(3000) >= 2400))
+    times = pd.date_range("2017-01-01", periods=3000, freq="5min")
+    return spark.createDataFrame(pd.DataFrame(columns).assign(ts=times, validation=np.arange(3000) >= 2400))
 
 
 def held_out_mse(model, rows) -> float:
@@ -106,22 +109,22 @@ def held_out_mse(model, rows) -> float:
 
 
 def test_the_forest_finds_the_planted_feature(planted):
-    forest, importances = fit_forest(planted, planted.columns[:3], ["signal"], trees=10, depth=5, seed=0)
+    forest, importances = fit_forest(planted, [], planted.columns[:3], trees=70, depth=5, seed=0)
     assert importances[0] > 0.95 and importances[2] == 0
     assert held_out_mse(forest, planted) < 0.1
 
 
 def test_boosting_waits_out_its_patience_and_keeps_the_best_tree(planted):
     features = planted.columns[:3]
-    model = fit_boosted(planted, features, patience=3)
+    model = fit_boosted(planted, [], features, patience=3, most_trees=100)
     losses = model.validation_losses
     assert len(losses) == np.argmin(losses) + 1 + 3 > 4
     assert held_out_mse(model, planted) == pytest.approx(min(losses))
     assert min(losses) < held_out_mse(fit_ridge(planted, features, 0.001), planted) / 3
-    assert len(fit_boosted(planted, features, patience=3, most_trees=2).validation_losses) == 2
+    assert len(fit_boosted(planted, [], features, patience=3, most_trees=2).validation_losses) == 2
 
 
 def test_too_few_rows_give_a_constant_or_no_forecast(planted):
     one = planted.where("validation").limit(1)
-    assert fit_boosted(one, ["signal"], patience=5).predict(one).first().predicted == one.first().label
-    assert fit_boosted(planted.where("false"), ["signal"], patience=5).predict(one).first().predicted is None
+    for rows, expected in ((one, one.first().label), (planted.where("false"), None)):
+        assert fit_boosted(rows, [], ["signal"], patience=5, most_trees=9).predict(one).first().predicted == expected

@@ -16,7 +16,10 @@ CHANNELS = core_features(DEFAULTS)
 
 def saved_layers(data_dir: str, network: str) -> list[tuple[np.ndarray, np.ndarray]]:
     units = pq.read_table(f"{data_dir}/network_weights.parquet").to_pandas().sort_values("unit")
-    return [(np.stack(layer.weights), layer.bias.to_numpy()) for _, layer in units[units.network == network].groupby("layer")]
+    return [
+        (np.stack(layer.weights), layer.bias.to_numpy())
+        for _, layer in units[units.network == network].groupby("layer")
+    ]
 
 
 def shifted(x: np.ndarray, by: int, axis: int = 0) -> np.ndarray:
@@ -51,7 +54,9 @@ def test_separable_convolutions(spark, tiny_dir):
             mixed = (tap_bias + sum(taps[:, k] * shifted(x, k - 17) for k in range(36))) @ mix.T + mix_bias
             x = np.array([mixed[t : t + 12].max(axis=0) for t in range(0, len(mixed), 12)])
         assert x.shape == (56, 32)
-        np.testing.assert_allclose(results.get_group(key).pivot(index="position", columns="channel", values="value"), x, atol=1e-8)
+        np.testing.assert_allclose(
+            results.get_group(key).pivot(index="position", columns="channel", values="value"), x, atol=1e-8
+        )
 
 
 def test_weekly_convolutions(spark, tiny_dir):

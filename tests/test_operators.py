@@ -27,7 +27,9 @@ from wattloom.operators.windows import (
 
 def counting(spark, rows: int):
     """One series whose times, values and labels equal their positions."""
-    return spark.range(rows).selectExpr("1 AS key", "id AS position", "id AS ts", "double(id) AS v", "double(id) AS label")
+    return spark.range(rows).selectExpr(
+        "1 AS key", "id AS position", "id AS ts", "double(id) AS v", "double(id) AS label"
+    )
 
 
 @pytest.mark.parametrize(("keep", "kept"), [("first", [1, 2, 4]), ("last", [1, None, 4]), ("none", [1, 4])])
@@ -37,7 +39,9 @@ def test_a_chosen_row_wins_whole(spark, keep, kept):
 
 
 def test_pivot_refuses_a_repeated_cell_unless_told_which_wins(spark):
-    rows = spark.createDataFrame([(0, "A", 1, 1.0), (0, "A", 2, None), (0, "B", 3, 3.0)], "t int, z string, n int, v double")
+    rows = spark.createDataFrame(
+        [(0, "A", 1, 1.0), (0, "A", 2, None), (0, "B", 3, 3.0)], "t int, z string, n int, v double"
+    )
     assert tuple(pivot_wide(rows, ["t"], "z", ["A", "B", "C"], ["v"], latest_by=["n"]).first()) == (0, None, 3, None)
     with pytest.raises(PySparkException, match="more than one row"):
         pivot_wide(rows, ["t"], "z", ["A", "B"], ["v"]).collect()
@@ -74,7 +78,8 @@ def test_exact_quartiles_equal_numpy(spark):
         (1e6 + random.integers(0, 9, 1000)).tolist(),
     ]
     rows = [(key, value) for key, values in enumerate([*samples, [7.0], []]) for value in [*values, None]]
-    *summaries, single, empty = describe(spark.createDataFrame(rows, "key int, v double"), ["key"], ["v"]).sort("key").collect()
+    described = describe(spark.createDataFrame(rows, "key int, v double"), ["key"], ["v"])
+    *summaries, single, empty = described.orderBy("key").collect()
     for values, summary in zip(samples, summaries, strict=True):
         expected = [len(values), np.mean(values), np.std(values, ddof=1), *np.quantile(values, [0, 0.25, 0.5, 0.75, 1])]
         assert summary[2:] == pytest.approx(expected)
@@ -83,7 +88,9 @@ def test_exact_quartiles_equal_numpy(spark):
 
 
 def test_scalers_fit_on_train_only_and_undo_themselves(spark):
-    rows = spark.createDataFrame([(0, 1.0, 5.0, None), (1, 3.0, 5.0, None), (2, 5.0, 7.0, 1.0)], "i int, a double, b double, c double")
+    rows = spark.createDataFrame(
+        [(0, 1.0, 5.0, None), (1, 3.0, 5.0, None), (2, 5.0, 7.0, 1.0)], "i int, a double, b double, c double"
+    )
     scalers = Scalers.from_table(fit_stages(rows.where("i < 2"), ["a", "b", "c"]))
     for scaling in SCALINGS:
         scaled = scalers.apply(rows, scaling, ["a", "b", "c"])
@@ -94,7 +101,9 @@ def test_scalers_fit_on_train_only_and_undo_themselves(spark):
 
 
 def test_error_metrics(spark):
-    pairs = spark.createDataFrame([(0, 1.0, 1.0), (0, 2.0, 2.0), (0, 3.0, 5.0)] + [(1, 0.1, 1.0)] * 3, ["key", "actual", "predicted"])
+    pairs = spark.createDataFrame(
+        [(0, 1.0, 1.0), (0, 2.0, 2.0), (0, 3.0, 5.0)] + [(1, 0.1, 1.0)] * 3, ["key", "actual", "predicted"]
+    )
     varied, constant = forecast_errors(pairs, ["key"], ["mae", "mse", "r2"]).orderBy("key").collect()
     assert varied[1:] == pytest.approx((2 / 3, 4 / 3, -1))
     assert constant.r2 is None

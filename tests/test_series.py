@@ -82,7 +82,8 @@ def test_resample_equals_pandas(rows, frames, rule, use_off_grid):
 
 
 def test_upsampling_ends_at_the_last_input_and_crosses_long_gaps(spark):
-    assert column(resample(series(spark, {0: 10, 60: 20}), ["key"], ["v"], STEP, forward), "v", "ts") == [10] * 12 + [20]
+    steps = resample(series(spark, {0: 10, 60: 20}), ["key"], ["v"], STEP, forward)
+    assert column(steps, "v", "ts") == [10] * 12 + [20]
     ramp = resample(series(spark, {0: 0, 50_000: 10_000}), ["key"], ["v"], STEP, linear)
     assert column(ramp, "v", "ts") == pytest.approx(range(10_001))
 

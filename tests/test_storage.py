@@ -7,9 +7,12 @@ from pyspark.errors import PySparkException
 from tests.compare import column
 from wattloom.errors import SchemaError
 from wattloom.operators.changes import DELETED
-from wattloom.sources.scratch import materialize, scratch_folder
+from wattloom.session import concurrently
+from wattloom.sources.folders import Folder
+from wattloom.sources.scratch import materialize, scratch_folder, working_tables
 from wattloom.sources.store import AppendedTable, KeyedTable, StoredTable
 from wattloom.sources.tables import read_table
+from wattloom.streaming import upkeep
 
 
 def test_a_write_replaces_the_one_before_and_keeps_partition_types(spark, tmp_path):
@@ -36,21 +39,32 @@ def test_a_failed_write_or_companion_leaves_the_table_as_it_was(spark, tmp_path)
 
 def test_upserts_deletes_and_compaction(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"])
-    table.upsert(spark.range(3).selectExpr("id", "'old' AS v"), "first")
-    table.upsert(spark.range(1, 4).selectExpr("id", "string(NULL) AS v", f"id = 2 AS {DELETED}"), "second")
+    table.append(spark.range(3).selectExpr("id", "'old' AS v"), "first")
+    table.append(spark.range(1, 4).selectExpr("id", "string(NULL) AS v", f"id = 2 AS {DELETED}"), "second")
     expected = [(0, "old"), (1, None), (3, None)]
     assert table.read().orderBy("id").collect() == expected
     assert table.read("id > 0", spark.range(3)).collect() == [(1, None)]
     table.compact()
     assert table.read().orderBy("id").collect() == expected
-    assert len(table.current()) == 1 and table.has("second") and not table.has("third")
+    assert len(table.current()) == 1
 
 
-def test_a_tag_is_appended_once(spark, tmp_path):
-    table = AppendedTable(spark, str(tmp_path))
-    for tag in ("a", "b", "b"):
-        assert table.append_once(spark.range(2), tag).count() == 2
-    assert table.read().count() == 4
+def test_a_repeated_batch_is_appended_once_across_compactions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upkeep, "_COMPACT_BEYOND", 1)
+    table = AppendedTable(spark, str(tmp_path), "id")
+    for tag in "abbcc":
+        upkeep.append_once(table, tag, lambda: spark.range(2))
+        assert table.last_written().count() == 2
+    assert table.read().count() == 6 and len(table.current()) == 2
+
+
+def test_working_tables_go_with_their_block_even_from_other_threads(spark):
+    with working_tables() as materialize_beyond:
+        (inner,) = concurrently(spark, lambda: materialize(spark.range(3), "inner"))
+        folder = Folder(spark, inner.inputFiles()[0].rpartition("/")[0])
+        result = materialize_beyond(inner, "result")
+        assert folder.names()
+    assert not folder.names() and result.count() == 3
 
 
 def test_working_tables_go_to_the_checkpoint_folder(spark):

@@ -17,7 +17,7 @@ from wattloom.streaming.price_grid import maintain_price_grid
 
 def stop_at_upsert(monkeypatch, number: int, after_writing: bool) -> None:
     """Make the upsert of that number fail, just before or just after it takes effect."""
-    upsert, calls = KeyedTable.upsert, count(1)
+    upsert, calls = KeyedTable.append, count(1)
 
     def failing(*arguments):
         stop = next(calls) == number
@@ -26,7 +26,7 @@ def stop_at_upsert(monkeypatch, number: int, after_writing: bool) -> None:
         if stop:
             raise OSError("stopped by the test")
 
-    monkeypatch.setattr(KeyedTable, "upsert", failing)
+    monkeypatch.setattr(KeyedTable, "append", failing)
 
 
 @pytest.mark.parametrize(
@@ -70,7 +70,7 @@ def test_the_price_grid_is_revised_around_late_days_only(spark, built_dir, tmp_p
     with pytest.raises(StreamingQueryException, match="stopped by the test"):
         upkeep.catch_up()
     assert_same_rows(upkeep.catch_up().drop("day"), defined("zone_price_grid", built_dir))
-    revised = spark.read.parquet(upkeep.table.current()[-1].path)
+    revised = upkeep.table.last_written()
     assert not revised.isEmpty() and revised.where("month(ts) NOT IN (12, 1)").isEmpty()
 
 
@@ -91,7 +91,9 @@ def test_streamed_archives_end_as_unpacked_ones_despite_a_stop(spark, downloads_
 
     downloads, files = all_downloads(downloads_dir), chosen_files(downloads_dir)
     broken = Counter((d["market_id"], d["archive_path"]) for d in downloads if members_of(d["content"]) is None)
-    assert {row[:2]: row.downloads for row in archives} == Counter((d["market_id"], d["archive_path"]) for d in downloads)
+    assert {row[:2]: row.downloads for row in archives} == Counter(
+        (d["market_id"], d["archive_path"]) for d in downloads
+    )
     for row in archives:
         sizes = [len(file["content"]) for file in files if file["archive_id"] == row.archive_id]
         assert (row.unreadable, row.files, row.total_bytes) == (broken[row[:2]], len(sizes), sum(sizes))

@@ -73,7 +73,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = _session()
     result = job(spark, args.input, **{name: value for name, value in options.items() if name in accepted})
     table = StoredTable(spark, f"{args.output}/results/{job.__name__}")
-    print(f"{table.replace(result).count()} rows in {table.current()[-1].path}")
+    print(f"{table.replace(result).count()} rows in {table.latest().path}")
 
 
 if __name__ == "__main__":

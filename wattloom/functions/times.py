@@ -53,7 +53,8 @@ def year_month(time: str) -> str:
 
 def parse_wall_time(text: str) -> str:
     """A time in one of the feed formats; null for other text and for impossible dates."""
-    reordered = f"concat(substr({text}, 7, 4), '-', substr({text}, 1, 2), '-', substr({text}, 4, 2), substr({text}, 11))"
+    year, month, day = f"substr({text}, 7, 4)", f"substr({text}, 1, 2)", f"substr({text}, 4, 2)"
+    reordered = f"concat({year}, '-', {month}, '-', {day}, substr({text}, 11))"
     return (
         f"try_cast(CASE WHEN {text} RLIKE r'{_SLASHED_TIME}' THEN {reordered} "
         f"WHEN {text} RLIKE r'{_ISO_TIME}' THEN {text} END AS timestamp_ntz)"

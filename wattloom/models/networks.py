@@ -47,7 +47,8 @@ def misshapen_layers(saved: DataFrame, network: str) -> DataFrame:
         fewest_weights="min(size(weights))",
         most_weights="max(size(weights))",
     )
-    fits = "saved_units = units AND first_unit = 0 AND last_unit = units - 1 AND fewest_weights = inputs AND most_weights = inputs"
+    units_fit = "saved_units = units AND first_unit = 0 AND last_unit = units - 1"
+    fits = f"{units_fit} AND fewest_weights = inputs AND most_weights = inputs"
     return _expected_shapes(saved, network).join(found, "layer", "full").where(f"({fits}) IS NOT TRUE")
 
 

@@ -1 +1 @@
-"""``DataFrame -> DataFrame`` operators for keyed time series. They know nothing about markets or files."""
+"""``DataFrame -> DataFrame`` operators for keyed time series. They know nothing about markets."""

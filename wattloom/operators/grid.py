@@ -44,7 +44,11 @@ class Track:
         }[self.method]
         early = f"{after}.values" if self.leading else "NULL"
         late = f"{before}.values" if self.trailing else "NULL"
-        return f"if({before}.at = _at, {before}.values, if({before} IS NULL, {early}, if({after} IS NULL, {late}, {between})))"
+        return f"""CASE
+            WHEN {before}.at = _at THEN {before}.values
+            WHEN {before} IS NULL THEN {early}
+            WHEN {after} IS NULL THEN {late}
+            ELSE {between} END"""
 
 
 def _far_points(points: DataFrame, chunks: DataFrame, keys: Sequence[str], tracks: Sequence[int]) -> DataFrame:

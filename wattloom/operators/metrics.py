@@ -6,8 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from wattloom.functions.numbers import finite
-from wattloom.functions.sql import aggregate, assign, listed, quoted
+from wattloom.functions.numbers import is_finite
+from wattloom.functions.sql import aggregate, assign, quoted
+from wattloom.operators.series import row_axis, with_position, with_running_min
 
 
 def error_aggregates(actual: str = "actual", predicted: str = "predicted") -> dict[str, str]:
@@ -35,26 +36,14 @@ def stopping_points(losses: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Where each training stops, and its best epoch, from distinct rows of ``epoch``, ``val_loss`` and ``patience``.
 
     An epoch improves if its loss is finite and below all earlier ones. Training stops after ``patience`` logged
-    epochs in a row without improvement, or else at the last epoch. A window holds one training's epochs.
+    epochs in a row without improvement, or else at the last epoch.
     """
-    log = f"PARTITION BY {listed(keys)} ORDER BY epoch"
-    loss = finite("val_loss")
-    lowest_before = f"min({loss}) OVER ({log} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    judged = assign(
-        losses,
-        _seen=f"row_number() OVER ({log})",
-        _improves=f"{loss} < coalesce({lowest_before}, double('Infinity'))",
-    )
-
-    def at_last_improvement(column: str) -> str:
-        return f"last(if(_improves, {column}, NULL), true) OVER ({log} ROWS UNBOUNDED PRECEDING)"
-
+    numbered = with_position(losses, keys, row_axis("epoch"))
+    candidate = f"if({is_finite('val_loss')}, struct(val_loss, position, epoch), NULL)"
     tracked = assign(
-        judged,
-        stopped=f"_seen - coalesce({at_last_improvement('_seen')}, 0) >= patience",
-        best_epoch=at_last_improvement("epoch"),
-        best_val_loss=at_last_improvement("val_loss"),
+        with_running_min(numbered, keys, candidate, row_axis("epoch"), "best"),
+        stopped="position - coalesce(best.position, -1) >= patience",
     )
-    verdict = "struct(patience, epoch AS stop_epoch, stopped, best_epoch, best_val_loss)"
+    verdict = "struct(patience, epoch AS stop_epoch, stopped, best.epoch AS best_epoch, best.val_loss AS best_val_loss)"
     chosen = f"coalesce(min_by({verdict}, if(stopped, epoch, NULL)), max_by({verdict}, epoch))"
     return aggregate(tracked, keys, _verdict=chosen).selectExpr(*map(quoted, keys), "_verdict.*")

@@ -12,6 +12,7 @@ from wattloom.functions.sql import aggregate, assign, listed, literal, pick, quo
 from wattloom.functions.times import MICROSECOND, from_micros, on_grid, to_micros
 from wattloom.operators.reshape import unpivot
 from wattloom.operators.series import AT, BEFORE, BY_TIME, Axis, neighbours, row_axis
+from wattloom.sources.scratch import materialize
 
 
 def count_nulls(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -51,13 +52,17 @@ def _runs_and_rest(df: DataFrame, keys: Sequence[str], columns: Sequence[str], a
     return aggregate(long, runs, first_at=f"min({AT})", last_at=f"max({AT})", length="count(*)")
 
 
-def with_run_length(df: DataFrame, keys: Sequence[str], column: str, axis: Axis = BY_TIME) -> DataFrame:
-    """The rows where the column is null, each with the ``run_length`` of the run of nulls that it is part of."""
+def in_long_null_runs(
+    df: DataFrame, keys: Sequence[str], column: str, longer_than: int, axis: Axis = BY_TIME
+) -> DataFrame:
+    """The rows that are part of a run of more than so many nulls in a column."""
     near = neighbours(df, keys, [column], axis, sides=[BEFORE])
-    previous = near.before[column].at
-    nulls = assign(near.rows.where(f"{quoted(column)} IS NULL"), _leading=f"{previous} IS NULL", _run=f"nvl({previous}, 0)")
-    run = [*keys, "_leading", "_run"]
-    return pick(nulls.join(aggregate(nulls, run, run_length="count(*)"), run), *df.columns, "run_length")
+    # As a struct, the missing start of a leading run still joins.
+    nulls = assign(near.rows.where(f"{quoted(column)} IS NULL"), _run=f"struct({near.before[column].at})")
+    nulls = materialize(pick(nulls, *df.columns, "_run"), "nulls")
+    run = [*keys, "_run"]
+    long_runs = materialize(aggregate(nulls, run, length="count(*)").where(f"length > {longer_than}"), "runs")
+    return pick(nulls.join(long_runs, run, "left_semi"), *df.columns)
 
 
 def profile_null_runs(df: DataFrame, keys: Sequence[str], columns: Sequence[str], axis: Axis = BY_TIME) -> DataFrame:

@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from wattloom.functions.sql import assign, literal, quoted
+from wattloom.functions.sql import assign, literal, pick, quoted
 from wattloom.operators.statistics import summarize_columns
 
 SCALINGS = {"standard": ("standard",), "minmax": ("minmax",), "both": ("standard", "after_standard")}
@@ -41,8 +41,8 @@ def fit_stages(train: DataFrame, columns: Sequence[str], keys: Sequence[str] = (
         'minmax', low, if(low = high, 1D, high - low),
         'after_standard', (low - mean) / deviation, if(low = high, 1D, (high - low) / deviation)
     ) AS (stage, shift, scale)"""
-    keys = list(map(quoted, keys))
-    return moments.selectExpr(*keys, "feature", "n", stages).selectExpr(*keys, "stage", "feature", "n", "shift", "scale")
+    fitted = moments.selectExpr("*", stages)
+    return pick(fitted, *keys, "stage", "feature", "n", "shift", "scale")
 
 
 class Stage(NamedTuple):

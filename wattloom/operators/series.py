@@ -141,6 +141,17 @@ def with_position(df: DataFrame, keys: Sequence[str], axis: Axis = BY_TIME, name
     return number_rows(_placed(df, axis), keys, "_chunk", [AT], name).drop(AT, "_chunk")
 
 
+def with_running_min(df: DataFrame, keys: Sequence[str], value: str, axis: Axis, name: str) -> DataFrame:
+    """Add the least of ``value``, which is SQL, over each row and all before it. Keys must not be null."""
+    chunk_keys = [*keys, "_chunk"]
+    rows = _placed(df, axis)
+    per_chunk = aggregate(rows, chunk_keys, _earlier=f"min({value})")
+    earlier = assign(per_chunk, _earlier=f"min(_earlier) OVER ({_ordered(keys, '_chunk')} {_EARLIER_ROWS})")
+    inside = assign(rows, _inside=f"min({value}) OVER ({_ordered(chunk_keys, AT)})")
+    joined = inside.join(earlier.hint("merge"), chunk_keys)
+    return joined.selectExpr(*map(quoted, df.columns), f"least(_earlier, _inside) AS {quoted(name)}")
+
+
 def lag_rows(df: DataFrame, keys: Sequence[str], columns: Sequence[str], rows: int, position: str) -> DataFrame:
     """Replace columns by their values ``rows`` rows earlier, and drop the rows that have no such row.
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from wattloom.functions.sql import aggregate, assign, listed, literal, pick, quoted
+from wattloom.sources.scratch import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -24,21 +25,17 @@ def _named(summary: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def describe(
-    df: DataFrame,
-    keys: Sequence[str],
-    columns: Sequence[str],
-    quantiles: Mapping[str, float] = QUARTILES,
-    keep: Callable[[DataFrame], DataFrame] = lambda df: df,
+    df: DataFrame, keys: Sequence[str], columns: Sequence[str], quantiles: Mapping[str, float] = QUARTILES
 ) -> DataFrame:
     """Per key and column (``feature``): n, mean, sample deviation, extremes and exact interpolated quantiles.
 
     Values must be finite or null. Spark's ``percentile`` holds a whole group in one task. Here a first pass
     counts the values in narrow ranges, and a second ranks only the distinct values of the ranges that hold a
-    quantile. ``keep`` is applied to the small tables between the passes, for instance to store them.
+    quantile.
     """
     series = [*keys, "_column"]
     cells = assign(_cells(df, keys, columns), _bin=_BIN)
-    histogram = keep(_histogram(cells, series))
+    histogram = materialize(_histogram(cells, series), "histogram")
     moments = aggregate(
         histogram,
         series,
@@ -49,7 +46,7 @@ def describe(
         minimum="min(_low)",
         maximum="max(_high)",
     )
-    summary = moments.join(_quantiles(cells, histogram, series, quantiles, keep), series, "left")
+    summary = moments.join(_quantiles(cells, histogram, series, quantiles), series, "left")
     return pick(_named(summary, columns), *keys, "feature", "n", "mean", "std", "minimum", *quantiles, "maximum")
 
 
@@ -73,11 +70,7 @@ def _histogram(cells: DataFrame, series: Sequence[str]) -> DataFrame:
 
 
 def _quantiles(
-    cells: DataFrame,
-    histogram: DataFrame,
-    series: Sequence[str],
-    quantiles: Mapping[str, float],
-    keep: Callable[[DataFrame], DataFrame],
+    cells: DataFrame, histogram: DataFrame, series: Sequence[str], quantiles: Mapping[str, float]
 ) -> DataFrame:
     def holds(rank: str) -> str:
         return f"({rank} >= _below AND {rank} < _below + _count)"
@@ -85,9 +78,11 @@ def _quantiles(
     places = {name: f"({literal(float(q))} * (n - 1))" for name, q in quantiles.items()}
     needed = " OR ".join(holds(f"{rounding}({place})") for place in places.values() for rounding in ("floor", "ceil"))
     bin_keys = [*series, "_bin"]
-    wanted = keep(pick(histogram.where(f"_count > 0 AND ({needed})"), *bin_keys, "n", "_below"))
+    wanted = materialize(pick(histogram.where(f"_count > 0 AND ({needed})"), *bin_keys, "n", "_below"), "ranges")
     distinct = aggregate(cells.join(wanted, bin_keys), [*bin_keys, "n", "_below", "value"], _count="count(*)")
-    ranked = assign(distinct, _below=f"_below + sum(_count) OVER (PARTITION BY {listed(bin_keys)} ORDER BY value) - _count")
+    ranked = assign(
+        distinct, _below=f"_below + sum(_count) OVER (PARTITION BY {listed(bin_keys)} ORDER BY value) - _count"
+    )
     results = {}
     for name, place in places.items():
         lower, upper = (f"max(if({holds(f'{rounding}({place})')}, value, NULL))" for rounding in ("floor", "ceil"))
@@ -97,7 +92,8 @@ def _quantiles(
 
 def approximate_summary(value: str, quantiles: Mapping[str, float] = QUARTILES, accuracy: int = 5000) -> dict[str, str]:
     """Aggregates like those of :func:`describe` in one pass; a quantile's rank is off by at most n / accuracy."""
-    sketch = f"percentile_approx({value}, array({', '.join(literal(float(q)) for q in quantiles.values())}), {accuracy})"
+    shares = ", ".join(literal(float(share)) for share in quantiles.values())
+    sketch = f"percentile_approx({value}, array({shares}), {accuracy})"
     return {
         "n": f"count({value})",
         "mean": f"avg({value})",
@@ -108,7 +104,9 @@ def approximate_summary(value: str, quantiles: Mapping[str, float] = QUARTILES,
     }
 
 
-def summarize_columns(df: DataFrame, keys: Sequence[str], columns: Sequence[str], summary: Mapping[str, str]) -> DataFrame:
+def summarize_columns(
+    df: DataFrame, keys: Sequence[str], columns: Sequence[str], summary: Mapping[str, str]
+) -> DataFrame:
     """Apply named aggregates of ``value`` to many columns in one pass: a row per key and column (``feature``)."""
     cells = _cells(df, keys, columns)
     if not keys:

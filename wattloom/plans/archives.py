@@ -91,10 +91,9 @@ def chosen_downloads(downloads: DataFrame, quarantine: str | None = None) -> Dat
     """The newest readable download of each market and path. Unreadable ones are stored at ``quarantine``."""
     downloads = spread(downloads, "archive_id")
     checked = materialize(check_downloads(downloads), "downloads")
-    actions = [lambda: materialize(newest_readable(checked).select("archive_id"), "chosen")]
     if quarantine:
-        actions.append(lambda: StoredTable(downloads.sparkSession, quarantine).replace(checked.where("fault IS NOT NULL")))
-    chosen, *_ = concurrently(downloads.sparkSession, *actions)
+        StoredTable(downloads.sparkSession, quarantine).replace(checked.where("fault IS NOT NULL"))
+    chosen = materialize(newest_readable(checked).select("archive_id"), "chosen")
     return downloads.join(chosen, "archive_id", "left_semi")
 
 

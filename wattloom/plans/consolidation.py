@@ -31,7 +31,7 @@ from wattloom.session import concurrently
 from wattloom.settings import DEFAULTS, Settings
 from wattloom.sources.archives import MEMBER
 from wattloom.sources.csv_export import write_two_header_csv_by_name
-from wattloom.sources.scratch import output_folder
+from wattloom.sources.scratch import output_folder, working_tables
 from wattloom.sources.store import StoredTable, VersionedFolder
 from wattloom.sources.tables import read_table
 
@@ -43,7 +43,9 @@ def left_out_lines(lines: DataFrame, feed: Feed, settings: Settings) -> DataFram
     timed = timed_lines(lines, feed, settings)
     if feed == LOAD_FORECASTS:
         return pick(timed.where("reason IS NOT NULL"), *_LINE, "time_stamp", "reason")
-    return pick(losing_lines(timed, ZONE_TIME), *_LINE, "name", "time_stamp", "reason", "winner_file_path", "winner_line_no")
+    return pick(
+        losing_lines(timed, ZONE_TIME), *_LINE, "name", "time_stamp", "reason", "winner_file_path", "winner_line_no"
+    )
 
 
 def store_consolidated(
@@ -69,6 +71,7 @@ def store_consolidated(
     )
 
 
+@working_tables()
 def _consolidate(
     spark: SparkSession, data_dir: str, out_dir: str | None, feed: Feed, strict: bool, settings: Settings
 ) -> DataFrame:
@@ -79,28 +82,48 @@ def _consolidate(
 
 
 def consolidate_day_ahead_prices(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strict: bool = False, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    strict: bool = False,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Turn daily day-ahead price files into one wide hourly table, mending the misspelt congestion column."""
     return _consolidate(spark, data_dir, out_dir, DAY_AHEAD_PRICES, strict, settings)
 
 
 def consolidate_realtime_prices(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strict: bool = False, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    strict: bool = False,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Turn daily real-time price files into one wide table of instants, with corrections applied."""
     return _consolidate(spark, data_dir, out_dir, REALTIME_PRICES, strict, settings)
 
 
 def consolidate_load_forecast(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strict: bool = False, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    strict: bool = False,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Reduce overlapping six-day load forecast files to the latest forecast for each hour."""
     return _consolidate(spark, data_dir, out_dir, LOAD_FORECASTS, strict, settings)
 
 
 def consolidate_realtime_load(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strict: bool = False, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    strict: bool = False,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Turn daily real-time load files into one wide table of instants, with corrections applied."""
     return _consolidate(spark, data_dir, out_dir, REALTIME_LOADS, strict, settings)
@@ -115,8 +138,9 @@ def rejected_feed_lines(
         lines = left_out_lines(read_feed(spark, data_dir, feed, settings), feed, settings)
         return lines.selectExpr(f"{literal(feed.table)} AS feed", "*")
 
-    rows = union_by_name(concurrently(spark, *(partial(left_out, feed) for feed in (DAY_AHEAD_PRICES, *REALTIME_FEEDS))))
-    return StoredTable(spark, f"{output_folder(spark, out_dir)}/quarantine/feed_lines").replace(rows, ["feed", "reason"])
+    parts = concurrently(spark, *(partial(left_out, feed) for feed in (DAY_AHEAD_PRICES, *REALTIME_FEEDS)))
+    quarantine = StoredTable(spark, f"{output_folder(spark, out_dir)}/quarantine/feed_lines")
+    return quarantine.replace(union_by_name(parts), ["feed", "reason"])
 
 
 def consolidate_plant_prices(

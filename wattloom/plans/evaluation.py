@@ -15,12 +15,12 @@ from wattloom.sources.tables import read_table
 SAMPLE = ("run_id", "sample_no")
 
 
-def early_stopping(spark: SparkSession, data_dir: str, *, default_patience: int = 5) -> DataFrame:
+def early_stopping(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Decide for each training run where it should have stopped, and which epoch's weights to keep."""
     losses = read_table(spark, data_dir, "epoch_losses").dropDuplicates(["run_id", "epoch"])
     runs = read_table(spark, data_dir, "model_runs").select("run_id", "patience")
-    logs = assign(losses.join(runs, "run_id", "left"), patience=f"if(patience >= 1, patience, {default_patience})")
-    return stopping_points(logs, ["run_id"])
+    logs = assign(losses.join(runs, "run_id", "left"), patience=f"if(patience >= 1, patience, {settings.patience})")
+    return stopping_points(materialize(logs.drop("loss"), "logs"), ["run_id"])
 
 
 def price_pairs(outputs: DataFrame, runs: DataFrame, settings: Settings) -> DataFrame:

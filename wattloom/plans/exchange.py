@@ -24,7 +24,8 @@ def export_feed_csv(table: DataFrame, feed: Feed, out_dir: str, settings: Settin
         if feed == LOAD_FORECASTS:
             write_flat_csv(table, commit.path, {column: zone for column, (_, zone) in columns.items()}, wall_time)
         else:
-            write_two_header_csv(table, commit.path, columns, wall_time, _ROWS_PER_FILE if feed in REALTIME_FEEDS else None)
+            split_above = _ROWS_PER_FILE if feed in REALTIME_FEEDS else None
+            write_two_header_csv(table, commit.path, columns, wall_time, split_above)
     return commit.path
 
 

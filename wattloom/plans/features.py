@@ -20,7 +20,7 @@ from wattloom.plans.lines import read_feed, wide_table
 from wattloom.plans.weather import screened_readings, weather_knots
 from wattloom.session import concurrently
 from wattloom.settings import DEFAULTS, WEEK, Settings
-from wattloom.sources.scratch import materialize, output_folder
+from wattloom.sources.scratch import materialize, output_folder, working_tables
 from wattloom.sources.store import StoredTable
 
 FEATURE_STAGE = "feature_table"
@@ -42,7 +42,7 @@ def read_feeds(spark: SparkSession, data_dir: str, settings: Settings, feeds: It
 def consolidated(lines: DataFrame, feed: Feed, settings: Settings, columns: list[str] | None = None) -> DataFrame:
     """A feed's wide table, or some of its columns. Weather has only the steps that a line needs to pass through."""
     if feed == WEATHER:
-        return weather_knots(screened_readings(lines, settings)[0], settings, columns)
+        return weather_knots(screened_readings(lines, settings), settings, columns)
     return wide_table(lines, feed, settings, columns)
 
 
@@ -117,6 +117,7 @@ def realtime_null_runs(tables: Iterable[DataFrame]) -> DataFrame:
     return ends.drop("row_count", "first_at", "last_at")
 
 
+@working_tables()
 def store_feature_table(
     spark: SparkSession, table_of: Callable[[Feed], DataFrame], out_dir: str, settings: Settings, tag: str = ""
 ) -> DataFrame:

@@ -14,8 +14,8 @@ from wattloom.operators.reshape import union_by_name
 from wattloom.plans.features import ByFeed, aligned_features, read_feeds, value_columns
 from wattloom.plans.lines import read_feed, winning_lines
 from wattloom.settings import DEFAULTS, Settings
-from wattloom.sources.scratch import materialize, output_folder
-from wattloom.sources.store import KeyedTable
+from wattloom.sources.scratch import materialize, output_folder, working_tables
+from wattloom.sources.store import KeyedTable, within_range_of
 
 IS_CORRECTION = "endswith(file_path, '_v2.csv')"
 
@@ -26,7 +26,9 @@ _STORED_PLACE = f"struct({', '.join(f'stored.{column}' for column in SOURCE_ORDE
 def _beside_stored(winners: DataFrame, table: KeyedTable) -> DataFrame:
     """A delivery's winning lines, each with the table's row for its key as the struct ``stored``, or null."""
     winners = materialize(winners, "delivery")
-    stored = table.read_near(winners, "ts", table.keys) if table.exists() else winners.where("false")
+    stored = winners.where("false")
+    if table.exists():
+        stored = table.read(within_range_of(winners, "ts"), among=winners.select(*table.keys))
     packed = stored.selectExpr(*table.keys, "struct(*) AS stored")
     return materialize(winners.join(packed, table.keys, "left"), "merge")
 
@@ -35,6 +37,15 @@ def _later_lines(paired: DataFrame) -> DataFrame:
     return paired.where(f"stored IS NULL OR {_OWN_PLACE} > {_STORED_PLACE}")
 
 
+@working_tables()
+def _merge_forecasts(winners: DataFrame, delivery: str, table: KeyedTable, report: KeyedTable) -> None:
+    changes = _later_lines(_beside_stored(winners, table))
+    counts = aggregate(changes, [], inserted="count_if(stored IS NULL)", replaced="count(stored)")
+    # Recorded first, under the merge's number: after a stop in between, the retry replaces this record.
+    report.append(counts.selectExpr(f"{table.next_version()}L AS merge", f"{literal(delivery)} AS delivery", "*"))
+    table.append(changes.drop("stored"))
+
+
 def merge_forecast_deliveries(
     spark: SparkSession,
     deliveries: Iterable[tuple[str, DataFrame]],
@@ -51,11 +62,7 @@ def merge_forecast_deliveries(
     table = KeyedTable(spark, f"{out_dir}/latest_load_forecast", MARKET_TIME)
     report = KeyedTable(spark, f"{out_dir}/reports/forecast_merges", ["merge"])
     for name, lines in deliveries:
-        changes = _later_lines(_beside_stored(winning_lines(lines, LOAD_FORECASTS, settings), table))
-        counts = aggregate(changes, [], inserted="count_if(stored IS NULL)", replaced="count(stored)")
-        # Recorded first, under the merge's number: after a stop in between, the retry replaces this record.
-        report.upsert(counts.selectExpr(f"{table.next_version()}L AS merge", f"{literal(name)} AS delivery", "*"))
-        table.upsert(changes.drop("stored"))
+        _merge_forecasts(winning_lines(lines, LOAD_FORECASTS, settings), name, table, report)
     return table.read()
 
 
@@ -66,7 +73,7 @@ def apply_corrections(corrections: DataFrame, table: KeyedTable, settings: Setti
     """
     measures = list(REALTIME_PRICES.measures)
     paired = _beside_stored(winning_lines(corrections, REALTIME_PRICES, settings), table)
-    table.upsert(_later_lines(paired).drop("stored"))
+    table.append(_later_lines(paired).drop("stored"))
     action = f"""CASE WHEN stored IS NULL THEN 'insert' WHEN {_STORED_PLACE} > {_OWN_PLACE} THEN 'stale'
         WHEN {" AND ".join(f"{m} <=> stored.{m}" for m in measures)} THEN 'same' ELSE 'update' END"""
     merged = (f"if(action = 'stale', stored.{m}, {m}) AS {m}" for m in measures)
@@ -83,7 +90,10 @@ def merge_price_corrections(
     return apply_corrections(lines.where(IS_CORRECTION), table, settings)
 
 
-def refresh_features(table: KeyedTable, all_lines: ByFeed, new_lines: ByFeed, delivery: str, settings: Settings) -> None:
+@working_tables()
+def refresh_features(
+    table: KeyedTable, all_lines: ByFeed, new_lines: ByFeed, delivery: str, settings: Settings
+) -> None:
     """Bring a stored feature table up to date with a delivery, whose lines are also part of ``all_lines``.
 
     Markets with new lines are rebuilt whole, as one line can change any of their rows: it may lengthen an outage
@@ -95,7 +105,7 @@ def refresh_features(table: KeyedTable, all_lines: ByFeed, new_lines: ByFeed, de
     rows = assign(aligned_features(touched, settings), first_delivery=literal(delivery))
     if table.exists():
         rows = changed_rows(rows, table.read(among=markets), MARKET_TIME, keep_old=["first_delivery"])
-    table.upsert(rows)
+    table.append(rows)
 
 
 def refresh_feature_table(

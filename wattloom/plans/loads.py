@@ -51,7 +51,7 @@ def scale_each_series(
     fitted = fit_stages(loads.where("split = 'train'"), ["load_mw"], ZONE)
     saved = StoredTable(spark, f"{output_folder(spark, out_dir)}/series_scalers").replace(fitted)
     stages = ["standard", "minmax"]
-    per_series = pivot_wide(saved, ZONE, "stage", stages, ["shift", "scale"])
+    per_series = materialize(pivot_wide(saved, ZONE, "stage", stages, ["shift", "scale"]), "scalers")
     scaled = (f"(load_mw - shift_{stage}) / scale_{stage} AS {stage}" for stage in stages)
     return loads.join(per_series, list(ZONE), "left").selectExpr(*loads.columns, *scaled)
 

@@ -53,4 +53,6 @@ def weekly_convolution(spark: SparkSession, data_dir: str, *, settings: Settings
     layers = load_layers(read_table(spark, data_dir, "network_weights"), "conv2d")
     windows = folded_horizon_windows(spark, data_dir, settings=settings).select(*SPLIT, "start", "x")
     shape = settings.window_weeks, settings.week_steps, len(core_features(settings))
-    return map_windows(windows, shape, partial(weekly_convolutions, layers=layers), ["tile_row", "tile_column", "channel"])
+    return map_windows(
+        windows, shape, partial(weekly_convolutions, layers=layers), ["tile_row", "tile_column", "channel"]
+    )

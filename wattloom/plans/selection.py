@@ -10,7 +10,7 @@ from operator import add
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from wattloom.feeds import MARKET_TIME
+from wattloom.feeds import MARKET, MARKET_TIME
 from wattloom.functions.sql import literal, quoted
 from wattloom.models.linear import (
     LassoChoice,
@@ -28,7 +28,7 @@ from wattloom.operators.metrics import forecast_errors
 from wattloom.plans.training import IS_TEST, IS_TRAIN, TrainingSet
 from wattloom.session import concurrently, small_table
 from wattloom.settings import DEFAULTS, Settings
-from wattloom.sources.scratch import output_folder
+from wattloom.sources.scratch import output_folder, working_tables
 from wattloom.sources.store import StoredTable
 
 
@@ -74,8 +74,8 @@ def price_forest(data: TrainingSet, settings: Settings) -> tuple[Regressor, dict
     """The random forest over all features, and each one's importance."""
     forest, importances = fit_forest(
         data.model_rows().where(IS_TRAIN),
+        MARKET,
         data.features,
-        MARKET_TIME,
         trees=settings.forest_trees,
         depth=settings.forest_depth,
         seed=settings.forest_seed,
@@ -113,6 +113,7 @@ def selected_features(data: TrainingSet, settings: Settings) -> list[str]:
     return [record["feature"] for record in _select(data, settings)[1] if record["selected"]]
 
 
+@working_tables()
 def lasso_path(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Trace the Lasso coefficients over falling penalties, to see the order in which features enter."""
     data = TrainingSet.build(spark, data_dir, settings)
@@ -130,6 +131,7 @@ def lasso_path(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAU
     return small_table(spark, records, "step int, feature string, alpha double, objective double, coefficient double")
 
 
+@working_tables()
 def lasso_cv(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Choose the Lasso penalty on folds that are contiguous in time, and report which features survive."""
     linear = LinearSelection.fit(TrainingSet.build(spark, data_dir, settings), settings)
@@ -142,7 +144,10 @@ def lasso_cv(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULT
     return small_table(spark, records, "feature string, alpha double, cv_mse double, coefficient double, kept boolean")
 
 
-def ols_refit(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, settings: Settings = DEFAULTS) -> DataFrame:
+@working_tables()
+def ols_refit(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Refit least squares on the Lasso's survivors, rank them, and store the test year's scaled predictions."""
     data = TrainingSet.build(spark, data_dir, settings)
     linear = LinearSelection.fit(data, settings)
@@ -158,10 +163,13 @@ def ols_refit(spark: SparkSession, data_dir: str, out_dir: str | None = None, *,
         | {"top_ten": f in rank and rank[f] <= 10, **errors}
         for f in data.features
     ]
-    columns = "feature string, kept boolean, coefficient double, rank int, top_ten boolean, train_mse double, test_mse double"
+    columns = (
+        "feature string, kept boolean, coefficient double, rank int, top_ten boolean, train_mse double, test_mse double"
+    )
     return small_table(spark, records, columns)
 
 
+@working_tables()
 def forest_importance(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Rank the features by their share of a random forest's decrease in squared error."""
     _, importances = price_forest(TrainingSet.build(spark, data_dir, settings), settings)
@@ -178,6 +186,7 @@ def top_lists(selection: DataFrame, top: int) -> DataFrame:
     return by_lasso.join(selection.selectExpr("forest_rank AS rank", "feature AS forest"), "rank").orderBy("rank")
 
 
+@working_tables()
 def feature_selection(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -197,10 +206,12 @@ def feature_selection(
         [{"alpha": linear.choice and linear.choice.penalty, **counts}],
         "alpha double, lasso_kept int, common int, selected int",
     )
+    side_by_side = top_lists(selection, settings.top_features)
+    chosen = data.narrowed([record["feature"] for record in records if record["selected"]])
     concurrently(
         spark,
         lambda: StoredTable(spark, f"{out_dir}/reports/feature_selection").replace(summary),
-        lambda: StoredTable(spark, f"{out_dir}/reports/top_features").replace(top_lists(selection, settings.top_features)),
-        lambda: data.narrowed([record["feature"] for record in records if record["selected"]]).export(out_dir),
+        lambda: StoredTable(spark, f"{out_dir}/reports/top_features").replace(side_by_side),
+        lambda: chosen.export(out_dir),
     )
     return selection

@@ -25,7 +25,7 @@ from wattloom.plans.training import TRAINING_STAGE, TrainingSet, store_training_
 from wattloom.plans.weather import station_file, store_clean_weather
 from wattloom.session import concurrently
 from wattloom.settings import DEFAULTS, Settings
-from wattloom.sources.scratch import output_folder
+from wattloom.sources.scratch import materialize, output_folder, working_tables
 from wattloom.sources.store import StoredTable
 from wattloom.sources.tables import read_table, table_state
 
@@ -47,16 +47,17 @@ class Workspace:
         return StoredTable(self.spark, f"{self.out_dir}/{stage}")
 
     def tags(self, *stages: str) -> list[str]:
-        return [self.table(stage).current()[-1].tag for stage in stages]
+        return [self.table(stage).current()[0].tag for stage in stages]
 
     def ensure(self, stage: str, inputs: object, store: Callable[[str], object]) -> None:
         """Call ``store`` with the tag for these inputs, unless the stage's table already has that tag."""
         tag = hashlib.sha256(repr((inputs, self.settings)).encode()).hexdigest()[:16]
-        if self.table(stage).exists() and self.tags(stage) == [tag]:
+        if self.table(stage).is_at(tag):
             log.info("stage %s is up to date", stage)
             return
         log.info("running stage %s", stage)
-        store(tag)
+        with working_tables():
+            store(tag)
 
     def consolidate(self, feed: Feed, lines: DataFrame, inputs: object, strict: bool = False) -> None:
         def store(tag: str) -> DataFrame:
@@ -76,7 +77,7 @@ class Workspace:
     def prepare_training(self) -> None:
         def store(tag: str) -> DataFrame:
             rows = supervised_from_table(self.table(FEATURE_STAGE).read(), self.settings)
-            data = TrainingSet.from_rows(rows, all_features(self.settings), self.out_dir)
+            data = TrainingSet.from_rows(materialize(rows, "supervised"), all_features(self.settings), self.out_dir)
             return store_training_table(data, self.out_dir, tag)
 
         self.ensure(TRAINING_STAGE, self.tags(FEATURE_STAGE), store)

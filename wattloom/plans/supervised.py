@@ -71,7 +71,10 @@ def _completed(anchors: Anchors) -> ByFeed:
     def complete(feed: Feed) -> DataFrame:
         rows, reaches = anchors.rows[feed], _REACHES_TABLE[feed]
         columns = value_columns(rows)
-        firsts = {f"_first_{c}": f"min_by({quoted(c)}, ts) FILTER (WHERE {quoted(c)} IS NOT NULL AND {reaches})" for c in columns}
+        firsts = {
+            f"_first_{c}": f"min_by({quoted(c)}, ts) FILTER (WHERE {quoted(c)} IS NOT NULL AND {reaches})"
+            for c in columns
+        }
         starts = aggregate(
             rows.join(anchors.spans, list(MARKET)),
             anchors.spans.columns,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,8 +14,8 @@ from wattloom.operators.quality import count_nulls
 from wattloom.operators.reshape import union_by_name
 from wattloom.operators.scaling import SCALINGS, Scalers, fit_stages
 from wattloom.plans.supervised import ROW, supervised_rows
-from wattloom.settings import DEFAULTS, Settings
-from wattloom.sources.scratch import materialize, output_folder
+from wattloom.settings import DAY, DEFAULTS, Settings
+from wattloom.sources.scratch import output_folder, working_tables
 from wattloom.sources.store import StoredTable
 
 TRAINING_STAGE = "training_table"
@@ -42,8 +43,7 @@ class TrainingSet:
 
     @classmethod
     def from_rows(cls, rows: DataFrame, features: Sequence[str], out_dir: str | None = None) -> TrainingSet:
-        """Store the rows and fit their scalers, which are also saved if there is an ``out_dir``."""
-        rows = materialize(rows, "supervised")
+        """Fit the scalers of stored rows, and save them too if there is an ``out_dir``."""
         if out_dir is None:
             return cls(rows, list(features), Scalers.from_table(fit_stages(rows.where(IS_TRAIN), [*features, "label"])))
         save_scalers(rows, features, out_dir)
@@ -57,10 +57,13 @@ class TrainingSet:
         settings: Settings,
         features: Sequence[str] | None = None,
         out_dir: str | None = None,
+        lag: timedelta = DAY,
     ) -> TrainingSet:
         """The supervised rows of the raw feeds, with all features or the given ones."""
         features = all_features(settings) if features is None else list(dict.fromkeys(features))
-        return cls.from_rows(supervised_rows(spark, data_dir, features, settings), features, out_dir)
+        with working_tables() as materialize_beyond:
+            rows = materialize_beyond(supervised_rows(spark, data_dir, features, settings, lag), "supervised")
+        return cls.from_rows(rows, features, out_dir)
 
     @property
     def train_rows(self) -> int:
@@ -92,7 +95,8 @@ class TrainingSet:
 
     def export(self, out_dir: str) -> None:
         """Store the rows for model training elsewhere, a folder per scaling and split."""
-        StoredTable(self.rows.sparkSession, f"{out_dir}/training_sets").replace(self.in_all_scalings(), ["scaling", "split"])
+        table = StoredTable(self.rows.sparkSession, f"{out_dir}/training_sets")
+        table.replace(self.in_all_scalings(), ["scaling", "split"])
 
 
 def load_training_set(spark: SparkSession, out_dir: str, scaling: str) -> DataFrame:
@@ -109,6 +113,7 @@ def store_training_table(data: TrainingSet, out_dir: str, tag: str = "") -> Data
     )
 
 
+@working_tables()
 def training_table(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -117,6 +122,7 @@ def training_table(
     return store_training_table(TrainingSet.build(spark, data_dir, settings, out_dir=out_dir), out_dir)
 
 
+@working_tables()
 def fit_scalers(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -125,6 +131,7 @@ def fit_scalers(
     return save_scalers(supervised_rows(spark, data_dir, features, settings), features, output_folder(spark, out_dir))
 
 
+@working_tables()
 def export_training_sets(
     spark: SparkSession,
     data_dir: str,
@@ -141,7 +148,12 @@ def export_training_sets(
 
 
 def restore_training_units(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, scaling: str = "both", settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    scaling: str = "both",
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Take an exported training set back to prices and megawatts, using only the scalers saved beside it."""
     out_dir = output_folder(spark, out_dir)

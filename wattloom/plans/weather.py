@@ -13,13 +13,13 @@ from wattloom.functions.sql import aggregate, assign, literal, pick
 from wattloom.functions.times import MICROSECOND, floor_time, from_fixed_offset, on_grid, to_micros
 from wattloom.operators.dedup import Keep, deduplicate
 from wattloom.operators.fill import fill, linear_to_edges, resample
-from wattloom.operators.quality import profile_null_runs, with_run_length
+from wattloom.operators.quality import in_long_null_runs, profile_null_runs
 from wattloom.operators.reshape import pivot_wide, unpivot
 from wattloom.operators.series import row_axis, time_axis
 from wattloom.plans.lines import read_feed
 from wattloom.settings import DAY, DEFAULTS, WEEK, Settings
 from wattloom.sources.csv_export import write_flat_csv
-from wattloom.sources.scratch import materialize, output_folder
+from wattloom.sources.scratch import materialize, output_folder, working_tables
 from wattloom.sources.store import StoredTable, VersionedFolder
 
 STATION = ("market_id", "file_path")
@@ -79,13 +79,15 @@ def stations_by_step(readings: DataFrame, settings: Settings) -> DataFrame:
     return pivot_wide(snapped, MARKET_TIME, "station", settings.stations, MEASURES)
 
 
-def screened_readings(reports: DataFrame, settings: Settings) -> tuple[DataFrame, DataFrame]:
-    """The unrepeated readings, with the series that have too long an outage blanked, and the outage profile."""
+def screened_readings(reports: DataFrame, settings: Settings, report: StoredTable | None = None) -> DataFrame:
+    """The unrepeated readings, with series that have too long an outage blanked. ``report`` gets the profile."""
     readings = materialize(unrepeated_readings(reports, settings), "readings")
-    profile = materialize(outage_profile(readings, settings), "outages")
-    dropped = aggregate(profile.where("dropped"), STATION, dropped="collect_list(measure)")
+    profile = outage_profile(readings, settings)
+    if report:
+        profile = report.replace(profile)
+    dropped = materialize(aggregate(profile.where("dropped"), STATION, dropped="collect_list(measure)"), "dropped")
     blanked = {m: f"if(array_contains(dropped, {literal(m)}), NULL, {m})" for m in MEASURES}
-    return assign(readings.join(dropped, list(STATION), "left"), **blanked).drop("dropped"), profile
+    return assign(readings.join(dropped, list(STATION), "left"), **blanked).drop("dropped")
 
 
 def weather_knots(readings: DataFrame, settings: Settings, columns: list[str] | None = None) -> DataFrame:
@@ -95,15 +97,14 @@ def weather_knots(readings: DataFrame, settings: Settings, columns: list[str] |
     return fill(steps, MARKET, columns, linear_to_edges, time_axis(chunk=WEEK))
 
 
+@working_tables()
 def store_clean_weather(reports: DataFrame, out_dir: str, settings: Settings, tag: str = "") -> DataFrame:
-    """Store the filled weather grid with the outage profile, and return the grid."""
+    """Store the outage profile and the filled weather grid, and return the grid."""
     spark = reports.sparkSession
-    readings, profile = screened_readings(reports, settings)
+    readings = screened_readings(reports, settings, StoredTable(spark, f"{out_dir}/reports/weather_outages"))
     columns = list(WEATHER.columns(settings))
     grid = resample(stations_by_step(readings, settings), MARKET, columns, settings.step, linear_to_edges)
-    report = StoredTable(spark, f"{out_dir}/reports/weather_outages")
-    table = StoredTable(spark, f"{out_dir}/{WEATHER.stage}")
-    return table.replace(grid, tag=tag, along_with=[lambda: report.replace(profile)])
+    return StoredTable(spark, f"{out_dir}/{WEATHER.stage}").replace(grid, tag=tag)
 
 
 def clean_weather(
@@ -123,7 +124,7 @@ def clean_weather(
 
 def weather_grid_all_readings(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Resample weather from every reading, so that stations that report at odd minutes are not lost."""
-    readings, _ = screened_readings(read_feed(spark, data_dir, WEATHER, settings), settings)
+    readings = screened_readings(read_feed(spark, data_dir, WEATHER, settings), settings)
     table, columns = stations_by_time(readings, settings), list(WEATHER.columns(settings))
     return resample(table, MARKET, columns, settings.step, linear_to_edges, use_off_grid=True)
 
@@ -146,7 +147,9 @@ def weather_series_screen(spark: SparkSession, data_dir: str, *, settings: Setti
     """Profile each weather series: its outages, whether cleaning drops it, and its numbers on the grid."""
     readings = materialize(unrepeated_readings(read_feed(spark, data_dir, WEATHER, settings), settings), "readings")
     counts = {m: f"count_if({m} IS NOT NULL AND {on_grid('ts', settings.step)})" for m in MEASURES}
-    usable = unpivot(aggregate(readings, STATION, **counts), STATION, dict(zip(MEASURES, MEASURES)), "measure", "on_grid")
+    usable = unpivot(
+        aggregate(readings, STATION, **counts), STATION, dict(zip(MEASURES, MEASURES)), "measure", "on_grid"
+    )
     return outage_profile(readings, settings).join(usable, [*STATION, "measure"])
 
 
@@ -155,8 +158,8 @@ def weather_previous_day_fill(spark: SparkSession, data_dir: str, *, settings: S
     readings = materialize(unrepeated_readings(read_feed(spark, data_dir, WEATHER, settings), settings), "readings")
     series = [*STATION, "measure"]
     long = unpivot(readings, [*STATION_TIME, "line_no"], dict(zip(MEASURES, MEASURES)), "measure", "value")
-    outages = with_run_length(long, series, "value", _BY_LINE).where(f"run_length > {settings.longest_weather_outage}")
-    candidates = outages.drop("run_length").unionByName(long.where("value IS NOT NULL"))
+    outages = in_long_null_runs(long, series, "value", settings.longest_weather_outage, _BY_LINE)
+    candidates = outages.unionByName(long.where("value IS NOT NULL"))
     # A station has one reading per instant, so each of these windows holds at most one row per day.
     time_of_day = f"pmod({to_micros('ts')}, {DAY // MICROSECOND}L)"
     earlier_days = f"OVER (PARTITION BY {', '.join(series)}, {time_of_day} ORDER BY ts ROWS UNBOUNDED PRECEDING)"

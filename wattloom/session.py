@@ -6,6 +6,7 @@ import os
 import sys
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 import pyarrow as pa
@@ -15,7 +16,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def local_session(cores: int | str = "*", name: str = "wattloom", config: Mapping[str, str] | None = None) -> SparkSession:
+def local_session(
+    cores: int | str = "*", name: str = "wattloom", config: Mapping[str, str] | None = None
+) -> SparkSession:
     """A session for one machine. On a cluster, let spark-submit configure the session instead."""
     defaults = {
         "spark.driver.memory": "8g",
@@ -28,13 +31,14 @@ def local_session(cores: int | str = "*", name: str = "wattloom", config: Mappin
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
-    return SparkSession.builder.master(f"local[{cores}]").appName(name).config(map={**defaults, **(config or {})}).getOrCreate()
+    builder = SparkSession.builder.master(f"local[{cores}]").appName(name)
+    return builder.config(map={**defaults, **(config or {})}).getOrCreate()
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+def concurrently(spark: SparkSession, *actions: Callable[[], Any], at_most: int = 16) -> list[Any]:
     """Run independent Spark actions side by side, so that one's small stages don't idle the cluster."""
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    with ThreadPoolExecutor(max_workers=at_most) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
 
 

@@ -44,6 +44,10 @@ class Settings:
     forest_seed: int = 0
     top_features: int = 10
 
+    boosted_trees: int = 100
+    patience: int = 5
+    nowcast_patience: int = 10
+
     def __post_init__(self) -> None:
         if self.target_zone not in self.zones:
             raise ValueError(f"target zone {self.target_zone!r} is not one of {self.zones}")

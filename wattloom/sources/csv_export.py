@@ -90,7 +90,9 @@ def write_two_header_csv_by_name(
         _cells="transform(_names, name -> _cells[name])",
     )
     fields = ", ".join(f"transform(_cells, cell -> coalesce(cell[{i}], ''))" for i in range(len(measures)))
-    lines = rows.selectExpr("market_id", "ts", f"concat_ws(',', {format_with_offset('ts', wall_time)}, {fields}) AS line")
+    lines = rows.selectExpr(
+        "market_id", "ts", f"concat_ws(',', {format_with_offset('ts', wall_time)}, {fields}) AS line"
+    )
 
     measure_row = ", ".join(f"array_repeat({literal(_csv_rows([h]))}, size(_names))" for h in measures.values())
     name_row = f"flatten(array_repeat(transform(_names, name -> {quote_if_needed('name')}), {len(measures)}))"

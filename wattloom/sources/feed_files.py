@@ -101,4 +101,6 @@ def parse_files(files: DataFrame, layout: Layout) -> DataFrame:
     judged = assign(
         typed, reason="CASE WHEN size(_fields) != _width THEN 'field_count' WHEN time_stamp IS NULL THEN 'bad_time' END"
     )
-    return pick(assign(judged, line="if(reason IS NULL, NULL, line)"), *lineage, "line_no", *layout.columns, "reason", "line")
+    return pick(
+        assign(judged, line="if(reason IS NULL, NULL, line)"), *lineage, "line_no", *layout.columns, "reason", "line"
+    )

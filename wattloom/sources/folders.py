@@ -26,9 +26,8 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
-    def holding(self, marker: str) -> list[str]:
-        """The names of the folders directly inside that hold a file of the given name, sorted."""
-        return [name for name in self.names() if self._fs.exists(self._path_class(self._path, f"{name}/{marker}"))]
+    def holds(self, name: str) -> bool:
+        return self._fs.exists(self._path_class(self._path, name))
 
     def write_text(self, name: str, text: str) -> None:
         """Create a small file inside, which must be new."""
@@ -45,9 +44,17 @@ class Folder:
         summary = self._fs.getContentSummary(self._path)
         return summary.getFileCount(), summary.getLength(), self._fs.getFileStatus(self._path).getModificationTime()
 
-    def create_until_exit(self) -> None:
-        """Create the folder, which must be new, and have it removed when the application ends."""
+
+class OwnFolder(Folder):
+    """A folder that this application creates, and so may remove. It goes when the application ends, at the latest."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
         if self._fs.exists(self._path):
             raise FileExistsError(self.uri)
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)

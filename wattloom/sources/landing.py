@@ -45,4 +45,5 @@ def month_folder_files(
 
 def station_files(spark: SparkSession, root: str, market_id: int) -> DataFrame:
     """One market's weather files ``<root>/Zone<station>.csv``. Pass the result to ``parse_files``."""
-    return _files(spark, [root], "Zone?.csv").selectExpr(f"{market_id}L AS market_id", "parts[0] AS file_path", "content")
+    files = _files(spark, [root], "Zone?.csv")
+    return files.selectExpr(f"{market_id}L AS market_id", "parts[0] AS file_path", "content")

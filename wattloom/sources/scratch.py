@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattloom.sources.folders import Folder
+from wattloom.sources.folders import Folder, OwnFolder
+
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -20,25 +26,37 @@ def _shared_root(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    folder = Folder(spark, f"{_shared_root(spark)}/wattloom-{purpose}-{uuid4().hex}")
-    folder.create_until_exit()
-    return folder.uri
+def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    """A new folder under ``spark.checkpoint.dir``."""
+    return OwnFolder(spark, f"{_shared_root(spark)}/wattloom-{purpose}-{uuid4().hex}")
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
-    """Where a job stores its tables: the caller's folder, or else a scratch folder."""
-    return scratch_folder(spark, "output") if out_dir is None else Folder(spark, out_dir).uri
+    """Where a job stores its tables: the caller's folder, or else one that lasts until the application ends."""
+    return (scratch_folder(spark, "output") if out_dir is None else Folder(spark, out_dir)).uri
 
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
-    """Compute a table once and read it back from scratch storage.
+    """Compute a table once and read it back. It lasts to the end of the application or :func:`working_tables`.
 
     Spark then knows its true size, so it broadcasts the table in a join only if that is under
-    ``spark.sql.autoBroadcastJoinThreshold``, and shuffles otherwise.
+    ``spark.sql.autoBroadcastJoinThreshold``, and otherwise shuffles, splitting skewed keys.
     """
     spark = df.sparkSession
     folder = scratch_folder(spark, purpose)
-    df.write.mode("append").parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    if cleanup := _cleanup.get():
+        cleanup.callback(folder.remove)
+    df.write.mode("append").parquet(folder.uri)
+    return spark.read.schema(df.schema).parquet(folder.uri)
+
+
+@contextmanager
+def working_tables() -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Remove the tables materialized within a block, or a decorated function, when it ends.
+
+    A result that outlives the block must be stored elsewhere, or by the :func:`materialize` that is yielded.
+    """
+    outside = copy_context()
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield partial(outside.run, materialize)

@@ -44,29 +44,42 @@ class VersionedFolder:
         self._folder = Folder(spark, path)
         self.path = self._folder.uri
 
-    def commits(self) -> list[Commit]:
-        """The finished writes, oldest first."""
-        parts = ((name, *name.split("-", 3)) for name in self._folder.holding(_MARKER))
-        return [Commit(int(version), kind, tag, f"{self.path}/{name}") for name, version, kind, _, tag in parts]
+    def history(self) -> Iterator[Commit]:
+        """The finished writes, newest first."""
+        for name in reversed(self._folder.names()):
+            if self._folder.holds(f"{name}/{_MARKER}"):
+                version, kind, _, tag = name.split("-", 3)
+                yield Commit(int(version), kind, tag, f"{self.path}/{name}")
+
+    def latest(self) -> Commit | None:
+        return next(self.history(), None)
 
     def exists(self) -> bool:
-        return bool(self.commits())
+        return self.latest() is not None
+
+    def is_at(self, tag: str) -> bool:
+        """Whether the newest finished write has this tag."""
+        return (latest := self.latest()) is not None and latest.tag == tag
+
+    def next_version(self) -> int:
+        return latest.version + 1 if (latest := self.latest()) else 1
 
     def current(self) -> list[Commit]:
-        """The newest whole write and the changes after it."""
-        commits = self.commits()
+        """The newest whole write and the changes after it, newest first."""
+        commits = []
+        for commit in self.history():
+            commits.append(commit)
+            if commit.kind == _WHOLE:
+                break
         if not commits:
             raise FileNotFoundError(f"nothing finished at {self.path}")
-        return commits[max((i for i, commit in enumerate(commits) if commit.kind == _WHOLE), default=0) :]
+        return commits
 
     def obsolete(self) -> list[str]:
         """Folders of replaced and abandoned writes. Ask while no write is under way."""
         current = {commit.path for commit in self.current()}
         return [path for name in self._folder.names() if (path := f"{self.path}/{name}") not in current]
 
-    def next_version(self) -> int:
-        return max((commit.version for commit in self.commits()), default=0) + 1
-
     @contextmanager
     def writing(self, tag: str = "", kind: str = _WHOLE) -> Iterator[Commit]:
         """Yield a commit with a new path to write to. It counts if the block ends without an error."""
@@ -76,15 +89,18 @@ class VersionedFolder:
         self._folder.write_text(f"{name}/{_MARKER}", "")
 
 
-def _write_parquet(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+def _write_parquet(df: DataFrame, commit: Commit, partition_by: Sequence[str] = ()) -> None:
     """Write rows with their schema: partition folders lose their columns' types, and may be none at all."""
-    df.write.partitionBy(*partition_by).parquet(folder)
-    Folder(df.sparkSession, folder).write_text(_SCHEMA, df.schema.json())
+    df.write.partitionBy(*partition_by).parquet(commit.path)
+    Folder(df.sparkSession, commit.path).write_text(_SCHEMA, df.schema.json())
 
 
-def _read_parquet(spark: SparkSession, commits: Sequence[Commit]) -> DataFrame:
-    schema = StructType.fromJson(json.loads(Folder(spark, commits[-1].path).read_text(_SCHEMA)))
-    return pick(spark.read.schema(schema).parquet(*(commit.path for commit in commits)), *schema.names)
+def _read_parquet(
+    spark: SparkSession, commits: Sequence[Commit], where: str = "true", among: DataFrame | None = None
+) -> DataFrame:
+    schema = StructType.fromJson(json.loads(Folder(spark, commits[0].path).read_text(_SCHEMA)))
+    rows = spark.read.schema(schema).parquet(*(commit.path for commit in commits)).where(where)
+    return pick(rows if among is None else rows.join(among, among.columns, "left_semi"), *schema.names)
 
 
 def within_range_of(df: DataFrame, time: str) -> str:
@@ -110,7 +126,7 @@ class StoredTable(VersionedFolder):
         only once they have succeeded too.
         """
         with self.writing(tag) as commit:
-            concurrently(self.spark, lambda: _write_parquet(df, commit.path, partition_by), *along_with)
+            concurrently(self.spark, lambda: _write_parquet(df, commit, partition_by), *along_with)
         return _read_parquet(self.spark, [commit])
 
     def read(self) -> DataFrame:
@@ -118,54 +134,47 @@ class StoredTable(VersionedFolder):
         return _read_parquet(self.spark, self.current())
 
 
-def _narrowed(rows: DataFrame, where: str, among: DataFrame | None) -> DataFrame:
-    kept = rows.where(where)
-    return kept if among is None else pick(kept.join(among, among.columns, "left_semi"), *rows.columns)
+class AppendedTable(VersionedFolder):
+    """A table that gains rows with every write. Compacted files are ordered by ``time``, if one is named."""
 
+    def __init__(self, spark: SparkSession, path: str, time: str | None = None):
+        super().__init__(spark, path)
+        self._time = time
 
-class AppendedTable(VersionedFolder):
-    """A table that only ever gains rows."""
-
-    def append_once(self, df: DataFrame, tag: str) -> DataFrame:
-        """Add the rows unless a write with this tag has finished, and return that write's rows as read back."""
-        commit = next((commit for commit in self.commits() if commit.tag == tag), None)
-        if commit is None:
-            with self.writing(tag, _CHANGES) as commit:
-                _write_parquet(df, commit.path)
-        return _read_parquet(self.spark, [commit])
+    def append(self, df: DataFrame, tag: str = "") -> None:
+        self._write(df, tag, _CHANGES)
 
     def read(self, where: str = "true", among: DataFrame | None = None) -> DataFrame:
         """All rows, or those that satisfy ``where`` and match a row of ``among``."""
-        return _narrowed(_read_parquet(self.spark, self.current()), where, among)
+        return _read_parquet(self.spark, self.current(), where, among)
+
+    def last_written(self) -> DataFrame:
+        """The rows of the newest write alone."""
+        return _read_parquet(self.spark, self.current()[:1])
+
+    def compact(self, beyond: int = 1) -> None:
+        """Fold the writes into one whole copy if reading takes more than ``beyond`` folders."""
+        if self.exists() and len(self.current()) > beyond:
+            self._write(self.read().orderBy(self._time) if self._time else self.read(), "compacted", _WHOLE)
+
+    def _write(self, df: DataFrame, tag: str, kind: str) -> None:
+        with self.writing(tag, kind) as commit:
+            _write_parquet(df, commit)
 
 
-class KeyedTable(VersionedFolder):
-    """A table with one row per key, changed by appending the rows that differ.
+class KeyedTable(AppendedTable):
+    """A table with one row per key. An appended row replaces that of its key, or deletes it if ``DELETED`` is true.
 
     A write costs only as much as its changes, and reads keep each key's newest row.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], time: str | None = None):
+        super().__init__(spark, path, time)
         self.keys = list(keys)
 
-    def has(self, tag: str) -> bool:
-        """Whether a write with this tag has finished."""
-        return any(commit.tag == tag for commit in self.commits())
-
-    def upsert(self, changes: DataFrame, tag: str = "") -> None:
-        """Insert or replace rows, at most one per key, and delete those whose ``DELETED`` column is true."""
-        self._write(changes, tag, _CHANGES)
-
-    def replace(self, df: DataFrame, tag: str = "") -> None:
+    def replace(self, df: DataFrame) -> None:
         """Store the rows as the table's whole content."""
-        self._write(df, tag, _WHOLE)
-
-    def compact(self, beyond: int = 1) -> None:
-        """Fold the changes into one whole copy if reading takes more than ``beyond`` folders."""
-        current = self.current()
-        if len(current) > beyond:
-            self.replace(self.read(), current[-1].tag)
+        self._write(df, "", _WHOLE)
 
     def read(self, where: str = "true", among: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that satisfy ``where`` and match a row of ``among``.
@@ -174,17 +183,10 @@ class KeyedTable(VersionedFolder):
         narrow read shuffles little and skips files by their statistics.
         """
         current = self.current()
-        rows = _narrowed(_read_parquet(self.spark, current), where, among)
-        columns = [column for column in rows.columns if column not in (DELETED, _VERSION)]
-        if len(current) > 1:
-            rows = keep_last(rows, self.keys, [_VERSION])
-        return pick(rows.where(f"NOT {DELETED}"), *columns)
-
-    def read_near(self, wanted: DataFrame, time: str, on: Sequence[str]) -> DataFrame:
-        """The rows that match ``wanted`` on some key columns. Files outside its range of ``time`` are skipped."""
-        return self.read(within_range_of(wanted, time), pick(wanted, *on))
+        rows = _read_parquet(self.spark, current, where, among)
+        newest = keep_last(rows, self.keys, [_VERSION]) if len(current) > 1 else rows
+        return newest.where(f"NOT {DELETED}").drop(DELETED, _VERSION)
 
     def _write(self, df: DataFrame, tag: str, kind: str) -> None:
         deleted = DELETED if DELETED in df.columns else "false"
-        with self.writing(tag, kind) as commit:
-            _write_parquet(assign(df, **{DELETED: deleted, _VERSION: f"{commit.version}L"}), commit.path)
+        super()._write(assign(df, **{DELETED: deleted, _VERSION: f"{self.next_version()}L"}), tag, kind)

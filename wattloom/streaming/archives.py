@@ -11,7 +11,7 @@ from wattloom.sources.archives import ARCHIVE, DOWNLOAD_ORDER, MEMBER, check_dow
 from wattloom.sources.scratch import materialize, output_folder
 from wattloom.sources.store import AppendedTable, KeyedTable
 from wattloom.streaming.replay import BATCHES, replay
-from wattloom.streaming.upkeep import Upkeep, upsert_once
+from wattloom.streaming.upkeep import Upkeep, append_once
 
 
 def member_catalog(spark: SparkSession, out_dir: str) -> KeyedTable:
@@ -50,15 +50,19 @@ def maintain_archives(downloads: DataFrame, out_dir: str) -> Upkeep:
 
     def member_changes(batch: DataFrame, newer: DataFrame) -> DataFrame:
         members = write_members(batch.join(newer.select("archive_id"), "archive_id", "left_semi"), f"{out_dir}/files")
-        return changed_rows(members, catalog.read(among=newer.select(*ARCHIVE)), MEMBER) if catalog.exists() else members
+        if not catalog.exists():
+            return members
+        return changed_rows(members, catalog.read(among=newer.select(*ARCHIVE)), MEMBER)
 
     def changes(batch: DataFrame, tag: str) -> DataFrame:
         batch = spread(batch, "archive_id")
         checked = materialize(check_downloads(batch), "downloads")
-        quarantine.append_once(checked.where("fault IS NOT NULL"), tag)
+        append_once(quarantine, tag, lambda: checked.where("fault IS NOT NULL"))
         tally = materialize(_tally(checked, archives), "tally")
-        upsert_once(catalog, tag, lambda: member_changes(batch, tally.where("is_new")))
-        sizes = aggregate(catalog.read(among=tally.select(*ARCHIVE)), ARCHIVE, files="count(*)", total_bytes="sum(size_bytes)")
+        append_once(catalog, tag, lambda: member_changes(batch, tally.where("is_new")))
+        sizes = aggregate(
+            catalog.read(among=tally.select(*ARCHIVE)), ARCHIVE, files="count(*)", total_bytes="sum(size_bytes)"
+        )
         return tally.drop("is_new").join(sizes, list(ARCHIVE), "left").fillna({"files": 0, "total_bytes": 0})
 
     return Upkeep(downloads, archives, changes)

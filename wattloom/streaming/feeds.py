@@ -4,11 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattloom.feeds import LOAD_FORECASTS, MARKET, MARKET_TIME, REALTIME_LOADS, REALTIME_PRICES, SOURCE_ORDER, ZONE, ZONE_TIME
-from wattloom.functions.sql import assign, pick
+from wattloom.feeds import (
+    LOAD_FORECASTS,
+    MARKET,
+    MARKET_TIME,
+    REALTIME_FEEDS,
+    REALTIME_LOADS,
+    REALTIME_PRICES,
+    SOURCE_ORDER,
+    ZONE,
+    ZONE_TIME,
+)
+from wattloom.functions.sql import pick
 from wattloom.operators.dedup import deduplicate
 from wattloom.operators.reshape import align
-from wattloom.plans.lines import accepted_lines, market_clock, winning_lines
+from wattloom.plans.lines import accepted_lines, winning_lines
 from wattloom.plans.prices import zone_prices
 from wattloom.settings import DEFAULTS, Settings
 from wattloom.sources.scratch import output_folder
@@ -26,12 +36,17 @@ def maintain_latest_forecast(forecasts: DataFrame, out_dir: str, settings: Setti
         counted = with_local_day(winners.withColumnRenamed("copies", "versions"), settings)
         return pick(counted, *MARKET_TIME, "versions", "file_path", *LOAD_FORECASTS.columns(settings), "day")
 
-    table = KeyedTable(forecasts.sparkSession, f"{out_dir}/latest_forecast", MARKET_TIME)
+    table = KeyedTable(forecasts.sparkSession, f"{out_dir}/latest_forecast", MARKET_TIME, "day")
     return by_touched_days(journal_lines({LOAD_FORECASTS: forecasts}, settings), table, MARKET, latest)
 
 
 def stream_latest_forecast(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = BATCHES, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    batches: int = BATCHES,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Keep the latest load forecast per hour up to date as forecast lines stream in."""
     out_dir = output_folder(spark, out_dir)
@@ -39,26 +54,34 @@ def stream_latest_forecast(
     return maintain_latest_forecast(forecasts, out_dir, settings).catch_up().drop("day")
 
 
-def maintain_price_load_join(prices: DataFrame, loads: DataFrame, out_dir: str, settings: Settings = DEFAULTS) -> Upkeep:
+def maintain_price_load_join(
+    prices: DataFrame, loads: DataFrame, out_dir: str, settings: Settings = DEFAULTS
+) -> Upkeep:
     """Each winning real-time price with the winning load of its zone and instant.
 
     A stream-to-stream join can't do this: it emits a row for every pair of versions, and never withdraws one.
     """
 
     def joined(lines: DataFrame) -> DataFrame:
-        price = zone_prices(of_feed(lines, REALTIME_PRICES), REALTIME_PRICES, settings).withColumnRenamed("realtime", "lbmp")
+        price = zone_prices(of_feed(lines, REALTIME_PRICES), REALTIME_PRICES, settings)
         load = winning_lines(of_feed(lines, REALTIME_LOADS), REALTIME_LOADS, settings)
         both = align(price, [load.selectExpr(*ZONE_TIME, "load AS load_mw", "true AS matched")], ZONE_TIME)
-        return with_local_day(both.fillna({"matched": False}), settings)
+        return with_local_day(both.withColumnRenamed("realtime", "lbmp").fillna({"matched": False}), settings)
 
-    table = KeyedTable(prices.sparkSession, f"{out_dir}/prices_with_loads", ZONE_TIME)
-    return by_touched_days(journal_lines({REALTIME_PRICES: prices, REALTIME_LOADS: loads}, settings), table, ZONE, joined)
+    table = KeyedTable(prices.sparkSession, f"{out_dir}/prices_with_loads", ZONE_TIME, "day")
+    stream = journal_lines({REALTIME_PRICES: prices, REALTIME_LOADS: loads}, settings)
+    return by_touched_days(stream, table, ZONE, joined)
 
 
 def stream_price_load_join(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = BATCHES, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    batches: int = BATCHES,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Align the live price and load feeds on zone and instant, whichever side arrives first."""
     out_dir = output_folder(spark, out_dir)
-    prices, loads = (replay(spark, data_dir, feed.table, out_dir, batches) for feed in (REALTIME_PRICES, REALTIME_LOADS))
+    prices, loads = (replay(spark, data_dir, feed.table, out_dir, batches) for feed in REALTIME_FEEDS)
     return maintain_price_load_join(prices, loads, out_dir, settings).catch_up().drop("day")

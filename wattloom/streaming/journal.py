@@ -21,7 +21,7 @@ from wattloom.plans.lines import market_clock
 from wattloom.settings import Settings
 from wattloom.sources.scratch import materialize
 from wattloom.sources.store import AppendedTable, KeyedTable, within_range_of
-from wattloom.streaming.upkeep import Upkeep
+from wattloom.streaming.upkeep import Upkeep, append_once
 
 
 def journal_lines(streams: Mapping[Feed, DataFrame], settings: Settings) -> DataFrame:
@@ -54,7 +54,7 @@ class Days:
     def stored(cls, rows: DataFrame) -> Days:
         return cls(rows, within_range_of(rows, "day"))
 
-    def read(self, table: AppendedTable | KeyedTable) -> DataFrame:
+    def read(self, table: AppendedTable) -> DataFrame:
         """A table's rows for these days."""
         return table.read(self.in_range, self.rows)
 
@@ -63,12 +63,13 @@ class Journal:
     """The stored lines behind a maintained table."""
 
     def __init__(self, table: KeyedTable, series: Sequence[str]):
-        self.lines = AppendedTable(table.spark, f"{table.path}.lines")
+        self.lines = AppendedTable(table.spark, f"{table.path}.lines", "day")
         self._series = series
 
     def record(self, batch: DataFrame, tag: str) -> Days:
         """Store a batch's lines, once, and return the days that they touch."""
-        touched = self.lines.append_once(batch, tag).select(*self._series, "day").distinct()
+        append_once(self.lines, tag, lambda: batch)
+        touched = self.lines.last_written().select(*self._series, "day").distinct()
         return Days.stored(materialize(touched, "days"))
 
 

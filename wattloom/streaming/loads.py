@@ -22,10 +22,13 @@ from wattloom.streaming.upkeep import Upkeep
 
 def labelled_loads(lines: DataFrame, settings: Settings) -> DataFrame:
     """The load lines with a known zone, a time and an exact time zone label, which gives their ``ts``."""
-    offsets = {settings.standard_label: settings.standard_utc_offset, settings.daylight_label: settings.daylight_utc_offset}
-    instants = " ".join(f"WHEN {literal(label)} THEN {from_fixed_offset('time_stamp', o)}" for label, o in offsets.items())
-    timed = assign(lines, zone=normalize_zone("name"), ts=f"CASE time_zone {instants} END", load_mw=finite("load_mw"))
-    return pick(timed.where(f"ts IS NOT NULL AND {one_of('zone', settings.zones)}"), *ZONE_TIME, *SOURCE_ORDER, "load_mw")
+    instant = f"""CASE time_zone
+        WHEN {literal(settings.standard_label)} THEN {from_fixed_offset("time_stamp", settings.standard_utc_offset)}
+        WHEN {literal(settings.daylight_label)} THEN {from_fixed_offset("time_stamp", settings.daylight_utc_offset)}
+        END"""
+    timed = assign(lines, zone=normalize_zone("name"), ts=instant, load_mw=finite("load_mw"))
+    known = timed.where(f"ts IS NOT NULL AND {one_of('zone', settings.zones)}")
+    return pick(known, *ZONE_TIME, *SOURCE_ORDER, "load_mw")
 
 
 def hourly_load(loads: DataFrame) -> DataFrame:
@@ -43,13 +46,18 @@ def hourly_load(loads: DataFrame) -> DataFrame:
 
 def maintain_hourly_load(lines: DataFrame, out_dir: str, settings: Settings = DEFAULTS) -> Upkeep:
     """Hourly load statistics per zone. A correction can withdraw an extreme, so touched days are recomputed."""
-    table = KeyedTable(lines.sparkSession, f"{out_dir}/hourly_load", [*ZONE, "hour_start"])
+    table = KeyedTable(lines.sparkSession, f"{out_dir}/hourly_load", [*ZONE, "hour_start"], "day")
     loads = assign(labelled_loads(lines, settings), day="date(ts)")
     return by_touched_days(loads, table, ZONE, lambda touched: assign(hourly_load(touched), day="date(hour_start)"))
 
 
 def stream_hourly_load(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = BATCHES, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    batches: int = BATCHES,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Maintain hourly load statistics per zone from the live feed, with late lines and corrections applied."""
     out_dir = output_folder(spark, out_dir)
@@ -82,7 +90,12 @@ def maintain_load_gaps(lines: DataFrame, out_dir: str, settings: Settings = DEFA
 
 
 def stream_load_gaps(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = BATCHES, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    batches: int = BATCHES,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Track outages in each zone's live load feed, closing or splitting them when late lines arrive."""
     out_dir = output_folder(spark, out_dir)

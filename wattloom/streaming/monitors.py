@@ -27,14 +27,22 @@ def maintain_weather_readings(reports: DataFrame, out_dir: str, settings: Settin
 
 
 def stream_weather_readings(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = BATCHES, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    batches: int = BATCHES,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Type weather reports as they arrive, withdrawing a reading when its time turns out to be repeated."""
     out_dir = output_folder(spark, out_dir)
-    return maintain_weather_readings(replay(spark, data_dir, WEATHER.table, out_dir, batches), out_dir, settings).catch_up()
+    reports = replay(spark, data_dir, WEATHER.table, out_dir, batches)
+    return maintain_weather_readings(reports, out_dir, settings).catch_up()
 
 
-def maintain_forecast_errors(outputs: DataFrame, runs: DataFrame, out_dir: str, settings: Settings = DEFAULTS) -> Upkeep:
+def maintain_forecast_errors(
+    outputs: DataFrame, runs: DataFrame, out_dir: str, settings: Settings = DEFAULTS
+) -> Upkeep:
     """Each run's errors per UTC day, in price units. ``runs`` is a static table; copies of an output count once."""
     keys = ["run_id", "day_start"]
     pairs = assign(price_pairs(outputs, runs, settings), day_start=floor_time("ts", DAY))
@@ -43,7 +51,12 @@ def maintain_forecast_errors(outputs: DataFrame, runs: DataFrame, out_dir: str,
 
 
 def stream_forecast_errors(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = BATCHES, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    batches: int = BATCHES,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Monitor each run's daily forecast error in price units while its outputs stream in."""
     out_dir = output_folder(spark, out_dir)

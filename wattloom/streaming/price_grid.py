@@ -22,7 +22,7 @@ from wattloom.sources.scratch import materialize, output_folder
 from wattloom.sources.store import KeyedTable
 from wattloom.streaming.journal import Days, Journal, journal_lines, of_feed, with_local_day
 from wattloom.streaming.replay import BATCHES, replay
-from wattloom.streaming.upkeep import Upkeep, upsert_once
+from wattloom.streaming.upkeep import Upkeep, append_once
 
 _ZONE_DAY = (*ZONE, "day")
 
@@ -37,7 +37,9 @@ def _reach(touched: DataFrame, calendar: DataFrame | None) -> DataFrame:
     if calendar is not None:
         days = days.unionByName(assign(calendar.join(touched, list(_ZONE_DAY), "left_anti"), is_touched="false"))
     zone = "OVER (PARTITION BY market_id, zone)"
-    ranged = assign(days, _first=f"min(if(is_touched, day, NULL)) {zone}", _last=f"max(if(is_touched, day, NULL)) {zone}")
+    ranged = assign(
+        days, _first=f"min(if(is_touched, day, NULL)) {zone}", _last=f"max(if(is_touched, day, NULL)) {zone}"
+    )
     bounded = assign(
         ranged,
         _before=f"max(if(day < _first AND firm IS NOT NULL, struct(day, firm), NULL)) {zone}",
@@ -58,10 +60,12 @@ def _firm_steps(days: DataFrame, day_ahead: DataFrame, realtime: DataFrame, sett
     return days.join(aggregate(with_local_day(firm, settings), _ZONE_DAY, firm="max(ts)"), list(_ZONE_DAY), "left")
 
 
-def maintain_price_grid(day_ahead: DataFrame, realtime: DataFrame, out_dir: str, settings: Settings = DEFAULTS) -> Upkeep:
+def maintain_price_grid(
+    day_ahead: DataFrame, realtime: DataFrame, out_dir: str, settings: Settings = DEFAULTS
+) -> Upkeep:
     """Both prices for every zone and step, with provisional fills revised as gaps close."""
     spark = day_ahead.sparkSession
-    table = KeyedTable(spark, f"{out_dir}/zone_price_grid", ZONE_TIME)
+    table = KeyedTable(spark, f"{out_dir}/zone_price_grid", ZONE_TIME, "day")
     calendar = KeyedTable(spark, f"{table.path}.calendar", _ZONE_DAY)
     journal = Journal(table, ZONE)
 
@@ -79,17 +83,23 @@ def maintain_price_grid(day_ahead: DataFrame, realtime: DataFrame, out_dir: str,
         grid, _ = concurrently(
             spark,
             lambda: with_local_day(_between_firm_steps(price_grid(*prices, settings), reach), settings),
-            lambda: upsert_once(calendar, tag, lambda: _firm_steps(touched, *prices, settings)),
+            lambda: append_once(calendar, tag, lambda: _firm_steps(touched, *prices, settings)),
         )
         if not table.exists():
             return grid
-        return changed_rows(grid, _between_firm_steps(table.read(needed.in_range, touched.select(*ZONE)), reach), ZONE_TIME)
+        stored = table.read(needed.in_range, among=touched.select(*ZONE))
+        return changed_rows(grid, _between_firm_steps(stored, reach), ZONE_TIME)
 
     return Upkeep(journal_lines({DAY_AHEAD_PRICES: day_ahead, REALTIME_PRICES: realtime}, settings), table, changes)
 
 
 def stream_zone_price_grid(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = BATCHES, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    batches: int = BATCHES,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Keep the gap-filled price grid current as both price feeds stream in."""
     out_dir = output_folder(spark, out_dir)

@@ -26,6 +26,7 @@ def replay(spark: SparkSession, data_dir: str, table: str, out_dir: str, batches
         files_per_batch = min(spark.sparkContext.defaultParallelism, ceil(count / batches / _FEWEST_ROWS_PER_TASK))
         with landing.writing() as commit:
             rows.write.option("maxRecordsPerFile", ceil(count / batches / max(files_per_batch, 1))).parquet(commit.path)
-    folder = landing.current()[-1].path
+    folder = landing.latest().path
     files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", max(ceil(files / batches), 1)).parquet(folder)
+    reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", max(ceil(files / batches), 1))
+    return reader.parquet(folder)

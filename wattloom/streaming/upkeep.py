@@ -9,18 +9,23 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from wattloom.sources.store import KeyedTable
+from wattloom.sources.scratch import working_tables
+from wattloom.sources.store import AppendedTable, KeyedTable
 
-_COMPACT_BEYOND = 32
+_COMPACT_BEYOND = 100
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def upsert_once(table: KeyedTable, tag: str, changes: Callable[[], DataFrame]) -> None:
-    """Apply a batch's changes, unless the table got them before a stop made Spark repeat the batch."""
-    if not table.has(tag):
-        table.upsert(changes(), tag)
+def append_once(table: AppendedTable, tag: str, rows: Callable[[], DataFrame]) -> None:
+    """Append a batch's rows, unless the table got them before a stop made Spark repeat its last batch."""
+    if not table.is_at(tag):
         table.compact(_COMPACT_BEYOND)
+        table.append(rows(), tag)
+
+
+def _as_they_are(batch: DataFrame, tag: str) -> DataFrame:
+    return batch
 
 
 @dataclass(frozen=True)
@@ -29,14 +34,15 @@ class Upkeep:
 
     stream: DataFrame
     table: KeyedTable
-    changes: Callable[[DataFrame, str], DataFrame] = lambda batch, _: batch
+    changes: Callable[[DataFrame, str], DataFrame] = _as_they_are
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         tag = f"batch-{batch_id}"
-        if self.table.has(tag):
+        if self.table.is_at(tag):
             # Spark only advances a stream's state for rows that are read, so a repeated batch is still drained.
             batch.write.format("noop").mode("append").save()
-        upsert_once(self.table, tag, lambda: self.changes(batch, tag))
+        with working_tables():
+            append_once(self.table, tag, lambda: self.changes(batch, tag))
 
     def start(self, **trigger: Any) -> StreamingQuery:
         """Start or resume the stream, with the arguments of ``DataStreamWriter.trigger`` if any."""
