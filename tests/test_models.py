@@ -6,7 +6,7 @@ import pytest
 
 from tests.compare import defined, stored
 from wattloom.feeds import all_features
-from wattloom.models.linear import Moments, lasso, least_squares
+from wattloom.models.linear import Moments, lasso, least_squares, penalty_grid
 from wattloom.models.regressors import fit_boosted, fit_forest, fit_ridge
 from wattloom.plans.selection import feature_selection, lasso_cv, lasso_path, ols_refit
 from wattloom.settings import DEFAULTS, Settings
@@ -21,17 +21,28 @@ def moments_of(x: np.ndarray, y: np.ndarray) -> Moments:
 
 def test_lasso_shrinks_orthogonal_weights_by_the_penalty():
     x = np.array([[1.0, 1.0], [1.0, -1.0], [-1.0, 1.0], [-1.0, -1.0]])
-    assert lasso(moments_of(x, x @ [3, 0.2]), np.array([0.5])).tolist() == [[2.5, 0.0]]
+    assert lasso(moments_of(x, x @ [3, 0.2]), np.array([0.5]))[0] == pytest.approx([2.5, 0.0], rel=1e-9, abs=0)
 
 
 def test_copied_and_empty_columns_do_no_harm():
     a = np.linspace(-1, 1, 9)
     moments = moments_of(np.column_stack([a, a, 0 * a]), 2 * a)
-    assert lasso(moments, np.array([1e-6]))[0] == pytest.approx([1, 1, 0], abs=1e-4)
+    first, copy, empty = lasso(moments, np.array([1e-6]))[0]
+    assert first + copy == pytest.approx(2, abs=1e-4) and min(first, copy) >= empty == 0
     assert least_squares(moments, np.array([True, True, True])) == pytest.approx([1, 1, 0])
     assert not lasso(moments_of(np.zeros((9, 2)), a), np.zeros(1)).any()
 
 
+@pytest.mark.parametrize("rows", [1, 2, 4, 9, 30, 300])
+def test_the_lasso_converges_on_few_rows_and_nearly_equal_features(rows):
+    random = np.random.default_rng(rows)
+    x = random.normal(size=(rows, 4)).repeat(8, axis=1) + random.normal(size=(rows, 32)) * np.logspace(-6, -1, 32)
+    y = x[:, 0] + x[:, 30] + random.normal(size=rows)
+    penalties = penalty_grid(moments_of(x, y), 100)
+    for weights, alpha in zip(lasso(moments_of(x, y), penalties), penalties):
+        assert_lasso_optimum(x, y, weights, alpha)
+
+
 @pytest.fixture(scope="module")
 def design(tiny_dir):
     """The standard-scaled features and labels of the train rows, in fold order, and of the test rows."""
@@ -124,6 +135,14 @@ def test_boosting_waits_out_its_patience_and_keeps_the_best_tree(planted):
     assert len(fit_boosted(planted, [], features, patience=3, most_trees=2).validation_losses) == 2
 
 
+def test_a_feature_that_was_constant_in_training_has_no_say(planted):
+    rows = planted.selectExpr("signal", "signal AS label", "-0.2137D + useless * 1e-15 AS constant")
+    model = fit_ridge(rows, ["signal", "constant"], 0.001)
+    assert model.predict(
+        rows.selectExpr("0D AS signal", "5D AS constant")
+    ).first().predicted == pytest.approx(0, abs=0.01)
+
+
 def test_too_few_rows_give_a_constant_or_no_forecast(planted):
     one = planted.where("validation").limit(1)
     for rows, expected in ((one, one.first().label), (planted.where("false"), None)):

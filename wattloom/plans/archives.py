@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wattloom.feeds import LOAD_FORECASTS, MARKET_FEEDS, PRICE_FEEDS, REALTIME_LOADS, WEATHER, Feed
 from wattloom.functions.names import month_key
 from wattloom.functions.sql import aggregate, assign, literal, one_of, pick
-from wattloom.session import concurrently, spread
+from wattloom.session import before_explode, concurrently, spread
 from wattloom.settings import DEFAULTS, Settings
 from wattloom.sources.archives import (
     MEMBER,
@@ -43,7 +43,7 @@ def expected_archives(
     years, months = sorted(set(years)), sorted(set(months))
     if not (feeds and years and months) or not set(months) <= set(range(1, 13)):
         raise ValueError("give at least one feed, one year and one month from 1 to 12")
-    rows = markets.select("market_id").distinct()
+    rows = before_explode(markets.select("market_id").distinct(), "market_id")
     for name, values in (("feed", dict.fromkeys(feeds)), ("year", years), ("month", months)):
         rows = assign(rows, **{name: f"explode(array({', '.join(map(literal, values))}))"})
     ending = f"if({one_of('feed', (f.archive for f in PRICE_FEEDS))}, {literal(ZONAL if zonal else PLANTS)}, '')"

@@ -99,8 +99,8 @@ class Anchors:
         """The feature table. Nulls remain where a real-time feed has no row, and beyond any feed's own ends."""
         methods = dict.fromkeys(HOURLY_FEEDS, "forward") | dict.fromkeys(REALTIME_FEEDS, "exact") | {WEATHER: "linear"}
         tracks = [Track(rows, methods[feed]) for feed, rows in self.rows.items()]
-        # Chunks of four weeks, so that storing the table by market makes few files.
-        grid = sample_on_grid(self.spans, tracks, MARKET, self.settings.step, 4 * self.settings.week_steps)
+        # Chunks of a quarter, so that storing the table by market makes few files.
+        grid = sample_on_grid(self.spans, tracks, MARKET, self.settings.step, 13 * self.settings.week_steps)
         return grid.drop("span_start", "span_end")
 
 

@@ -12,6 +12,7 @@ from typing import Any
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -57,3 +58,8 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Shuffle a scan by the keys if it has fewer splits than there are cores. Large inputs stay where they are."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores, *keys) if df.rdd.getNumPartitions() < cores else df
+
+
+def before_explode(df: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by the keys, given as SQL, to a task per core. Spark would size the tasks by the small input."""
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *map(F.expr, keys))
