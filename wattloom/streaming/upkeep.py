@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -13,7 +14,6 @@ from wattloom.sources.scratch import working_tables
 from wattloom.sources.store import AppendedTable, KeyedTable
 
 _COMPACT_BEYOND = 100
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -24,6 +24,24 @@ def append_once(table: AppendedTable, tag: str, rows: Callable[[], DataFrame]) -
         table.append(rows(), tag)
 
 
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Settings that a query copies as it starts, where the user has chosen none.
+
+    State never expires here, so it goes to disk rather than to the heap, in one store per core.
+    """
+    defaults = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
+    }
+    with ExitStack() as restore:
+        for key, value in defaults.items():
+            if spark.conf.get(key, None) is None:
+                spark.conf.set(key, value)
+                restore.callback(spark.conf.unset, key)
+        yield
+
+
 def _as_they_are(batch: DataFrame, tag: str) -> DataFrame:
     return batch
 
@@ -48,15 +66,8 @@ class Upkeep:
         """Start or resume the stream, with the arguments of ``DataStreamWriter.trigger`` if any."""
         writer = self.stream.writeStream.outputMode("update").foreachBatch(self._apply)
         writer = writer.option("checkpointLocation", f"{self.table.path}.progress")
-        conf = self.stream.sparkSession.conf
-        chosen = conf.get(_STATE_STORE, None)
-        # State never expires here, so unless the user has chosen a store it goes to disk, not to the heap.
-        conf.set(_STATE_STORE, chosen or _ROCKSDB)
-        try:
+        with _state_defaults(self.stream.sparkSession):
             return (writer.trigger(**trigger) if trigger else writer).start()
-        finally:
-            if chosen is None:
-                conf.unset(_STATE_STORE)
 
     def catch_up(self) -> DataFrame:
         """Process all that has arrived, then stop and return the table."""
