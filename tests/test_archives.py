@@ -90,7 +90,7 @@ def test_files_are_read_by_their_own_headers(spark, downloads_dir, tmp_path, job
         expected = [("d.csv", 5, "field_count"), ("d.csv", 6, "bad_time")]
         assert bad.select("member", "line_no", "reason").collect() == expected
     if job is archives.read_price_files:
-        missing = stored(spark, tmp_path / "reports/missing_month_folders")
+        missing = stored(spark, tmp_path / "reports/missing_price_folders")
         read = lines.selectExpr("market_id", "feed", "left(split(archive_path, '/')[1], 8)")
         assert missing.where("market_id = 1").count() == 72 and missing.intersect(read).isEmpty()
 

@@ -2,6 +2,7 @@
 
 import csv
 import re
+from functools import partial
 
 import numpy as np
 import pyarrow.compute as pc
@@ -108,7 +109,8 @@ def test_stages_resume_after_a_stop_and_redo_nothing(spark, built_dir, tmp_path,
         summary = expected.select(["market_id", "ts"]).to_pandas().groupby("market_id").ts.agg(["count", "min", "max"])
         reported = report[report.stage == stage].drop(columns="stage").set_index("market_id").sort_index()
         assert list(reported.itertuples()) == list(summary.itertuples())
-    assert_same_rows(stored(spark, tmp_path / "scalers"), defined("fit_scalers", built_dir))
+    export_training_sets(spark, built_dir, str(tmp_path), features=["forecast_lbmp__cty"])
+    assert_same_rows(stored(spark, tmp_path / "scalers/training_table"), defined("fit_scalers", built_dir))
     assert_same_rows(stored(spark, tmp_path / "reports/realtime_null_runs"), defined("longest_null_runs", built_dir))
     assert not stored(spark, tmp_path / "reports/unfilled_features").isEmpty()
 
@@ -117,6 +119,15 @@ def test_stages_resume_after_a_stop_and_redo_nothing(spark, built_dir, tmp_path,
     assert StoredTable(spark, str(tmp_path / "clean_weather")).latest().version == 2
 
 
+def test_a_stage_is_redone_when_another_job_replaces_its_input(spark, tmp_path):
+    work = stages.Workspace(spark, str(tmp_path), DEFAULTS)
+    for rows in (1, 2):
+        source = work.table("source").replace(spark.range(rows))
+        for _ in range(2):
+            work.ensure("copy", work.versions("source"), partial(work.table("copy").replace, source, ()))
+        assert work.table("copy").read().count() == work.table("copy").latest().version == rows
+
+
 def test_stages_check_their_inputs_before_writing(spark, tmp_path):
     spark.range(1).write.parquet(str(tmp_path / "weather_reports.parquet"))
     with pytest.raises(SchemaError):

@@ -126,6 +126,20 @@ def test_lag_crosses_chunks(spark, lag):
     assert_same_rows(lagged, numbers.where(f"id >= {lag - 3000}").selectExpr("key", "id", f"v - {lag} AS v"))
 
 
+def test_one_long_series_with_one_long_gap_is_shared_among_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    ticks = session.range(60_000).selectExpr(
+        "1 AS key",
+        "timestamp_ntz'2017-01-01' + INTERVAL 1 MINUTE * id AS ts",
+        "id",
+        "if(id BETWEEN 100 AND 50000, NULL, double(id)) AS v",
+    )
+    filled = fill(ticks, ["key"], ["v"], linear).selectExpr("id", "v", "spark_partition_id() AS task").toPandas()
+    np.testing.assert_allclose(filled.v, filled.id)
+    assert filled.task.value_counts(normalize=True).max() < 0.5
+
+
 def test_as_of_takes_equal_times_and_skips_nulls_however_old(spark):
     ticks = series(spark, dict.fromkeys([0, 10, 25, 99_999])).drop("v")
     joined = join_as_of(ticks, series(spark, {10: 1, 20: None, 30: 3}), ["key"], "v")

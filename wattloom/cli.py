@@ -45,6 +45,7 @@ def _parser() -> argparse.ArgumentParser:
     stages.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES, metavar="STAGE", help=", ".join(STAGES))
     run = commands.add_parser("run", parents=[folders], help="run one job and store its result")
     run.add_argument("job", choices=jobs(), metavar="JOB")
+    run.add_argument("--features", nargs="+", metavar="FEATURE", help="use these features instead of the job's own")
     return parser
 
 
@@ -67,9 +68,10 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     job = run_all_stages if args.command == "stages" else jobs()[args.job]
     accepted = inspect.signature(job).parameters
-    if args.strict and "strict" not in accepted:
-        parser.error(f"{job.__name__} has no strict mode")
     options = {"out_dir": args.output, **vars(args)}
+    for option in ("strict", "features"):
+        if options.get(option) and option not in accepted:
+            parser.error(f"{job.__name__} does not take --{option}")
     spark = _session()
     result = job(spark, args.input, **{name: value for name, value in options.items() if name in accepted})
     table = StoredTable(spark, f"{args.output}/results/{job.__name__}")

@@ -20,7 +20,8 @@ def localize(
     Other rows are ``plain``, ``nonexistent`` (the skipped hour) or ``no_time``. ``ts`` is null unless the
     status is plain, daylight or standard.
 
-    Only rows around a clock change are shuffled, and their scan skips data without such times.
+    Clocks are taken to go back by one hour. Only rows around a clock change are shuffled,
+    and their scan skips data without such times.
     """
     wall = quoted(wall_time)
     irregular = clock.may_be_irregular(wall)

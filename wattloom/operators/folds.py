@@ -14,8 +14,8 @@ from wattloom.operators.series import number_rows
 def contiguous_folds(df: DataFrame, folds: int, time: str, tie: str) -> str:
     """SQL for each row's fold, cutting the order by ``time`` and then the integer ``tie`` into equal parts.
 
-    The first folds take the odd rows. Nothing is sorted globally: daily counts locate the days on which folds
-    begin, and only those days' rows are numbered.
+    The first folds take the odd rows. Nothing is sorted globally: one count per calendar day locates the days on
+    which folds begin, and only those days' rows are numbered.
     """
     rows = assign(pick(df, time, tie), _day=f"date({quoted(time)})")
     days = sorted(aggregate(rows, ["_day"], size="count(*)").collect())

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattloom.feeds import LOAD_FORECASTS, MARKET_FEEDS, PRICE_FEEDS, REALTIME_LOADS, WEATHER, Feed
+from wattloom.feeds import DAY_AHEAD_PRICES, LOAD_FORECASTS, MARKET_FEEDS, PRICE_FEEDS, REALTIME_LOADS, WEATHER, Feed
 from wattloom.functions.names import month_key
 from wattloom.functions.sql import aggregate, assign, literal, one_of, pick
 from wattloom.session import before_explode, concurrently, spread
@@ -129,18 +129,21 @@ def typed_lines(files: DataFrame, feed: Feed, quarantine: str, settings: Setting
     return parsed.where("reason IS NULL").drop("reason", "line")
 
 
-def price_lines(downloads: DataFrame, wanted: str, out_dir: str, settings: Settings) -> DataFrame:
-    """Unpack the price archives that satisfy ``wanted``, read their month folders, and report the absent ones."""
-    catalog = store_unpacked(downloads.where(wanted), out_dir, "price_archives")
+def price_lines(downloads: DataFrame, wanted: str, out_dir: str, name: str, settings: Settings) -> DataFrame:
+    """Unpack the price archives that satisfy ``wanted``, read their month folders, and report the absent ones.
+
+    The catalog, the quarantine and the report are stored under ``name``.
+    """
+    catalog = store_unpacked(downloads.where(wanted), out_dir, f"{name}_archives")
     folders = catalog.selectExpr("market_id", f"{_FEED} AS feed", "split(location, '/')[2] AS month_key")
     feeds, months = [feed.archive for feed in PRICE_FEEDS], range(1, 13)
     zonal, plants = (expected_archives(downloads, feeds, settings.years, months, zonal) for zonal in (True, False))
     expected = zonal.unionByName(plants).where(wanted).drop("archive_path")
-    report = StoredTable(downloads.sparkSession, f"{out_dir}/reports/missing_month_folders")
-    files = unpacked_files(catalog, PRICE_FEEDS[0], out_dir)
+    report = StoredTable(downloads.sparkSession, f"{out_dir}/reports/missing_{name}_folders")
+    files = unpacked_files(catalog, DAY_AHEAD_PRICES, out_dir)
     lines, _ = concurrently(
         downloads.sparkSession,
-        lambda: typed_lines(files, PRICE_FEEDS[0], f"{out_dir}/quarantine/price_files", settings),
+        lambda: typed_lines(files, DAY_AHEAD_PRICES, f"{out_dir}/quarantine/{name}_files", settings),
         lambda: report.replace(expected.subtract(folders)),
     )
     return lines
@@ -151,8 +154,8 @@ def read_price_files(
 ) -> DataFrame:
     """Read zonal and plant price files from their unpacked month folders into one typed table with lineage."""
     downloads = read_table(spark, data_dir, "feed_archives")
-    lines = price_lines(downloads, of_feeds(PRICE_FEEDS, settings), output_folder(spark, out_dir), settings)
-    return pick(assign(lines, feed=_FEED), *MEMBER, "line_no", "feed", *layout_of(PRICE_FEEDS[0], settings).columns)
+    lines = price_lines(downloads, of_feeds(PRICE_FEEDS, settings), output_folder(spark, out_dir), "price", settings)
+    return pick(assign(lines, feed=_FEED), *MEMBER, "line_no", "feed", *layout_of(DAY_AHEAD_PRICES, settings).columns)
 
 
 def _read_from_archives(

@@ -71,9 +71,10 @@ def monthly_backtest(spark: SparkSession, data_dir: str, *, settings: Settings =
     test_months = f"transform(sequence(1, 12), m -> make_date({settings.test_year}, m, 1))"
     shares = assign(_sums(rows, "month"), month=f"explode(filter({test_months}, later -> later > month))")
     totals = aggregate(shares, ["month"], **{name: f"sum({name})" for name in ("train_rows", *_PRODUCTS)})
-    twelve_models = F.broadcast(assign(totals, **_WEIGHTS))
+    # One row per month of the test year, whatever the size of the data.
+    models = F.broadcast(assign(totals, **_WEIGHTS))
 
-    scored = assign(rows.where(IS_TEST).join(twelve_models, "month", "left"), predicted=_PREDICTED)
+    scored = assign(rows.where(IS_TEST).join(models, "month", "left"), predicted=_PREDICTED)
     report = forecast_errors(
         scored,
         ["month"],

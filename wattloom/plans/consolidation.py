@@ -129,6 +129,7 @@ def consolidate_realtime_load(
     return _consolidate(spark, data_dir, out_dir, REALTIME_LOADS, strict, settings)
 
 
+@working_tables()
 def rejected_feed_lines(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -143,6 +144,7 @@ def rejected_feed_lines(
     return quarantine.replace(union_by_name(parts), ["feed", "reason"])
 
 
+@working_tables()
 def consolidate_plant_prices(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -152,7 +154,7 @@ def consolidate_plant_prices(
     """
     out_dir = output_folder(spark, out_dir)
     downloads = read_table(spark, data_dir, "feed_archives")
-    lines = price_lines(downloads, of_feeds([DAY_AHEAD_PRICES], settings, PLANTS), out_dir, settings)
+    lines = price_lines(downloads, of_feeds([DAY_AHEAD_PRICES], settings, PLANTS), out_dir, "plant", settings)
     timed = assign(
         localize(assign(lines, plant=normalize_zone("name")), [*MEMBER, "plant"], ["line_no"], market_clock(settings)),
         reason="CASE WHEN ts IS NULL THEN status WHEN plant != '' THEN NULL ELSE 'no_plant' END",

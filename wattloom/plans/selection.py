@@ -25,7 +25,7 @@ from wattloom.models.linear import (
 from wattloom.models.regressors import Regressor, fit_forest
 from wattloom.operators.folds import contiguous_folds
 from wattloom.operators.metrics import forecast_errors
-from wattloom.plans.training import IS_TEST, IS_TRAIN, TrainingSet
+from wattloom.plans.training import EXPORT, IS_TEST, IS_TRAIN, TrainingSet, scaler_table
 from wattloom.session import concurrently, small_table
 from wattloom.settings import DEFAULTS, Settings
 from wattloom.sources.scratch import output_folder, working_tables
@@ -192,7 +192,7 @@ def feature_selection(
 ) -> DataFrame:
     """Choose the forecasting features by Lasso and random forest, and export them in every scaling."""
     out_dir = output_folder(spark, out_dir)
-    data = TrainingSet.build(spark, data_dir, settings, out_dir=out_dir)
+    data = TrainingSet.build(spark, data_dir, settings, save_to=scaler_table(spark, out_dir, EXPORT))
     linear, records = _select(data, settings)
     selection = small_table(
         spark,
@@ -208,10 +208,9 @@ def feature_selection(
     )
     side_by_side = top_lists(selection, settings.top_features)
     chosen = data.narrowed([record["feature"] for record in records if record["selected"]])
-    concurrently(
-        spark,
+    outputs = [
         lambda: StoredTable(spark, f"{out_dir}/reports/feature_selection").replace(summary),
         lambda: StoredTable(spark, f"{out_dir}/reports/top_features").replace(side_by_side),
         lambda: chosen.export(out_dir),
-    )
-    return selection
+    ]
+    return StoredTable(spark, f"{out_dir}/feature_selection").replace(selection.coalesce(1), along_with=outputs)

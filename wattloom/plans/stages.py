@@ -21,7 +21,7 @@ from wattloom.plans.archives import UNPACK_STAGE, ZONAL, of_feeds, store_unpacke
 from wattloom.plans.consolidation import store_consolidated
 from wattloom.plans.features import FEATURE_STAGE, read_feeds, store_feature_table
 from wattloom.plans.supervised import supervised_from_table
-from wattloom.plans.training import TRAINING_STAGE, TrainingSet, store_training_table
+from wattloom.plans.training import TRAINING_STAGE, TrainingSet, scaler_table, store_training_table
 from wattloom.plans.weather import station_file, store_clean_weather
 from wattloom.session import concurrently
 from wattloom.settings import DEFAULTS, Settings
@@ -46,8 +46,9 @@ class Workspace:
     def table(self, stage: str) -> StoredTable:
         return StoredTable(self.spark, f"{self.out_dir}/{stage}")
 
-    def tags(self, *stages: str) -> list[str]:
-        return [self.table(stage).current()[0].tag for stage in stages]
+    def versions(self, *stages: str) -> list[str]:
+        """The stages' current writes, which differ after any rerun."""
+        return [self.table(stage).current()[0].path for stage in stages]
 
     def ensure(self, stage: str, inputs: object, store: Callable[[str], object]) -> None:
         """Call ``store`` with the tag for these inputs, unless the stage's table already has that tag."""
@@ -72,15 +73,16 @@ class Workspace:
             tables = {feed: self.table(feed.stage).read() for feed in ALL_FEEDS}
             return store_feature_table(self.spark, tables.get, self.out_dir, self.settings, tag)
 
-        self.ensure(FEATURE_STAGE, self.tags(*FEED_STAGES), store)
+        self.ensure(FEATURE_STAGE, self.versions(*FEED_STAGES), store)
 
     def prepare_training(self) -> None:
         def store(tag: str) -> DataFrame:
             rows = supervised_from_table(self.table(FEATURE_STAGE).read(), self.settings)
-            data = TrainingSet.from_rows(materialize(rows, "supervised"), all_features(self.settings), self.out_dir)
+            scalers = scaler_table(self.spark, self.out_dir, TRAINING_STAGE)
+            data = TrainingSet.from_rows(materialize(rows, "supervised"), all_features(self.settings), scalers)
             return store_training_table(data, self.out_dir, tag)
 
-        self.ensure(TRAINING_STAGE, self.tags(FEATURE_STAGE), store)
+        self.ensure(TRAINING_STAGE, self.versions(FEATURE_STAGE), store)
 
 
 def _contents(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -134,8 +136,8 @@ def archives_to_feature_table(
         work.table(feed.table).replace(assign(lines, file_path=file_path).drop("archive_path", "member"), tag=tag)
 
     def read_and_consolidate(feed: Feed) -> None:
-        work.ensure(feed.table, work.tags(UNPACK_STAGE), partial(store_lines, feed))
-        work.consolidate(feed, work.table(feed.table).read(), work.tags(feed.table))
+        work.ensure(feed.table, work.versions(UNPACK_STAGE), partial(store_lines, feed))
+        work.consolidate(feed, work.table(feed.table).read(), work.versions(feed.table))
 
     concurrently(spark, *(partial(read_and_consolidate, feed) for feed in ALL_FEEDS))
     work.align()

@@ -18,19 +18,17 @@ from wattloom.settings import DAY, DEFAULTS, Settings
 from wattloom.sources.scratch import output_folder, working_tables
 from wattloom.sources.store import StoredTable
 
-TRAINING_STAGE = "training_table"
+TRAINING_STAGE, EXPORT = "training_table", "training_sets"
 IS_TRAIN, IS_TEST = "split = 'train'", "split = 'test'"
 
 
-def save_scalers(rows: DataFrame, features: Sequence[str], out_dir: str) -> DataFrame:
-    """Fit the feature and label scalers on the train rows, store them, and return them as read back."""
-    fitted = fit_stages(rows.where(IS_TRAIN), [*features, "label"])
-    return StoredTable(rows.sparkSession, f"{out_dir}/scalers").replace(fitted)
+def scaler_table(spark: SparkSession, out_dir: str, owner: str) -> StoredTable:
+    """Where the scalers of a table or job are saved. Each has its own, as their features and data may differ."""
+    return StoredTable(spark, f"{out_dir}/scalers/{owner}")
 
 
-def load_scalers(spark: SparkSession, out_dir: str) -> Scalers:
-    """The scalers last saved in a folder."""
-    return Scalers.from_table(StoredTable(spark, f"{out_dir}/scalers").read())
+def _fitted_stages(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    return fit_stages(rows.where(IS_TRAIN), [*features, "label"])
 
 
 @dataclass(frozen=True)
@@ -42,12 +40,10 @@ class TrainingSet:
     scalers: Scalers
 
     @classmethod
-    def from_rows(cls, rows: DataFrame, features: Sequence[str], out_dir: str | None = None) -> TrainingSet:
-        """Fit the scalers of stored rows, and save them too if there is an ``out_dir``."""
-        if out_dir is None:
-            return cls(rows, list(features), Scalers.from_table(fit_stages(rows.where(IS_TRAIN), [*features, "label"])))
-        save_scalers(rows, features, out_dir)
-        return cls(rows, list(features), load_scalers(rows.sparkSession, out_dir))
+    def from_rows(cls, rows: DataFrame, features: Sequence[str], save_to: StoredTable | None = None) -> TrainingSet:
+        """Fit the scalers of stored rows. With ``save_to`` they are saved, and used as read back from there."""
+        fitted = _fitted_stages(rows, features)
+        return cls(rows, list(features), Scalers.from_table(save_to.replace(fitted) if save_to else fitted))
 
     @classmethod
     def build(
@@ -56,14 +52,14 @@ class TrainingSet:
         data_dir: str,
         settings: Settings,
         features: Sequence[str] | None = None,
-        out_dir: str | None = None,
+        save_to: StoredTable | None = None,
         lag: timedelta = DAY,
     ) -> TrainingSet:
         """The supervised rows of the raw feeds, with all features or the given ones."""
         features = all_features(settings) if features is None else list(dict.fromkeys(features))
         with working_tables() as materialize_beyond:
             rows = materialize_beyond(supervised_rows(spark, data_dir, features, settings, lag), "supervised")
-        return cls.from_rows(rows, features, out_dir)
+        return cls.from_rows(rows, features, save_to)
 
     @property
     def train_rows(self) -> int:
@@ -95,7 +91,7 @@ class TrainingSet:
 
     def export(self, out_dir: str) -> None:
         """Store the rows for model training elsewhere, a folder per scaling and split."""
-        table = StoredTable(self.rows.sparkSession, f"{out_dir}/training_sets")
+        table = StoredTable(self.rows.sparkSession, f"{out_dir}/{EXPORT}")
         table.replace(self.in_all_scalings(), ["scaling", "split"])
 
 
@@ -103,7 +99,7 @@ def load_training_set(spark: SparkSession, out_dir: str, scaling: str) -> DataFr
     """One scaling of an export. The other scalings' folders are not read."""
     if scaling not in SCALINGS:
         raise ValueError(f"unknown scaling {scaling!r}; choose from {list(SCALINGS)}")
-    return StoredTable(spark, f"{out_dir}/training_sets").read().where(f"scaling = {literal(scaling)}").drop("scaling")
+    return StoredTable(spark, f"{out_dir}/{EXPORT}").read().where(f"scaling = {literal(scaling)}").drop("scaling")
 
 
 def store_training_table(data: TrainingSet, out_dir: str, tag: str = "") -> DataFrame:
@@ -119,7 +115,8 @@ def training_table(
 ) -> DataFrame:
     """Fill, lag, split and scale the features into stored training and test rows, in three scalings."""
     out_dir = output_folder(spark, out_dir)
-    return store_training_table(TrainingSet.build(spark, data_dir, settings, out_dir=out_dir), out_dir)
+    data = TrainingSet.build(spark, data_dir, settings, save_to=scaler_table(spark, out_dir, TRAINING_STAGE))
+    return store_training_table(data, out_dir)
 
 
 @working_tables()
@@ -128,7 +125,8 @@ def fit_scalers(
 ) -> DataFrame:
     """Fit the standard, min-max and chained scalers on the train rows, and save them for later stages."""
     features = all_features(settings)
-    return save_scalers(supervised_rows(spark, data_dir, features, settings), features, output_folder(spark, out_dir))
+    fitted = _fitted_stages(supervised_rows(spark, data_dir, features, settings), features)
+    return scaler_table(spark, output_folder(spark, out_dir), "fit_scalers").replace(fitted)
 
 
 @working_tables()
@@ -143,7 +141,8 @@ def export_training_sets(
 ) -> DataFrame:
     """Store train and test sets of named features in three scalings, and load one scaling back."""
     out_dir = output_folder(spark, out_dir)
-    TrainingSet.build(spark, data_dir, settings, features or core_features(settings), out_dir).export(out_dir)
+    features = features or core_features(settings)
+    TrainingSet.build(spark, data_dir, settings, features, scaler_table(spark, out_dir, EXPORT)).export(out_dir)
     return load_training_set(spark, out_dir, scaling)
 
 
@@ -158,4 +157,5 @@ def restore_training_units(
     """Take an exported training set back to prices and megawatts, using only the scalers saved beside it."""
     out_dir = output_folder(spark, out_dir)
     exported = export_training_sets(spark, data_dir, out_dir, scaling=scaling, settings=settings)
-    return load_scalers(spark, out_dir).undo(exported, scaling, ["label", *core_features(settings)])
+    scalers = Scalers.from_table(scaler_table(spark, out_dir, EXPORT).read())
+    return scalers.undo(exported, scaling, ["label", *core_features(settings)])

@@ -55,6 +55,7 @@ class Layout:
 
 
 def layout_of(feed: Feed, settings: Settings) -> Layout:
+    """The columns of a feed's files. Both price feeds have the same."""
     if feed == WEATHER:
         return Layout([Field(*item, parse_decimal) for item in WEATHER_HEADERS.items()], WEATHER_TIME_HEADER)
     if feed == LOAD_FORECASTS:

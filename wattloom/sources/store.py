@@ -48,8 +48,8 @@ class VersionedFolder:
         """The finished writes, newest first."""
         for name in reversed(self._folder.names()):
             if self._folder.holds(f"{name}/{_MARKER}"):
-                version, kind, _, tag = name.split("-", 3)
-                yield Commit(int(version), kind, tag, f"{self.path}/{name}")
+                version, kind, _, *tag = name.split("-")
+                yield Commit(int(version), kind, "-".join(tag), f"{self.path}/{name}")
 
     def latest(self) -> Commit | None:
         return next(self.history(), None)
@@ -84,7 +84,7 @@ class VersionedFolder:
     def writing(self, tag: str = "", kind: str = _WHOLE) -> Iterator[Commit]:
         """Yield a commit with a new path to write to. It counts if the block ends without an error."""
         version = self.next_version()
-        name = f"{version:010d}-{kind}-{uuid4().hex[:8]}-{tag}"
+        name = f"{version:010d}-{kind}-{uuid4().hex[:8]}" + (f"-{tag}" if tag else "")
         yield Commit(version, kind, tag, f"{self.path}/{name}")
         self._folder.write_text(f"{name}/{_MARKER}", "")
 
