@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from functools import cache
+from collections.abc import Callable, Iterable, Sequence
+from functools import cache, partial
+from inspect import signature
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from wattloom.definitions import definition
+from wattloom.session import concurrently
 from wattloom.sources.store import StoredTable
 from wattloom.sources.tables import SCHEMAS
 
@@ -35,6 +38,16 @@ def defined(name: str, data_dir: str) -> pa.Table:
     return run_sql(data_dir, definition(name))
 
 
+def run_together(spark: SparkSession, jobs: Sequence[Callable], *arguments, **options) -> dict[str, pd.DataFrame]:
+    """The results of jobs by their names. They run side by side, as on small tables one leaves most cores idle."""
+
+    def run(job: Callable) -> tuple[str, pd.DataFrame]:
+        accepted = {name: value for name, value in options.items() if name in signature(job).parameters}
+        return job.__name__, job(spark, *arguments, **accepted).toArrow().to_pandas()
+
+    return dict(concurrently(spark, *(partial(run, job) for job in jobs)))
+
+
 def stored(spark: SparkSession, path: Path) -> DataFrame:
     return StoredTable(spark, str(path)).read()
 

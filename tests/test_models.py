@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.compare import defined, stored
+from tests.compare import defined, run_together, stored
 from wattloom.feeds import all_features
 from wattloom.models.linear import Moments, lasso, least_squares, penalty_grid
 from wattloom.models.regressors import fit_boosted, fit_forest, fit_ridge
@@ -51,15 +51,26 @@ def design(tiny_dir):
     return [(part[FEATURES].fillna(0).to_numpy(), part.label.to_numpy()) for part in parts]
 
 
+@pytest.fixture(scope="module")
+def out_dir(tmp_path_factory):
+    return tmp_path_factory.mktemp("selection")
+
+
+@pytest.fixture(scope="module")
+def results(spark, tiny_dir, out_dir) -> dict[str, pd.DataFrame]:
+    jobs = [lasso_path, lasso_cv, ols_refit, feature_selection]
+    return run_together(spark, jobs, tiny_dir, out_dir=str(out_dir), settings=Settings(forest_trees=10))
+
+
 def assert_lasso_optimum(x: np.ndarray, y: np.ndarray, weights: np.ndarray, alpha: float) -> None:
     pull = x.T @ (y - x @ weights) / len(y)
     assert np.abs(pull).max() <= alpha * 1.001
     assert pull[weights != 0] == pytest.approx(alpha * np.sign(weights[weights != 0]), rel=0.01)
 
 
-def test_every_step_of_the_lasso_path_is_optimal(spark, tiny_dir, design):
+def test_every_step_of_the_lasso_path_is_optimal(results, design):
     (x, y), _ = design
-    path = lasso_path(spark, tiny_dir).toPandas()
+    path = results["lasso_path"]
     assert len(path) == 3400 and not path[path.step == 0].coefficient.any()
     for step, rows in path.groupby("step"):
         weights, alpha = rows.set_index("feature").coefficient[FEATURES].to_numpy(), rows.alpha.iloc[0]
@@ -70,18 +81,18 @@ def test_every_step_of_the_lasso_path_is_optimal(spark, tiny_dir, design):
         assert_lasso_optimum(x, y, weights, alpha)
 
 
-def test_the_penalty_is_chosen_on_contiguous_folds_and_survivors_are_refitted(spark, tiny_dir, design, tmp_path):
+def test_the_penalty_is_chosen_on_contiguous_folds_and_survivors_are_refitted(spark, results, design, out_dir):
     (x, y), (test_x, test_y) = design
     alphas = np.abs(x.T @ y).max() / len(y) / np.logspace(0, 3, 100)
     errors = np.zeros(100)
     for fold in np.array_split(np.arange(len(y)), 5):
         weights = lasso(moments_of(np.delete(x, fold, 0), np.delete(y, fold)), alphas)
         errors += np.mean((x[fold] @ weights.T - y[fold, None]) ** 2, axis=0) / 5
-    chosen = lasso_cv(spark, tiny_dir).toPandas().set_index("feature").loc[FEATURES]
+    chosen = results["lasso_cv"].set_index("feature").loc[FEATURES]
     assert (chosen.alpha.iloc[0], chosen.cv_mse.iloc[0]) == pytest.approx((alphas[errors.argmin()], errors.min()))
     assert_lasso_optimum(x, y, chosen.coefficient.to_numpy(), chosen.alpha.iloc[0])
 
-    refit = ols_refit(spark, tiny_dir, str(tmp_path)).toPandas().set_index("feature").loc[FEATURES]
+    refit = results["ols_refit"].set_index("feature").loc[FEATURES]
     kept = chosen.kept.to_numpy()
     weights = np.linalg.lstsq(x[:, kept], y)[0]
     assert list(refit.kept) == list(kept) and refit.coefficient[~kept].isna().all()
@@ -89,19 +100,19 @@ def test_the_penalty_is_chosen_on_contiguous_folds_and_survivors_are_refitted(sp
     assert refit[kept].sort_values("rank").coefficient.abs().is_monotonic_decreasing
     assert refit.train_mse.iloc[0] == pytest.approx(np.mean((x[:, kept] @ weights - y) ** 2))
     assert refit.test_mse.iloc[0] == pytest.approx(np.mean((test_x[:, kept] @ weights - test_y) ** 2))
-    assert stored(spark, tmp_path / "predictions/ols_refit").count() == len(test_y)
+    assert stored(spark, out_dir / "predictions/ols_refit").count() == len(test_y)
 
 
-def test_the_selection_is_the_union_of_both_top_lists(spark, tiny_dir, tmp_path):
-    table = feature_selection(spark, tiny_dir, str(tmp_path), settings=Settings(forest_trees=10)).toPandas()
+def test_the_selection_is_the_union_of_both_top_lists(spark, results, out_dir):
+    table = results["feature_selection"]
     kept = table.lasso_kept.sum()
     top = min(10, kept)
     assert top and table.importance.sum() == pytest.approx(1)
     assert list(table.selected) == list((table.lasso_rank <= top) | (table.forest_rank <= top))
     assert list(table.common) == list(table.lasso_kept & (table.forest_rank <= kept))
-    assert stored(spark, tmp_path / "training_sets").columns[5:] == list(table.feature[table.selected])
-    assert stored(spark, tmp_path / "reports/feature_selection").first().common == table.common.sum()
-    side_by_side = stored(spark, tmp_path / "reports/top_features").orderBy("rank").toPandas()
+    assert stored(spark, out_dir / "training_sets").columns[5:] == list(table.feature[table.selected])
+    assert stored(spark, out_dir / "reports/feature_selection").first().common == table.common.sum()
+    side_by_side = stored(spark, out_dir / "reports/top_features").orderBy("rank").toPandas()
     assert list(side_by_side.lasso) == list(table.sort_values("lasso_rank").feature[:top])
     assert list(side_by_side.forest) == list(table.sort_values("forest_rank").feature[:top])
 

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tests.compare import defined
+from tests.compare import defined, run_together
 from wattloom.feeds import core_features
 from wattloom.models.networks import load_layers, misshapen_layers
 from wattloom.plans.networks import score_saved_network, separable_convolution, weekly_convolution
@@ -29,7 +29,12 @@ def shifted(x: np.ndarray, by: int, axis: int = 0) -> np.ndarray:
     return x.take(source, axis, mode="clip") * inside.reshape([-1] + [1] * (x.ndim - axis - 1))
 
 
-def test_dense_scores(spark, tiny_dir):
+@pytest.fixture(scope="module")
+def outputs(spark, tiny_dir):
+    return run_together(spark, [score_saved_network, separable_convolution, weekly_convolution], tiny_dir)
+
+
+def test_dense_scores(outputs, tiny_dir):
     rows = defined("scaled_rows", tiny_dir).to_pandas().query("scaling == 'standard' and split == 'test'")
     rows = rows.sort_values(["market_id", "ts"])
     values = rows[CHANNELS].fillna(0).to_numpy()
@@ -37,14 +42,14 @@ def test_dense_scores(spark, tiny_dir):
         values = np.einsum("ri,ui->ru", values, weights) + bias
         values = values.clip(min=0) if number < 5 else values
     label = defined("fit_scalers", tiny_dir).to_pandas().query("stage == 'standard' and feature == 'label'").iloc[0]
-    scored = score_saved_network(spark, tiny_dir).toPandas().sort_values(["market_id", "ts"])
+    scored = outputs["score_saved_network"].sort_values(["market_id", "ts"])
     np.testing.assert_allclose(scored.scaled_output, values[:, 0], atol=1e-9)
     np.testing.assert_allclose(scored.predicted, values[:, 0] * label["scale"] + label["shift"])
     np.testing.assert_allclose(scored.actual, rows.label * label["scale"] + label["shift"])
 
 
-def test_separable_convolutions(spark, tiny_dir):
-    results = separable_convolution(spark, tiny_dir).toPandas().groupby(["market_id", "split", "block"])
+def test_separable_convolutions(outputs, tiny_dir):
+    results = outputs["separable_convolution"].groupby(["market_id", "split", "block"])
     blocks = defined("block_windows", tiny_dir).to_pandas().groupby(["market_id", "split", "block"])
     assert results.ngroups == blocks.ngroups > 0
     layers = saved_layers(tiny_dir, "conv1d")
@@ -59,8 +64,8 @@ def test_separable_convolutions(spark, tiny_dir):
         )
 
 
-def test_weekly_convolutions(spark, tiny_dir):
-    results = weekly_convolution(spark, tiny_dir).toPandas().sort_values(["tile_row", "tile_column", "channel"])
+def test_weekly_convolutions(outputs, tiny_dir):
+    results = outputs["weekly_convolution"].sort_values(["tile_row", "tile_column", "channel"])
     results = results.groupby(["market_id", "split", "start"])
     windows = defined("folded_horizon_windows", tiny_dir).to_pylist()
     assert results.ngroups == len(windows) > 0
