@@ -5,16 +5,15 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-import os
 import pkgutil
 from collections.abc import Callable, Sequence
 from importlib import import_module
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from wattloom import plans, streaming
 from wattloom.plans.stages import STAGES, run_all_stages
-from wattloom.session import local_session
+from wattloom.session import application_session
 from wattloom.settings import DEFAULTS, Settings
 from wattloom.sources.store import StoredTable
 
@@ -49,13 +48,6 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _session() -> SparkSession:
-    """The session that spark-submit has prepared, or else a local one."""
-    if "PYSPARK_GATEWAY_PORT" in os.environ:
-        return SparkSession.builder.getOrCreate()
-    return SparkSession.getActiveSession() or local_session()
-
-
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
@@ -72,7 +64,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     for option in ("strict", "features"):
         if options.get(option) and option not in accepted:
             parser.error(f"{job.__name__} does not take --{option}")
-    spark = _session()
+    spark = application_session()
     result = job(spark, args.input, **{name: value for name, value in options.items() if name in accepted})
     table = StoredTable(spark, f"{args.output}/results/{job.__name__}")
     print(f"{table.replace(result).count()} rows in {table.latest().path}")

@@ -36,6 +36,13 @@ def local_session(
     return builder.config(map={**defaults, **(config or {})}).getOrCreate()
 
 
+def application_session() -> SparkSession:
+    """The session that spark-submit has prepared, or else a local one."""
+    if "PYSPARK_GATEWAY_PORT" in os.environ:
+        return SparkSession.builder.getOrCreate()
+    return SparkSession.getActiveSession() or local_session()
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any], at_most: int = 16) -> list[Any]:
     """Run independent Spark actions side by side, so that one's small stages don't idle the cluster."""
     with ThreadPoolExecutor(max_workers=at_most) as pool:
