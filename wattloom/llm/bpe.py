@@ -117,13 +117,14 @@ class Vocabulary:
         self._merges = Merges.of(np.array([(ids[a], ids[b], ids[a + b]) for a, b in pairs], np.int64).reshape(-1, 3))
         self._normalizer, self._splitter = library.normalizer, library.pre_tokenizer
         self._special = {token["content"]: token["id"] for token in added}
-        self._special_pattern = re.compile(f"({'|'.join(map(re.escape, sorted(self._special, reverse=True))) or '(?!)'})")
+        longest_first = "|".join(map(re.escape, sorted(self._special, key=len, reverse=True)))
+        self._special_pattern = re.compile(f"({longest_first or '(?!)'})")
         self._letters = np.zeros((2, 512), np.int64)
         for letter in _BYTE_OF:
             self._letters[:, ord(letter)] = ids[letter], ids[letter + ending]
 
         # Without a decoder, the decoded text is the tokens as they are spelt, with spaces between them.
-        spelt = {number: bytes(map(_BYTE_OF.get, token)) if decoder else token.encode() for token, number in ids.items()}
+        spelt = {ids[token]: bytes(map(_BYTE_OF.get, token)) if decoder else token.encode() for token in ids}
         spelt |= {number: token.encode() for token, number in self._special.items()}
         self._spellings = pa.array([spelt.get(number) for number in range(max(spelt) + 1)], pa.binary())
         self._joiner = b"" if decoder else b" "
@@ -184,7 +185,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``decoded``, the text of ``token_ids``. A null list is empty, a null id gives null, and an unknown one fails."""
+    """Add ``decoded``, the text of ``token_ids``. A null list is empty, a null id gives null, an unknown id fails."""
 
     def texts(ids: pa.Array) -> pa.Array:
         return vocabulary.decode(ids)

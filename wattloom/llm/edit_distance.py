@@ -49,7 +49,8 @@ def _band_scan(a: Column, b: Column, first: Column, stop: Column, surplus: Colum
             return (equal.bitwiseAND(up) + up).bitwiseXOR(up).bitwiseOR(equal).bitwiseOR(down).bitwiseAND(band)
 
         def following(free: Column) -> Column:
-            rises, falls, below = down.bitwiseOR(F.bitwise_not(free.bitwiseOR(up))), free.bitwiseAND(up), F.shiftright(free, 1)
+            rises, falls = down.bitwiseOR(F.bitwise_not(free.bitwiseOR(up))), free.bitwiseAND(up)
+            below = F.shiftright(free, 1)
             return column(
                 falls.bitwiseOR(F.bitwise_not(below.bitwiseOR(rises))).bitwiseAND(band),
                 below.bitwiseAND(rises),

@@ -152,7 +152,8 @@ def _baum_welch(encoded: DataFrame, frequencies: np.ndarray, states: int, iterat
     for _ in range(iterations):
         counts = sum_over_tasks(encoded, parameters.expected_counts, states * (1 + states + len(frequencies)))
         start, transition, emission = np.split(counts.reshape(states, -1), [1, 1 + states], axis=1)
-        parameters = Parameters(*map(_normalised, (start[:, 0] + 1, transition + 1, emission + _PRIOR_TOKENS * frequencies)))
+        smoothed = start[:, 0] + 1, transition + 1, emission + _PRIOR_TOKENS * frequencies
+        parameters = Parameters(*map(_normalised, smoothed))
     return parameters
 
 
@@ -171,7 +172,8 @@ def fit_hidden_markov(
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     lexicon, frequencies = _lexicon(counts, total, max_listed)
     with working_tables():
-        encoded = materialize(documents.select(map_texts(lexicon.encode, "symbols binary")["symbols"].alias("symbols")), "symbols")
+        symbols = map_texts(lexicon.encode, "symbols binary")["symbols"]
+        encoded = materialize(documents.select(symbols.alias("symbols")), "symbols")
         parameters = _baum_welch(encoded, frequencies, states, iterations, seed)
     return HiddenMarkovModel(parameters, lexicon, counts, total, distinct)
 

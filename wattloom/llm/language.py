@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.llm.batches import Words, bounds_of, byte_runs, flat_bytes, map_texts, owners_of, ranges, split_words
+from wattloom.llm.batches import Words, bounds_of, byte_runs, flat_bytes, map_texts, ranges, split_words
 from wattloom.llm.frames import broadcast_if_small, whole_text, with_fields
 from wattloom.sources.scratch import materialize, working_tables
 
@@ -62,7 +62,7 @@ class _Spellings:
 
 
 @dataclass(frozen=True)
-class LanguageModel:
+class LanguageProfiles:
     """Entries sorted by key: a word or n-gram, a language that knows it, and its log10 frequency above the floor.
 
     ``languages`` are in descending order of their training words.
@@ -136,7 +136,9 @@ def _count_keys(batches: Iterator[pa.RecordBatch], longest_gram: int) -> Iterato
 
 
 @working_tables()
-def fit_language_model(documents: DataFrame, *, longest_gram: int = 5, max_entries: int = 8_000_000) -> LanguageModel:
+def fit_language_profiles(
+    documents: DataFrame, *, longest_gram: int = 5, max_entries: int = 8_000_000
+) -> LanguageProfiles:
     """Count the words and n-grams of all documents with a ``lang``; rows without one, or without letters, add nothing.
 
     An entry stays if its relative frequency reaches a cut-off, which is set so that the model cannot have more than
@@ -162,10 +164,10 @@ def fit_language_model(documents: DataFrame, *, longest_gram: int = 5, max_entri
         .sort_by([("key", "ascending"), ("lang", "ascending")])
     )
     language_of = pc.index_in(entries["lang"], pa.array(languages, pa.string())).to_numpy()
-    return LanguageModel(languages, longest_gram, entries["key"].to_numpy(), language_of, entries["gain"].to_numpy())
+    return LanguageProfiles(languages, longest_gram, entries["key"].to_numpy(), language_of, entries["gain"].to_numpy())
 
 
-def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_language(documents: DataFrame, model: LanguageProfiles) -> DataFrame:
     """Add ``language`` and ``confidence``, its share of all languages' likelihoods. Only the text is read.
 
     Ties go to the language with more training words. A text that is null or has no letter is ``und`` with

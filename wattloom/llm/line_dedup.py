@@ -15,15 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.llm.edit_distance import bounded_edit_distance
-from wattloom.llm.frames import (
-    broadcast_if_small,
-    document_key,
-    join_by_document,
-    let,
-    spare_name,
-    union_all,
-    whole_text,
-)
+from wattloom.llm.frames import broadcast_if_small, document_key, join_by_document, let, union_all, whole_text
 from wattloom.sources.scratch import materialize, working_tables
 
 
@@ -54,10 +46,11 @@ def _segment_keys(width: Column, edits: int) -> Column:
 
 
 def _keyed_lines(documents: DataFrame, edits: int, min_chars: int) -> DataFrame:
-    """Every line that is not blank: its ``place``, ``digest`` and bucket ``keys``, of which the first t + 1 index it."""
+    """Every line that is not blank: its ``place``, ``digest`` and bucket ``keys``. The first t + 1 keys index it."""
+    numbered = F.posexplode(F.split(whole_text(), "\n")).alias("line_no", "line")
     lines = (
-        documents.select(document_key().alias("document"), F.posexplode(F.split(whole_text(), "\n")))
-        .select(F.struct("document", F.col("pos").alias("line_no")).alias("place"), _trimmed(F.col("col")).alias("line"))
+        documents.select(document_key().alias("document"), numbered)
+        .select(F.struct("document", "line_no").alias("place"), _trimmed(F.col("line")).alias("line"))
         .withColumn("length", F.length("line"))
     )
     widths = {"own": 0, "shorter": -edits, "longer": edits}
@@ -79,7 +72,8 @@ def _in_shared_buckets(entries: DataFrame) -> DataFrame:
 
 def _with_text(entries: DataFrame, documents: DataFrame) -> DataFrame:
     """Add each entry's ``line``."""
-    wanted = materialize(entries.groupBy("place.document").agg(F.collect_set("place.line_no").alias("numbers")), "wanted")
+    numbers = F.collect_set("place.line_no").alias("numbers")
+    wanted = materialize(entries.groupBy("place.document").agg(numbers), "wanted")
     texts = documents.select(document_key().alias("document"), whole_text().alias("text"))
 
     def picked(lines: Column) -> Column:
@@ -104,7 +98,8 @@ def _split_by_letters(entries: DataFrame, edits: int, turn: int) -> DataFrame:
 
     def class_keys(codes: Column) -> Column:
         def key(kind: Column) -> Column:
-            return F.xxhash64(kind, F.filter(codes, lambda code: (code + F.floor(code / classes) * turn) % classes == kind))
+            own = F.filter(codes, lambda code: (code + F.floor(code / classes) * turn) % classes == kind)
+            return F.xxhash64(kind, own)
 
         return F.transform(F.lit(list(range(classes))), key)
 
@@ -139,15 +134,12 @@ def _with_earlier_neighbour(entries: DataFrame, edits: int, bucket_lines: int) -
     slices = F.ceil(F.col("size") / bucket_lines)
     entries = entries.withColumn("length", F.length("line"))
     probes = entries.withColumn("slice", F.pmod(F.xxhash64("place"), slices))
-    index = entries.where("indexed").select(
-        "bucket",
-        F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"),
-        *(F.col(name).alias(f"other_{name}") for name in ("place", "length", "line")),
-    )
-    index = index.withColumnsRenamed({"bucket": "other_bucket", "slice": "other_slice"})
+    index = entries.where("indexed").withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+    index = index.toDF(*(f"other_{name}" for name in index.columns))
+    meet = F.expr("bucket = other_bucket AND slice = other_slice")
     candidate = F.expr(f"other_place < place AND abs(length - other_length) <= {edits}")
     close = F.when(candidate, bounded_edit_distance(F.col("line"), F.col("other_line"), edits) <= edits)
-    return probes.join(index, F.expr("bucket = other_bucket AND slice = other_slice") & close, "left_semi").select("place")
+    return probes.join(index, meet & close, "left_semi").select("place")
 
 
 def _repeated_places(documents: DataFrame, edits: int, min_chars: int, bucket_lines: int) -> DataFrame:

@@ -78,6 +78,10 @@ class Forest:
         return ids, distances
 
 
+def _matrix(rows: pa.Table) -> np.ndarray:
+    return rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+
+
 @dataclass(frozen=True)
 class _Search:
     k: int
@@ -89,7 +93,7 @@ class _Search:
         """Index a shard and search it for a block of queries."""
         found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
         if shard.num_rows and block.num_rows:
-            vectors, queries = (t["vector"].combine_chunks().flatten().to_numpy().reshape(len(t), -1) for t in (shard, block))
+            vectors, queries = _matrix(shard), _matrix(block)
             shape = self.trees, vectors.shape[1], _HASH_BITS
             planes = np.random.default_rng(self.seed).standard_normal(shape, np.float32)
             forest = Forest(shard["id"].to_numpy(), vectors, planes)
@@ -101,7 +105,7 @@ class _Search:
 
 def _usable(rows: DataFrame) -> DataFrame:
     """``id``, ``vector`` and ``dimension``, once per id."""
-    vectors = rows.select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").cast("array<double>").alias("vector"))
+    vectors = rows.selectExpr("bigint(vec_id) AS id", "cast(embedding AS array<double>) AS vector")
     finite = F.forall("vector", lambda x: F.abs(x) < float("inf"))
     usable = vectors.where(F.col("id").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
     return usable.groupBy("id").agg(F.min("vector").alias("vector")).withColumn("dimension", F.size("vector"))

@@ -205,7 +205,8 @@ def hamming_links(
         settled.append(entries.where("NOT crowded"))
         if shared.where("crowded").isEmpty():
             break
-        entries = entries.where("crowded").drop("crowded").mapInArrow(partial(_split_buckets, distance=distance), _ENTRY)
+        split = partial(_split_buckets, distance=distance)
+        entries = entries.where("crowded").drop("crowded").mapInArrow(split, _ENTRY)
 
     members = union_all(settled).groupBy(bucket).agg(
         F.collect_list(F.when(F.col("probing"), F.col("fingerprint"))).alias("probes"),

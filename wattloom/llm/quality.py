@@ -76,7 +76,7 @@ def _describe_lines(texts: pa.Array) -> _Lines:
 
 
 def _with_neighbours(features: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Each line's features, its two neighbours' and a constant. At a chain's end, a line stands in for its neighbour."""
+    """Each line's features, its two neighbours' and a constant. At a chain's end, a line is its own neighbour."""
     bounds, line = bounds_of(lengths), np.arange(len(features))
     before = np.maximum(line - 1, np.repeat(bounds[:-1], lengths))
     after = np.minimum(line + 1, np.repeat(bounds[1:] - 1, lengths))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from wattloom.llm.bpe import Vocabulary, encode_and_decode
 from wattloom.llm.decontamination import find_benchmark_matches
 from wattloom.llm.hidden_markov import fit_hidden_markov, score_likelihood
-from wattloom.llm.language import fit_language_model, identify_language
+from wattloom.llm.language import fit_language_profiles, identify_language
 from wattloom.llm.line_dedup import remove_repeated_lines
 from wattloom.llm.neighbours import nearest_neighbours
 from wattloom.llm.quality import KEEP_FROM, QualityModel, fit_quality_model, score_quality
@@ -39,7 +39,8 @@ WITH texts AS (
     SELECT kind, id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
-    FROM (SELECT 'document' AS kind, doc_id AS id, text FROM documents UNION SELECT 'item', item_id, text FROM benchmark)
+    FROM (SELECT 'document' AS kind, doc_id AS id, text FROM documents
+        UNION SELECT 'item', item_id, text FROM benchmark)
 ), sizes AS (
     SELECT DISTINCT least(len(words), 10) AS size FROM texts WHERE kind = 'item' AND len(words) > 0
 ), windows AS (
@@ -120,8 +121,10 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model of the documents outside the held-out fifth."""
     documents = corpus_table(spark, data_dir, "documents")
-    identified = identify_language(documents, fit_language_model(documents.where(~held_out())))
-    return identified.select("doc_id", held_out(), F.col("language").alias("lang_pred"), F.col("confidence").alias("score"))
+    identified = identify_language(documents, fit_language_profiles(documents.where(~held_out())))
+    return identified.select(
+        "doc_id", held_out(), F.col("language").alias("lang_pred"), F.col("confidence").alias("score")
+    )
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:

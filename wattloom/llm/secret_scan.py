@@ -23,13 +23,14 @@ _MARK = "\x00"
 
 # A value of six characters or more after "=" or ":", or any long run of the characters that keys are written in.
 _CANDIDATE = (
-    r"""([=:][ \t]{0,3}["']?)(?!//)([^\s"'=:,;@][^\s"',;@]{5,})"""
+    r"""([=:][ \t]{0,3}["']?)(?!//)([^\s"'=:,;@][^\s"',;@]{5,}+)"""
     r"|(?<![A-Za-z0-9+/_-])([A-Za-z0-9+/_-]{16,}+(?:={1,2}(?![^\s\"',;]))?)"
 )
 
 # Published formats of access keys.
 _ISSUED_KEY = (
-    r"^(?:A[KS]IA[A-Z0-9]{16}|gh[pousr]_\w{36,}|glpat-[\w-]{20,}|xox[abprs]-[\w-]{10,}|[sr]k_live_\w{16,}|AIza[\w-]{35})$"
+    r"^(?:A[KS]IA[A-Z0-9]{16}|gh[pousr]_\w{36,}|glpat-[\w-]{20,}"
+    r"|xox[abprs]-[\w-]{10,}|[sr]k_live_\w{16,}|AIza[\w-]{35})$"
 )
 _PLACEHOLDER = r"(?i)example|sample|dummy|changeme|redacted|your[_-]|x{5}|\*{5}|^[$<{%]"
 _UUID = r"^\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}$"
@@ -118,7 +119,8 @@ def label_clear_cases(candidates: DataFrame) -> DataFrame:
     assigned = before.rlike(rf"{_CREDENTIAL_WORDS}\W*[=:]\W*$") & value.rlike("[0-9]") & value.rlike("[A-Za-z]")
     ordinary = value.rlike(rf"^(?:\p{{Lu}}?[\p{{Ll}}/._-]+|[\p{{Lu}}_-]+|[\d.+-]+)$|{_UUID}")
     harmless = ~before.rlike(_CREDENTIAL_WORDS) & (ordinary | before.rlike(rf"{_IDENTIFIER_WORDS}\W*$"))
-    verdict = F.when(value.rlike(_PLACEHOLDER), False).when(value.rlike(_ISSUED_KEY) | assigned, True).when(harmless, False)
+    secret = value.rlike(_ISSUED_KEY) | assigned
+    verdict = F.when(value.rlike(_PLACEHOLDER), False).when(secret, True).when(harmless, False)
     return candidates.withColumn("is_secret", verdict).where(F.isnotnull("is_secret"))
 
 
@@ -155,18 +157,19 @@ def fit_secret_forest(
     """
     described = ["value", "before", "after", "path"]
     distinct = findings.select(*described, "is_secret").distinct().withColumn("draw", F.xxhash64(*described))
-    drawn = union_all(
-        distinct.where(F.col("is_secret") == verdict).orderBy("draw").limit(sample_size // 2) for verdict in (True, False)
-    )
+    classes = (distinct.where(F.col("is_secret") == verdict) for verdict in (True, False))
+    drawn = union_all(rows.orderBy("draw").limit(sample_size // 2) for rows in classes)
     features = _features(dictionary)
-    rows = drawn.select("draw", F.col("is_secret").cast("double").alias("label"), *(c.alias(n) for n, c in features.items()))
+    rows = drawn.withColumns(features | {"label": F.col("is_secret").cast("double")})
+    # MLlib draws its bootstrap samples by partition and order, so the bounded sample gets a fixed layout.
     rows = rows.repartition(1).sortWithinPartitions("draw", "label")
     rows = VectorAssembler(inputCols=list(features), outputCol="features").transform(rows).persist()
     try:
         if rows.isEmpty():
             return SecretForest(tuple(dictionary), ("1D",))
         # On labels of 0 and 1, variance is the Gini impurity, and a leaf's mean is its share of secrets.
-        forest = RandomForestRegressor(numTrees=trees, maxDepth=depth, featureSubsetStrategy="sqrt", seed=seed).fit(rows)
+        learner = RandomForestRegressor(numTrees=trees, maxDepth=depth, featureSubsetStrategy="sqrt", seed=seed)
+        forest = learner.fit(rows)
     finally:
         rows.unpersist()
     listings = (iter(tree.toDebugString.splitlines()[1:]) for tree in forest.trees)
@@ -182,6 +185,8 @@ def score_candidates(candidates: DataFrame, forest: SecretForest, threshold: flo
     return described.select("candidate.*", score.alias("score")).withColumn("is_secret", F.col("score") >= threshold)
 
 
-def scan_secrets(documents: DataFrame, forest: SecretForest, *, path: str = "source", threshold: float = 0.5) -> DataFrame:
+def scan_secrets(
+    documents: DataFrame, forest: SecretForest, *, path: str = "source", threshold: float = 0.5
+) -> DataFrame:
     """The candidates of :func:`find_candidates` that the forest takes for secrets, with their ``score``."""
     return score_candidates(find_candidates(documents, path), forest, threshold).where("is_secret").drop("is_secret")

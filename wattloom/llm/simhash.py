@@ -81,7 +81,8 @@ def drop_near_duplicates(
         .count()
     )
     surplus = materialize(verdicts.where("NOT leads OR count > 1"), "surplus")
-    single = join_by_document(documents, broadcast_if_small(surplus.select("document"), 2), "left_anti")
-    repeated = join_by_document(documents, broadcast_if_small(surplus.where("leads").select("document"), 2), "left_semi")
+    listed, leading = (broadcast_if_small(rows.select("document"), 2) for rows in (surplus, surplus.where("leads")))
+    single = join_by_document(documents, listed, "left_anti")
+    repeated = join_by_document(documents, leading, "left_semi")
     key = spare_name(documents, "document")
     return single.unionByName(repeated.withColumn(key, document_key()).dropDuplicates([key]).drop(key))
