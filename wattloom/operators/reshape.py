@@ -34,9 +34,11 @@ def pivot_wide(
     cells = {}
     for i, label in enumerate(labels):
         only = f"FILTER (WHERE {quoted(by)} = {literal(label)})"
-        cell = f"max(struct({listed([*latest_by, *measures])})) {only}"
+        latest = f"max(struct({listed([*latest_by, *measures])})) {only}"
+        # Plain aggregates can be hashed, whereas the greatest struct takes a sort.
+        single = f"struct({', '.join(f'max({quoted(m)}) {only} AS {quoted(m)}' for m in measures)})"
         refusal = f"raise_error({literal(f'more than one row for {by} {label} at one key')})"
-        cells[f"_cell_{i}"] = cell if latest_by else f"if(count(*) {only} > 1, {refusal}, {cell})"
+        cells[f"_cell_{i}"] = latest if latest_by else f"if(count(*) {only} > 1, {refusal}, {single})"
     named = [
         f"_cell_{i}.{quoted(measure)} AS {quoted(wide_column(measure, label))}"
         for measure in measures

@@ -10,6 +10,7 @@ from wattloom.errors import refuse_any
 from wattloom.feeds import (
     DAY_AHEAD_PRICES,
     LOAD_FORECASTS,
+    MARKET_TIME,
     PRICE_HEADERS,
     REALTIME_FEEDS,
     REALTIME_LOADS,
@@ -21,31 +22,44 @@ from wattloom.feeds import (
 from wattloom.functions.names import normalize_zone
 from wattloom.functions.sql import assign, literal, pick
 from wattloom.operators.clock import localize
-from wattloom.operators.dedup import keep_last
-from wattloom.operators.reshape import union_by_name
+from wattloom.operators.dedup import deduplicate
+from wattloom.operators.reshape import pivot_wide, union_by_name
 from wattloom.plans.archives import PLANTS, of_feeds, price_lines
 from wattloom.plans.audits import congestion_spellings
 from wattloom.plans.exchange import export_feed_csv
-from wattloom.plans.lines import line_values, losing_lines, market_clock, read_feed, timed_lines, wide_table
+from wattloom.plans.lines import line_key, line_values, losing_lines, market_clock, read_feed, timed_lines, valued_lines
 from wattloom.session import concurrently
 from wattloom.settings import DEFAULTS, Settings
 from wattloom.sources.archives import MEMBER
 from wattloom.sources.csv_export import write_two_header_csv_by_name
-from wattloom.sources.scratch import output_folder, working_tables
+from wattloom.sources.scratch import materialize, output_folder, working_tables
 from wattloom.sources.store import StoredTable, VersionedFolder
 from wattloom.sources.tables import read_table
 
 _LINE = ("market_id", *SOURCE_ORDER)
 
 
-def left_out_lines(lines: DataFrame, feed: Feed, settings: Settings) -> DataFrame:
-    """A feed's lines that don't win, with a ``reason``. Older load forecasts are not listed: they are the norm."""
-    timed = timed_lines(lines, feed, settings)
-    if feed == LOAD_FORECASTS:
-        return pick(timed.where("reason IS NOT NULL"), *_LINE, "time_stamp", "reason")
-    return pick(
-        losing_lines(timed, ZONE_TIME), *_LINE, "name", "time_stamp", "reason", "winner_file_path", "winner_line_no"
-    )
+class _Judged:
+    """A feed's lines with their instants, and its winners. Each is worked out once, and stored for all that follows."""
+
+    def __init__(self, lines: DataFrame, feed: Feed, settings: Settings):
+        self._feed, self._settings = feed, settings
+        self.lines = materialize(timed_lines(lines, feed, settings).drop("ptid", "time_zone", "status"), feed.table)
+        accepted = valued_lines(self.lines.where("reason IS NULL"), feed, settings)
+        self._winners = materialize(deduplicate(accepted, line_key(feed), SOURCE_ORDER), "winners")
+
+    def wide(self) -> DataFrame:
+        table = self._winners
+        if self._feed != LOAD_FORECASTS:
+            table = pivot_wide(table, MARKET_TIME, "zone", self._settings.zones, list(self._feed.measures))
+        return pick(table, *MARKET_TIME, *self._feed.columns(self._settings))
+
+    def left_out(self) -> DataFrame:
+        """The lines that don't win, with a ``reason``. Older load forecasts are not listed: they are the norm."""
+        if self._feed == LOAD_FORECASTS:
+            return pick(self.lines.where("reason IS NOT NULL"), *_LINE, "time_stamp", "reason")
+        losers = losing_lines(self.lines, self._winners, ZONE_TIME)
+        return pick(losers, *_LINE, "name", "time_stamp", "reason", "winner_file_path", "winner_line_no")
 
 
 def store_consolidated(
@@ -55,10 +69,10 @@ def store_consolidated(
 
     In strict mode, anything that would be quarantined or reported fails the job before it writes.
     """
-    spark = lines.sparkSession
-    findings = {f"quarantine/{feed.table}": lambda: left_out_lines(lines, feed, settings)}
+    spark, judged = lines.sparkSession, _Judged(lines, feed, settings)
+    findings = {f"quarantine/{feed.table}": judged.left_out}
     if feed == DAY_AHEAD_PRICES:
-        findings["reports/congestion_totals"] = lambda: congestion_spellings(lines).where("NOT totals_ok")
+        findings["reports/congestion_totals"] = lambda: congestion_spellings(judged.lines).where("NOT totals_ok")
 
     def record(path: str) -> None:
         StoredTable(spark, f"{out_dir}/{path}").replace(findings[path]())
@@ -67,7 +81,7 @@ def store_consolidated(
         for path, rows in findings.items():
             refuse_any(rows(), f"strict mode found rows for {path}")
     return StoredTable(spark, f"{out_dir}/{feed.stage}").replace(
-        wide_table(lines, feed, settings), tag=tag, along_with=[partial(record, path) for path in findings]
+        judged.wide(), tag=tag, along_with=[partial(record, path) for path in findings]
     )
 
 
@@ -136,7 +150,7 @@ def rejected_feed_lines(
     """Account for every price and load line that doesn't reach its table, stored by feed and reason."""
 
     def left_out(feed: Feed) -> DataFrame:
-        lines = left_out_lines(read_feed(spark, data_dir, feed, settings), feed, settings)
+        lines = _Judged(read_feed(spark, data_dir, feed, settings), feed, settings).left_out()
         return lines.selectExpr(f"{literal(feed.table)} AS feed", "*")
 
     parts = concurrently(spark, *(partial(left_out, feed) for feed in (DAY_AHEAD_PRICES, *REALTIME_FEEDS)))
@@ -162,10 +176,11 @@ def consolidate_plant_prices(
     keys, order = ["market_id", "plant", "ts"], ["archive_path", "member", "line_no"]
     values = line_values(DAY_AHEAD_PRICES, settings)
     accepted = pick(assign(timed.where("reason IS NULL"), **values), *keys, *order, *values)
+    winners = materialize(deduplicate(accepted, keys, order), "winners")
     quarantine = StoredTable(spark, f"{out_dir}/quarantine/plant_prices")
     table = StoredTable(spark, f"{out_dir}/consolidate_plant_prices").replace(
-        keep_last(accepted, keys, order).drop(*order),
-        along_with=[lambda: quarantine.replace(losing_lines(timed, keys, order))],
+        winners.drop(*order, "copies"),
+        along_with=[lambda: quarantine.replace(losing_lines(timed, winners, keys, order))],
     )
     with VersionedFolder(spark, f"{out_dir}/csv/consolidate_plant_prices").writing() as commit:
         write_two_header_csv_by_name(table, commit.path, "plant", PRICE_HEADERS, market_clock(settings).to_local("ts"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattloom.feeds import DAY_AHEAD_PRICES, LOAD_FORECASTS, MARKET_TIME, REALTIME_FEEDS, Feed
+from wattloom.feeds import DAY_AHEAD_PRICES, LOAD_FORECASTS, MARKET_TIME, Feed
 from wattloom.functions.names import feature_name_sql
 from wattloom.plans.features import FEATURE_STAGE, aligned_features, read_feeds, value_columns
 from wattloom.plans.lines import market_clock, read_feed, wide_table
@@ -13,19 +13,19 @@ from wattloom.sources.csv_export import read_flat_csv, read_two_header_csv, writ
 from wattloom.sources.scratch import materialize, output_folder
 from wattloom.sources.store import VersionedFolder
 
-# Far above any market's grid. Only a real-time feed with dense off-grid ticks outgrows one file.
-_ROWS_PER_FILE = 1_000_000
+
+def _forecast_headers(settings: Settings) -> dict[str, str]:
+    return {column: zone for column, (_, zone) in LOAD_FORECASTS.columns(settings).items()}
 
 
 def export_feed_csv(table: DataFrame, feed: Feed, out_dir: str, settings: Settings) -> str:
     """Write a market feed's consolidated table as a CSV per market, and return the folder of this export."""
-    columns, wall_time = feed.columns(settings), market_clock(settings).to_local("ts")
+    wall_time = market_clock(settings).to_local("ts")
     with VersionedFolder(table.sparkSession, f"{out_dir}/csv/{feed.stage}").writing() as commit:
         if feed == LOAD_FORECASTS:
-            write_flat_csv(table, commit.path, {column: zone for column, (_, zone) in columns.items()}, wall_time)
+            write_flat_csv(table, commit.path, _forecast_headers(settings), wall_time)
         else:
-            split_above = _ROWS_PER_FILE if feed in REALTIME_FEEDS else None
-            write_two_header_csv(table, commit.path, columns, wall_time, split_above)
+            write_two_header_csv(table, commit.path, feed.columns(settings), wall_time)
     return commit.path
 
 
@@ -48,7 +48,7 @@ def offset_csv_exchange(
 ) -> DataFrame:
     """Write load forecasts as time-sorted CSV with local UTC offsets, and read them back to the same instants."""
     folder = _export(spark, data_dir, out_dir, LOAD_FORECASTS, settings)
-    return read_flat_csv(spark, folder, list(LOAD_FORECASTS.columns(settings)), with_places=True)
+    return read_flat_csv(spark, folder, _forecast_headers(settings), with_places=True)
 
 
 def feature_csv_exchange(
@@ -56,7 +56,7 @@ def feature_csv_exchange(
 ) -> DataFrame:
     """Write the feature table as a CSV per market in UTC, for notebooks on one machine, and read it back."""
     table = materialize(aligned_features(read_feeds(spark, data_dir, settings), settings), FEATURE_STAGE)
-    features = value_columns(table)
+    headers = {feature: feature for feature in value_columns(table)}
     with VersionedFolder(spark, f"{output_folder(spark, out_dir)}/csv/{FEATURE_STAGE}").writing() as commit:
-        write_flat_csv(table, commit.path, dict(zip(features, features)), wall_time="ts")
-    return read_flat_csv(spark, commit.path, features)
+        write_flat_csv(table, commit.path, headers, wall_time="ts")
+    return read_flat_csv(spark, commit.path, headers)

@@ -24,7 +24,7 @@ from wattloom.functions.numbers import finite, sum_of_spellings
 from wattloom.functions.sql import assign, one_of, pick, quoted
 from wattloom.functions.times import Clock
 from wattloom.operators.clock import localize
-from wattloom.operators.dedup import deduplicate, keep_last
+from wattloom.operators.dedup import keep_last
 from wattloom.operators.reshape import pivot_wide, wide_column
 from wattloom.settings import Settings
 from wattloom.sources.scratch import materialize
@@ -36,9 +36,10 @@ def market_clock(settings: Settings) -> Clock:
 
 
 def read_feed(spark: SparkSession, data_dir: str, feed: Feed, settings: Settings) -> DataFrame:
-    """A feed's raw lines, with their columns and types checked."""
+    """A feed's raw lines, with their columns and types checked. A zone without load forecasts gets null ones."""
     lines = read_table(spark, data_dir, feed.table)
     if feed == LOAD_FORECASTS:
+        lines = assign(lines, **{zone: "double(NULL)" for zone in feed.columns(settings) if zone not in lines.columns})
         require_columns(lines, dict.fromkeys(feed.columns(settings), "double"), feed.table)
     return lines
 
@@ -70,13 +71,18 @@ def timed_lines(lines: DataFrame, feed: Feed, settings: Settings) -> DataFrame:
     return assign(timed, reason=f"CASE WHEN ts IS NULL THEN status WHEN {known} THEN NULL ELSE 'unknown_zone' END")
 
 
+def valued_lines(timed: DataFrame, feed: Feed, settings: Settings) -> DataFrame:
+    """Timed lines cut down to their key, source order and values."""
+    values = line_values(feed, settings)
+    return pick(assign(timed, **values), *line_key(feed), *SOURCE_ORDER, *values)
+
+
 def accepted_lines(lines: DataFrame, feed: Feed, settings: Settings) -> DataFrame:
     """The lines that can count: their key, source order and values."""
     timed = timed_lines(lines, feed, settings).where("status IN ('plain', 'daylight', 'standard')")
     if feed != LOAD_FORECASTS:
         timed = timed.where(one_of("zone", settings.zones))
-    values = line_values(feed, settings)
-    return pick(assign(timed, **values), *line_key(feed), *SOURCE_ORDER, *values)
+    return valued_lines(timed, feed, settings)
 
 
 def winning_lines(lines: DataFrame, feed: Feed, settings: Settings) -> DataFrame:
@@ -97,16 +103,15 @@ def wide_table(lines: DataFrame, feed: Feed, settings: Settings, columns: Sequen
     return pick(wide, *MARKET_TIME, *columns)
 
 
-def losing_lines(timed: DataFrame, keys: Sequence[str], order: Sequence[str] = SOURCE_ORDER) -> DataFrame:
+def losing_lines(
+    timed: DataFrame, winners: DataFrame, keys: Sequence[str], order: Sequence[str] = SOURCE_ORDER
+) -> DataFrame:
     """The lines that have a ``reason`` or are ``superseded``, the latter with the winner's place in the order.
 
-    Only keys with several lines are joined back, and those are few in a healthy feed.
+    Only the ``winners`` with several ``copies`` are joined back, and those are few in a healthy feed.
     """
-    candidates = pick(timed.where("reason IS NULL"), *keys, *order)
-    contested = deduplicate(candidates, keys, order, "last").where("copies > 1").drop("copies")
-    winners = materialize(contested.withColumnsRenamed({c: f"winner_{c}" for c in order}), "contested")
+    contested = pick(winners.where("copies > 1"), *keys, *order).withColumnsRenamed({c: f"winner_{c}" for c in order})
     is_winner = " AND ".join(f"{c} = winner_{c}" for c in order)
-    superseded = timed.where("reason IS NULL").join(winners, list(keys)).where(f"NOT ({is_winner})")
-    return timed.where("reason IS NOT NULL").unionByName(
-        assign(superseded, reason="'superseded'"), allowMissingColumns=True
-    )
+    rivals = timed.where("reason IS NULL").join(materialize(contested, "contested"), list(keys))
+    superseded = assign(rivals.where(f"NOT ({is_winner})"), reason="'superseded'")
+    return timed.where("reason IS NOT NULL").unionByName(superseded, allowMissingColumns=True)

@@ -12,18 +12,15 @@ import io
 import json
 import re
 import zipfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 from urllib.parse import quote
 
-import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from wattloom.operators.dedup import keep_last
 from wattloom.session import ship_with_tasks
+from wattloom.sources.files import TaskFiles, expand_rows
 
 ship_with_tasks(__name__)
 
@@ -31,32 +28,9 @@ ARCHIVE = ("market_id", "archive_path")
 MEMBER = (*ARCHIVE, "member")
 DOWNLOAD_ORDER = ("landed_at", "archive_id")
 
-_BATCH_BYTES = 16 << 20
 _LONGEST_NAME = 200
 
 
-def _expand_rows(df: DataFrame, expand: Callable[[dict], Iterable[dict]], ddl: str) -> DataFrame:
-    """Turn each row into any number of rows, which inherit its columns. Output batches are bounded in bytes."""
-    schema = StructType.fromDDL(ddl)
-    arrow_schema = to_arrow_schema(schema)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, size = [], 0
-        for batch in batches:
-            for i in range(batch.num_rows):
-                (source,) = batch.slice(i, 1).to_pylist()
-                for added in expand(source):
-                    rows.append({name: added.get(name, source.get(name)) for name in arrow_schema.names})
-                    size += 1000 + len(rows[-1].get("content") or b"")
-                    if size > _BATCH_BYTES:
-                        yield pa.RecordBatch.from_pylist(rows, arrow_schema)
-                        rows, size = [], 0
-        if rows:
-            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
-
-    return df.mapInArrow(run, schema)
-
-
 def _members(content: bytes) -> Iterator[tuple[str, bytes]]:
     """An archive's files by their stored names; of equal names the last counts."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
@@ -85,7 +59,7 @@ def _fault(content: bytes | None) -> str | None:
 def check_downloads(downloads: DataFrame) -> DataFrame:
     """Each download without its content, and a ``fault`` unless it is a whole ZIP whose members all extract."""
     columns = "archive_id bigint, market_id bigint, archive_path string, landed_at timestamp_ntz, fault string"
-    return _expand_rows(downloads, lambda download: [{"fault": _fault(download["content"])}], columns)
+    return expand_rows(downloads, lambda download: [{"fault": _fault(download["content"])}], columns)
 
 
 def newest_readable(checked: DataFrame) -> DataFrame:
@@ -95,21 +69,14 @@ def newest_readable(checked: DataFrame) -> DataFrame:
 
 def extract_members(downloads: DataFrame) -> DataFrame:
     """One row per member of readable downloads, with its ``content``."""
-    return _expand_rows(
+    return expand_rows(
         downloads,
         lambda download: ({"member": name, "content": data} for name, data in _members(download["content"])),
         "market_id bigint, archive_path string, member string, content binary",
     )
 
 
-def _file_system(root: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a Hadoop URI."""
-    if root.startswith("file:"):
-        return fs.LocalFileSystem(), "/" + root.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(re.sub(r"^s3a:", "s3:", root))
-
-
-def _path_segment(name: str) -> str:
+def path_segment(name: str) -> str:
     """Any text as a single, distinct file name, so that no name from the data can lead out of its folder."""
     segment = quote(name, safe="")
     if not segment.strip(".") or len(segment) > _LONGEST_NAME:
@@ -120,40 +87,10 @@ def _path_segment(name: str) -> str:
 def _download_folder(download: dict) -> str:
     feed, _, file_name = download["archive_path"].partition("/")
     month = re.findall(r"^[0-9]{8}", file_name)
-    return "/".join([str(download["market_id"]), _path_segment(feed), *month, str(download["archive_id"])])
-
-
-class _Files:
-    """Files under a root folder, opened on first use inside a task."""
-
-    def __init__(self, root: str):
-        self._root = root
-        self._opened: tuple[fs.FileSystem, str] | None = None
-
-    def _at(self, location: str) -> tuple[fs.FileSystem, str]:
-        self._opened = self._opened or _file_system(self._root)
-        return self._opened[0], f"{self._opened[1]}/{location}"
+    return "/".join([str(download["market_id"]), path_segment(feed), *month, str(download["archive_id"])])
 
-    def exists(self, location: str) -> bool:
-        files, path = self._at(location)
-        return files.get_file_info(path).is_file
 
-    def read(self, location: str) -> bytes:
-        files, path = self._at(location)
-        with files.open_input_stream(path, compression=None) as stream:
-            return stream.read()
-
-    def put(self, location: str, data: bytes, draft: str) -> None:
-        """Write under the draft's name and then move, so that the location never holds part of a file."""
-        (files, path), (_, draft_path) = self._at(location), self._at(draft)
-        for file in (path, draft_path):
-            files.create_dir(file.rpartition("/")[0])
-        with files.open_output_stream(draft_path, compression=None) as stream:
-            stream.write(data)
-        files.move(draft_path, path)
-
-
-def _unpack(download: dict, files: _Files) -> list[dict]:
+def _unpack(download: dict, files: TaskFiles) -> list[dict]:
     folder = _download_folder(download)
     receipt = f"{folder}.json"
     if files.exists(receipt):
@@ -162,7 +99,7 @@ def _unpack(download: dict, files: _Files) -> list[dict]:
     draft = f"_drafts/{download['archive_id']}-{TaskContext.get().attemptNumber()}"
     listing = []
     for name, data in _members(download["content"]):
-        location = f"{folder}/{_path_segment(name)}"
+        location = f"{folder}/{path_segment(name)}"
         files.put(location, data, draft)
         digest = hashlib.sha256(data).hexdigest()
         listing.append({"member": name, "size_bytes": len(data), "sha256": digest, "location": location})
@@ -175,18 +112,40 @@ def write_members(downloads: DataFrame, root: str) -> DataFrame:
 
     A receipt beside a download's folder marks it finished, so retries and restarts skip it.
     """
-    files = _Files(root)
+    files = TaskFiles(root)
     columns = (
         "market_id bigint, archive_path string, member string, archive_id bigint, "
         "size_bytes bigint, sha256 string, location string"
     )
-    return _expand_rows(downloads, lambda download: _unpack(download, files), columns)
+    return expand_rows(downloads, lambda download: _unpack(download, files), columns)
+
+
+def retire_members(downloads: DataFrame, out_dir: str) -> None:
+    """Move what was unpacked of these downloads from ``<out_dir>/files`` to the same place under ``retired``.
+
+    Only the files in a download's receipt move, and all of them are kept. The receipt goes first, so that a stop
+    leaves no download that seems finished but lacks files, and a repeat completes the move.
+    """
+    files = TaskFiles(out_dir)
+
+    def move(location: str) -> None:
+        if files.exists(f"files/{location}"):
+            files.move(f"files/{location}", f"retired/{location}")
+
+    def retire(download: dict) -> list[dict]:
+        receipt = f"{_download_folder(download)}.json"
+        move(receipt)
+        for member in json.loads(files.read(f"retired/{receipt}")):
+            move(member["location"])
+        return []
+
+    expand_rows(downloads.select(*ARCHIVE, "archive_id"), retire, "archive_id bigint").count()
 
 
 def load_members(catalog: DataFrame, root: str) -> DataFrame:
     """The ``content`` of catalogued files. Tasks open them by location, so no folder is ever listed."""
-    files = _Files(root)
-    return _expand_rows(
+    files = TaskFiles(root)
+    return expand_rows(
         catalog.select(*MEMBER, "location"),
         lambda entry: [{"content": files.read(entry["location"])}],
         "market_id bigint, archive_path string, member string, content binary",

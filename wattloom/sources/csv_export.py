@@ -2,25 +2,38 @@
 
 The time comes first, as wall time with its UTC offset, so both autumn hours survive. A flat file has one
 header row. A two-header file has a row of measures, a row of zones and a row that names the time column.
-Files lie in ``<folder>/market_id=<id>/``.
+A market's file is ``<folder>/<market_id>.csv``, whatever its size.
 """
 
 from __future__ import annotations
 
 import csv
 import io
-from collections.abc import Iterable, Mapping, Sequence
+import shutil
+from collections.abc import Iterable, Iterator, Mapping
+from functools import partial
+from itertools import groupby
+from uuid import uuid4
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from wattloom.functions.csv import header_fields, quote_if_needed
+from wattloom.functions.csv import header_fields, quote_if_needed, split_fields, unquote
+from wattloom.functions.numbers import finite, floor_div
 from wattloom.functions.sql import aggregate, assign, literal, quoted
-from wattloom.functions.times import format_with_offset, parse_with_offset
+from wattloom.functions.times import MICROSECOND, format_with_offset, parse_with_offset, to_micros
 from wattloom.operators.series import number_rows
-from wattloom.sources.scratch import materialize
+from wattloom.session import ship_with_tasks
+from wattloom.settings import WEEK
+from wattloom.sources.files import TaskFiles, expand_rows
+from wattloom.sources.folders import Folder
+from wattloom.sources.scratch import materialize, working_folder, working_tables
+
+ship_with_tasks(__name__)
 
 TIME_HEADER = "Time Stamp"
-_STARTS_WITH_DATE = r"value RLIKE '^[0-9]{4}-[0-9]{2}-[0-9]{2} '"
+_STARTS_WITH_DATE = r"""value RLIKE '^"?[0-9]{4}-[0-9]{2}-[0-9]{2}[ T]'"""
+_WEEK = floor_div(to_micros("ts"), WEEK // MICROSECOND)
 
 
 def _csv_rows(*rows: Iterable[str]) -> str:
@@ -33,46 +46,65 @@ def _cell(value: str) -> str:
     return f"coalesce(string({value}), '')"
 
 
-def _write_files(lines: DataFrame, headers: DataFrame, folder: str) -> None:
-    """Write a file per market and ``part``. Lines are rendered before the shuffle; a file's task only sorts."""
-    files = [column for column in ("market_id", "part") if column in lines.columns]
-    rows = lines.unionByName(headers, allowMissingColumns=True)
-    in_order = rows.repartition(*files).sortWithinPartitions(*files, "ts").select(*files, "line")
-    in_order.write.option("maxRecordsPerFile", 0).partitionBy(*files).text(folder)
+def _write_weeks(batches: Iterator[pa.RecordBatch], parts: TaskFiles) -> Iterator[pa.RecordBatch]:
+    """Write a task's sorted lines as a part per market and week, and list the parts."""
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    for (market, week), lines in groupby(rows, lambda row: row[:2]):
+        with parts.writing(f"{market}/{week}", f"{market}/draft-{uuid4().hex}") as part:
+            part.writelines(line for _, _, line in lines)
+        yield pa.record_batch({"market_id": [market], "week": [week]})
 
 
-def _write_table(
-    df: DataFrame, folder: str, columns: Iterable[str], header: str, wall_time: str, split_above: int | None
-) -> None:
-    files = ["market_id"]
-    if split_above is not None:
-        sizes = aggregate(df, ["market_id"], _rows="count(*)")
-        large = materialize(sizes.where(f"_rows > {split_above}"), "large-markets")
-        df = assign(df.join(large, "market_id", "left"), part="if(_rows IS NULL, 'all', string(date(ts)))")
-        files.append("part")
-    fields = ", ".join([format_with_offset("ts", wall_time), *(_cell(quoted(column)) for column in columns)])
-    lines = df.selectExpr(*files, "ts", f"concat_ws(',', {fields}) AS line")
-    _write_files(lines, assign(df.select(*files).distinct(), line=literal(header)), folder)
-
-
-def write_flat_csv(
-    df: DataFrame, folder: str, headers: Mapping[str, str], wall_time: str, split_above: int | None = None
-) -> None:
-    """Write files with one header row. ``headers`` names each column; ``wall_time`` is SQL over ``ts``.
+def _join_weeks(market: dict, parts: TaskFiles, files: TaskFiles) -> list[dict]:
+    with files.writing(f"{market['market_id']}.csv", f"_draft-{uuid4().hex}") as file:
+        file.write(f"{market['header']}\n".encode())
+        for week in market["weeks"]:
+            with parts.open(f"{market['market_id']}/{week}") as part:
+                shutil.copyfileobj(part, file)
+    return []
+
+
+@working_tables()
+def _write_files(lines: DataFrame, headers: DataFrame | str, folder: str) -> None:
+    """Write a file per market, under one header for all or its own.
 
-    With ``split_above``, a market with more rows than that gets a file per UTC day instead, each with the
-    header, so that no task writes all of it.
+    Lines are rendered, sorted and written by market and week, in parallel. A market's task only copies the bytes of
+    its finished parts, a buffer at a time.
     """
-    _write_table(df, folder, headers, _csv_rows([TIME_HEADER, *headers.values()]), wall_time, split_above)
+    spark, target = lines.sparkSession, Folder(lines.sparkSession, folder)
+    target.create()
+    parts = TaskFiles(working_folder(spark, "csv-parts").uri)
+    weeks = assign(lines, week=_WEEK).repartition("market_id", "week").sortWithinPartitions("market_id", "week", "ts")
+    written = weeks.selectExpr("market_id", "week", r"binary(line || '\n') AS line").mapInArrow(
+        partial(_write_weeks, parts=parts), "market_id bigint, week bigint"
+    )
+    markets = aggregate(written, ["market_id"], weeks="sort_array(collect_list(week))")
+    if isinstance(headers, str):
+        markets = assign(markets, header=literal(headers))
+    else:
+        markets = markets.join(headers, "market_id")
+    # The list of parts says little about their bytes, so Spark must not size these tasks by it.
+    markets = markets.repartition(spark.sparkContext.defaultParallelism, "market_id")
+    expand_rows(markets, partial(_join_weeks, parts=parts, files=TaskFiles(target.uri)), "market_id bigint").count()
 
 
-def write_two_header_csv(
-    df: DataFrame, folder: str, headers: Mapping[str, tuple[str, str]], wall_time: str, split_above: int | None = None
-) -> None:
+def _write_table(df: DataFrame, folder: str, columns: Iterable[str], header: str, wall_time: str) -> None:
+    texts = {column for column, kind in df.dtypes if kind == "string"}
+    cells = (_cell(quote_if_needed(quoted(column)) if column in texts else quoted(column)) for column in columns)
+    fields = ", ".join([format_with_offset("ts", wall_time), *cells])
+    _write_files(df.selectExpr("market_id", "ts", f"concat_ws(',', {fields}) AS line"), header, folder)
+
+
+def write_flat_csv(df: DataFrame, folder: str, headers: Mapping[str, str], wall_time: str) -> None:
+    """Write files with one header row. ``headers`` names each column; ``wall_time`` is SQL over ``ts``."""
+    _write_table(df, folder, headers, _csv_rows([TIME_HEADER, *headers.values()]), wall_time)
+
+
+def write_two_header_csv(df: DataFrame, folder: str, headers: Mapping[str, tuple[str, str]], wall_time: str) -> None:
     """Like :func:`write_flat_csv`, but ``headers`` gives each column a measure and a zone."""
     measures, zones = zip(*headers.values())
     header = _csv_rows(["", *measures], ["Name", *zones], [TIME_HEADER, *[""] * len(headers)])
-    _write_table(df, folder, headers, header, wall_time, split_above)
+    _write_table(df, folder, headers, header, wall_time)
 
 
 def write_two_header_csv_by_name(
@@ -80,53 +112,67 @@ def write_two_header_csv_by_name(
 ) -> None:
     """Write two-header files from long rows, with a column for each measure and each market's own names.
 
-    The names never leave the cluster. The largest group is one CSV line, which has to be whole anyway.
+    The names never leave the cluster. The largest group is one CSV line, which has to be whole anyway. Its cells are
+    sorted by column number, and each is led by a comma for every column since the cell before it.
     """
     names = materialize(aggregate(long, ["market_id"], _names=f"sort_array(collect_set({quoted(name)}))"), "names")
+    numbered = f"posexplode(_names) AS (_column, {quoted(name)})"
+    columns = names.selectExpr("market_id", "size(_names) AS _width", numbered)
     values = ", ".join(_cell(quoted(measure)) for measure in measures)
-    cells = f"map_from_entries(collect_list(struct({quoted(name)}, array({values}))))"
-    rows = assign(
-        aggregate(long, ["market_id", "ts"], _cells=cells).join(names, "market_id"),
-        _cells="transform(_names, name -> _cells[name])",
-    )
-    fields = ", ".join(f"transform(_cells, cell -> coalesce(cell[{i}], ''))" for i in range(len(measures)))
-    lines = rows.selectExpr(
-        "market_id", "ts", f"concat_ws(',', {format_with_offset('ts', wall_time)}, {fields}) AS line"
+    rows = aggregate(
+        long.join(materialize(columns, "columns"), ["market_id", name]),
+        ["market_id", "ts", "_width"],
+        _cells=f"sort_array(collect_list(struct(_column, array({values}) AS texts)))",
     )
+    commas = "repeat(',', cell._column - coalesce(get(_cells, i - 1)._column, -1))"
+    rest = "repeat(',', _width - 1 - element_at(_cells, -1)._column)"
+    parts = (f"transform(_cells, (cell, i) -> {commas} || cell.texts[{m}]), {rest}" for m in range(len(measures)))
+    fields = ", ".join([format_with_offset("ts", wall_time), *parts])
+    lines = rows.selectExpr("market_id", "ts", f"concat_ws('', {fields}) AS line")
 
     measure_row = ", ".join(f"array_repeat({literal(_csv_rows([h]))}, size(_names))" for h in measures.values())
     name_row = f"flatten(array_repeat(transform(_names, name -> {quote_if_needed('name')}), {len(measures)}))"
     time_row = f"{literal(TIME_HEADER)} || repeat(',', {len(measures)} * size(_names))"
     header = f"concat_ws('\\n', concat_ws(',', '', {measure_row}), concat_ws(',', 'Name', {name_row}), {time_row})"
-    _write_files(lines, names.selectExpr("market_id", f"{header} AS line"), folder)
+    _write_files(lines, names.selectExpr("market_id", f"{header} AS header"), folder)
 
 
 def _read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines with their file. ``block`` and then ``arrival`` give their order, even in a file read in splits."""
-    lines = spark.read.text(folder)
-    # An export without rows has no market folders.
-    market_id = "market_id" if "market_id" in lines.columns else "NULL"
-    return lines.selectExpr(
-        f"bigint({market_id}) AS market_id",
+    """Lines with their file's market. ``block`` and then ``arrival`` give their order, even if it is read in splits."""
+    return spark.read.text(folder, pathGlobFilter="*.csv").selectExpr(
+        "bigint(substring_index(_metadata.file_name, '.csv', 1)) AS market_id",
         "value",
-        "_metadata.file_path AS file",
         "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS arrival",
     )
 
 
-def read_flat_csv(spark: SparkSession, folder: str, columns: Sequence[str], with_places: bool = False) -> DataFrame:
-    """Read flat files as ``ts`` and the given double columns.
+def _header_rows(lines: DataFrame) -> DataFrame:
+    """Per market, the names in each of the ``rows`` above its data."""
+    top = lines.where(f"block = 0 AND NOT {_STARTS_WITH_DATE}")
+    rows = aggregate(top, ["market_id"], rows="sort_array(collect_list(struct(arrival, value))).value")
+    return assign(rows, rows=f"transform(rows, line -> {header_fields('line')})")
+
+
+def read_flat_csv(spark: SparkSession, folder: str, headers: Mapping[str, str], with_places: bool = False) -> DataFrame:
+    """Read flat files as ``ts`` and double columns, each found under its header in each file's own first line.
 
-    ``with_places`` adds each line's ``position`` among its file's data, and its ``time_text`` as written.
+    A column that a file lacks is null there, as are empty and non-finite cells, and other columns are ignored. Text
+    that is no number fails the job. ``with_places`` adds each line's ``position`` among its file's data, and its
+    ``time_text`` as written.
     """
-    data, places = _read_lines(spark, folder).where(_STARTS_WITH_DATE), []
+    lines = _read_lines(spark, folder)
+    data, places = lines.where(_STARTS_WITH_DATE), []
     if with_places:
-        data, places = number_rows(data, ["file"], "block", ["arrival"]), ["position", "fields.time_text"]
-    schema = ", ".join(["time_text string", *(f"{quoted(column)} double" for column in columns)])
-    parsed = assign(data, fields=f"from_csv(value, {literal(schema)}, map('mode', 'FAILFAST'))")
-    ts = f"{parse_with_offset('fields.time_text')} AS ts"
-    return parsed.selectExpr("market_id", ts, *places, *(f"fields.{quoted(column)}" for column in columns))
+        data, places = number_rows(data, ["market_id"], "block", ["arrival"]), ["position", "time_text"]
+    numbers = ", ".join(f"int(array_position(rows[0], {literal(header)})) - 1" for header in headers.values())
+    bound = materialize(_header_rows(lines).selectExpr("market_id", f"array({numbers}) AS numbers"), "headers")
+    split = assign(data.join(bound, "market_id"), fields=split_fields("value"))
+    texts = "transform(numbers, number -> get(fields, number))"
+    parsed = f"transform({texts}, cell -> double(nullif({unquote('cell')}, '')))"
+    cells = assign(split, cells=parsed, time_text=unquote("fields[0]"))
+    values = (f"{finite(f'cells[{i}]')} AS {quoted(column)}" for i, column in enumerate(headers))
+    return cells.selectExpr("market_id", f"{parse_with_offset('time_text')} AS ts", *places, *values)
 
 
 def read_two_header_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,18 +181,9 @@ def read_two_header_csv(spark: SparkSession, folder: str) -> DataFrame:
     Each file's own header rows name its columns, so files may differ.
     """
     lines = _read_lines(spark, folder)
-    top = aggregate(
-        lines.where(f"block = 0 AND NOT {_STARTS_WITH_DATE}"),
-        ["file"],
-        rows="sort_array(collect_list(struct(arrival, value))).value",
-    )
-    headers = top.selectExpr(
-        "file", f"{header_fields('get(rows, 0)')} AS measures", f"{header_fields('get(rows, 1)')} AS zones"
-    )
-    data = lines.where(_STARTS_WITH_DATE).selectExpr("market_id", "file", "split(value, ',', -1) AS fields")
-    cells = data.join(materialize(headers, "headers"), "file").selectExpr(
-        "*", f"{parse_with_offset('fields[0]')} AS ts"
-    )
+    headers = _header_rows(lines).selectExpr("market_id", "get(rows, 0) AS measures", "get(rows, 1) AS zones")
+    data = lines.where(_STARTS_WITH_DATE).selectExpr("market_id", "split(value, ',', -1) AS fields")
+    cells = assign(data.join(materialize(headers, "headers"), "market_id"), ts=parse_with_offset("fields[0]"))
     return (
         cells.selectExpr("*", "posexplode(fields) AS (place, field)")
         .where("place > 0")

@@ -22,10 +22,22 @@ class Folder:
 
     def names(self) -> list[str]:
         """The names of the files and folders directly inside, sorted."""
-        if not self._fs.exists(self._path):
+        if not self.exists():
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def create(self) -> None:
+        self._fs.mkdirs(self._path)
+
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
+    def move_to(self, path: str) -> None:
+        """Rename the folder. The new path must be free, and its parent must exist."""
+        target = self._path_class(path)
+        if self._fs.exists(target) or not self._fs.rename(self._path, target):
+            raise OSError(f"could not move {self.uri} to {path}")
+
     def holds(self, name: str) -> bool:
         return self._fs.exists(self._path_class(self._path, name))
 
@@ -50,9 +62,9 @@ class OwnFolder(Folder):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        if self._fs.exists(self._path):
+        if self.exists():
             raise FileExistsError(self.uri)
-        self._fs.mkdirs(self._path)
+        self.create()
         self._fs.deleteOnExit(self._path)
 
     def remove(self) -> None:

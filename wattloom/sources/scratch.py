@@ -31,6 +31,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     return OwnFolder(spark, f"{_shared_root(spark)}/wattloom-{purpose}-{uuid4().hex}")
 
 
+def working_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    """A new folder that lasts to the end of the application or :func:`working_tables`."""
+    folder = scratch_folder(spark, purpose)
+    if cleanup := _cleanup.get():
+        cleanup.callback(folder.remove)
+    return folder
+
+
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     """Where a job stores its tables: the caller's folder, or else one that lasts until the application ends."""
     return (scratch_folder(spark, "output") if out_dir is None else Folder(spark, out_dir)).uri
@@ -43,9 +51,7 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     ``spark.sql.autoBroadcastJoinThreshold``, and otherwise shuffles, splitting skewed keys.
     """
     spark = df.sparkSession
-    folder = scratch_folder(spark, purpose)
-    if cleanup := _cleanup.get():
-        cleanup.callback(folder.remove)
+    folder = working_folder(spark, purpose)
     df.write.mode("append").parquet(folder.uri)
     return spark.read.schema(df.schema).parquet(folder.uri)
 
