@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache, partial
 
@@ -51,20 +51,24 @@ def value_columns(table: DataFrame) -> list[str]:
     return [column for column in table.columns if column not in MARKET_TIME]
 
 
-def _filled_in_place(table: DataFrame, feed: Feed, settings: Settings) -> DataFrame:
-    """A consolidated table under its feature names, with nulls filled from its own other rows."""
+def _under_feature_names(table: DataFrame, feed: Feed, settings: Settings) -> DataFrame:
     names = [f"{quoted(c)} AS {quoted(name)}" for name, c in feed.features(settings).items() if c in table.columns]
-    table = table.selectExpr(*MARKET_TIME, *names)
-    columns, is_step = value_columns(table), on_grid("ts", settings.step)
+    return table.selectExpr(*MARKET_TIME, *names)
+
+
+def filled_anchors(table: DataFrame, feed: Feed, keys: Sequence[str], settings: Settings) -> DataFrame:
+    """A feed's rows with the nulls of each series filled from its own other rows."""
+    columns, is_step = [c for c in table.columns if c not in (*keys, "ts")], on_grid("ts", settings.step)
     if feed in REALTIME_FEEDS:
-        return fill(table, MARKET, columns, linear).where(is_step)
+        return fill(table, keys, columns, linear).where(is_step)
     if feed in HOURLY_FEEDS:
         usable = assign(table, **{column: f"if({is_step}, {quoted(column)}, NULL)" for column in columns})
-        return fill(usable, MARKET, columns, forward, time_axis(chunk=4 * WEEK))
+        return fill(usable, keys, columns, forward, time_axis(chunk=4 * WEEK))
     return table
 
 
-def _spans(day_ahead: DataFrame, settings: Settings) -> DataFrame:
+def day_ahead_spans(day_ahead: DataFrame, settings: Settings) -> DataFrame:
+    """Each market's first and last step: those of its day-ahead rows, cut to the study's UTC years."""
     first, last = new_year(settings.years.start, "UTC"), new_year(settings.years.stop, "UTC") - settings.step
     spans = aggregate(
         day_ahead,
@@ -90,17 +94,18 @@ class Anchors:
         """Prepare feeds, among them day-ahead prices, from the consolidated tables that ``table_of`` gives."""
 
         def anchors_of(feed: Feed) -> DataFrame:
-            return materialize(_filled_in_place(table_of(feed), feed, settings), feed.table)
+            table = _under_feature_names(table_of(feed), feed, settings)
+            return materialize(filled_anchors(table, feed, MARKET, settings), feed.table)
 
         rows = for_each_feed(spark, feeds, anchors_of)
-        return cls(rows, materialize(_spans(rows[DAY_AHEAD_PRICES], settings), "spans"), settings)
+        return cls(rows, materialize(day_ahead_spans(rows[DAY_AHEAD_PRICES], settings), "spans"), settings)
 
-    def table(self) -> DataFrame:
+    def table(self, keys: Sequence[str] = MARKET) -> DataFrame:
         """The feature table. Nulls remain where a real-time feed has no row, and beyond any feed's own ends."""
         methods = dict.fromkeys(HOURLY_FEEDS, "forward") | dict.fromkeys(REALTIME_FEEDS, "exact") | {WEATHER: "linear"}
         tracks = [Track(rows, methods[feed]) for feed, rows in self.rows.items()]
         # Chunks of a quarter, so that storing the table by market makes few files.
-        grid = sample_on_grid(self.spans, tracks, MARKET, self.settings.step, 13 * self.settings.week_steps)
+        grid = sample_on_grid(self.spans, tracks, keys, self.settings.step, 13 * self.settings.week_steps)
         return grid.drop("span_start", "span_end")
 
 

@@ -3,19 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattloom.feeds import LOAD_FORECASTS, MARKET, MARKET_TIME, REALTIME_PRICES, SOURCE_ORDER, WEATHER, ZONE_TIME
-from wattloom.functions.sql import aggregate, assign, listed, literal, pick
-from wattloom.operators.changes import changed_rows
-from wattloom.operators.reshape import union_by_name
-from wattloom.plans.features import ByFeed, aligned_features, read_feeds, value_columns
+from wattloom.feeds import LOAD_FORECASTS, MARKET_TIME, REALTIME_PRICES, SOURCE_ORDER, ZONE_TIME
+from wattloom.functions.sql import aggregate, assign, listed, literal
 from wattloom.plans.lines import read_feed, winning_lines
 from wattloom.settings import DEFAULTS, Settings
 from wattloom.sources.scratch import materialize, output_folder, working_tables
-from wattloom.sources.store import KeyedTable, within_range_of
+from wattloom.sources.store import KeyedTable, within_days
 
 IS_CORRECTION = "endswith(file_path, '_v2.csv')"
 
@@ -28,7 +24,8 @@ def _beside_stored(winners: DataFrame, table: KeyedTable) -> DataFrame:
     winners = materialize(winners, "delivery")
     stored = winners.where("false")
     if table.exists():
-        stored = table.read(within_range_of(winners, "ts"), among=winners.select(*table.keys))
+        on_its_days = within_days(winners.selectExpr("date(ts) AS day"), "ts", "timestamp_ntz")
+        stored = table.read(on_its_days, among=winners.select(*table.keys))
     packed = stored.selectExpr(*table.keys, "struct(*) AS stored")
     return materialize(winners.join(packed, table.keys, "left"), "merge")
 
@@ -88,44 +85,3 @@ def merge_price_corrections(
     table = KeyedTable(spark, f"{output_folder(spark, out_dir)}/corrected_realtime_prices", ZONE_TIME)
     table.replace(winning_lines(lines.where(f"NOT {IS_CORRECTION}"), REALTIME_PRICES, settings))
     return apply_corrections(lines.where(IS_CORRECTION), table, settings)
-
-
-@working_tables()
-def refresh_features(
-    table: KeyedTable, all_lines: ByFeed, new_lines: ByFeed, delivery: str, settings: Settings
-) -> None:
-    """Bring a stored feature table up to date with a delivery, whose lines are also part of ``all_lines``.
-
-    Markets with new lines are rebuilt whole, as one line can change any of their rows: it may lengthen an outage
-    so that a weather series is dropped. Only rows that differ are written, and ``first_delivery`` keeps the
-    delivery that added each. Repeating a refresh changes nothing.
-    """
-    markets = materialize(union_by_name(lines.select(*MARKET) for lines in new_lines.values()).distinct(), "markets")
-    touched = {feed: lines.join(markets, list(MARKET), "left_semi") for feed, lines in all_lines.items()}
-    rows = assign(aligned_features(touched, settings), first_delivery=literal(delivery))
-    if table.exists():
-        rows = changed_rows(rows, table.read(among=markets), MARKET_TIME, keep_old=["first_delivery"])
-    table.append(rows)
-
-
-def refresh_feature_table(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Store the feature table of the files before the test year, then refresh it with all later ones.
-
-    ``added`` marks the rows that the refresh brought. Older rows change too where their fills do.
-    """
-    lines, year = read_feeds(spark, data_dir, settings), settings.test_year
-    is_early = dict.fromkeys(lines, f"file_path < '{year}'")
-    is_early[WEATHER] = f"coalesce(time_stamp < {literal(datetime(year, 1, 1))}, false)"
-    early = {feed: lines[feed].where(test) for feed, test in is_early.items()}
-    late = {feed: lines[feed].where(f"NOT {test}") for feed, test in is_early.items()}
-
-    table = KeyedTable(spark, f"{output_folder(spark, out_dir)}/refreshed_feature_table", MARKET_TIME)
-    first = f"before-{year}"
-    if not table.exists():
-        refresh_features(table, early, early, first, settings)
-    refresh_features(table, lines, late, f"since-{year}", settings)
-    rows = table.read()
-    features = [column for column in value_columns(rows) if column != "first_delivery"]
-    return pick(assign(rows, added=f"first_delivery != {literal(first)}"), *MARKET_TIME, "added", *features)

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.feeds import DAY_AHEAD_PRICES, MARKET, REALTIME_PRICES, SOURCE_ORDER, ZONE, ZONE_TIME, Feed
-from wattloom.functions.sql import aggregate, assign, pick
-from wattloom.functions.times import floor_time, on_grid
+from wattloom.functions.sql import aggregate, assign, literal, pick
+from wattloom.functions.times import floor_time, from_micros, on_grid
 from wattloom.operators.asof import join_as_of
 from wattloom.operators.dedup import keep_last
 from wattloom.operators.fill import fill, linear, resample
 from wattloom.operators.grid import Track, sample_on_grid
+from wattloom.operators.series import AFTER, neighbours
 from wattloom.plans.lines import accepted_lines, read_feed, wide_table, winning_lines
 from wattloom.session import concurrently
 from wattloom.settings import DAY, DEFAULTS, HOUR, Settings
@@ -29,7 +32,7 @@ def _read_prices(spark: SparkSession, data_dir: str, settings: Settings) -> list
     return [zone_prices(read_feed(spark, data_dir, feed, settings), feed, settings) for feed in _PRICE_NAMES]
 
 
-def price_grid(day_ahead: DataFrame, realtime: DataFrame, settings: Settings) -> DataFrame:
+def price_grid(day_ahead: DataFrame, realtime: DataFrame, settings: Settings, keys: Sequence[str] = ZONE) -> DataFrame:
     """Both prices at every step of each zone's day-ahead span.
 
     The day-ahead price is carried forward. Null real-time prices are first interpolated over all ticks; then the
@@ -39,20 +42,20 @@ def price_grid(day_ahead: DataFrame, realtime: DataFrame, settings: Settings) ->
 
     def hours_and_spans() -> tuple[DataFrame, DataFrame]:
         hours = materialize(day_ahead, "day-ahead")
-        spans = aggregate(hours, ZONE, span_start=floor_time("min(ts)", step), span_end=floor_time("max(ts)", step))
+        spans = aggregate(hours, keys, span_start=floor_time("min(ts)", step), span_end=floor_time("max(ts)", step))
         return hours, materialize(spans, "spans")
 
     (hours, spans), ticks = concurrently(
         day_ahead.sparkSession,
         hours_and_spans,
-        lambda: materialize(fill(realtime, ZONE, ["realtime"], linear).where(is_step).dropna(), "ticks"),
+        lambda: materialize(fill(realtime, keys, ["realtime"], linear).where(is_step).dropna(), "ticks"),
     )
-    anchors = pick(ticks.join(spans, list(ZONE)).where("ts BETWEEN span_start AND span_end"), *ticks.columns)
+    anchors = pick(ticks.join(spans, list(keys)).where("ts BETWEEN span_start AND span_end"), *ticks.columns)
     tracks = [
         Track(hours.dropna().where(is_step), "forward", trailing=True),
         Track(anchors, "linear", leading=True, trailing=True),
     ]
-    return sample_on_grid(spans, tracks, ZONE, step).drop("span_start", "span_end")
+    return sample_on_grid(spans, tracks, keys, step).drop("span_start", "span_end")
 
 
 def zone_price_grid(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
@@ -66,6 +69,35 @@ def realtime_price_spread(spark: SparkSession, data_dir: str, *, settings: Setti
     return assign(join_as_of(realtime, day_ahead, ZONE, "day_ahead"), spread="realtime - day_ahead")
 
 
+def price_spike_episodes(
+    spark: SparkSession, data_dir: str, *, threshold: float = 50.0, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """List each zone's runs of real-time prices far above the day-ahead price, with their share of its squared error.
+
+    A tick spikes if its spread is above the threshold. An episode is known by the next tick that doesn't, its
+    ``ended_ts``, so gaps in time and ticks without a spread don't end one.
+    """
+    ticks = realtime_price_spread(spark, data_dir, settings=settings).dropna(subset="spread")
+    calm = f"if(spread > {literal(threshold)}, NULL, 0D) AS calm"
+    ticks = materialize(ticks.selectExpr(*ZONE_TIME, "realtime", "spread", calm), "spreads")
+    near = neighbours(ticks, ZONE, ["calm"], sides=[AFTER])
+    episodes = aggregate(
+        assign(near.rows.where("calm IS NULL"), ended_ts=from_micros(near.after["calm"].at)),
+        [*ZONE, "ended_ts"],
+        first_ts="min(ts)",
+        last_ts="max(ts)",
+        ticks="count(*)",
+        peak="min(struct(-spread, ts AS peak_ts, realtime AS peak_price, spread AS peak_spread))",
+        mean_spread="avg(spread)",
+        error="sum(spread * spread)",
+    )
+    totals = materialize(aggregate(ticks, ZONE, all_error="sum(spread * spread)"), "errors")
+    peak = (f"peak.peak_{field}" for field in ("ts", "price", "spread"))
+    return episodes.join(totals, list(ZONE)).selectExpr(
+        *ZONE, "first_ts", "last_ts", "ended_ts", "ticks", *peak, "mean_spread", "error / all_error AS error_share"
+    )
+
+
 def hourly_realtime_prices(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Resample real-time prices to UTC hours, the grain of the day-ahead market. Every tick weighs the same."""
     ticks = winning_lines(read_feed(spark, data_dir, REALTIME_PRICES, settings), REALTIME_PRICES, settings)

@@ -48,6 +48,9 @@ class Settings:
     patience: int = 5
     nowcast_patience: int = 10
 
+    # Fixed for good at a stream's first start, so choose it for the state to come, not for today's cluster.
+    state_partitions: int = 16
+
     def __post_init__(self) -> None:
         if self.target_zone not in self.zones:
             raise ValueError(f"target zone {self.target_zone!r} is not one of {self.zones}")

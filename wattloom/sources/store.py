@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import batched, pairwise
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -24,7 +25,8 @@ from wattloom.sources.folders import Folder
 
 _VERSION = "_version"
 _MARKER, _SCHEMA = "_COMMITTED", "_schema.json"
-_WHOLE, _CHANGES = "whole", "changes"
+_WHOLE, _CHANGES, _SINCE = "whole", "changes", "since"
+_MOST_RANGES = 32
 
 
 class Commit(NamedTuple):
@@ -35,6 +37,13 @@ class Commit(NamedTuple):
     tag: str
     path: str
 
+    @property
+    def since(self) -> int:
+        """The oldest version that this write stands in for."""
+        if self.kind.startswith(_SINCE):
+            return int(self.kind.removeprefix(_SINCE))
+        return 1 if self.kind == _WHOLE else self.version
+
 
 class VersionedFolder:
     """A folder of numbered writes, of which the newest finished one is current."""
@@ -44,12 +53,17 @@ class VersionedFolder:
         self._folder = Folder(spark, path)
         self.path = self._folder.uri
 
+    def _writes(self) -> Iterator[Commit]:
+        for name in reversed(self._folder.names()):
+            version, kind, _, *tag = name.split("-")
+            yield Commit(int(version), kind, "-".join(tag), f"{self.path}/{name}")
+
+    def _is_finished(self, commit: Commit) -> bool:
+        return self._folder.holds(f"{commit.path}/{_MARKER}")
+
     def history(self) -> Iterator[Commit]:
         """The finished writes, newest first."""
-        for name in reversed(self._folder.names()):
-            if self._folder.holds(f"{name}/{_MARKER}"):
-                version, kind, _, *tag = name.split("-")
-                yield Commit(int(version), kind, "-".join(tag), f"{self.path}/{name}")
+        return filter(self._is_finished, self._writes())
 
     def latest(self) -> Commit | None:
         return next(self.history(), None)
@@ -65,12 +79,11 @@ class VersionedFolder:
         return latest.version + 1 if (latest := self.latest()) else 1
 
     def current(self) -> list[Commit]:
-        """The newest whole write and the changes after it, newest first."""
+        """The finished writes that no later one stands in for, newest first."""
         commits = []
-        for commit in self.history():
-            commits.append(commit)
-            if commit.kind == _WHOLE:
-                break
+        for commit in self._writes():
+            if (not commits or commit.version < commits[-1].since) and self._is_finished(commit):
+                commits.append(commit)
         if not commits:
             raise FileNotFoundError(f"nothing finished at {self.path}")
         return commits
@@ -89,10 +102,10 @@ class VersionedFolder:
         self._folder.write_text(f"{name}/{_MARKER}", "")
 
 
-def _write_parquet(df: DataFrame, commit: Commit, partition_by: Sequence[str] = ()) -> None:
+def _write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write rows with their schema: partition folders lose their columns' types, and may be none at all."""
-    df.write.partitionBy(*partition_by).parquet(commit.path)
-    Folder(df.sparkSession, commit.path).write_text(_SCHEMA, df.schema.json())
+    df.write.partitionBy(*partition_by).parquet(path)
+    Folder(df.sparkSession, path).write_text(_SCHEMA, df.schema.json())
 
 
 def _read_parquet(
@@ -103,11 +116,20 @@ def _read_parquet(
     return pick(rows if among is None else rows.join(among, among.columns, "left_semi"), *schema.names)
 
 
-def within_range_of(df: DataFrame, time: str) -> str:
-    """SQL for whether a date or time column lies between its extremes in ``df``, as literals that scans can use."""
-    first, last = df.selectExpr(f"string(min({time}))", f"string(max({time}))").first()
-    kind = dict(df.dtypes)[time]
-    return "false" if first is None else f"{time} >= {kind} '{first}' AND {time} <= {kind} '{last}'"
+def within_days(days: DataFrame, time: str = "day", kind: str = "date") -> str:
+    """SQL that is true where a date or time column falls on a ``day`` of a table, as ranges that scans can use.
+
+    Of very many gaps between the days only the widest are left out, so rows still need their exact filter.
+    """
+    numbers = sorted(number for (number,) in days.selectExpr("unix_date(day)").dropna().distinct().collect())
+    gaps = sorted((gap for gap in pairwise(numbers) if gap[1] - gap[0] > 1), key=lambda gap: gap[0] - gap[1])
+    ends = sorted([*numbers[:1], *numbers[-1:], *(day for gap in gaps[: _MOST_RANGES - 1] for day in gap)])
+
+    def midnight(day: int) -> str:
+        return f"cast(date_from_unix_date({day}) AS {kind})"
+
+    ranges = (f"{time} >= {midnight(first)} AND {time} < {midnight(last + 1)}" for first, last in batched(ends, 2))
+    return f"({' OR '.join(ranges) or 'false'})"
 
 
 class StoredTable(VersionedFolder):
@@ -126,7 +148,7 @@ class StoredTable(VersionedFolder):
         only once they have succeeded too.
         """
         with self.writing(tag) as commit:
-            concurrently(self.spark, lambda: _write_parquet(df, commit, partition_by), *along_with)
+            concurrently(self.spark, lambda: _write_parquet(df, commit.path, partition_by), *along_with)
         return _read_parquet(self.spark, [commit])
 
     def read(self) -> DataFrame:
@@ -134,8 +156,33 @@ class StoredTable(VersionedFolder):
         return _read_parquet(self.spark, self.current())
 
 
+class PublishedTable:
+    """A plain Parquet table at one stable path, for other tools to read.
+
+    A new copy is written beside it and then renamed into place. The one that it replaces is kept, under
+    ``<path>.history``.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self._folder = Folder(spark, path)
+        self.path = self._folder.uri
+
+    def replace(self, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        if self._folder.exists() and not self._folder.holds(_SCHEMA):
+            raise FileExistsError(f"{self.path} exists, and is not a published table")
+        draft = f"{self.path}.history/{uuid4().hex}"
+        _write_parquet(df, draft, partition_by)
+        if self._folder.exists():
+            self._folder.move_to(f"{draft}-replaced")
+        Folder(self.spark, draft).move_to(self.path)
+
+    def read(self) -> DataFrame:
+        return _read_parquet(self.spark, [Commit(1, _WHOLE, "", self.path)])
+
+
 class AppendedTable(VersionedFolder):
-    """A table that gains rows with every write. Compacted files are ordered by ``time``, if one is named."""
+    """A table that gains rows with every write. Its files are ordered by ``time``, so that scans can skip days."""
 
     def __init__(self, spark: SparkSession, path: str, time: str | None = None):
         super().__init__(spark, path)
@@ -153,13 +200,31 @@ class AppendedTable(VersionedFolder):
         return _read_parquet(self.spark, self.current()[:1])
 
     def compact(self, beyond: int = 1) -> None:
-        """Fold the writes into one whole copy if reading takes more than ``beyond`` folders."""
-        if self.exists() and len(self.current()) > beyond:
-            self._write(self.read().orderBy(self._time) if self._time else self.read(), "compacted", _WHOLE)
+        """Fold the newest writes into one if reading takes more than ``beyond`` folders.
+
+        An older write joins them only once they have grown to its size, so a row is rewritten a logarithmic number
+        of times, and a long history is left alone.
+        """
+        current = self.current() if self.exists() else []
+        if len(current) <= beyond:
+            return
+        sizes, count = [Folder(self.spark, commit.path).state()[1] for commit in current], max(len(current) // 2, 2)
+        while count < len(current) and sizes[count] <= sum(sizes[:count]):
+            count += 1
+        rows = self._merged(current[:count])
+        spread = rows.repartitionByRange(self._time) if self._time else rows
+        with self.writing("compacted", f"{_SINCE}{current[count - 1].since}") as commit:
+            _write_parquet(self._in_order(spread), commit.path)
+
+    def _merged(self, commits: Sequence[Commit], where: str = "true", among: DataFrame | None = None) -> DataFrame:
+        return _read_parquet(self.spark, commits, where, among)
+
+    def _in_order(self, df: DataFrame) -> DataFrame:
+        return df.sortWithinPartitions(self._time) if self._time else df
 
     def _write(self, df: DataFrame, tag: str, kind: str) -> None:
         with self.writing(tag, kind) as commit:
-            _write_parquet(df, commit)
+            _write_parquet(self._in_order(df), commit.path)
 
 
 class KeyedTable(AppendedTable):
@@ -182,10 +247,11 @@ class KeyedTable(AppendedTable):
         Both may use only columns that follow from the key. They apply before versions are compared, so a
         narrow read shuffles little and skips files by their statistics.
         """
-        current = self.current()
-        rows = _read_parquet(self.spark, current, where, among)
-        newest = keep_last(rows, self.keys, [_VERSION]) if len(current) > 1 else rows
-        return newest.where(f"NOT {DELETED}").drop(DELETED, _VERSION)
+        return self._merged(self.current(), where, among).where(f"NOT {DELETED}").drop(DELETED, _VERSION)
+
+    def _merged(self, commits: Sequence[Commit], where: str = "true", among: DataFrame | None = None) -> DataFrame:
+        rows = super()._merged(commits, where, among)
+        return keep_last(rows, self.keys, [_VERSION]) if len(commits) > 1 else rows
 
     def _write(self, df: DataFrame, tag: str, kind: str) -> None:
         deleted = DELETED if DELETED in df.columns else "false"

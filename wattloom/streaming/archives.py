@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wattloom.functions.sql import aggregate, assign, listed
 from wattloom.operators.changes import changed_rows
 from wattloom.session import spread
-from wattloom.sources.archives import ARCHIVE, DOWNLOAD_ORDER, MEMBER, check_downloads, write_members
+from wattloom.sources.archives import ARCHIVE, DOWNLOAD_ORDER, MEMBER, check_downloads, retire_members, write_members
 from wattloom.sources.scratch import materialize, output_folder
 from wattloom.sources.store import AppendedTable, KeyedTable
 from wattloom.streaming.replay import BATCHES, replay
@@ -40,8 +40,8 @@ def _tally(checked: DataFrame, archives: KeyedTable) -> DataFrame:
 def maintain_archives(downloads: DataFrame, out_dir: str) -> Upkeep:
     """Per market and path, its downloads so far and the current one, whose members are unpacked and catalogued.
 
-    The members of a replaced download leave the catalog, which is all that readers go by. Their files stay in that
-    download's own folder for a retention job. Unreadable downloads are quarantined.
+    The members of a replaced download leave the catalog, and then move from ``files`` to ``retired``, where they are
+    kept. Unreadable downloads are quarantined.
     """
     spark = downloads.sparkSession
     out_dir = output_folder(spark, out_dir)
@@ -60,6 +60,9 @@ def maintain_archives(downloads: DataFrame, out_dir: str) -> Upkeep:
         append_once(quarantine, tag, lambda: checked.where("fault IS NOT NULL"))
         tally = materialize(_tally(checked, archives), "tally")
         append_once(catalog, tag, lambda: member_changes(batch, tally.where("is_new")))
+        if archives.exists():
+            replaced = archives.read(among=tally.where("is_new").select(*ARCHIVE))
+            retire_members(replaced.dropna(subset="archive_id"), out_dir)
         sizes = aggregate(
             catalog.read(among=tally.select(*ARCHIVE)), ARCHIVE, files="count(*)", total_bytes="sum(size_bytes)"
         )

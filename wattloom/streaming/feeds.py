@@ -37,7 +37,7 @@ def maintain_latest_forecast(forecasts: DataFrame, out_dir: str, settings: Setti
         return pick(counted, *MARKET_TIME, "versions", "file_path", *LOAD_FORECASTS.columns(settings), "day")
 
     table = KeyedTable(forecasts.sparkSession, f"{out_dir}/latest_forecast", MARKET_TIME, "day")
-    return by_touched_days(journal_lines({LOAD_FORECASTS: forecasts}, settings), table, MARKET, latest)
+    return by_touched_days(journal_lines({LOAD_FORECASTS: forecasts}, settings), table, MARKET, latest, settings)
 
 
 def stream_latest_forecast(
@@ -70,7 +70,7 @@ def maintain_price_load_join(
 
     table = KeyedTable(prices.sparkSession, f"{out_dir}/prices_with_loads", ZONE_TIME, "day")
     stream = journal_lines({REALTIME_PRICES: prices, REALTIME_LOADS: loads}, settings)
-    return by_touched_days(stream, table, ZONE, joined)
+    return by_touched_days(stream, table, ZONE, joined, settings)
 
 
 def stream_price_load_join(

@@ -20,7 +20,7 @@ from wattloom.operators.reshape import union_by_name
 from wattloom.plans.lines import market_clock
 from wattloom.settings import Settings
 from wattloom.sources.scratch import materialize
-from wattloom.sources.store import AppendedTable, KeyedTable, within_range_of
+from wattloom.sources.store import AppendedTable, KeyedTable, within_days
 from wattloom.streaming.upkeep import Upkeep, append_once
 
 
@@ -45,14 +45,14 @@ def with_local_day(rows: DataFrame, settings: Settings) -> DataFrame:
 
 @dataclass(frozen=True)
 class Days:
-    """Days of series, with their overall range as a predicate that lets scans skip other files."""
+    """Days of series, with a predicate that lets scans skip the days between them."""
 
     rows: DataFrame
     in_range: str
 
     @classmethod
     def stored(cls, rows: DataFrame) -> Days:
-        return cls(rows, within_range_of(rows, "day"))
+        return cls(rows, within_days(rows))
 
     def read(self, table: AppendedTable) -> DataFrame:
         """A table's rows for these days."""
@@ -74,7 +74,11 @@ class Journal:
 
 
 def by_touched_days(
-    lines: DataFrame, table: KeyedTable, series: Sequence[str], compute: Callable[[DataFrame], DataFrame]
+    lines: DataFrame,
+    table: KeyedTable,
+    series: Sequence[str],
+    compute: Callable[[DataFrame], DataFrame],
+    settings: Settings,
 ) -> Upkeep:
     """Maintain a table whose rows for a series and ``day`` follow, by ``compute``, from the lines of that day alone."""
     journal = Journal(table, series)
@@ -82,6 +86,6 @@ def by_touched_days(
     def changes(batch: DataFrame, tag: str) -> DataFrame:
         touched = journal.record(batch, tag)
         rows = compute(touched.read(journal.lines))
-        return changed_rows(rows, touched.read(table), table.keys) if table.exists() else rows
+        return changed_rows(rows, touched.read(table), [*table.keys, "day"]) if table.exists() else rows
 
-    return Upkeep(lines, table, changes)
+    return Upkeep(lines, table, changes, settings)

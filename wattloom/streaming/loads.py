@@ -15,9 +15,11 @@ from wattloom.operators.quality import merge_stretches
 from wattloom.settings import DEFAULTS, HOUR, Settings
 from wattloom.sources.scratch import materialize, output_folder
 from wattloom.sources.store import KeyedTable
-from wattloom.streaming.journal import by_touched_days
+from wattloom.streaming.journal import Days, by_touched_days
 from wattloom.streaming.replay import BATCHES, replay
-from wattloom.streaming.upkeep import Upkeep
+from wattloom.streaming.upkeep import Upkeep, append_once
+
+_ZONE_DAY = (*ZONE, "day")
 
 
 def labelled_loads(lines: DataFrame, settings: Settings) -> DataFrame:
@@ -48,7 +50,7 @@ def maintain_hourly_load(lines: DataFrame, out_dir: str, settings: Settings = DE
     """Hourly load statistics per zone. A correction can withdraw an extreme, so touched days are recomputed."""
     table = KeyedTable(lines.sparkSession, f"{out_dir}/hourly_load", [*ZONE, "hour_start"], "day")
     loads = assign(labelled_loads(lines, settings), day="date(ts)")
-    return by_touched_days(loads, table, ZONE, lambda touched: assign(hourly_load(touched), day="date(hour_start)"))
+    return by_touched_days(loads, table, ZONE, lambda days: assign(hourly_load(days), day="date(hour_start)"), settings)
 
 
 def stream_hourly_load(
@@ -65,28 +67,51 @@ def stream_hourly_load(
     return maintain_hourly_load(lines, out_dir, settings).catch_up().drop("day")
 
 
+def _days_to_redo(stretches: DataFrame, calendar: DataFrame | None) -> DataFrame:
+    """The days of new stretches and the day with readings before each: their ``opening`` and the ``next_opening``.
+
+    ``calendar`` has each zone and day's first reading so far. The window holds one row per day.
+    """
+    days = stretches.selectExpr(*_ZONE_DAY, "first_seen AS opening", "true AS touched")
+    if calendar is not None:
+        days = days.unionByName(assign(calendar, touched="false"))
+    in_order = "OVER (PARTITION BY market_id, zone ORDER BY day)"
+    linked = assign(
+        aggregate(days, _ZONE_DAY, opening="min(opening)", touched="bool_or(touched)"),
+        next_opening=f"lead(opening) {in_order}",
+        touched=f"touched OR lead(touched) {in_order}",
+    )
+    return linked.where("touched").drop("touched")
+
+
 def maintain_load_gaps(lines: DataFrame, out_dir: str, settings: Settings = DEFAULTS) -> Upkeep:
-    """Each zone's unbroken stretches of readings, with the gap from ``last_seen`` to the next one's ``next_seen``.
+    """Each zone and day's unbroken stretches of readings, with any gap from ``last_seen`` to the ``next_seen``.
 
     Readings are never withdrawn, so the stretches are all the state there is: late lines extend, join or add them.
-    A zone's last stretch has no ``next_seen``.
+    A stretch that ends the series, or only the day, has no ``next_seen``.
     """
-    table = KeyedTable(lines.sparkSession, f"{out_dir}/load_gaps", [*ZONE, "last_seen"])
+    table = KeyedTable(lines.sparkSession, f"{out_dir}/load_gaps", [*ZONE, "last_seen"], "day")
+    calendar = KeyedTable(lines.sparkSession, f"{table.path}.calendar", _ZONE_DAY)
     width = settings.step // MICROSECOND
+    following = "nvl(lead(first_seen) OVER (PARTITION BY market_id, zone, day ORDER BY first_seen), next_opening)"
     missed = f"{floor_div(to_micros('next_seen') + ' - 1', width)} - {floor_div(to_micros('last_seen'), width)}"
 
-    def changes(batch: DataFrame, _: str) -> DataFrame:
+    def changes(batch: DataFrame, tag: str) -> DataFrame:
         readings = batch.distinct().selectExpr(*ZONE, "date(ts) AS day", "ts AS first_seen", "ts AS last_seen")
-        stretches = materialize(merge_stretches(readings, [*ZONE, "day"], settings.step).drop("day"), "stretches")
-        stored = table.read(among=stretches.select(*ZONE)) if table.exists() else None
+        stretches = materialize(merge_stretches(readings, _ZONE_DAY, settings.step), "stretches")
+        known = calendar.read(among=stretches.select(*ZONE)) if calendar.exists() else None
+        days = materialize(_days_to_redo(stretches, known), "days")
+        append_once(calendar, tag, lambda: days.drop("next_opening"))
+        stored = Days.stored(days.select(*_ZONE_DAY)).read(table) if table.exists() else None
         if stored is not None:
-            stretches = stretches.unionByName(stored.select(*stretches.columns))
-        merged = merge_stretches(stretches, ZONE, settings.step)
-        linked = assign(merged, next_seen="lead(first_seen) OVER (PARTITION BY market_id, zone ORDER BY first_seen)")
-        gaps = assign(linked, missed_steps=missed)
-        return gaps if stored is None else changed_rows(gaps, stored, table.keys)
+            stretches = merge_stretches(stretches.union(stored.select(*stretches.columns)), _ZONE_DAY, settings.step)
+        linked = assign(stretches.join(days, list(_ZONE_DAY)), next_seen=following).drop("opening", "next_opening")
+        gaps = assign(linked, next_seen=f"if(next_seen > last_seen + {literal(settings.step)}, next_seen, NULL)")
+        gaps = assign(gaps, missed_steps=missed)
+        return gaps if stored is None else changed_rows(gaps, stored, [*table.keys, "day"])
 
-    return Upkeep(pick(labelled_loads(lines, settings).dropna(subset=["load_mw"]), *ZONE_TIME), table, changes)
+    readings = pick(labelled_loads(lines, settings).dropna(subset=["load_mw"]), *ZONE_TIME)
+    return Upkeep(readings, table, changes, settings)
 
 
 def stream_load_gaps(
@@ -100,4 +125,5 @@ def stream_load_gaps(
     """Track outages in each zone's live load feed, closing or splitting them when late lines arrive."""
     out_dir = output_folder(spark, out_dir)
     lines = replay(spark, data_dir, REALTIME_LOADS.table, out_dir, batches)
-    return maintain_load_gaps(lines, out_dir, settings).catch_up().dropna(subset=["next_seen"]).drop("first_seen")
+    stretches = maintain_load_gaps(lines, out_dir, settings).catch_up()
+    return stretches.dropna(subset=["next_seen"]).drop("day", "first_seen")

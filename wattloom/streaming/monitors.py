@@ -23,7 +23,8 @@ def maintain_weather_readings(reports: DataFrame, out_dir: str, settings: Settin
     """Typed readings per station and time. A second report for a time deletes its row for good."""
     only = {column: f"first({column})" for column in ("line_no", *MEASURES)}
     readings = aggregate(typed_readings(reports, settings), STATION_TIME, **only, **{DELETED: "count(*) > 1"})
-    return Upkeep(readings, KeyedTable(reports.sparkSession, f"{out_dir}/weather_readings", STATION_TIME))
+    table = KeyedTable(reports.sparkSession, f"{out_dir}/weather_readings", STATION_TIME)
+    return Upkeep(readings, table, settings=settings)
 
 
 def stream_weather_readings(
@@ -47,7 +48,7 @@ def maintain_forecast_errors(
     keys = ["run_id", "day_start"]
     pairs = assign(price_pairs(outputs, runs, settings), day_start=floor_time("ts", DAY))
     errors = forecast_errors(pairs, keys, ["pairs", "mae", "mse"])
-    return Upkeep(errors, KeyedTable(outputs.sparkSession, f"{out_dir}/daily_forecast_errors", keys))
+    return Upkeep(errors, KeyedTable(outputs.sparkSession, f"{out_dir}/daily_forecast_errors", keys), settings=settings)
 
 
 def stream_forecast_errors(

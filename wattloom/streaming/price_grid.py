@@ -1,8 +1,8 @@
 """The gap-filled price grid, kept current without refilling whole series.
 
 A step is firm if a zone has both prices exactly there. No fill reaches across a firm step, so the grid between two
-of them depends only on the lines between them. A batch therefore refills each zone it touches from the last firm
-step before its lines to the first one after them.
+of them depends only on the lines between them. A batch therefore refills each run of days that it touches from the
+last firm step before the run to the first one after it.
 """
 
 from __future__ import annotations
@@ -28,35 +28,36 @@ _ZONE_DAY = (*ZONE, "day")
 
 
 def _reach(touched: DataFrame, calendar: DataFrame | None) -> DataFrame:
-    """The days with lines that a refill must read, each with its zone's ``firm_before`` and ``firm_after``.
+    """Every day of each ``stretch`` that is to be refilled, with the stretch's ``firm_before`` and ``firm_after``.
 
     ``calendar`` has a row per zone and day with lines, with one ``firm`` step of that day if there is any. A null
     bound means that the refill runs to the series' end. The windows hold one row per day.
     """
     days = assign(touched, firm="cast(NULL AS timestamp_ntz)", is_touched="true")
     if calendar is not None:
-        days = days.unionByName(assign(calendar.join(touched, list(_ZONE_DAY), "left_anti"), is_touched="false"))
-    zone = "OVER (PARTITION BY market_id, zone)"
-    ranged = assign(
-        days, _first=f"min(if(is_touched, day, NULL)) {zone}", _last=f"max(if(is_touched, day, NULL)) {zone}"
-    )
-    bounded = assign(
-        ranged,
-        _before=f"max(if(day < _first AND firm IS NOT NULL, struct(day, firm), NULL)) {zone}",
-        _after=f"min(if(day > _last AND firm IS NOT NULL, struct(day, firm), NULL)) {zone}",
-    )
-    return bounded.where("day BETWEEN nvl(_before.day, day) AND nvl(_after.day, day)").selectExpr(
-        *_ZONE_DAY, "_before.firm AS firm_before", "_after.firm AS firm_after"
+        # Untouched days without a firm step have no say in how far a refill reaches.
+        others = calendar.join(touched, list(_ZONE_DAY), "left_anti")
+        days = days.unionByName(assign(others, is_touched="if(firm IS NULL, NULL, false)"))
+    by_day = "OVER (PARTITION BY market_id, zone ORDER BY day)"
+    near = f"is_touched OR lag(is_touched) IGNORE NULLS {by_day} OR lead(is_touched) IGNORE NULLS {by_day}"
+    numbered = assign(assign(days, needed=f"nvl({near}, false)"), stretch=f"count_if(NOT needed) {by_day}")
+    stretches = aggregate(
+        numbered.where("needed"),
+        [*ZONE, "stretch"],
+        day="sequence(min(day), max(day))",
+        firm_before="min_by(firm, day)",
+        firm_after="max_by(firm, day)",
     )
+    return assign(stretches, day="explode(day)")
 
 
 def _between_firm_steps(rows: DataFrame, reach: DataFrame) -> DataFrame:
-    bounded = rows.join(reach.drop("day").distinct(), list(ZONE))
+    bounded = rows.join(reach.drop("stretch"), list(_ZONE_DAY))
     return pick(bounded.where("ts BETWEEN nvl(firm_before, ts) AND nvl(firm_after, ts)"), *rows.columns)
 
 
 def _firm_steps(days: DataFrame, day_ahead: DataFrame, realtime: DataFrame, settings: Settings) -> DataFrame:
-    firm = day_ahead.join(realtime, list(ZONE_TIME)).dropna().where(on_grid("ts", settings.step))
+    firm = day_ahead.join(realtime, [*ZONE_TIME, "stretch"]).dropna().where(on_grid("ts", settings.step))
     return days.join(aggregate(with_local_day(firm, settings), _ZONE_DAY, firm="max(ts)"), list(_ZONE_DAY), "left")
 
 
@@ -77,20 +78,23 @@ def maintain_price_grid(
         lines = needed.read(journal.lines)
 
         def prices_of(feed: Feed) -> DataFrame:
-            return materialize(zone_prices(of_feed(lines, feed), feed, settings), feed.table)
+            prices = zone_prices(of_feed(lines, feed), feed, settings)
+            placed = with_local_day(prices, settings).join(reach, list(_ZONE_DAY))
+            return materialize(pick(placed, *prices.columns, "stretch"), feed.table)
 
         prices = concurrently(spark, *(partial(prices_of, feed) for feed in PRICE_FEEDS))
         grid, _ = concurrently(
             spark,
-            lambda: with_local_day(_between_firm_steps(price_grid(*prices, settings), reach), settings),
+            lambda: price_grid(*prices, settings, [*ZONE, "stretch"]).drop("stretch"),
             lambda: append_once(calendar, tag, lambda: _firm_steps(touched, *prices, settings)),
         )
+        grid = _between_firm_steps(with_local_day(grid, settings), reach)
         if not table.exists():
             return grid
-        stored = table.read(needed.in_range, among=touched.select(*ZONE))
-        return changed_rows(grid, _between_firm_steps(stored, reach), ZONE_TIME)
+        return changed_rows(grid, _between_firm_steps(needed.read(table), reach), [*ZONE_TIME, "day"])
 
-    return Upkeep(journal_lines({DAY_AHEAD_PRICES: day_ahead, REALTIME_PRICES: realtime}, settings), table, changes)
+    stream = journal_lines({DAY_AHEAD_PRICES: day_ahead, REALTIME_PRICES: realtime}, settings)
+    return Upkeep(stream, table, changes, settings)
 
 
 def stream_zone_price_grid(

@@ -6,27 +6,47 @@ from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattloom.errors import refuse_any
+from wattloom.functions.sql import one_of
 from wattloom.sources.store import VersionedFolder
 from wattloom.sources.tables import read_table
 
 BATCHES = 3
 _FEWEST_ROWS_PER_TASK = 20_000
+_SOURCE = "struct(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time) AS _source"
+
+
+def _land_new_files(rows: DataFrame, landing: VersionedFolder, batches: int) -> None:
+    """Copy the rows of the source files that no landing covers yet, along with a list of those files."""
+    spark, new = rows.sparkSession, rows.selectExpr("*", _SOURCE)
+    if landing.exists():
+        covered = spark.read.parquet(*(f"{commit.path}/sources" for commit in landing.history()))
+        refuse_any(
+            covered.join(new.select("_source").distinct(), "_source", "left_anti"),
+            "input files were changed or removed after they were streamed, so the job needs a new output folder",
+        )
+        new = new.join(covered, "_source", "left_anti")
+    count = new.count()
+    if count or not landing.exists():
+        files_per_batch = min(spark.sparkContext.defaultParallelism, ceil(count / batches / _FEWEST_ROWS_PER_TASK))
+        with landing.writing() as commit:
+            rows_per_file = ceil(count / batches / max(files_per_batch, 1))
+            new.drop("_source").write.option("maxRecordsPerFile", rows_per_file).parquet(f"{commit.path}/rows")
+            new.select("_source").distinct().write.parquet(f"{commit.path}/sources")
 
 
 def replay(spark: SparkSession, data_dir: str, table: str, out_dir: str, batches: int) -> DataFrame:
     """Stream an input table, unchanged, in about so many batches.
 
-    A file stream takes whole files, so the table is first cut into files under ``<out_dir>/landing``. That happens
-    once per output folder; a restart reads the same files and goes on where it stopped.
+    A file stream takes whole files, so the table is first cut into files under ``<out_dir>/landing``. A later run
+    goes on where the last one stopped and adds the source files that are new. It fails if a file that was already
+    landed has changed or gone, as a stream can't take rows back.
     """
     rows = read_table(spark, data_dir, table)
     landing = VersionedFolder(spark, f"{out_dir}/landing/{table}")
-    if not landing.exists():
-        count = rows.count()
-        files_per_batch = min(spark.sparkContext.defaultParallelism, ceil(count / batches / _FEWEST_ROWS_PER_TASK))
-        with landing.writing() as commit:
-            rows.write.option("maxRecordsPerFile", ceil(count / batches / max(files_per_batch, 1))).parquet(commit.path)
-    folder = landing.latest().path
-    files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
+    _land_new_files(rows, landing, batches)
+    files = len(spark.read.schema(rows.schema).parquet(f"{landing.latest().path}/rows").inputFiles())
     reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", max(ceil(files / batches), 1))
-    return reader.parquet(folder)
+    finished = (commit.path.rpartition("/")[2] for commit in landing.history())
+    stream = reader.parquet(f"{landing.path}/*/rows")
+    return stream.where(one_of("element_at(split(_metadata.file_path, '/'), -3)", finished))

@@ -7,9 +7,10 @@ from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from wattloom.settings import DEFAULTS, Settings
 from wattloom.sources.scratch import working_tables
 from wattloom.sources.store import AppendedTable, KeyedTable
 
@@ -25,15 +26,12 @@ def append_once(table: AppendedTable, tag: str, rows: Callable[[], DataFrame]) -
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Settings that a query copies as it starts, where the user has chosen none.
+def _state_settings(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Settings that a query copies as it starts, where the session has none of its own.
 
-    State never expires here, so it goes to disk rather than to the heap, in one store per core.
+    State never expires here, so it goes to disk rather than to the heap.
     """
-    defaults = {
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
-    }
+    defaults = {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB, "spark.sql.shuffle.partitions": partitions}
     with ExitStack() as restore:
         for key, value in defaults.items():
             if spark.conf.get(key, None) is None:
@@ -53,6 +51,7 @@ class Upkeep:
     stream: DataFrame
     table: KeyedTable
     changes: Callable[[DataFrame, str], DataFrame] = _as_they_are
+    settings: Settings = DEFAULTS
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         tag = f"batch-{batch_id}"
@@ -66,7 +65,7 @@ class Upkeep:
         """Start or resume the stream, with the arguments of ``DataStreamWriter.trigger`` if any."""
         writer = self.stream.writeStream.outputMode("update").foreachBatch(self._apply)
         writer = writer.option("checkpointLocation", f"{self.table.path}.progress")
-        with _state_defaults(self.stream.sparkSession):
+        with _state_settings(self.stream.sparkSession, self.settings.state_partitions):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:
