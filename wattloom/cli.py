@@ -12,10 +12,15 @@ from importlib import import_module
 from pyspark.sql import DataFrame
 
 from wattloom import plans, streaming
-from wattloom.plans.stages import STAGES, run_all_stages
+from wattloom.plans.forecasts import train_from_export
+from wattloom.plans.stages import STAGES, feature_table_from_folders, run_all_stages
+from wattloom.plans.supervised import supervised_rows_from_files
 from wattloom.session import application_session
 from wattloom.settings import DEFAULTS, Settings
-from wattloom.sources.store import StoredTable
+from wattloom.sources.store import StoredTable, VersionedFolder
+
+# Commands whose input is not a folder of input tables.
+_FROM_FILES = {"folders": feature_table_from_folders, "csv": supervised_rows_from_files, "train": train_from_export}
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -32,7 +37,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def _parser() -> argparse.ArgumentParser:
     folders = argparse.ArgumentParser(add_help=False)
-    folders.add_argument("--input", required=True, help="folder with the input tables")
+    folders.add_argument("--input", required=True, help="folder with the input tables or files")
     folders.add_argument("--output", required=True, help="folder for stored tables, reports and quarantine")
     folders.add_argument("--settings", type=Settings.from_toml, default=DEFAULTS, metavar="TOML", help="study settings")
     folders.add_argument("--strict", action="store_true", help="fail on bad rows instead of quarantining them")
@@ -45,6 +50,10 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[folders], help="run one job and store its result")
     run.add_argument("job", choices=jobs(), metavar="JOB")
     run.add_argument("--features", nargs="+", metavar="FEATURE", help="use these features instead of the job's own")
+    for command, job in _FROM_FILES.items():
+        commands.add_parser(command, parents=[folders], help=inspect.getdoc(job).splitlines()[0])
+    obsolete = commands.add_parser("obsolete", help="list the folders of stored tables that no reader needs any more")
+    obsolete.add_argument("tables", nargs="+", metavar="TABLE", help="a stored table's folder")
     return parser
 
 
@@ -57,8 +66,12 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, job in jobs().items():
             print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
         return
+    if args.command == "obsolete":
+        for table in args.tables:
+            print(*VersionedFolder(application_session(), table).obsolete(), sep="\n")
+        return
 
-    job = run_all_stages if args.command == "stages" else jobs()[args.job]
+    job = jobs()[args.job] if args.command == "run" else _FROM_FILES.get(args.command, run_all_stages)
     accepted = inspect.signature(job).parameters
     options = {"out_dir": args.output, **vars(args)}
     for option in ("strict", "features"):

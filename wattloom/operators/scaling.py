@@ -79,6 +79,15 @@ class Scalers:
             sql = f"(({sql} - {literal(stage.shift)}) / {literal(stage.scale)})"
         return sql
 
+    def scaled_mean(self, scaling: str, feature: str) -> float:
+        """A feature's fitted mean in scaled units, or 0 without fitted values."""
+        if not self.count(feature):
+            return 0.0
+        mean = self.stages["standard", feature].shift
+        for stage in self._chain(scaling, feature):
+            mean = (mean - stage.shift) / stage.scale
+        return mean
+
     def unscaled(self, scaling: str, feature: str, value: str) -> str:
         """SQL that takes a value in the feature's scaled units back to its own, last stage first."""
         if not self.count(feature):

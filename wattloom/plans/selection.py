@@ -10,7 +10,7 @@ from operator import add
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from wattloom.feeds import MARKET, MARKET_TIME
+from wattloom.feeds import ALL_FEEDS, MARKET, MARKET_TIME, all_features
 from wattloom.functions.sql import literal, quoted
 from wattloom.models.linear import (
     LassoChoice,
@@ -30,6 +30,7 @@ from wattloom.session import concurrently, small_table
 from wattloom.settings import DEFAULTS, Settings
 from wattloom.sources.scratch import output_folder, working_tables
 from wattloom.sources.store import StoredTable
+from wattloom.sources.tables import digest, table_state
 
 
 def ranks(scores: Mapping[str, float]) -> dict[str, int]:
@@ -113,6 +114,19 @@ def selected_features(data: TrainingSet, settings: Settings) -> list[str]:
     return [record["feature"] for record in _select(data, settings)[1] if record["selected"]]
 
 
+def _selection_tag(spark: SparkSession, data_dir: str, settings: Settings) -> str:
+    return digest([table_state(spark, data_dir, feed.table) for feed in ALL_FEEDS], settings)
+
+
+def stored_selection(spark: SparkSession, data_dir: str, out_dir: str, settings: Settings) -> list[str] | None:
+    """The features that :func:`feature_selection` chose in this folder for the same inputs and settings, if it did."""
+    table = StoredTable(spark, f"{out_dir}/feature_selection")
+    if not table.exists() or not table.is_at(_selection_tag(spark, data_dir, settings)):
+        return None
+    chosen = {row.feature for row in table.read().where("selected").collect()}
+    return [feature for feature in all_features(settings) if feature in chosen]
+
+
 @working_tables()
 def lasso_path(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Trace the Lasso coefficients over falling penalties, to see the order in which features enter."""
@@ -191,7 +205,7 @@ def feature_selection(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Choose the forecasting features by Lasso and random forest, and export them in every scaling."""
-    out_dir = output_folder(spark, out_dir)
+    out_dir, tag = output_folder(spark, out_dir), _selection_tag(spark, data_dir, settings)
     data = TrainingSet.build(spark, data_dir, settings, save_to=scaler_table(spark, out_dir, EXPORT))
     linear, records = _select(data, settings)
     selection = small_table(
@@ -213,4 +227,5 @@ def feature_selection(
         lambda: StoredTable(spark, f"{out_dir}/reports/top_features").replace(side_by_side),
         lambda: chosen.export(out_dir),
     ]
-    return StoredTable(spark, f"{out_dir}/feature_selection").replace(selection.coalesce(1), along_with=outputs)
+    table = StoredTable(spark, f"{out_dir}/feature_selection")
+    return table.replace(selection.coalesce(1), tag=tag, along_with=outputs)

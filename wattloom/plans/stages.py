@@ -6,28 +6,40 @@ tag is skipped, so a stopped run resumes where it was, and changed inputs redo o
 
 from __future__ import annotations
 
-import hashlib
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattloom.feeds import ALL_FEEDS, MARKET, WEATHER, Feed, all_features
+from wattloom.errors import refuse_any
+from wattloom.feeds import ALL_FEEDS, MARKET, SOURCE_ORDER, WEATHER, Feed, all_features
 from wattloom.functions.sql import aggregate, assign, literal
 from wattloom.operators.reshape import union_by_name
-from wattloom.plans.archives import UNPACK_STAGE, ZONAL, of_feeds, store_unpacked, typed_lines, unpacked_files
+from wattloom.plans.archives import (
+    ARCHIVE_FEEDS,
+    UNPACK_STAGE,
+    ZONAL,
+    expected_archives,
+    of_feeds,
+    store_unpacked,
+    typed_lines,
+    unpacked_files,
+)
 from wattloom.plans.consolidation import store_consolidated
 from wattloom.plans.features import FEATURE_STAGE, read_feeds, store_feature_table
-from wattloom.plans.supervised import supervised_from_table
+from wattloom.plans.supervised import supervised_from_table, unfilled_in_table, unfilled_report
 from wattloom.plans.training import TRAINING_STAGE, TrainingSet, scaler_table, store_training_table
 from wattloom.plans.weather import station_file, store_clean_weather
 from wattloom.session import concurrently
 from wattloom.settings import DEFAULTS, Settings
+from wattloom.sources.feed_files import layout_of, parse_files
+from wattloom.sources.landing import FeedFolders
 from wattloom.sources.scratch import materialize, output_folder, working_tables
 from wattloom.sources.store import StoredTable
-from wattloom.sources.tables import read_table, table_state
+from wattloom.sources.tables import digest, read_table, table_state
 
 log = logging.getLogger(__name__)
 
@@ -52,7 +64,7 @@ class Workspace:
 
     def ensure(self, stage: str, inputs: object, store: Callable[[str], object]) -> None:
         """Call ``store`` with the tag for these inputs, unless the stage's table already has that tag."""
-        tag = hashlib.sha256(repr((inputs, self.settings)).encode()).hexdigest()[:16]
+        tag = digest(inputs, self.settings)
         if self.table(stage).is_at(tag):
             log.info("stage %s is up to date", stage)
             return
@@ -77,7 +89,9 @@ class Workspace:
 
     def prepare_training(self) -> None:
         def store(tag: str) -> DataFrame:
-            rows = supervised_from_table(self.table(FEATURE_STAGE).read(), self.settings)
+            features = self.table(FEATURE_STAGE).read()
+            unfilled_report(self.spark, self.out_dir, TRAINING_STAGE).replace(unfilled_in_table(features))
+            rows = supervised_from_table(features, self.settings)
             scalers = scaler_table(self.spark, self.out_dir, TRAINING_STAGE)
             data = TrainingSet.from_rows(materialize(rows, "supervised"), all_features(self.settings), scalers)
             return store_training_table(data, self.out_dir, tag)
@@ -142,3 +156,38 @@ def archives_to_feature_table(
     concurrently(spark, *(partial(read_and_consolidate, feed) for feed in ALL_FEEDS))
     work.align()
     return work.table(FEATURE_STAGE).read()
+
+
+def _missing_month_folders(folders: FeedFolders, settings: Settings) -> DataFrame:
+    """The study's months for which a market with any file has none of a feed."""
+    files = union_by_name(assign(folders.files(feed), feed=literal(feed.archive)) for feed in ALL_FEEDS)
+    found = materialize(files.selectExpr("market_id", "feed", "left(file_path, 8) AS month_key").distinct(), "months")
+    return expected_archives(found, ARCHIVE_FEEDS, settings.years, range(1, 13)).drop("archive_path").subtract(found)
+
+
+@working_tables()
+def feature_table_from_folders(
+    spark: SparkSession, root: str, out_dir: str | None = None, *, strict: bool = False, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Build the stored feature table from plain folders of daily CSV files, as :class:`FeedFolders` describes them.
+
+    Every run lists the folders afresh and redoes every table, so files that were copied in by hand count. Bad lines
+    are quarantined with their file and line number. Month folders without a file are reported; in strict mode they
+    fail the job.
+    """
+    folders = FeedFolders(spark, root, settings.years)
+    missing = _missing_month_folders(folders, settings)
+    if strict:
+        refuse_any(missing, "month folders are missing")
+    work = Workspace(spark, output_folder(spark, out_dir), settings)
+
+    def read_and_consolidate(feed: Feed) -> None:
+        lines = materialize(parse_files(folders.files(feed), layout_of(feed, settings)), "lines")
+        bad = lines.where("reason IS NOT NULL").select(*MARKET, *SOURCE_ORDER, "reason", "line")
+        work.table(f"quarantine/{feed.archive}_files").replace(bad)
+        work.consolidate(feed, lines.where("reason IS NULL").drop("reason", "line"), inputs=uuid4())
+
+    report = partial(work.table("reports/missing_month_folders").replace, missing)
+    concurrently(spark, report, *(partial(read_and_consolidate, feed) for feed in ALL_FEEDS))
+    work.align()
+    return work.table(FEATURE_STAGE).read()

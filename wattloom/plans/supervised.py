@@ -11,6 +11,7 @@ first. :func:`supervised_from_table` gives the same rows from a stored feature t
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,16 +31,20 @@ from wattloom.feeds import (
     price_features,
     target_feature,
 )
-from wattloom.functions.sql import aggregate, assign, literal, pick, quoted
+from wattloom.functions.sql import aggregate, assign, listed, literal, pick, quoted
 from wattloom.functions.times import in_years, new_year, step_number
 from wattloom.operators.fill import fill, linear_to_edges
 from wattloom.operators.grid import Track, sample_on_grid
+from wattloom.operators.quality import count_nulls
+from wattloom.operators.reshape import union_by_name
 from wattloom.operators.series import lag_rows, time_axis
 from wattloom.operators.windows import validation_tail
-from wattloom.plans.features import Anchors, ByFeed, consolidated, for_each_feed, value_columns
+from wattloom.plans.features import Anchors, consolidated, read_feeds, value_columns
 from wattloom.plans.lines import market_clock, read_feed
 from wattloom.settings import DAY, DEFAULTS, WEEK, Settings
-from wattloom.sources.scratch import materialize
+from wattloom.sources.csv_export import read_flat_csv
+from wattloom.sources.scratch import materialize, output_folder
+from wattloom.sources.store import StoredTable
 
 SPLIT = ("market_id", "split")
 ROW = (*MARKET_TIME, "split", "label")
@@ -65,38 +70,100 @@ def anchors_for(spark: SparkSession, data_dir: str, features: Sequence[str], set
     return Anchors.build(spark, [feed for feed in ALL_FEEDS if columns[feed]], table_of, settings)
 
 
-def _completed(anchors: Anchors) -> ByFeed:
-    """The anchors that reach the feature table, with their remaining nulls, all leading, set to the first value."""
-
-    def complete(feed: Feed) -> DataFrame:
-        rows, reaches = anchors.rows[feed], _REACHES_TABLE[feed]
-        columns = value_columns(rows)
-        firsts = {
-            f"_first_{c}": f"min_by({quoted(c)}, ts) FILTER (WHERE {quoted(c)} IS NOT NULL AND {reaches})"
-            for c in columns
-        }
-        starts = aggregate(
-            rows.join(anchors.spans, list(MARKET)),
-            anchors.spans.columns,
-            _overlaps="min(ts) <= span_end AND max(ts) >= span_start",
-            **firsts,
+def _gap_free(rows: DataFrame, feed: Feed) -> Track:
+    return Track(rows, "forward" if feed in HOURLY_FEEDS else "linear", leading=True, trailing=True)
+
+
+def _span_steps(settings: Settings) -> str:
+    return f"(span_end - span_start) div {literal(settings.step)} + 1"
+
+
+@dataclass(frozen=True)
+class GapFree:
+    """Anchors, and a row per market with its span and the first value of each feature that the table shows.
+
+    That value closes the feature's leading gap. Where there is none, the feature stays null throughout the market.
+    """
+
+    anchors: Anchors
+    firsts: DataFrame
+
+    @classmethod
+    def of(cls, anchors: Anchors) -> GapFree:
+        """One aggregate over all feeds finds the first values."""
+        rows = union_by_name(assign(rows, _feed=literal(feed.table)) for feed, rows in anchors.rows.items())
+        firsts = {}
+        for feed, table in anchors.rows.items():
+            own_time = f"if(_feed = {literal(feed.table)}, ts, NULL)"
+            overlaps = f"min({own_time}) <= span_end AND max({own_time}) >= span_start"
+            for column in value_columns(table):
+                valid_time = f"if({quoted(column)} IS NOT NULL AND {_REACHES_TABLE[feed]}, ts, NULL)"
+                firsts[column] = f"if({overlaps}, min_by({quoted(column)}, {valid_time}), NULL)"
+        found = aggregate(rows.join(anchors.spans, list(MARKET)), anchors.spans.columns, **firsts)
+        return cls(anchors, materialize(found, "first-values"))
+
+    @property
+    def features(self) -> list[str]:
+        return [column for rows in self.anchors.rows.values() for column in value_columns(rows)]
+
+    def _completed(self, feed: Feed) -> DataFrame:
+        """The feed's anchors that reach the feature table, without nulls in any feature that has a first value."""
+        rows = self.anchors.rows[feed]
+        firsts = {column: f"_firsts[{self.features.index(column)}]" for column in value_columns(rows)}
+        # Every feed joins the same columns, so that Spark sends them once.
+        packed = self.firsts.selectExpr(*self.anchors.spans.columns, f"array({listed(self.features)}) AS _firsts")
+        filled = {c: f"if({first} IS NULL, NULL, coalesce({quoted(c)}, {first}))" for c, first in firsts.items()}
+        return pick(assign(rows.join(packed, list(MARKET)).where(_REACHES_TABLE[feed]), **filled), *rows.columns)
+
+    def table(self) -> DataFrame:
+        """The feature table with every gap closed: a line between values, level at the ends."""
+        tracks = [_gap_free(self._completed(feed), feed) for feed in self.anchors.rows]
+        grid = sample_on_grid(self.anchors.spans, tracks, MARKET, self.anchors.settings.step)
+        return grid.drop("span_start", "span_end")
+
+    def supervised_rows(self, features: Sequence[str], lag: timedelta = DAY) -> DataFrame:
+        """Unscaled rows with ``split``, ``label``, their ``position`` among the split's ``row_count``, and features."""
+        settings = self.anchors.settings
+        completed = {feed: self._completed(feed) for feed in self.anchors.rows}
+        labels = completed[REALTIME_PRICES].selectExpr(*MARKET_TIME, f"{quoted(target_feature(settings))} AS label")
+        tracks = [_gap_free(labels, REALTIME_PRICES)]
+        for feed, rows in completed.items():
+            if columns := [column for column in value_columns(rows) if column in features]:
+                shifted = assign(rows, ts=f"ts + {literal(lag)}") if feed in REALTIME_FEEDS else rows
+                tracks.append(_gap_free(pick(shifted, *MARKET_TIME, *columns), feed))
+        grid = sample_on_grid(_split_spans(self.anchors, lag), tracks, MARKET, settings.step).where("label IS NOT NULL")
+        return pick(assign(grid, position=f"(ts - span_start) div {literal(settings.step)}"), *ROW, *PLACE, *features)
+
+    def markets(self) -> DataFrame:
+        """Per market with a grid: its ``grid_rows``, and the sorted ``null_features`` that no fill can repair."""
+        names = ", ".join(f"if({quoted(name)} IS NULL, {literal(name)}, NULL)" for name in sorted(self.features))
+        grid_rows = f"{_span_steps(self.anchors.settings)} AS grid_rows"
+        return self.firsts.selectExpr(*MARKET, grid_rows, f"array_compact(array({names})) AS null_features")
+
+    def unfilled(self) -> DataFrame:
+        """The same report as :func:`unfilled_in_table` gives, without building the table."""
+        return self.markets().selectExpr(
+            *MARKET, "grid_rows AS row_count", "explode(null_features) AS feature", "grid_rows AS nulls"
         )
-        reaching = rows.join(materialize(starts.where("_overlaps"), "first-values"), list(MARKET)).where(reaches)
-        filled = {column: f"coalesce({quoted(column)}, {quoted(first)})" for column, first in zip(columns, firsts)}
-        return pick(assign(reaching, **filled), *rows.columns)
 
-    return for_each_feed(anchors.spans.sparkSession, anchors.rows, complete)
 
+def unfilled_in_table(table: DataFrame) -> DataFrame:
+    """The features that are null throughout a market of a feature table, as filling has no value to start from."""
+    return count_nulls(table, MARKET, value_columns(table)).where("nulls = row_count")
 
-def _gap_free(rows: DataFrame, feed: Feed) -> Track:
-    return Track(rows, "forward" if feed in HOURLY_FEEDS else "linear", leading=True, trailing=True)
+
+def unfilled_report(spark: SparkSession, out_dir: str, owner: str) -> StoredTable:
+    """Where a job reports the features that stay null, counted before any row is dropped."""
+    return StoredTable(spark, f"{out_dir}/reports/unfilled_features/{owner}")
+
+
+def gap_free(spark: SparkSession, data_dir: str, features: Sequence[str], settings: Settings) -> GapFree:
+    return GapFree.of(anchors_for(spark, data_dir, features, settings))
 
 
 def filled_rows(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    """The feature table with every gap closed: a line between values, level at the ends. Empty columns stay null."""
-    anchors = anchors_for(spark, data_dir, all_features(settings), settings)
-    tracks = [_gap_free(rows, feed) for feed, rows in _completed(anchors).items()]
-    return sample_on_grid(anchors.spans, tracks, MARKET, settings.step).drop("span_start", "span_end")
+    """The gap-free feature table of the raw feeds. Empty columns stay null."""
+    return gap_free(spark, data_dir, all_features(settings), settings).table()
 
 
 def _split_spans(anchors: Anchors, lag: timedelta) -> DataFrame:
@@ -109,8 +176,7 @@ def _split_spans(anchors: Anchors, lag: timedelta) -> DataFrame:
         for split, start, end in zip(("train", "test"), starts, starts[1:])
     )
     spans = anchors.spans.selectExpr(*MARKET, f"stack(2, {bounds}) AS (split, span_start, span_end)")
-    row_count = f"(span_end - span_start) div {literal(settings.step)} + 1"
-    return assign(spans.where("span_start <= span_end"), row_count=row_count)
+    return assign(spans.where("span_start <= span_end"), row_count=_span_steps(settings))
 
 
 def split_sizes(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
@@ -122,20 +188,9 @@ def split_sizes(spark: SparkSession, data_dir: str, settings: Settings) -> DataF
     return sizes.withColumnsRenamed({"span_start": "first_ts", "span_end": "last_ts"})
 
 
-def supervised_rows(
-    spark: SparkSession, data_dir: str, features: Sequence[str], settings: Settings, lag: timedelta = DAY
-) -> DataFrame:
-    """Unscaled rows with ``split``, ``label``, their ``position`` among the split's ``row_count``, and the features."""
-    anchors = anchors_for(spark, data_dir, features, settings)
-    completed = _completed(anchors)
-    labels = completed[REALTIME_PRICES].selectExpr(*MARKET_TIME, f"{quoted(target_feature(settings))} AS label")
-    tracks = [_gap_free(labels, REALTIME_PRICES)]
-    for feed, rows in completed.items():
-        if columns := [column for column in value_columns(rows) if column in features]:
-            shifted = assign(rows, ts=f"ts + {literal(lag)}") if feed in REALTIME_FEEDS else rows
-            tracks.append(_gap_free(pick(shifted, *MARKET_TIME, *columns), feed))
-    grid = sample_on_grid(_split_spans(anchors, lag), tracks, MARKET, settings.step).where("label IS NOT NULL")
-    return pick(assign(grid, position=f"(ts - span_start) div {literal(settings.step)}"), *ROW, *PLACE, *features)
+def supervised_rows(spark: SparkSession, data_dir: str, features: Sequence[str], settings: Settings) -> DataFrame:
+    """:meth:`GapFree.supervised_rows` of the raw feeds."""
+    return gap_free(spark, data_dir, features, settings).supervised_rows(features)
 
 
 def with_split(rows: DataFrame, settings: Settings) -> DataFrame:
@@ -155,6 +210,19 @@ def supervised_from_table(table: DataFrame, settings: Settings) -> DataFrame:
     return pick(with_split(lagged, settings), *ROW, *features)
 
 
+def supervised_rows_from_files(
+    spark: SparkSession, folder: str, out_dir: str | None = None, *, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Fill, label, lag and split flat feature files ``<folder>/<market_id>.csv`` that were made elsewhere.
+
+    Each file is read by its own header, and the features that it lacks are reported as unfilled.
+    """
+    table = materialize(read_flat_csv(spark, folder, {name: name for name in all_features(settings)}), "features")
+    report = unfilled_report(spark, output_folder(spark, out_dir), "supervised_rows_from_files")
+    report.replace(unfilled_in_table(table))
+    return supervised_from_table(table, settings)
+
+
 def filled_features(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Close the gaps that alignment leaves in the feature table, and add local wall time."""
     local = assign(filled_rows(spark, data_dir, settings), local_ts=market_clock(settings).to_local("ts"))
@@ -166,9 +234,45 @@ def lagged_features(spark: SparkSession, data_dir: str, *, settings: Settings =
     return supervised_rows(spark, data_dir, all_features(settings), settings).drop(*PLACE)
 
 
-def complete_supervised_rows(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """Keep only the supervised rows that have every feature, for learners that take neither nulls nor stand-ins."""
-    return lagged_features(spark, data_dir, settings=settings).dropna()
+def complete_supervised_rows(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Keep only the supervised rows that have every feature, for learners that take neither nulls nor stand-ins.
+
+    A feature without any value costs its market all rows, so such markets are reported with the features they lack.
+    """
+    filled = gap_free(spark, data_dir, all_features(settings), settings)
+    unfilled_report(spark, output_folder(spark, out_dir), "complete_supervised_rows").replace(filled.unfilled())
+    return filled.supervised_rows(filled.features).drop(*PLACE).dropna()
+
+
+def training_row_audit(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """Account for every market and feature row on the way to training, showing which markets drop out and why.
+
+    The counts follow from each market's span and first values, so no grid is built.
+    """
+    filled = gap_free(spark, data_dir, all_features(settings), settings)
+    sizes = {f"{split}_rows": f"sum(if(split = '{split}', row_count, 0))" for split in ("train", "test")}
+    gridded = filled.markets().join(aggregate(_split_spans(filled.anchors, DAY), MARKET, **sizes), list(MARKET), "left")
+    seen = union_by_name(lines.select(*MARKET) for lines in read_feeds(spark, data_dir, settings).values()).distinct()
+    markets = assign(
+        seen.join(gridded, list(MARKET), "left").fillna(0),
+        warmup_rows=f"least(grid_rows, {settings.day_steps})",
+        null_features=f"coalesce(null_features, array({', '.join(map(literal, sorted(filled.features)))}))",
+    )
+    unlabelled = f"array_contains(null_features, {literal(target_feature(settings))})"
+    return markets.selectExpr(
+        *MARKET,
+        "grid_rows",
+        "warmup_rows",
+        f"if({unlabelled}, grid_rows - warmup_rows, 0) AS unlabelled_rows",
+        *(f"if({unlabelled}, 0, {size}) AS {size}" for size in sizes),
+        "if(size(null_features) = 0, grid_rows - warmup_rows, 0) AS complete_rows",
+        "null_features",
+        f"""CASE WHEN grid_rows = 0 THEN 'no_grid' WHEN grid_rows = warmup_rows THEN 'too_short'
+            WHEN {unlabelled} THEN 'no_label' WHEN size(null_features) > 0 THEN 'incomplete'
+            ELSE 'complete' END AS status""",
+    )
 
 
 def lag_preview(spark: SparkSession, data_dir: str, *, rows: int = 5, settings: Settings = DEFAULTS) -> DataFrame:

@@ -8,15 +8,13 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattloom.feeds import MARKET, all_features, core_features
-from wattloom.functions.sql import literal, pick
-from wattloom.operators.quality import count_nulls
-from wattloom.operators.reshape import union_by_name
+from wattloom.feeds import all_features, core_features
+from wattloom.functions.sql import assign, literal, pick
 from wattloom.operators.scaling import SCALINGS, Scalers, fit_stages
-from wattloom.plans.supervised import ROW, supervised_rows
+from wattloom.plans.supervised import ROW, gap_free, supervised_rows, unfilled_report
 from wattloom.settings import DAY, DEFAULTS, Settings
 from wattloom.sources.scratch import output_folder, working_tables
-from wattloom.sources.store import StoredTable
+from wattloom.sources.store import PublishedTable, StoredTable
 
 TRAINING_STAGE, EXPORT = "training_table", "training_sets"
 IS_TRAIN, IS_TEST = "split = 'train'", "split = 'test'"
@@ -54,11 +52,18 @@ class TrainingSet:
         features: Sequence[str] | None = None,
         save_to: StoredTable | None = None,
         lag: timedelta = DAY,
+        report_to: StoredTable | None = None,
     ) -> TrainingSet:
-        """The supervised rows of the raw feeds, with all features or the given ones."""
+        """The supervised rows of the raw feeds, with all features or the given ones.
+
+        ``report_to`` gets the features that stay null, also of the markets that have no supervised rows.
+        """
         features = all_features(settings) if features is None else list(dict.fromkeys(features))
         with working_tables() as materialize_beyond:
-            rows = materialize_beyond(supervised_rows(spark, data_dir, features, settings, lag), "supervised")
+            filled = gap_free(spark, data_dir, features, settings)
+            if report_to:
+                report_to.replace(filled.unfilled())
+            rows = materialize_beyond(filled.supervised_rows(features, lag), "supervised")
         return cls.from_rows(rows, features, save_to)
 
     @property
@@ -79,19 +84,19 @@ class TrainingSet:
         return self.scalers.apply(rows, scaling, [*self.features, "label"], fill_with_mean=True)
 
     def in_all_scalings(self) -> DataFrame:
-        return union_by_name(
-            pick(self.scaled(scaling), *ROW, *self.features).selectExpr(f"{literal(scaling)} AS scaling", "*")
-            for scaling in SCALINGS
-        )
+        """Each row once per ``scaling``, from one scan."""
+        columns = ["label", *self.features]
+        rows = assign(self.rows, scaling=f"explode(array({', '.join(map(literal, SCALINGS))}))")
+
+        def by_scaling(column: str) -> str:
+            cases = (f"WHEN {literal(scaling)} THEN {self.scalers.scaled(scaling, column)}" for scaling in SCALINGS)
+            return f"CASE scaling {' '.join(cases)} END"
 
-    def report_unfilled(self, out_dir: str) -> None:
-        """Store the features that are null throughout a market, as filling had no value to start from."""
-        unfilled = count_nulls(self.rows, MARKET, self.features).where("nulls > 0")
-        StoredTable(self.rows.sparkSession, f"{out_dir}/reports/unfilled_features").replace(unfilled)
+        return pick(assign(rows, **{column: by_scaling(column) for column in columns}), "scaling", *ROW, *self.features)
 
     def export(self, out_dir: str) -> None:
-        """Store the rows for model training elsewhere, a folder per scaling and split."""
-        table = StoredTable(self.rows.sparkSession, f"{out_dir}/{EXPORT}")
+        """Publish the rows for model training elsewhere, as plain Parquet with a folder per scaling and split."""
+        table = PublishedTable(self.rows.sparkSession, f"{out_dir}/{EXPORT}")
         table.replace(self.in_all_scalings(), ["scaling", "split"])
 
 
@@ -99,14 +104,13 @@ def load_training_set(spark: SparkSession, out_dir: str, scaling: str) -> DataFr
     """One scaling of an export. The other scalings' folders are not read."""
     if scaling not in SCALINGS:
         raise ValueError(f"unknown scaling {scaling!r}; choose from {list(SCALINGS)}")
-    return StoredTable(spark, f"{out_dir}/{EXPORT}").read().where(f"scaling = {literal(scaling)}").drop("scaling")
+    return PublishedTable(spark, f"{out_dir}/{EXPORT}").read().where(f"scaling = {literal(scaling)}").drop("scaling")
 
 
 def store_training_table(data: TrainingSet, out_dir: str, tag: str = "") -> DataFrame:
-    """Store the rows by scaling and split, with the report on unfilled features, and return them."""
-    return StoredTable(data.rows.sparkSession, f"{out_dir}/{TRAINING_STAGE}").replace(
-        data.in_all_scalings(), ["scaling", "split"], tag, along_with=[lambda: data.report_unfilled(out_dir)]
-    )
+    """Store the rows by scaling and split, and return them."""
+    table = StoredTable(data.rows.sparkSession, f"{out_dir}/{TRAINING_STAGE}")
+    return table.replace(data.in_all_scalings(), ["scaling", "split"], tag)
 
 
 @working_tables()
@@ -115,7 +119,8 @@ def training_table(
 ) -> DataFrame:
     """Fill, lag, split and scale the features into stored training and test rows, in three scalings."""
     out_dir = output_folder(spark, out_dir)
-    data = TrainingSet.build(spark, data_dir, settings, save_to=scaler_table(spark, out_dir, TRAINING_STAGE))
+    scalers, report = scaler_table(spark, out_dir, TRAINING_STAGE), unfilled_report(spark, out_dir, TRAINING_STAGE)
+    data = TrainingSet.build(spark, data_dir, settings, save_to=scalers, report_to=report)
     return store_training_table(data, out_dir)
 
 

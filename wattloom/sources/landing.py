@@ -2,23 +2,20 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattloom.feeds import WEATHER, Feed
 from wattloom.functions.times import from_micros
 from wattloom.sources.folders import Folder
 
 
-def _files(spark: SparkSession, paths: list[str], pattern: str) -> DataFrame:
-    """Whole files, each with the parts of its path, last part first."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(paths)
-    return files.selectExpr("reverse(split(path, '/')) AS parts", "modificationTime", "content")
-
-
 def landed_downloads(spark: SparkSession, root: str) -> DataFrame:
     """The files ``<root>/<market_id>/<feed>/*.zip`` as rows of the ``feed_archives`` table."""
-    return _files(spark, [f"{root}/*/*"], "*.zip").selectExpr(
+    files = spark.read.format("binaryFile").load(f"{root}/*/*", pathGlobFilter="*.zip")
+    return files.selectExpr("*", "reverse(split(path, '/')) AS parts").selectExpr(
         "shiftrightunsigned(xxhash64(slice(parts, 1, 3), modificationTime), 1) AS archive_id",
         "bigint(parts[2]) AS market_id",
         "concat(parts[1], '/', parts[0]) AS archive_path",
@@ -27,23 +24,24 @@ def landed_downloads(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def month_folder_files(
-    spark: SparkSession, root: str, market_id: int, years: Iterable[int], months: Iterable[int] = range(1, 13)
-) -> DataFrame:
-    """The CSV files of one market's feed in ``<root>/<YYYYMM01>/``, for the given months of each year.
+class FeedFolders:
+    """Plain CSV files: ``<root>/<market_id>/<feed>/<YYYYMM01>/*.csv`` and ``<root>/<market_id>/weather/Zone?.csv``.
 
-    Other folders are not listed, and a missing one is an error. Pass the result to ``parse_files``.
+    The root is listed once, in parallel, when this object is made. Files anywhere else under it are never opened.
     """
-    months = list(months)
-    wanted = [f"{year:04d}{month:02d}01" for year in years for month in months]
-    missing = sorted(set(wanted) - set(Folder(spark, root).names()))
-    if missing:
-        raise FileNotFoundError(f"{root} lacks the month folders {missing}")
-    files = _files(spark, [f"{root}/{month}" for month in wanted], "*.csv")
-    return files.selectExpr(f"{market_id}L AS market_id", "concat(parts[1], '/', parts[0]) AS file_path", "content")
-
-
-def station_files(spark: SparkSession, root: str, market_id: int) -> DataFrame:
-    """One market's weather files ``<root>/Zone<station>.csv``. Pass the result to ``parse_files``."""
-    files = _files(spark, [root], "Zone?.csv")
-    return files.selectExpr(f"{market_id}L AS market_id", "parts[0] AS file_path", "content")
+
+    def __init__(self, spark: SparkSession, root: str, years: Iterable[int]):
+        self._files = spark.read.format("binaryFile").load(root, recursiveFileLookup=True, pathGlobFilter="*.csv")
+        depth = len(re.split("/+", Folder(spark, root).uri.rstrip("/")))
+        self._place = f"regexp_replace(_metadata.file_path, '^([^/]+/+){{{depth}}}', '')"
+        self._months = f"({'|'.join(map(str, years))})(0[1-9]|1[0-2])01"
+
+    def files(self, feed: Feed) -> DataFrame:
+        """A feed's files as ``market_id``, ``file_path`` within the feed's folder, and ``content``."""
+        names = "Zone[A-Z]" if feed == WEATHER else f"{self._months}/[^/]*"
+        own = self._files.where(f"{self._place} RLIKE '^-?[0-9]+/{feed.archive}/{names}[.]csv$'")
+        return own.selectExpr(
+            f"bigint(substring_index({self._place}, '/', 1)) AS market_id",
+            f"substring_index(path, '/', {-1 if feed == WEATHER else -2}) AS file_path",
+            "content",
+        )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.errors import SchemaError
@@ -65,6 +67,11 @@ def table_state(spark: SparkSession, data_dir: str, table: str) -> tuple:
     return folder.uri, *folder.state()
 
 
+def digest(*inputs: object) -> str:
+    """A short tag that changes with the inputs, such as table states and settings."""
+    return hashlib.sha256(repr(inputs).encode()).hexdigest()[:16]
+
+
 def require_columns(df: DataFrame, expected: dict[str, str], table: str) -> None:
     """Raise :class:`SchemaError`, naming every expected column that is absent or of another type."""
     found = dict(df.dtypes)
