@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import cache, partial
 from inspect import signature
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from wattloom.definitions import definition
@@ -52,6 +54,25 @@ def stored(spark: SparkSession, path: Path) -> DataFrame:
     return StoredTable(spark, str(path)).read()
 
 
+def unfilled_features(data_dir: str) -> pa.Table:
+    """What a report on features that stay null must hold."""
+    counts = defined("null_counts", data_dir)
+    return counts.filter(pc.field("nulls_after_fill") > 0).select(["market_id", "row_count", "feature", "nulls"])
+
+
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """The physical plans of all tables that are written meanwhile, in any thread."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, *arguments) -> None:
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments)
+
+    with patch.object(DataFrameWriter, "parquet", recording):
+        yield plans
+
+
 def like(df: DataFrame, rows: Iterable[dict]) -> pa.Table:
     """The rows as a table with the DataFrame's columns and types."""
     return pa.Table.from_pylist(list(rows), to_arrow_schema(df.schema))

@@ -6,16 +6,18 @@ from pathlib import Path
 import pytest
 
 from tests.archive_data import write_downloads
-from tests.sample_data import write_awkward_tables, write_empty_tables
+from tests.sample_data import write_awkward_tables, write_lines
 from wattloom.session import local_session
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     config = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # A zone with its own clock changes, so that any reliance on the session's zone shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.shuffle.partitions": "3",
+        "spark.sql.maxMetadataStringLength": "1000",
         # On tiny inputs the optimizing compiler costs more time than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Xmn512m",
     }
@@ -27,6 +29,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -54,7 +58,7 @@ def built_dir(tiny_dir, tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session")
 def empty_dir(tiny_dir, tmp_path_factory) -> str:
-    return write_empty_tables(tmp_path_factory.mktemp("empty"), tiny_dir)
+    return write_lines(tmp_path_factory.mktemp("empty"), tiny_dir, {})
 
 
 @pytest.fixture(scope="session")

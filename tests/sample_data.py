@@ -161,7 +161,12 @@ def write_awkward_tables(folder: Path, given_dir: str, keep_given: bool) -> str:
     return str(folder)
 
 
-def write_empty_tables(folder: Path, given_dir: str) -> str:
+def write_lines(folder: Path, given_dir: str, tables: dict[str, list[dict]]) -> str:
+    """Write all tables, empty but for the given lines. Those are numbered, and by default of one file and zone."""
     for table in SCHEMAS:
-        pq.write_table(pq.read_schema(f"{given_dir}/{table}.parquet").empty_table(), folder / f"{table}.parquet")
+        usual = {"market_id": 1, "file_path": "f", "name": "CTY"}
+        rows = [usual | {"line_no": number} | line for number, line in enumerate(tables.get(table, []))]
+        pq.write_table(
+            pa.Table.from_pylist(rows, pq.read_schema(f"{given_dir}/{table}.parquet")), folder / f"{table}.parquet"
+        )
     return str(folder)

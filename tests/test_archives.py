@@ -11,14 +11,13 @@ import pytest
 
 from tests.archive_data import LOADS, all_downloads, chosen_files, csv_rows, good_lines, members_of, zipped
 from tests.compare import assert_same_rows, column, like, run_sql, stored
+from wattloom.cli import main
 from wattloom.definitions import definition
-from wattloom.feeds import REALTIME_LOADS
+from wattloom.errors import DataQualityError
 from wattloom.plans import archives
 from wattloom.plans.consolidation import consolidate_plant_prices
-from wattloom.plans.stages import archives_to_feature_table
-from wattloom.settings import DEFAULTS
-from wattloom.sources.feed_files import layout_of, parse_files
-from wattloom.sources.landing import landed_downloads, month_folder_files, station_files
+from wattloom.plans.stages import archives_to_feature_table, feature_table_from_folders
+from wattloom.sources.landing import landed_downloads
 from wattloom.sources.tables import SCHEMAS, require_columns
 
 
@@ -148,13 +147,13 @@ def test_plants_get_their_own_columns(spark, downloads_dir, empty_dir, tmp_path)
     assert_same_rows(consolidate_plant_prices(spark, downloads_dir, str(tmp_path)), expected)
 
     exported = {}
-    for file in tmp_path.glob("csv/consolidate_plant_prices/*/market_id=*/part-*"):
+    for file in tmp_path.glob("csv/consolidate_plant_prices/*/*.csv"):
         measures, plants, _, *lines = csv.reader(file.read_text().splitlines())
         for time, *cells in lines:
             ts = datetime.fromisoformat(time).astimezone(UTC).replace(tzinfo=None)
             for measure, plant, cell in zip(measures[1:], plants[1:], cells, strict=True):
                 if cell and "Losses" in measure:
-                    exported[int(file.parent.name.split("=")[1]), plant, ts] = float(cell)
+                    exported[int(file.stem), plant, ts] = float(cell)
     rows = expected.select(["market_id", "plant", "ts", "losses"]).drop_null().to_pylist()
     assert exported == {(row["market_id"], row["plant"], row["ts"]): row["losses"] for row in rows}
 
@@ -171,12 +170,28 @@ def test_zip_files_in_folders_become_downloads(spark, tmp_path):
     assert downloads.select("market_id", "archive_path").collect() == [(7, "pal/20170101pal_csv.zip")]
 
 
-def test_month_folders_are_read_in_range_and_must_exist(spark, tmp_path):
-    for name in ("20170101/d.csv", "20170101/notice.txt", "20170201/d.csv", "ZoneA.csv"):
-        put(tmp_path / name, LOADS)
-    lines = parse_files(month_folder_files(spark, str(tmp_path), 7, [2017], [1]), layout_of(REALTIME_LOADS, DEFAULTS))
-    good = lines.where("reason IS NULL").orderBy("line_no").select("file_path", "name", "load_mw").collect()
-    assert good == [("20170101/d.csv", *values) for values in [('A, "B"', 1.5), (None, None), (" UPLAND ", -100)]]
-    assert station_files(spark, str(tmp_path), 7).first().file_path == "ZoneA.csv"
-    with pytest.raises(FileNotFoundError, match="20170301"):
-        month_folder_files(spark, str(tmp_path), 7, [2017], [1, 3])
+def test_plain_folders_become_the_feature_table_and_added_files_count(spark, tmp_path):
+    def prices(*lines: str) -> bytes:
+        return "\n".join(["Time Stamp,LBMP ($/MWHr),Name", *lines]).encode()
+
+    root, out = tmp_path / "feed files", tmp_path / "out"
+    put(root / "7/damlbmp/20170101/b.csv", prices("01/02/2017 00:00,2,CTY", "short"))
+    put(root / "7/damlbmp/20170101/a.csv", prices("01/02/2017 00:00,1,CTY", "01/02/2017 00:10,3,CTY"))
+    put(root / "7/weather/ZoneA.csv", b"HourlyWindSpeed,DATE\n9,2017-01-02T00:05:00")
+    put(root / "8/pal/20170101/d.csv", LOADS)
+    for ignored in (
+        "damlbmp/20170101/z.txt", "damlbmp/20170101/old/z.csv", "damlbmp/20190101/z.csv", "damlbmp_gen/20170101/z.csv"
+    ):
+        put(root / "7" / ignored, prices("01/02/2017 00:00,99,CTY"))
+
+    main(["folders", "--input", str(root), "--output", str(out)])
+    table = stored(spark, out / "feature_table").orderBy("ts").select("market_id", "forecast_lbmp__cty", "windspeed_a")
+    assert table.collect() == [(7, 2, None), (7, 2, 9), (7, 3, None)]
+    quarantine = stored(spark, out / "quarantine/damlbmp_files")
+    assert quarantine.collect() == [(7, "20170101/b.csv", 3, "field_count", "short")]
+    assert stored(spark, out / "reports/missing_month_folders").count() == 2 * 4 * 36 - 2
+
+    put(root / "7/damlbmp/20170201/a.csv", prices("01/02/2017 00:10,4,CTY"))
+    assert column(feature_table_from_folders(spark, f"{root}/", str(out)), "forecast_lbmp__cty", "ts") == [2, 2, 4]
+    with pytest.raises(DataQualityError, match="month folders are missing"):
+        feature_table_from_folders(spark, str(root), strict=True)

@@ -2,23 +2,26 @@
 
 import csv
 import re
+from datetime import datetime
 from functools import partial
 
 import numpy as np
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
-from tests.compare import assert_same_rows, defined, stored
+from tests.compare import assert_same_rows, defined, run_together, stored, unfilled_features, written_plans
 from wattloom.cli import jobs, main
 from wattloom.errors import DataQualityError, SchemaError
-from wattloom.feeds import REALTIME_PRICES
+from wattloom.feeds import REALTIME_PRICES, core_features
 from wattloom.plans import stages
 from wattloom.plans.audits import price_quantiles_approx
 from wattloom.plans.consolidation import consolidate_day_ahead_prices
 from wattloom.plans.lines import read_feed, wide_table
 from wattloom.plans.profiles import describe_features_approx
-from wattloom.plans.sequences import sample_window_starts
-from wattloom.plans.training import export_training_sets
+from wattloom.plans.sequences import sample_window_starts, sampled_horizon_windows
+from wattloom.plans.supervised import complete_supervised_rows
+from wattloom.plans.training import TrainingSet, export_training_sets, training_table
 from wattloom.plans.weather import clean_weather
 from wattloom.settings import DEFAULTS, Settings
 from wattloom.sources.csv_export import read_flat_csv, read_two_header_csv, write_flat_csv, write_two_header_csv
@@ -27,7 +30,9 @@ from wattloom.sources.store import StoredTable
 
 def test_consolidation_stores_table_quarantine_report_and_csv(spark, built_dir, tmp_path):
     for _ in range(2):
-        consolidate_day_ahead_prices(spark, built_dir, str(tmp_path))
+        with written_plans() as plans:
+            consolidate_day_ahead_prices(spark, built_dir, str(tmp_path))
+    assert "".join(plans).count("/day_ahead_prices.parquet") == 2
     table = defined("consolidate_day_ahead_prices", built_dir)
     assert_same_rows(stored(spark, tmp_path / "consolidate_day_ahead_prices"), table)
     rejected = defined("rejected_feed_lines", built_dir).filter(pc.field("feed") == "day_ahead_prices")
@@ -35,7 +40,7 @@ def test_consolidation_stores_table_quarantine_report_and_csv(spark, built_dir,
     unbalanced = defined("congestion_spelling_check", built_dir).filter(~pc.field("totals_ok"))
     assert_same_rows(stored(spark, tmp_path / "reports/congestion_totals"), unbalanced)
 
-    (file,) = tmp_path.glob("csv/consolidate_day_ahead_prices/*2-whole-*/market_id=-3/part-*")
+    (file,) = tmp_path.glob("csv/consolidate_day_ahead_prices/*2-whole-*/-3.csv")
     measures, zones, time, first, *rest = csv.reader(file.read_text().splitlines())
     assert measures[:2] == ["", "LBMP ($/MWHr)"] and zones[:4] == ["Name", "CTY", "LAKEVL", "UPLAND"]
     assert time == ["Time Stamp"] + [""] * 9 and re.fullmatch(r"2016-11-05 [0-9:.]+-04:00", first[0])
@@ -47,28 +52,56 @@ def test_weather_is_exported_on_its_own_clock_with_its_outages(spark, built_dir,
     screen = defined("weather_series_screen", built_dir).drop_columns("on_grid")
     assert {15, 16} <= set(screen["longest_run"].to_pylist())
     assert_same_rows(stored(spark, tmp_path / "reports/weather_outages"), screen)
-    (file,) = tmp_path.glob("csv/clean_weather/*/market_id=-3/part-*")
+    (file,) = tmp_path.glob("csv/clean_weather/*/-3.csv")
     header, *lines = csv.reader(file.read_text().splitlines())
     assert header[:2] == ["Time Stamp", "HourlyDryBulbTemperature_A"]
     assert lines == sorted(lines) and all(line[0].endswith("-05:00") for line in lines)
 
 
-def test_csv_files_survive_being_written_and_read_in_parts(spark, tmp_path):
-    table = spark.range(3000).selectExpr(
+def minutes(spark, count: int):
+    """Ten rows for market 1, and all others for market 0."""
+    return spark.range(count).selectExpr(
         "bigint(id < 10) AS market_id", "timestamp_ntz'2017-01-01' + INTERVAL 1 MINUTE * id AS ts", "double(id) AS v"
     )
-    write_two_header_csv(table, str(tmp_path / "two"), {"v": ("Load, net", "CTY")}, "ts", split_above=100)
-    assert [len(list(tmp_path.glob(f"two/market_id={m}/*/part-*"))) for m in (0, 1)] == [3, 1]
+
+
+def test_a_tiny_and_a_huge_market_each_get_one_sorted_file(spark, tmp_path):
+    write_two_header_csv(minutes(spark, 1_050_000), str(tmp_path), {"v": ("Load", "CTY")}, "ts")
+    files = {file.name: file.read_text().splitlines() for file in tmp_path.iterdir()}
+    assert {name: len(lines) - 3 for name, lines in files.items()} == {"0.csv": 1_049_990, "1.csv": 10}
+    assert all(lines == [",Load", "Name,CTY", "Time Stamp,", *sorted(lines[3:])] for lines in files.values())
+
+
+def test_csv_files_survive_being_read_in_parts(spark, tmp_path):
+    table = minutes(spark, 3000)
+    write_two_header_csv(table, str(tmp_path / "two"), {"v": ("Load, net", "CTY")}, "ts")
     cells = read_two_header_csv(spark, str(tmp_path / "two")).where("measure = 'Load, net' AND zone = 'CTY'")
     assert_same_rows(cells.selectExpr("market_id", "ts", "value AS v"), table)
 
     write_flat_csv(table, str(tmp_path / "flat"), {"v": "V"}, "ts")
     small_splits = spark.newSession()
     small_splits.conf.set("spark.sql.files.maxPartitionBytes", "9k")
-    lines = read_flat_csv(small_splits, str(tmp_path / "flat"), ["v"], with_places=True)
+    lines = read_flat_csv(small_splits, str(tmp_path / "flat"), {"v": "V"}, with_places=True)
     assert lines.where("market_id = 0 AND position = v - 10").count() == 2990
 
 
+def test_flat_files_are_bound_by_their_own_headers(spark, tmp_path):
+    (tmp_path / "1.csv").write_text("time,A,B\n2016-11-06 01:00:00-05:00,1,2\n")
+    (tmp_path / "2.csv").write_text(
+        '\ufeff,note,"B",a\r\n"2016-11-06 01:00:00-04:00","x, y","3",4\r\n', encoding="utf-8"
+    )
+    rows = read_flat_csv(spark, str(tmp_path), {"a": "A", "b": "B"}).collect()
+    assert sorted(rows) == [(1, datetime(2016, 11, 6, 6), 1, 2), (2, datetime(2016, 11, 6, 5), None, 3)]
+
+
+def test_features_that_stay_null_are_reported_before_any_row_is_dropped(spark, built_dir, tmp_path):
+    results = run_together(spark, [training_table, complete_supervised_rows], built_dir, str(tmp_path))
+    expected = unfilled_features(built_dir)
+    assert set(expected["market_id"].to_pylist()) - set(results["training_table"].market_id)
+    for job in results:
+        assert_same_rows(stored(spark, tmp_path / "reports/unfilled_features" / job), expected)
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -112,7 +145,7 @@ def test_stages_resume_after_a_stop_and_redo_nothing(spark, built_dir, tmp_path,
     export_training_sets(spark, built_dir, str(tmp_path), features=["forecast_lbmp__cty"])
     assert_same_rows(stored(spark, tmp_path / "scalers/training_table"), defined("fit_scalers", built_dir))
     assert_same_rows(stored(spark, tmp_path / "reports/realtime_null_runs"), defined("longest_null_runs", built_dir))
-    assert not stored(spark, tmp_path / "reports/unfilled_features").isEmpty()
+    assert_same_rows(stored(spark, tmp_path / "reports/unfilled_features/training_table"), unfilled_features(built_dir))
 
     lenient = Settings(longest_weather_outage=99)
     stages.run_all_stages(spark, built_dir, str(tmp_path), stages=["clean_weather"], settings=lenient)
@@ -151,10 +184,35 @@ def test_an_export_refuses_unknown_features_and_loads_one_scaling_alone(spark, b
     assert_same_rows(
         loaded, defined("scaled_rows", built_dir).filter(pc.field("scaling") == "minmax").select(loaded.columns)
     )
-    assert len(list(tmp_path.glob("training_sets/*/scaling=*/split=*"))) == 6
+    assert len(list(tmp_path.glob("training_sets/scaling=*/split=*"))) == 6
     assert re.search(r"PartitionFilters: \[.*minmax", loaded._jdf.queryExecution().executedPlan().toString())
 
 
+def test_other_tools_see_each_row_once_after_two_exports(spark, tmp_path):
+    for count in (30, 20):
+        rows = minutes(spark, count).selectExpr("*", "'train' AS split", "v AS label")
+        TrainingSet.from_rows(rows, ["v"]).export(str(tmp_path))
+    path = str(tmp_path / "training_sets")
+    assert spark.read.parquet(path).count() == pq.read_table(path).num_rows == 3 * 20
+    (replaced,) = (tmp_path / "training_sets.history").iterdir()
+    assert pq.read_table(replaced).num_rows == 3 * 30
+
+
+def test_sampled_windows_are_slices_at_the_drawn_starts(spark, tiny_dir):
+    settings = Settings(train_windows=25, test_windows=5)
+    results = run_together(spark, [sampled_horizon_windows, sample_window_starts], tiny_dir, settings=settings)
+    keys = ["market_id", "split", "draw", "start"]
+    windows, drawn = (rows.sort_values(keys, ignore_index=True) for rows in results.values())
+    assert len(drawn) and windows[keys].equals(drawn[keys])
+    scaled = defined("scaled_rows", tiny_dir).to_pandas().query("scaling == 'minmax'").sort_values("ts")
+    for window in windows.itertuples():
+        rows = scaled[(scaled.market_id == window.market_id) & (scaled.split == window.split)][window.start :]
+        inputs = rows[core_features(settings)][:8064].to_numpy().reshape(4, 2016, 4)
+        np.testing.assert_allclose([np.stack(week) for week in window.x], inputs, atol=1e-9)
+        np.testing.assert_allclose(window.y, rows.label[8064 : 8064 + 288], atol=1e-9)
+        assert (window.first_ts, window.horizon_ts) == (rows.ts.iloc[0], rows.ts.iloc[8064])
+
+
 def test_scans_read_only_what_a_feed_needs(spark, tiny_dir, capsys):
     lines = read_feed(spark, tiny_dir, REALTIME_PRICES, DEFAULTS)
     wide_table(lines, REALTIME_PRICES, DEFAULTS, ["lbmp_cty"]).explain("formatted")

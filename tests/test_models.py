@@ -3,12 +3,15 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 
 from tests.compare import defined, run_together, stored
 from wattloom.feeds import all_features
+from wattloom.models import regressors
 from wattloom.models.linear import Moments, lasso, least_squares, penalty_grid
 from wattloom.models.regressors import fit_boosted, fit_forest, fit_ridge
 from wattloom.plans.selection import feature_selection, lasso_cv, lasso_path, ols_refit
+from wattloom.plans.training import load_training_set
 from wattloom.settings import DEFAULTS, Settings
 
 FEATURES = all_features(DEFAULTS)
@@ -110,7 +113,7 @@ def test_the_selection_is_the_union_of_both_top_lists(spark, results, out_dir):
     assert top and table.importance.sum() == pytest.approx(1)
     assert list(table.selected) == list((table.lasso_rank <= top) | (table.forest_rank <= top))
     assert list(table.common) == list(table.lasso_kept & (table.forest_rank <= kept))
-    assert stored(spark, out_dir / "training_sets").columns[5:] == list(table.feature[table.selected])
+    assert load_training_set(spark, str(out_dir), "both").columns[4:] == list(table.feature[table.selected])
     assert stored(spark, out_dir / "reports/feature_selection").first().common == table.common.sum()
     side_by_side = stored(spark, out_dir / "reports/top_features").orderBy("rank").toPandas()
     assert list(side_by_side.lasso) == list(table.sort_values("lasso_rank").feature[:top])
@@ -146,6 +149,19 @@ def test_boosting_waits_out_its_patience_and_keeps_the_best_tree(planted):
     assert len(fit_boosted(planted, [], features, patience=3, most_trees=2).validation_losses) == 2
 
 
+def test_the_number_of_cores_changes_neither_importances_nor_forecasts(planted, monkeypatch):
+    monkeypatch.setattr(regressors, "_FEWEST_ROWS_PER_TASK", 500)
+    features, found = planted.columns[:3], []
+    for cores in (1, 64):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        rows = planted.repartition(min(cores, 7))
+        forest, importances = fit_forest(rows, [], features, trees=5, depth=3, seed=0)
+        boosted = fit_boosted(rows, [], features, patience=2, most_trees=3)
+        scored = boosted.predict(forest.predict(planted, "by_forest")).orderBy("ts").toPandas()
+        found.append([*importances, *scored.by_forest, *scored.predicted])
+    assert found[0] == pytest.approx(found[1], rel=1e-9)
+
+
 def test_a_feature_that_was_constant_in_training_has_no_say(planted):
     rows = planted.selectExpr("signal", "signal AS label", "-0.2137D + useless * 1e-15 AS constant")
     model = fit_ridge(rows, ["signal", "constant"], 0.001)

@@ -5,24 +5,26 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.compare import column
+from wattloom.cli import main
 from wattloom.errors import SchemaError
 from wattloom.operators.changes import DELETED
 from wattloom.session import concurrently
 from wattloom.sources.folders import Folder
 from wattloom.sources.scratch import materialize, scratch_folder, working_tables
-from wattloom.sources.store import AppendedTable, KeyedTable, StoredTable
+from wattloom.sources.store import AppendedTable, KeyedTable, PublishedTable, StoredTable, within_days
 from wattloom.sources.tables import read_table
 from wattloom.streaming import upkeep
 
 
-def test_a_write_replaces_the_one_before_and_keeps_partition_types(spark, tmp_path):
+def test_a_write_replaces_the_one_before_and_keeps_partition_types(spark, tmp_path, capsys):
     table = StoredTable(spark, str(tmp_path / "a table"))
     rows = spark.range(3).selectExpr("id AS part", "'x' AS v")
     table.replace(rows, ["part"])
     assert table.replace(rows.where("part = 1"), ["part"]).collect() == table.read().collect() == [(1, "x")]
     table.replace(rows.where("false"), ["part"])
     assert table.read().dtypes == rows.dtypes and table.read().isEmpty()
-    assert len(table.obsolete()) == 2
+    main(["obsolete", table.path])
+    assert capsys.readouterr().out.splitlines() == [commit.path for commit in table.history()][:0:-1]
 
 
 def test_a_failed_write_or_companion_leaves_the_table_as_it_was(spark, tmp_path):
@@ -49,6 +51,29 @@ def test_upserts_deletes_and_compaction(spark, tmp_path):
     assert len(table.current()) == 1
 
 
+def test_compaction_leaves_a_large_old_write_alone_and_keeps_its_deletions(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.append(spark.range(20_000))
+    old = table.latest()
+    for key in range(3):
+        table.append(spark.range(key, key + 1).selectExpr("id", f"true AS {DELETED}"))
+    table.compact()
+    assert table.current()[1:] == [old] and table.read().count() == 20_000 - 3 and len(table.obsolete()) == 3
+
+
+def test_day_filters_cover_their_days_however_many_gaps_there_are(spark):
+    days = spark.range(3000).selectExpr("id", "date_from_unix_date(int(id)) AS day")
+    assert column(days.where(within_days(days.where("id IN (3, 4, 900)"))), "id", "id") == [3, 4, 900]
+    covered = set(column(days.where(within_days(days.where("id % 2 = 0 AND id < 200 OR id = 2999"))), "id", "id"))
+    assert {*range(0, 200, 2), 2999} <= covered <= {*range(200), 2999}
+    assert days.where(within_days(days.where("false"))).isEmpty()
+
+
+def test_publishing_leaves_a_strangers_folder_alone(spark, tmp_path):
+    with pytest.raises(FileExistsError):
+        PublishedTable(spark, str(tmp_path)).replace(spark.range(1))
+
+
 def test_a_repeated_batch_is_appended_once_across_compactions(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(upkeep, "_COMPACT_BEYOND", 1)
     table = AppendedTable(spark, str(tmp_path), "id")
@@ -68,9 +93,9 @@ def test_working_tables_go_with_their_block_even_from_other_threads(spark):
 
 
 def test_working_tables_go_to_the_checkpoint_folder(spark):
-    shared = spark.conf.get("spark.checkpoint.dir", None)
+    shared = spark.conf.get("spark.checkpoint.dir")
     (file,) = materialize(spark.range(1, numPartitions=1), "test").inputFiles()
-    assert shared is None or shared in file
+    assert file.startswith(Path(shared).as_uri())
 
 
 def test_a_cluster_must_name_a_shared_folder():

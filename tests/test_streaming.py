@@ -1,16 +1,22 @@
 """Streams that are stopped at the worst moments. Unbroken runs are compared in test_definitions."""
 
 from collections import Counter
+from functools import partial
 from itertools import count
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.archive_data import all_downloads, chosen_files, members_of
+from tests.archive_data import LOADS, all_downloads, chosen_files, members_of
 from tests.compare import assert_same_rows, defined
+from tests.test_definitions import DEFINITIONS
 from wattloom.cli import jobs
-from wattloom.sources.store import AppendedTable, KeyedTable
-from wattloom.sources.tables import read_table
+from wattloom.errors import DataQualityError
+from wattloom.plans.archives import unpack_archives
+from wattloom.session import concurrently
+from wattloom.sources.store import AppendedTable, KeyedTable, VersionedFolder
+from wattloom.sources.tables import SCHEMAS, read_table
 from wattloom.streaming.archives import maintain_archives, member_catalog, stream_archive_ingest
 from wattloom.streaming.price_grid import maintain_price_grid
 
@@ -45,6 +51,36 @@ def test_a_restart_neither_loses_nor_doubles(spark, built_dir, tmp_path, monkeyp
     assert_same_rows(jobs()[job](spark, built_dir, str(tmp_path)), defined(definition, built_dir))
 
 
+def test_a_rerun_takes_in_added_files_and_refuses_changed_ones(spark, built_dir, tmp_path):
+    streams = [job for name, job in jobs().items() if name.startswith("stream_")]
+    tables = {table: pq.read_table(f"{built_dir}/{table}.parquet") for table in SCHEMAS}
+    for half in (0, 1):
+        for name, rows in tables.items():
+            cut = len(rows) if name == "model_runs" else len(rows) // 2
+            (tmp_path / f"{name}.parquet").mkdir(exist_ok=True)
+            pq.write_table(rows[cut:] if half else rows[:cut], tmp_path / f"{name}.parquet/{half}.parquet")
+        results = concurrently(
+            spark, *(partial(job, spark, str(tmp_path), f"{tmp_path}/{job.__name__}", batches=1) for job in streams)
+        )
+    for job, result in zip(streams, results):
+        name = DEFINITIONS.get(job.__name__)
+        assert_same_rows(result, defined(name, built_dir) if name else job(spark, built_dir, batches=1))
+
+    pq.write_table(tables["feed_archives"], tmp_path / "feed_archives.parquet/0.parquet")
+    with pytest.raises(DataQualityError, match="changed or removed"):
+        stream_archive_ingest(spark, str(tmp_path), f"{tmp_path}/stream_archive_ingest")
+
+
+def test_rows_of_an_unfinished_landing_do_not_count(spark, built_dir, tmp_path):
+    rows = read_table(spark, built_dir, "weather_reports")
+    landing = VersionedFolder(spark, f"{tmp_path}/landing/weather_reports")
+    with pytest.raises(ZeroDivisionError), landing.writing() as commit:
+        rows.write.parquet(f"{commit.path}/rows")
+        raise ZeroDivisionError
+    readings = jobs()["stream_weather_readings"](spark, built_dir, str(tmp_path), batches=1)
+    assert_same_rows(readings, defined("unrepeated_weather", built_dir))
+
+
 def live_stream(spark, rows, folder):
     """A stream over a new folder, and a function that delivers the rows satisfying a condition to it."""
     folder.mkdir()
@@ -81,6 +117,7 @@ def test_a_newer_download_retires_the_members_of_the_one_before(spark, downloads
         send(f"archive_id IN ({arriving})")
         upkeep.catch_up()
         assert {row.archive_id for row in catalog.read().collect()} == current
+    assert (tmp_path / "retired/1/pal/20170101/0/older.csv").read_bytes() == LOADS
 
 
 def test_streamed_archives_end_as_unpacked_ones_despite_a_stop(spark, downloads_dir, tmp_path, monkeypatch):
@@ -101,3 +138,10 @@ def test_streamed_archives_end_as_unpacked_ones_despite_a_stop(spark, downloads_
     on_disk = {(row.archive_id, row.member): (tmp_path / "files" / row.location).read_bytes() for row in members}
     assert on_disk == {(file["archive_id"], file["member"]): file["content"] for file in files}
     assert AppendedTable(spark, str(tmp_path / "quarantine/landed_archives")).read().count() == broken.total()
+
+    unpack_archives(spark, downloads_dir, str(tmp_path / "batch"))
+    streamed, unpacked = (
+        {file.relative_to(root) for file in root.rglob("*") if file.is_file()}
+        for root in (tmp_path / "files", tmp_path / "batch/files")
+    )
+    assert streamed == unpacked
