@@ -27,13 +27,17 @@ KEEP_FROM = 0.3
 # A line's share of each of these classes of characters is a feature.
 _CHARACTER_CLASSES = (string.ascii_uppercase, string.digits, ".,;:", "!?", "\"'()-", "#$%&*+/<=>@[\\]^_`{|}~")
 _FEATURES = len(_CHARACTER_CLASSES) + 9
+_DOUBT_WORDS = 30
 _PASSAGE_LINES = 16
 _TRAINING_CHAIN_LINES = 64
 
 
 @dataclass(frozen=True)
 class _Lines:
-    """The lines of some texts that are not blank: their features and bytes, and how many each text has."""
+    """The lines of some texts that are not blank: their bytes, and how many each text has.
+
+    The first of a line's features is the logarithm of its number of words.
+    """
 
     features: np.ndarray
     sizes: np.ndarray
@@ -55,18 +59,19 @@ def _describe_lines(texts: pa.Array) -> _Lines:
     kinds = len(words.vocabulary)
     word_sizes = pc.binary_length(words.vocabulary).to_numpy()[words.ids]
     placed = line_of * kinds + words.ids
+    paired = placed * kinds + np.roll(words.ids, 1) * (np.diff(line_of, prepend=-1) == 0)
     word_flags = (
         word_sizes == 1,
         (word_sizes > 1) & (word_sizes <= 3),
         np.diff(placed, prepend=-1) == 0,
         np.diff(np.sort(placed), prepend=-1) == 0,
-        np.diff(np.sort(placed * kinds + np.roll(words.ids, 1) * (np.diff(line_of, prepend=-1) == 0)), prepend=-1) == 0,
+        np.diff(np.sort(paired), prepend=-1) == 0,
     )
     features = [
+        np.log(counts),
         *(np.add.reduceat(_among(data, kind), bounds[:-1], dtype=np.int32) / sizes for kind in _CHARACTER_CLASSES),
         # Shares of lone characters, short words, stutters, repeated words and repeated word pairs.
         *(words.sum(flags) / counts for flags in word_flags),
-        np.log(counts),
         np.log(sizes / counts),
         _among(data, string.ascii_uppercase)[bounds[:-1]],
         _among(data, ".?\"")[bounds[1:] - 1],
@@ -75,8 +80,13 @@ def _describe_lines(texts: pa.Array) -> _Lines:
     return _Lines(np.column_stack(features), sizes, np.bincount(text_of, minlength=len(texts)))
 
 
-def _with_neighbours(features: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Each line's features, its two neighbours' and a constant. At a chain's end, a line is its own neighbour."""
+def _inputs(raw: np.ndarray, centre: np.ndarray, spread: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Each line's features, its two neighbours' and a constant. At a chain's end, a line is its own neighbour.
+
+    Features are standardised, and those of a short line are drawn towards the mean, as a few words prove little.
+    """
+    words = np.exp(raw[:, :1])
+    features = (raw - centre) / spread * (words / (words + _DOUBT_WORDS))
     bounds, line = bounds_of(lengths), np.arange(len(features))
     before = np.maximum(line - 1, np.repeat(bounds[:-1], lengths))
     after = np.minimum(line + 1, np.repeat(bounds[1:] - 1, lengths))
@@ -101,7 +111,7 @@ class QualityModel:
     def judge(self, texts: pa.Array) -> dict:
         lines = _describe_lines(texts)
         chains, text_of = Chains(lines.per_text), owners_of(lines.per_text)
-        potentials = _with_neighbours((lines.features - self.centre) / self.spread, lines.per_text) @ self.weights
+        potentials = _inputs(lines.features, self.centre, self.spread, lines.per_text) @ self.weights
         good = _infer(chains, potentials, self.transition).states[1, chains.place].clip(0, 1)
         total = np.maximum(np.bincount(text_of, lines.sizes, len(texts)), 1)
         return {
@@ -137,7 +147,7 @@ def _fit(features: np.ndarray, good: np.ndarray, penalty: float, steps: int) ->
     centre, spread = (features.mean(axis=0), np.maximum(features.std(axis=0), 0.05)) if count else (0.0, 1.0)
     chain_of = np.arange(count) // _TRAINING_CHAIN_LINES
     lengths = np.bincount(chain_of)
-    chains, inputs = Chains(lengths), _with_neighbours((features - centre) / spread, lengths)
+    chains, inputs = Chains(lengths), _inputs(features, centre, spread, lengths)
     seen_steps = np.bincount((2 * good[:-1] + good[1:])[np.diff(chain_of) == 0], minlength=4)
     seen = np.concatenate([good @ inputs, seen_steps])
 
