@@ -13,21 +13,24 @@ from pyspark.sql import functions as F
 from wattloom.llm.batches import map_texts
 from wattloom.llm.components import connected_components
 from wattloom.llm.frames import broadcast_if_small, document_key, join_by_document, spare_name
-from wattloom.llm.pigeonhole import bits_of, hamming_links
+from wattloom.llm.pigeonhole import BITS, bits_of, hamming_links
 from wattloom.sources.scratch import materialize, working_tables
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
 
 _SEED = 42
+_HASHES_AT_ONCE = 1 << 16
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
     shingles = zip(*(islice(words, skip, None) for skip in range(min(shingle_words, len(words)))))
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, shingles), repeat(_SEED)), np.uint64)
-    majority = bits_of(hashes).sum(axis=0, dtype=np.uint32) > len(hashes) // 2
-    return np.packbits(majority, bitorder="little").view(np.int64).item()
+    ones = np.zeros(BITS, np.uint32)
+    for start in range(0, len(hashes), _HASHES_AT_ONCE):
+        ones += bits_of(hashes[start : start + _HASHES_AT_ONCE]).sum(axis=0, dtype=np.uint32)
+    return np.packbits(ones > len(hashes) // 2, bitorder="little").view(np.int64).item()
 
 
 def simhash(shingle_words: int = SHINGLE_WORDS) -> Column:
