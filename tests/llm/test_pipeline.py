@@ -1,9 +1,11 @@
+from functools import partial
+
 import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import ODD_TEXTS, assert_passed_through, documents, prose
 from tests.llm.test_quality import good_text, junk_text, labels_of
-from wattloom.session import small_table
+from wattloom.session import concurrently, small_table
 from wattloom.sources.scratch import materialize
 
 BOILERPLATE, ITEM, LONG = prose(-1, 15), prose(-2, 40), prose(-3, 6000)
@@ -50,11 +52,13 @@ def test_a_run_encodes_the_survivors(spark, folder):
     assert all(row.n_tokens == len(row.token_ids) > 0 for row in tokens)
 
 
-@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
-def test_each_stage_takes_odd_rows_and_empty_tables(spark, folder, name):
-    stage = dict(corpus_pipeline.STAGES)[name]
-    odd = documents(
-        spark, [*enumerate(ODD_TEXTS, 500), *[(None, CLEAN[0])] * 2]
-    ).selectExpr("*", "bigint(NULL) AS n_chars")
-    assert stage(spark, odd, folder).where("doc_id IS NULL").count() == (1 if name == "simhash_near_dedup" else 2)
-    assert stage(spark, odd.where("false"), folder).isEmpty()
+def test_each_stage_takes_odd_rows_and_empty_tables(spark, folder):
+    rows = [*enumerate(ODD_TEXTS, 500), *[(None, CLEAN[0])] * 2]
+    odd = documents(spark, rows).selectExpr("*", "bigint(NULL) AS n_chars")
+
+    def kept_ids(stage, docs) -> list[int | None]:
+        return [row.doc_id for row in stage(spark, docs, folder).collect()]
+
+    runs = (partial(kept_ids, stage, docs) for docs in (odd, odd.where("false")) for _, stage in corpus_pipeline.STAGES)
+    results = concurrently(spark, *runs)
+    assert [ids.count(None) for ids in results[:5]] == [2, 2, 1, 2, 2] and results[5:] == [[]] * 5

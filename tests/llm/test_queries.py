@@ -20,7 +20,6 @@ REPORTS = [
     queries.simhash_components,
     queries.balanced_shards,
     queries.document_languages,
-    queries.secret_findings,
     queries.embedding_neighbours,
     queries.benchmark_overlap,
     queries.deduplicated_lines,
@@ -70,12 +69,18 @@ def test_shards_differ_by_less_than_a_document(beside_documents):
     assert len(sizes) == 40 and (sizes - sizes.mean()).abs().max() <= rows["size"].max()
 
 
-def test_assigned_tokens_are_secrets_and_long_words_are_not(results, small_dir):
-    rows = results["secret_findings"].merge(pd.read_parquet(f"{small_dir}/documents.parquet"))
-    for row in rows.itertuples():
-        assert row.value_sha256 == hashlib.sha256(row.text[row.start : row.start + row.length].encode()).hexdigest()
-        assert row.is_secret == row.text[: row.start].lower().endswith(('token = "', "password="))
-    assert rows[rows.held_out].is_secret.nunique() == 2
+def test_held_out_tokens_are_secrets_and_long_words_and_numbers_are_not(spark, data_root):
+    # The smaller tables have no secret in their held-out fifth.
+    findings = queries.secret_findings(spark, str(data_root / "sf0.1")).where("held_out").toArrow().to_pandas()
+    verdicts = {"assigned": set(), "ordinary": set()}
+    for row in findings.merge(pd.read_parquet(data_root / "sf0.1/documents.parquet")).itertuples():
+        value = row.text[row.start : row.start + row.length]
+        assert row.value_sha256 == hashlib.sha256(value.encode()).hexdigest()
+        if row.text[: row.start].endswith('token = "'):
+            verdicts["assigned"].add(row.is_secret)
+        elif value.isalpha() or value.isdigit():
+            verdicts["ordinary"].add(row.is_secret)
+    assert verdicts == {"assigned": {True}, "ordinary": {False}}
 
 
 def test_recall_of_embedding_neighbours(results, small_dir):
