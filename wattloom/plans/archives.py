@@ -191,7 +191,7 @@ def read_weather_files(
 
 def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every header layout of each feed, so that renamed, moved and added columns are seen before loading."""
-    files = extract_members(chosen_downloads(read_table(spark, data_dir, "feed_archives")))
+    files = extract_members(chosen_downloads(read_table(spark, data_dir, "feed_archives")), first_lines=True)
     headers = with_header(files.where("endswith(member, '.csv') AND length(content) > 0"))
     layouts = aggregate(
         assign(headers, feed=_FEED, header="array_join(header, '|')"),

@@ -31,12 +31,13 @@ DOWNLOAD_ORDER = ("landed_at", "archive_id")
 _LONGEST_NAME = 200
 
 
-def _members(content: bytes) -> Iterator[tuple[str, bytes]]:
+def _members(content: bytes, first_lines: bool = False) -> Iterator[tuple[str, bytes]]:
     """An archive's files by their stored names; of equal names the last counts."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         entries = {entry.orig_filename: entry for entry in archive.infolist() if not entry.filename.endswith("/")}
         for name, entry in entries.items():
-            yield name, archive.read(entry)
+            with archive.open(entry) as member:
+                yield name, member.readline() if first_lines else member.read()
 
 
 def _fault(content: bytes | None) -> str | None:
@@ -67,13 +68,13 @@ def newest_readable(checked: DataFrame) -> DataFrame:
     return keep_last(checked.where("fault IS NULL").drop("fault"), ARCHIVE, DOWNLOAD_ORDER)
 
 
-def extract_members(downloads: DataFrame) -> DataFrame:
-    """One row per member of readable downloads, with its ``content``."""
-    return expand_rows(
-        downloads,
-        lambda download: ({"member": name, "content": data} for name, data in _members(download["content"])),
-        "market_id bigint, archive_path string, member string, content binary",
-    )
+def extract_members(downloads: DataFrame, first_lines: bool = False) -> DataFrame:
+    """One row per member of readable downloads, with its ``content`` or only the first line of that."""
+
+    def members(download: dict) -> Iterator[dict]:
+        return ({"member": name, "content": data} for name, data in _members(download["content"], first_lines))
+
+    return expand_rows(downloads, members, "market_id bigint, archive_path string, member string, content binary")
 
 
 def path_segment(name: str) -> str:
