@@ -10,7 +10,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,6 +20,8 @@ from wattloom.llm.frames import whole_text
 RUN_BYTES = 2 << 20
 WHITESPACE = b" \t\n\v\f\r"
 
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where pieces of these lengths begin when laid end to end, followed by the end of the last."""
@@ -93,14 +95,21 @@ def split_words(texts: pa.Array, separators: bytes = WHITESPACE) -> Words:
     return Words(words.dictionary, words.indices.to_numpy(), np.searchsorted(starts, text_bounds))
 
 
-def map_texts(compute: Callable[[pa.Array], Mapping[str, Any]], ddl: str, run_bytes: int = RUN_BYTES) -> Column:
+def _limit_batches(spark: SparkSession) -> None:
+    """Spark's default lets the JVM and the worker each hold 64 MB of text or more. A session's own choice stands."""
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, 2 * RUN_BYTES)
+
+
+def map_texts(compute: Callable[[pa.Array], Mapping[str, Any]], ddl: str) -> Column:
     """A struct for each document. ``compute`` gets a run of whole texts and returns an array for each field."""
+    _limit_batches(SparkSession.active())
     struct = StructType.fromDDL(ddl)
     schema = to_arrow_schema(struct)
 
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for rows in byte_runs(texts, run_bytes):
+            for rows in byte_runs(texts):
                 yield pa.record_batch(compute(texts[rows])).select(schema.names).cast(schema).to_struct_array()
 
     return F.arrow_udf(over_texts, struct)(whole_text())
