@@ -18,6 +18,8 @@ from wattloom.llm.edit_distance import bounded_edit_distance
 from wattloom.llm.frames import broadcast_if_small, document_key, join_by_document, let, union_all, whole_text
 from wattloom.sources.scratch import materialize, working_tables
 
+_LINE = ("place", "line", "parities")
+
 
 def _trimmed(line: Column) -> Column:
     return F.btrim(line, F.lit(" \t\r"))
@@ -70,8 +72,17 @@ def _in_shared_buckets(entries: DataFrame) -> DataFrame:
     return materialize(entries.join(broadcast_if_small(shared, 2), "bucket"), "line-entries")
 
 
+def _parities(line: Column) -> Column:
+    """A bit for each of 64 classes of characters, set if the line has an odd number. An edit flips two at most."""
+
+    def flip(bits: Column, character: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(character) % 64))
+
+    return F.aggregate(F.split(line, ""), F.lit(0).cast("long"), flip)
+
+
 def _with_text(entries: DataFrame, documents: DataFrame) -> DataFrame:
-    """Add each entry's ``line``."""
+    """Add each entry's ``line`` and its ``parities``."""
     numbers = F.collect_set("place.line_no").alias("numbers")
     wanted = materialize(entries.groupBy("place.document").agg(numbers), "wanted")
     texts = documents.select(document_key().alias("document"), whole_text().alias("text"))
@@ -82,7 +93,7 @@ def _with_text(entries: DataFrame, documents: DataFrame) -> DataFrame:
     lines = (
         texts.join(broadcast_if_small(wanted, F.size("numbers") + 2), "document")
         .select("document", F.inline(let(F.split("text", "\n"), picked)))
-        .select(F.struct("document", "line_no").alias("place"), "line")
+        .select(F.struct("document", "line_no").alias("place"), "line", _parities(F.col("line")).alias("parities"))
         .distinct()
     )
     return materialize(entries.join(lines, "place"), "line-texts")
@@ -96,16 +107,20 @@ def _split_by_letters(entries: DataFrame, edits: int, turn: int) -> DataFrame:
     """
     classes = 2 * edits + 1
 
-    def class_keys(codes: Column) -> Column:
-        def key(kind: Column) -> Column:
-            own = F.filter(codes, lambda code: (code + F.floor(code / classes) * turn) % classes == kind)
-            return F.xxhash64(kind, own)
+    def with_class(character: Column) -> Column:
+        code = F.ascii(character)
+        return code * classes + (code + (code / classes).cast("int") * turn) % classes
 
-        return F.transform(F.lit(list(range(classes))), key)
+    def class_keys(codes: Column) -> Column:
+        kinds = F.lit(list(range(classes)))
+        return F.transform(kinds, lambda kind: F.xxhash64(kind, F.filter(codes, lambda code: code % classes == kind)))
 
-    keys = let(F.transform(F.split("line", ""), lambda character: F.ascii(character)), class_keys)
-    split = entries.withColumn("letters", F.explode(keys))
-    return split.select(F.xxhash64("bucket", "letters").alias("bucket"), "place", "indexed", "line")
+    # Walking a line's characters is the costly part, so it happens once, however many buckets the line is in.
+    lines = entries.groupBy(*_LINE).agg(F.collect_list(F.struct("bucket", "indexed")).alias("buckets"))
+    keys = let(F.transform(F.split("line", ""), with_class), class_keys)
+    keyed = materialize(lines.withColumn("keys", keys), "line-letters")
+    split = keyed.withColumn("letters", F.explode("keys")).select(*_LINE, "letters", F.inline("buckets"))
+    return split.select(F.xxhash64("bucket", "letters").alias("bucket"), "indexed", *_LINE)
 
 
 def _thin_out(entries: DataFrame, edits: int, bucket_lines: int) -> DataFrame:
@@ -137,7 +152,10 @@ def _with_earlier_neighbour(entries: DataFrame, edits: int, bucket_lines: int) -
     index = entries.where("indexed").withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
     index = index.toDF(*(f"other_{name}" for name in index.columns))
     meet = F.expr("bucket = other_bucket AND slice = other_slice")
-    candidate = F.expr(f"other_place < place AND abs(length - other_length) <= {edits}")
+    candidate = F.expr(
+        f"abs(length - other_length) <= {edits} AND bit_count(parities ^ other_parities) <= {2 * edits} "
+        "AND other_place < place"
+    )
     close = F.when(candidate, bounded_edit_distance(F.col("line"), F.col("other_line"), edits) <= edits)
     return probes.join(index, meet & close, "left_semi").select("place")
 
