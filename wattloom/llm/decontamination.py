@@ -96,7 +96,7 @@ def _covered(spans: Column) -> Column:
 
 
 def _search(documents: DataFrame, benchmark: DataFrame, window: int, block_bytes: int) -> DataFrame:
-    """A row per document and block of the benchmark. Only a block at a time reaches the driver or a task."""
+    """A row per document and block of the benchmark. Only a block at a time is collected or held by a task."""
     if window < 1:
         raise ValueError(f"a window needs at least one word, not {window}")
     items = benchmark.select("item_id", whole_text().alias("text")).distinct()

@@ -184,7 +184,7 @@ def fit_quality_model(
     """Fit the field from ``labels`` (``doc_id``, ``quality`` 0 or 1). Every line inherits its document's label.
 
     At most ``sample_size`` labelled documents are drawn by a hash of their id. They are cut into passages of 16
-    lines, of which at most as many reach the driver. The passages are shuffled and joined into chains, so that the
+    lines, of which at most as many are collected. The passages are shuffled and joined into chains, so that the
     field sees labels change, as they do in a document that is only partly junk.
 
     Labels that are null, contradict each other or lack an id or a document are ignored. Without any, every line

@@ -126,7 +126,7 @@ def assign_shards(
     take consecutive slots. A null text has no bytes, and a null id hashes like any other.
 
     No task sorts much more than ``task_bytes``, as the histogram also says how many rows of a shard come before a
-    task's. The driver holds a few numbers per task and splitter. The result does not depend on partitioning.
+    task's. Only a few numbers per task and splitter are collected. The result does not depend on partitioning.
     """
     if shards < 1 or task_bytes < 1 or tolerance < 0:
         raise ValueError("shards and task_bytes must be positive, and the tolerance must not be negative")
