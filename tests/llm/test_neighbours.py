@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from wattloom.llm.neighbours import nearest_neighbours
+from wattloom.llm.neighbours import Forest, hash_strings, nearest_neighbours
 from wattloom.session import small_table
 
 
@@ -22,9 +22,14 @@ def vectors_of(kind: str) -> np.ndarray:
 
 
 @pytest.mark.parametrize(
-    ("kind", "task_bytes"), [
-        ("even", 1 << 25), ("clustered", 1 << 21), ("unequal lengths", 1 << 21), ("a third copies", 1 << 16)
-    ]
+    ("kind", "task_bytes"),
+    [
+        ("even", 1 << 25),
+        ("clustered", 1 << 21),
+        ("clustered", 1 << 17),
+        ("unequal lengths", 1 << 21),
+        ("a third copies", 1 << 16),
+    ],
 )
 def test_recall_against_comparing_all_pairs(spark, kind, task_bytes):
     vectors = vectors_of(kind)
@@ -51,3 +56,12 @@ def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert found.orderBy("rank").collect() == [(0, 1, 5, 1.0), (0, 2, 9, 1.0), (0, 3, 7, 3.0)]
     assert nearest_neighbours(table.where("false"), table).isEmpty()
     assert nearest_neighbours(table, table.where("false")).isEmpty()
+
+
+def test_a_radius_from_other_shards_spares_a_shard_without_neighbours():
+    vectors = vectors_of("even").astype(float)
+    planes = np.random.default_rng(1).standard_normal((96, 24, 48), np.float32)
+    forest, strings = Forest(np.arange(3000), vectors, planes), hash_strings(vectors[:1], planes)[:, 0]
+    alone, told = (forest.search(0, vectors[0], strings, 10, 0.97, radius) for radius in (np.inf, 0.3))
+    assert len(alone.ids) == 10 and alone.distances.min() > 0.3
+    assert len(told.ids) == 0 and 10 <= told.measured < alone.measured / 20

@@ -5,12 +5,18 @@ descends every tree to its longest matching prefix. All trees then ascend togeth
 adds the vectors that share the shorter prefix (Bawa et al., "LSH Forest", 2005). The ascent ends once a vector nearer
 than the k-th found would have been met with the wanted probability (Aumüller et al., "PUFFINN", 2019), so recall
 holds on any data: clustered vectors end it early, and evenly spread ones late.
+
+The forest is spread over shards, most of which hold none of a query's neighbours. Judged by its own k-th candidate,
+such a shard would ascend almost to the root. So the descent runs first, in all shards, and its k-th distance over all
+of them tells each shard how far to ascend.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +24,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattloom.llm.batches import ranges
+from wattloom.sources.scratch import materialize
 
 _HASH_BITS = 48
 _FOUND = "query_id long, vec_id long, distance double"
+# Keeps the vector that set a radius inside it, should another machine round its distance differently.
+_RADIUS_SLACK = 1 + 1e-9
 
 
-def _hash_strings(vectors: np.ndarray, planes: np.ndarray) -> np.ndarray:
+def hash_strings(vectors: np.ndarray, planes: np.ndarray) -> np.ndarray:
     """Trees by vectors. The tree's number leads each string, so that one sorted array can hold the whole forest."""
     directions = (vectors / np.abs(vectors).max(axis=1, keepdims=True)).astype(np.float32)
     packed = np.zeros((len(planes), len(vectors), 8), np.uint8)
@@ -32,12 +41,20 @@ def _hash_strings(vectors: np.ndarray, planes: np.ndarray) -> np.ndarray:
     return packed.view("<i8")[:, :, 0] | np.arange(len(planes))[:, None] << _HASH_BITS
 
 
+class Found(NamedTuple):
+    """A search's nearest ids and their exact distances, and how many candidates it measured."""
+
+    ids: np.ndarray
+    distances: np.ndarray
+    measured: int
+
+
 class Forest:
     """The trees over one shard of vectors."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, planes: np.ndarray):
         self._ids, self._vectors = ids, vectors
-        strings = _hash_strings(vectors, planes)
+        strings = hash_strings(vectors, planes)
         self._rows = np.argsort(strings, axis=1).astype(np.int32).ravel()
         self._strings = np.sort(strings, axis=1).ravel()
         norms = np.linalg.norm(vectors, axis=1)
@@ -54,28 +71,37 @@ class Forest:
         other = np.clip(np.sqrt(max(norm**2 - radius**2, 0)), *self._norms)
         return 1 - np.arccos(np.clip((norm**2 + other**2 - radius**2) / (2 * norm * other), -1, 1)) / np.pi
 
-    def search(
-        self, query_id: int, query: np.ndarray, strings: np.ndarray, k: int, recall: float
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and exact distances of the k nearest candidates, other than those with the query's own id."""
-        seen, norm = self._ids == query_id, np.linalg.norm(query)
-        ids, distances = np.empty(0, np.int64), np.empty(0)
+    def _ascend(self, strings: np.ndarray, seen: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each prefix length from the longest match to 0, with the rows that any tree first meets there."""
+        low = high = np.searchsorted(self._strings, strings)
         for depth in range(self._longest_prefix(strings), -1, -1):
             width = 1 << (_HASH_BITS - depth)
-            low, high = np.searchsorted(self._strings, [strings & -width, (strings & -width) + width])
+            lower, higher = np.searchsorted(self._strings, [strings & -width, (strings & -width) + width])
             met = np.zeros_like(seen)
-            met[self._rows[ranges(low, high - low)]] = True
-            new = np.flatnonzero(met & ~seen)
-            seen |= met
+            met[self._rows[ranges(np.append(lower, high), np.append(low - lower, higher - high))]] = True
+            yield depth, np.flatnonzero(met & ~seen)
+            low, high, seen = lower, higher, seen | met
+
+    def search(
+        self, query_id: int, query: np.ndarray, strings: np.ndarray, k: int, recall: float, radius: float = np.inf
+    ) -> Found:
+        """The k nearest candidates within the radius, other than those with the query's own id.
+
+        At least k candidates are measured if the shard has them. With a recall of 0 the ascent ends right then.
+        """
+        ids, distances, measured, norm = np.empty(0, np.int64), np.empty(0), 0, np.linalg.norm(query)
+        for depth, new in self._ascend(strings, self._ids == query_id):
             gaps = self._vectors[new] - query
             lengths = np.sqrt(np.square(gaps, out=gaps).sum(axis=1))
-            near = lengths <= (distances[-1] if len(ids) == k else np.inf)
+            near = lengths <= radius
             ids, distances = np.append(ids, self._ids[new[near]]), np.append(distances, lengths[near])
             best = np.lexsort((ids, distances))[:k]
-            ids, distances = ids[best], distances[best]
-            if len(ids) == k and (1 - self._agreement(norm, distances[-1]) ** depth) ** len(strings) <= 1 - recall:
+            ids, distances, measured = ids[best], distances[best], measured + len(new)
+            if len(ids) == k:
+                radius = distances[-1]
+            if measured >= k and (1 - self._agreement(norm, radius) ** depth) ** len(strings) <= 1 - recall:
                 break
-        return ids, distances
+        return Found(ids, distances, measured)
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
@@ -97,8 +123,9 @@ class _Search:
             shape = self.trees, vectors.shape[1], _HASH_BITS
             planes = np.random.default_rng(self.seed).standard_normal(shape, np.float32)
             forest = Forest(shard["id"].to_numpy(), vectors, planes)
-            for query_id, query, strings in zip(block["id"].to_numpy(), queries, _hash_strings(queries, planes).T):
-                ids, distances = forest.search(query_id, query, strings, self.k, self.recall)
+            asked = block["id"].to_numpy(), queries, hash_strings(queries, planes).T, block["radius"].to_numpy()
+            for query_id, query, strings, radius in zip(*asked):
+                ids, distances, _ = forest.search(query_id, query, strings, self.k, self.recall, radius)
                 found.append((np.full(len(ids), query_id), ids, distances))
         return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "distance"])
 
@@ -148,9 +175,16 @@ def nearest_neighbours(
         return max(ceil((size or 0) / task_bytes), 1)
 
     shards, blocks, task = parts(vectors), parts(queries), ["dimension", "shard", "block"]
-    indexed = _usable(vectors).withColumn("shard", _own_part(shards)).withColumn("block", _every_part(blocks))
-    asked = _usable(queries).withColumn("block", _own_part(blocks)).withColumn("shard", _every_part(shards))
-    search = _Search(k, recall, trees, seed)
-    found = indexed.groupBy(task).cogroup(asked.groupBy(task)).applyInArrow(lambda a, b: search.run(a, b), _FOUND)
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "distance").where(F.col("rank") <= k)
+    vectors, queries = materialize(_usable(vectors), "vectors"), materialize(_usable(queries), "queries")
+    indexed = vectors.withColumn("shard", _own_part(shards)).withColumn("block", _every_part(blocks))
+
+    def ranked(asking: DataFrame, search: _Search) -> DataFrame:
+        asked = asking.withColumn("block", _own_part(blocks)).withColumn("shard", _every_part(shards))
+        found = indexed.groupBy(task).cogroup(asked.groupBy(task)).applyInArrow(lambda a, b: search.run(a, b), _FOUND)
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "vec_id"))
+        return found.select("query_id", rank.alias("rank"), "vec_id", "distance").where(F.col("rank") <= k)
+
+    descended = ranked(queries.withColumn("radius", F.lit(np.inf)), _Search(k, 0, trees, seed))
+    radius = (F.col("distance") * _RADIUS_SLACK).alias("radius")
+    radii = materialize(descended.where(F.col("rank") == k).select(F.col("query_id").alias("id"), radius), "radii")
+    return ranked(queries.join(radii, "id", "left").fillna(np.inf, "radius"), _Search(k, recall, trees, seed))
