@@ -1,6 +1,7 @@
 """The order-dependent operators: worked examples, and random series against pandas at several chunk widths."""
 
 from datetime import datetime, timedelta
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -110,13 +111,23 @@ def test_tracks_are_sampled_each_by_its_own_method(spark, chunk_steps):
     assert grid["level"] == pytest.approx([10, 10, 20, 30, 40, 44, 44] + [None] * 7)
 
 
-def test_positions_and_null_runs_equal_pandas(rows, frames):
-    axis = time_axis(chunk=timedelta(minutes=11))
+def test_positions_equal_pandas(rows, frames):
     numbered = {key: frame.assign(position=range(len(frame))) for key, frame in frames.items()}
-    assert_same_rows(with_position(rows, ["key"], axis), table_of(numbered))
-    for row in profile_null_runs(rows, ["key"], rows.columns[2:], axis).collect():
-        runs = "".join("x" if missing else " " for missing in frames[row.key][row.series].isna()).split()
-        assert (row.runs, row.longest_run) == (len(runs), max(map(len, runs), default=0))
+    assert_same_rows(with_position(rows, ["key"], time_axis(chunk=timedelta(minutes=11))), table_of(numbered))
+
+
+@pytest.mark.parametrize("minutes", [1, 11, 2000])
+def test_null_runs_equal_pandas_across_chunks(rows, frames, minutes):
+    profile = profile_null_runs(rows, ["key"], rows.columns[2:], time_axis(chunk=timedelta(minutes=minutes))).collect()
+    assert len(profile) == 3 * len(frames)
+    for row in profile:
+        missing = frames[row.key][row.series].isna()
+        micros = missing.index.as_unit("us").asi8.tolist()
+        runs = [[at for at, _ in run] for null, run in groupby(zip(micros, missing), lambda cell: cell[1]) if null]
+        longest = max(runs, key=len, default=[])
+        assert (row.row_count, row.nulls, row.runs) == (len(missing), missing.sum(), len(runs))
+        assert row.longest_run == len(longest)
+        assert (row.first_at, row.last_at) == (min(longest, default=None), max(longest, default=None))
 
 
 @pytest.mark.parametrize("lag", [2, 288])

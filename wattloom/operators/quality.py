@@ -11,7 +11,7 @@ from wattloom.functions.numbers import floor_div, is_finite
 from wattloom.functions.sql import aggregate, assign, listed, literal, pick, quoted
 from wattloom.functions.times import MICROSECOND, from_micros, on_grid, to_micros
 from wattloom.operators.reshape import unpivot
-from wattloom.operators.series import AT, BEFORE, BY_TIME, Axis, neighbours, row_axis
+from wattloom.operators.series import AT, BEFORE, BY_TIME, EARLIER_ROWS, Axis, in_chunks, neighbours, row_axis
 from wattloom.sources.scratch import materialize
 
 
@@ -41,15 +41,43 @@ def check_complementary(df: DataFrame, keys: Sequence[str], first: str, second:
     return assign(counts, totals_ok="missing_first + missing_second = lines", lines_ok="both_missing + both_set = 0")
 
 
-def _runs_and_rest(df: DataFrame, keys: Sequence[str], columns: Sequence[str], axis: Axis) -> DataFrame:
-    """One row per run of nulls, named by the last value before it, and one for all of a column's values."""
-    near = neighbours(df, keys, columns, axis, sides=[BEFORE])
-    cells = ", ".join(
-        f"{literal(c)}, {quoted(c)} IS NULL, if({quoted(c)} IS NULL, {near.before[c].at}, NULL)" for c in columns
+def _runs_by_chunk(df: DataFrame, keys: Sequence[str], columns: Sequence[str], axis: Axis) -> DataFrame:
+    """Per chunk and column: its counts, its ``_longest`` run of nulls, and the runs at its ``_head`` and ``_tail``.
+
+    A run is numbered by the values before it in its chunk. Both aggregates reuse the window's shuffle.
+    """
+    chunk = [*keys, "_chunk"]
+    so_far = f"OVER (PARTITION BY {listed(chunk)} ORDER BY {AT} ROWS UNBOUNDED PRECEDING)"
+    numbers = [f"if({quoted(c)} IS NULL, count({quoted(c)}) {so_far}, NULL) AS _run_{i}" for i, c in enumerate(columns)]
+    rows = in_chunks(df, axis).selectExpr(*map(quoted, chunk), AT, *numbers)
+    cells = unpivot(rows, [*chunk, AT], {c: f"_run_{i}" for i, c in enumerate(columns)}, "series", "_run")
+    runs = aggregate(cells, [*chunk, "series", "_run"], first_at=f"min({AT})", last_at=f"max({AT})", length="count(*)")
+    run, values = "struct(length, first_at, last_at)", "sum(if(_run IS NULL, length, 0))"
+    return aggregate(
+        runs,
+        [*chunk, "series"],
+        _values=values,
+        _nulls=f"sum(length) - {values}",
+        _runs="count(_run)",
+        _longest=f"min_by({run}, struct(-length, first_at)) FILTER (WHERE _run IS NOT NULL)",
+        _head=f"max({run}) FILTER (WHERE _run = 0)",
+        _tail=f"if(max(_run) = {values}, max_by({run}, _run), NULL)",
+    )
+
+
+def _with_continued_runs(chunks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``_continued``: where a chunk's head goes on from earlier chunks, that run from its start to here."""
+    across = f"PARTITION BY {listed([*keys, 'series'])} ORDER BY _chunk"
+    linked = assign(
+        chunks,
+        _goes_on=f"_head IS NOT NULL AND lag(_tail) OVER ({across}) IS NOT NULL",
+        _earlier=f"coalesce(sum(_nulls) OVER ({across} {EARLIER_ROWS}), 0)",
     )
-    long = near.rows.selectExpr(*map(quoted, keys), AT, f"stack({len(columns)}, {cells}) AS (series, _is_run, _run)")
-    runs = [*keys, "series", "_is_run", "_run"]
-    return aggregate(long, runs, first_at=f"min({AT})", last_at=f"max({AT})", length="count(*)")
+    begins_here = "_tail IS NOT NULL AND (_values > 0 OR NOT _goes_on)"
+    start = f"if({begins_here}, struct(_tail.first_at AS at, _earlier + _nulls - _tail.length AS earlier), NULL)"
+    started = assign(linked, _start=f"last({start}, true) OVER ({across} {EARLIER_ROWS})")
+    run = "struct(_earlier + _head.length - _start.earlier AS length, _start.at AS first_at, _head.last_at AS last_at)"
+    return assign(started, _continued=f"if(_goes_on, {run}, NULL)")
 
 
 def in_long_null_runs(
@@ -70,14 +98,15 @@ def profile_null_runs(df: DataFrame, keys: Sequence[str], columns: Sequence[str]
 
     ``first_at`` and ``last_at`` are the ends of the longest run on the axis, the earliest one on ties.
     """
-    longest = "min(struct(-length, first_at, last_at)) FILTER (WHERE _is_run)"
+    chunks = _with_continued_runs(_runs_by_chunk(df, keys, columns, axis), keys)
+    longest = "min_by(_longest, struct(-_longest.length, _longest.first_at)) FILTER (WHERE _runs > 0)"
     return aggregate(
-        _runs_and_rest(df, keys, columns, axis),
+        assign(chunks, _longest="if(_continued.length >= _longest.length, _continued, _longest)"),
         [*keys, "series"],
-        row_count="sum(length)",
-        nulls="sum(if(_is_run, length, 0))",
-        runs="count_if(_is_run)",
-        longest_run="max(if(_is_run, length, 0))",
+        row_count="sum(_values + _nulls)",
+        nulls="sum(_nulls)",
+        runs="sum(_runs) - count(_continued)",
+        longest_run="coalesce(max(_longest.length), 0)",
         first_at=f"({longest}).first_at",
         last_at=f"({longest}).last_at",
     )

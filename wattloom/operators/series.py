@@ -20,7 +20,7 @@ from wattloom.settings import DAY
 
 AT = "_at"
 BEFORE, AFTER = "before", "after"
-_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 @dataclass(frozen=True)
@@ -68,7 +68,8 @@ class Neighbours:
     after: dict[str, Point]
 
 
-def _placed(df: DataFrame, axis: Axis) -> DataFrame:
+def in_chunks(df: DataFrame, axis: Axis) -> DataFrame:
+    """Add each row's axis value, ``AT``, and its ``_chunk``."""
     return assign(assign(df, **{AT: axis.sql}), _chunk=floor_div(AT, axis.chunk))
 
 
@@ -79,7 +80,7 @@ def _ordered(keys: Sequence[str], *order: str) -> str:
 
 def _nearest(value: str, side: str, window: str) -> str:
     """The nearest non-null value on one side. Looking ahead sorts descending: a frame to the end is quadratic."""
-    return f"last({value}, true) OVER ({window} {'ASC' if side == BEFORE else 'DESC'} {_EARLIER_ROWS})"
+    return f"last({value}, true) OVER ({window} {'ASC' if side == BEFORE else 'DESC'} {EARLIER_ROWS})"
 
 
 def _far_points(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], sides: Sequence[str]) -> DataFrame:
@@ -112,7 +113,7 @@ def neighbours(
 
     Parts of the points that the caller doesn't use are pruned from the plan.
     """
-    rows = _placed(df, axis)
+    rows = in_chunks(df, axis)
     padded = rows.unionByName(_far_points(rows, keys, columns, sides), allowMissingColumns=True)
     inside = _ordered([*keys, "_chunk"], AT)
     lookups, found = {}, {BEFORE: {}, AFTER: {}}
@@ -129,7 +130,7 @@ def number_rows(
     """Number each series' rows from 0: by the ``chunk`` column, then by ``order``. Keys must not be null."""
     chunk_keys = [*keys, chunk]
     sizes = aggregate(df, chunk_keys, _size="count(*)")
-    offsets = assign(sizes, _offset=f"coalesce(sum(_size) OVER ({_ordered(keys, chunk)} {_EARLIER_ROWS}), 0)")
+    offsets = assign(sizes, _offset=f"coalesce(sum(_size) OVER ({_ordered(keys, chunk)} {EARLIER_ROWS}), 0)")
     ranked = assign(df, _rank=f"row_number() OVER ({_ordered(chunk_keys, *order)})")
     # The rows are already partitioned and sorted by chunk, so only the offsets move.
     joined = ranked.join(offsets.hint("merge"), chunk_keys)
@@ -138,15 +139,15 @@ def number_rows(
 
 def with_position(df: DataFrame, keys: Sequence[str], axis: Axis = BY_TIME, name: str = "position") -> DataFrame:
     """Add each row's place in its series, from 0."""
-    return number_rows(_placed(df, axis), keys, "_chunk", [AT], name).drop(AT, "_chunk")
+    return number_rows(in_chunks(df, axis), keys, "_chunk", [AT], name).drop(AT, "_chunk")
 
 
 def with_running_min(df: DataFrame, keys: Sequence[str], value: str, axis: Axis, name: str) -> DataFrame:
     """Add the least of ``value``, which is SQL, over each row and all before it. Keys must not be null."""
     chunk_keys = [*keys, "_chunk"]
-    rows = _placed(df, axis)
+    rows = in_chunks(df, axis)
     per_chunk = aggregate(rows, chunk_keys, _earlier=f"min({value})")
-    earlier = assign(per_chunk, _earlier=f"min(_earlier) OVER ({_ordered(keys, '_chunk')} {_EARLIER_ROWS})")
+    earlier = assign(per_chunk, _earlier=f"min(_earlier) OVER ({_ordered(keys, '_chunk')} {EARLIER_ROWS})")
     inside = assign(rows, _inside=f"min({value}) OVER ({_ordered(chunk_keys, AT)})")
     joined = inside.join(earlier.hint("merge"), chunk_keys)
     return joined.selectExpr(*map(quoted, df.columns), f"least(_earlier, _inside) AS {quoted(name)}")
