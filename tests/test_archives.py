@@ -14,9 +14,14 @@ from tests.compare import assert_same_rows, column, like, run_sql, stored
 from wattloom.cli import main
 from wattloom.definitions import definition
 from wattloom.errors import DataQualityError
+from wattloom.feeds import REALTIME_LOADS
 from wattloom.plans import archives
 from wattloom.plans.consolidation import consolidate_plant_prices
 from wattloom.plans.stages import archives_to_feature_table, feature_table_from_folders
+from wattloom.session import small_table
+from wattloom.settings import DEFAULTS
+from wattloom.sources.archives import extract_pieces, load_pieces, write_members
+from wattloom.sources.feed_files import layout_of, parse_files
 from wattloom.sources.landing import landed_downloads
 from wattloom.sources.tables import SCHEMAS, require_columns
 
@@ -195,3 +200,16 @@ def test_plain_folders_become_the_feature_table_and_added_files_count(spark, tmp
     assert column(feature_table_from_folders(spark, f"{root}/", str(out)), "forecast_lbmp__cty", "ts") == [2, 2, 4]
     with pytest.raises(DataQualityError, match="month folders are missing"):
         feature_table_from_folders(spark, str(root), strict=True)
+
+
+@pytest.mark.parametrize("size", [1, 200])
+def test_a_file_read_in_pieces_keeps_its_lines_and_their_numbers(spark, tmp_path, size):
+    content = zipped(("long.csv", b"\n".join([LOADS] * 20)), ("header.csv", b"Time Stamp"), ("empty.csv", b""))
+    download = {"archive_id": 1, "market_id": 1, "archive_path": "pal/20170101pal_csv.zip", "content": content}
+    downloads = small_table(spark, [download], "archive_id long, market_id long, archive_path string, content binary")
+    layout, root = layout_of(REALTIME_LOADS, DEFAULTS), tmp_path.as_uri()
+    whole = extract_pieces(downloads)
+    assert whole.count() == 1
+    for pieces in (extract_pieces(downloads, size), load_pieces(write_members(downloads, root), root, size)):
+        assert pieces.selectExpr("max(length(content))").first()[0] < size + 100
+        assert_same_rows(parse_files(pieces, layout), parse_files(whole, layout))

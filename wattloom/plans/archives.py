@@ -15,7 +15,8 @@ from wattloom.sources.archives import (
     MEMBER,
     check_downloads,
     extract_members,
-    load_members,
+    extract_pieces,
+    load_pieces,
     newest_readable,
     write_members,
 )
@@ -114,8 +115,8 @@ def _is_data_file(feed: Feed) -> str:
 
 
 def unpacked_files(catalog: DataFrame, feed: Feed, out_dir: str) -> DataFrame:
-    """The content of the catalogued files that can hold a feed's lines."""
-    return load_members(spread(catalog.where(_is_data_file(feed)), "location"), f"{out_dir}/files")
+    """The content of the catalogued files that can hold a feed's lines, in pieces."""
+    return load_pieces(spread(catalog.where(_is_data_file(feed)), "location"), f"{out_dir}/files")
 
 
 def typed_lines(files: DataFrame, feed: Feed, quarantine: str, settings: Settings) -> DataFrame:
@@ -163,7 +164,7 @@ def _read_from_archives(
 ) -> DataFrame:
     quarantine = f"{output_folder(spark, out_dir)}/quarantine/{feed.archive}"
     downloads = read_table(spark, data_dir, "feed_archives").where(of_feeds([feed], settings))
-    files = extract_members(chosen_downloads(downloads, f"{quarantine}_archives"))
+    files = extract_pieces(chosen_downloads(downloads, f"{quarantine}_archives"))
     return typed_lines(files, feed, f"{quarantine}_files", settings)
 
 

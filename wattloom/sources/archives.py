@@ -13,6 +13,7 @@ import json
 import re
 import zipfile
 from collections.abc import Iterator
+from typing import IO
 from urllib.parse import quote
 
 from pyspark import TaskContext
@@ -27,17 +28,27 @@ ship_with_tasks(__name__)
 ARCHIVE = ("market_id", "archive_path")
 MEMBER = (*ARCHIVE, "member")
 DOWNLOAD_ORDER = ("landed_at", "archive_id")
+PIECE_BYTES = 1 << 20
 
 _LONGEST_NAME = 200
+_PIECE = "market_id bigint, archive_path string, member string, skipped_lines bigint, content binary"
 
 
-def _members(content: bytes, first_lines: bool = False) -> Iterator[tuple[str, bytes]]:
-    """An archive's files by their stored names; of equal names the last counts."""
+def _members(content: bytes) -> Iterator[tuple[str, IO[bytes]]]:
+    """An archive's files, opened one at a time, by their stored names; of equal names the last counts."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         entries = {entry.orig_filename: entry for entry in archive.infolist() if not entry.filename.endswith("/")}
         for name, entry in entries.items():
             with archive.open(entry) as member:
-                yield name, member.readline() if first_lines else member.read()
+                yield name, member
+
+
+def _pieces(file: IO[bytes], size: int) -> Iterator[dict]:
+    """A CSV file's whole lines in pieces of about this size, each under a copy of the header line."""
+    header, skipped = file.readline(), 0
+    while lines := file.read(size) + file.readline():
+        yield {"skipped_lines": skipped, "content": header + lines}
+        skipped += lines.count(b"\n")
 
 
 def _fault(content: bytes | None) -> str | None:
@@ -72,11 +83,25 @@ def extract_members(downloads: DataFrame, first_lines: bool = False) -> DataFram
     """One row per member of readable downloads, with its ``content`` or only the first line of that."""
 
     def members(download: dict) -> Iterator[dict]:
-        return ({"member": name, "content": data} for name, data in _members(download["content"], first_lines))
+        for name, file in _members(download["content"]):
+            yield {"member": name, "content": file.readline() if first_lines else file.read()}
 
     return expand_rows(downloads, members, "market_id bigint, archive_path string, member string, content binary")
 
 
+def extract_pieces(downloads: DataFrame, size: int = PIECE_BYTES) -> DataFrame:
+    """The members of readable downloads in pieces of bounded size, however large they are once decompressed.
+
+    A piece's ``content`` is the header and some whole lines; ``skipped_lines`` lie between those in the file.
+    """
+
+    def pieces(download: dict) -> Iterator[dict]:
+        for name, file in _members(download["content"]):
+            yield from ({"member": name} | piece for piece in _pieces(file, size))
+
+    return expand_rows(downloads, pieces, _PIECE)
+
+
 def path_segment(name: str) -> str:
     """Any text as a single, distinct file name, so that no name from the data can lead out of its folder."""
     segment = quote(name, safe="")
@@ -99,11 +124,13 @@ def _unpack(download: dict, files: TaskFiles) -> list[dict]:
     # Concurrent attempts use different drafts, and a restart reuses, and so clears, one left by a stop.
     draft = f"_drafts/{download['archive_id']}-{TaskContext.get().attemptNumber()}"
     listing = []
-    for name, data in _members(download["content"]):
-        location = f"{folder}/{path_segment(name)}"
-        files.put(location, data, draft)
-        digest = hashlib.sha256(data).hexdigest()
-        listing.append({"member": name, "size_bytes": len(data), "sha256": digest, "location": location})
+    for name, file in _members(download["content"]):
+        location, digest, size = f"{folder}/{path_segment(name)}", hashlib.sha256(), 0
+        with files.writing(location, draft) as target:
+            while data := file.read(PIECE_BYTES):
+                digest.update(data)
+                size += target.write(data)
+        listing.append({"member": name, "size_bytes": size, "sha256": digest.hexdigest(), "location": location})
     files.put(receipt, json.dumps(listing).encode(), draft)
     return listing
 
@@ -143,11 +170,12 @@ def retire_members(downloads: DataFrame, out_dir: str) -> None:
     expand_rows(downloads.select(*ARCHIVE, "archive_id"), retire, "archive_id bigint").count()
 
 
-def load_members(catalog: DataFrame, root: str) -> DataFrame:
-    """The ``content`` of catalogued files. Tasks open them by location, so no folder is ever listed."""
+def load_pieces(catalog: DataFrame, root: str, size: int = PIECE_BYTES) -> DataFrame:
+    """Catalogued files, as :func:`extract_pieces` gives them. Tasks open them by location, so no folder is listed."""
     files = TaskFiles(root)
-    return expand_rows(
-        catalog.select(*MEMBER, "location"),
-        lambda entry: [{"content": files.read(entry["location"])}],
-        "market_id bigint, archive_path string, member string, content binary",
-    )
+
+    def pieces(entry: dict) -> Iterator[dict]:
+        with io.BufferedReader(files.open(entry["location"])) as file:
+            yield from _pieces(file, size)
+
+    return expand_rows(catalog.select(*MEMBER, "location"), pieces, _PIECE)

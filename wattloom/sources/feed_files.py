@@ -78,9 +78,10 @@ def parse_files(files: DataFrame, layout: Layout) -> DataFrame:
     """One row per non-empty line after the header, with the file's other columns, ``line_no`` and typed fields.
 
     Absent and empty fields are null. A line with the wrong number of fields or without a valid time has a
-    ``reason``, and only such a line keeps its ``line`` text.
+    ``reason``, and only such a line keeps its ``line`` text. A long file may come as several rows, each with the
+    header and the number of ``skipped_lines`` between that and its own lines.
     """
-    lineage = [column for column in files.columns if column != "content"]
+    lineage = [column for column in files.columns if column not in ("skipped_lines", "content")]
     skipped = 0 if layout.time_header else 1
     names = f"transform(slice(header, {skipped + 1}, size(header)), name -> {layout.normalize_header('name')})"
 
@@ -90,11 +91,11 @@ def parse_files(files: DataFrame, layout: Layout) -> DataFrame:
     headers = [layout.time_header, *(field.header for field in layout.fields)]
     places = {f"_place_{i}": place_of(header) if header else "0" for i, header in enumerate(headers)}
     bound = assign(assign(with_header(files), _names=names), _width="size(header)", **places)
-    lines = bound.selectExpr(
-        *map(quoted, lineage), "_width", *places, rf"posexplode(split({_TEXT}, r'\r?\n', -1)) AS (_index, line)"
-    ).where("_index > 0 AND line != ''")
+    numbered = rf"posexplode(split({_TEXT}, r'\r?\n', -1)) AS (_index, line)"
+    lines = bound.selectExpr(*map(quoted, lineage), "skipped_lines", "_width", *places, numbered)
+    lines = lines.where("_index > 0 AND line != ''")
 
-    split = assign(lines, line_no="bigint(_index + 1)", _fields=split_fields("line"))
+    split = assign(lines, line_no="skipped_lines + _index + 1", _fields=split_fields("line"))
     raw = assign(split, **{column: f"get(_fields, {place})" for column, place in zip(layout.columns, places)})
     texts = assign(raw, **{column: f"nullif({unquote(quoted(column))}, '')" for column in layout.columns})
     parsers = {field.column: field.parse(quoted(field.column)) for field in layout.fields}

@@ -37,11 +37,12 @@ class FeedFolders:
         self._months = f"({'|'.join(map(str, years))})(0[1-9]|1[0-2])01"
 
     def files(self, feed: Feed) -> DataFrame:
-        """A feed's files as ``market_id``, ``file_path`` within the feed's folder, and ``content``."""
+        """A feed's files as ``market_id``, ``file_path`` within the feed's folder, and ``content`` in one piece."""
         names = "Zone[A-Z]" if feed == WEATHER else f"{self._months}/[^/]*"
         own = self._files.where(f"{self._place} RLIKE '^-?[0-9]+/{feed.archive}/{names}[.]csv$'")
         return own.selectExpr(
             f"bigint(substring_index({self._place}, '/', 1)) AS market_id",
             f"substring_index(path, '/', {-1 if feed == WEATHER else -2}) AS file_path",
+            "0L AS skipped_lines",
             "content",
         )
