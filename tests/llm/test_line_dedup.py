@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, assert_native, assert_passed_through, documents, prose
+from wattloom.llm import frames
 from wattloom.llm.edit_distance import bounded_edit_distance
 from wattloom.llm.line_dedup import remove_repeated_lines
 from wattloom.session import small_table
@@ -52,7 +53,9 @@ def test_removed_lines_equal_those_of_comparing_all_pairs(spark, edits, bucket_l
         assert row.text == "\n".join(lines[at] for at in range(8 * row.doc_id, 8 * row.doc_id + 8) if at not in repeats)
 
 
-def test_odd_rows_have_defined_results(spark):
+@pytest.mark.parametrize("broadcast_values", [frames.BROADCAST_VALUES, -1])
+def test_odd_rows_have_defined_results_with_or_without_broadcasts(spark, monkeypatch, broadcast_values):
+    monkeypatch.setattr(frames, "BROADCAST_VALUES", broadcast_values)
     line, long = prose(0, 10), prose(1, 20_000)
     cases = [
         *((key, text, text) for key, text in enumerate(ODD_TEXTS)),

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 BROADCAST_VALUES = 1_000_000
 
+_FILTER_WORDS = 500_000
+_FILTER_BITS_PER_KEY = 3
+
 
 def whole_text() -> Column:
     """The text, with null as empty and malformed bytes replaced."""
@@ -45,13 +48,37 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
+def _is_small(table: DataFrame, values: Column | int) -> bool:
+    return (table.agg(F.sum(F.lit(values))).first()[0] or 0) <= BROADCAST_VALUES
+
+
 def broadcast_if_small(table: DataFrame, values: Column | int = 1) -> DataFrame:
     """Hint a broadcast if a stored table has at most a million fixed-width values, at ``values`` to a row.
 
     A larger table is left to a shuffle join, whose skewed partitions Spark splits.
     """
-    total = table.agg(F.sum(F.lit(values))).first()[0] or 0
-    return F.broadcast(table) if total <= BROADCAST_VALUES else table
+    return F.broadcast(table) if _is_small(table, values) else table
+
+
+def might_match(rows: DataFrame, side: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is in ``side``, and some others, found without shuffling them.
+
+    A Bloom filter of at most half a million 64-bit words is broadcast. It passes about a tenth of the other rows at
+    six million keys, and ever more beyond that.
+    """
+    word, digest, one = F.pmod(F.xxhash64(key), _FILTER_WORDS), F.hash(key), F.lit(1).cast("long")
+    places = (F.shiftright(digest, 6 * turn).bitwiseAND(63) for turn in range(_FILTER_BITS_PER_KEY))
+    bits = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", one, place) for place in places))
+    at, filled = spare_name(rows, "word"), spare_name(rows, "bits")
+    words = side.groupBy(word.alias(at)).agg(F.bit_or(bits).alias(filled))
+    return rows.join(F.broadcast(words), (word == F.col(at)) & (F.col(filled).bitwiseAND(bits) == bits), "left_semi")
+
+
+def join_few(rows: DataFrame, side: DataFrame, key: str, values: int) -> DataFrame:
+    """An inner join that few rows survive: by :func:`broadcast_if_small`, or else after :func:`might_match`."""
+    if _is_small(side, values):
+        return rows.join(F.broadcast(side), key)
+    return might_match(rows, side, key).join(side, key)
 
 
 def join_by_document(documents: DataFrame, side: DataFrame, how: str) -> DataFrame:

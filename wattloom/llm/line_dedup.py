@@ -15,14 +15,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.llm.edit_distance import bounded_edit_distance
-from wattloom.llm.frames import broadcast_if_small, document_key, join_by_document, let, union_all, whole_text
+from wattloom.llm.frames import (
+    broadcast_if_small,
+    document_key,
+    join_by_document,
+    join_few,
+    let,
+    might_match,
+    union_all,
+    whole_text,
+)
 from wattloom.sources.scratch import materialize, working_tables
 
 _LINE = ("place", "line", "parities")
 
 
-def _trimmed(line: Column) -> Column:
-    return F.btrim(line, F.lit(" \t\r"))
+def _lines(documents: DataFrame) -> DataFrame:
+    """Every ``line``, trimmed, with its ``place``."""
+    # Beside the explode, the key would hash the whole text once for each line.
+    keyed = documents.select(document_key().alias("document"), whole_text().alias("text"))
+    return keyed.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).select(
+        F.struct("document", "line_no").alias("place"), F.btrim("line", F.lit(" \t\r")).alias("line")
+    )
 
 
 def _segment_width(length: Column, edits: int) -> Column:
@@ -49,12 +63,7 @@ def _segment_keys(width: Column, edits: int) -> Column:
 
 def _keyed_lines(documents: DataFrame, edits: int, min_chars: int) -> DataFrame:
     """Every line that is not blank: its ``place``, ``digest`` and bucket ``keys``. The first t + 1 keys index it."""
-    numbered = F.posexplode(F.split(whole_text(), "\n")).alias("line_no", "line")
-    lines = (
-        documents.select(document_key().alias("document"), numbered)
-        .select(F.struct("document", "line_no").alias("place"), _trimmed(F.col("line")).alias("line"))
-        .withColumn("length", F.length("line"))
-    )
+    lines = _lines(documents).withColumn("length", F.length("line"))
     widths = {"own": 0, "shorter": -edits, "longer": edits}
     lines = lines.withColumns({name: _segment_width(F.col("length") + more, edits) for name, more in widths.items()})
     keys = _segment_keys(F.col("own"), edits)
@@ -69,7 +78,7 @@ def _in_shared_buckets(entries: DataFrame) -> DataFrame:
     """The entries whose bucket has an indexed line and another line, with the bucket's ``size``."""
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.bool_or("indexed").alias("filled"))
     shared = materialize(buckets.where("size > 1 AND filled").drop("filled"), "line-buckets")
-    return materialize(entries.join(broadcast_if_small(shared, 2), "bucket"), "line-entries")
+    return materialize(join_few(entries, shared, "bucket", 2), "line-entries")
 
 
 def _parities(line: Column) -> Column:
@@ -83,20 +92,8 @@ def _parities(line: Column) -> Column:
 
 def _with_text(entries: DataFrame, documents: DataFrame) -> DataFrame:
     """Add each entry's ``line`` and its ``parities``."""
-    numbers = F.collect_set("place.line_no").alias("numbers")
-    wanted = materialize(entries.groupBy("place.document").agg(numbers), "wanted")
-    texts = documents.select(document_key().alias("document"), whole_text().alias("text"))
-
-    def picked(lines: Column) -> Column:
-        return F.transform("numbers", lambda at: F.struct(at.alias("line_no"), _trimmed(lines[at]).alias("line")))
-
-    lines = (
-        texts.join(broadcast_if_small(wanted, F.size("numbers") + 2), "document")
-        .select("document", F.inline(let(F.split("text", "\n"), picked)))
-        .select(F.struct("document", "line_no").alias("place"), "line", _parities(F.col("line")).alias("parities"))
-        .distinct()
-    )
-    return materialize(entries.join(lines, "place"), "line-texts")
+    lines = might_match(_lines(documents), entries, "place").join(entries, "place", "left_semi").distinct()
+    return materialize(entries.join(lines.withColumn("parities", _parities(F.col("line"))), "place"), "line-texts")
 
 
 def _split_by_letters(entries: DataFrame, edits: int, turn: int) -> DataFrame:
@@ -165,7 +162,7 @@ def _repeated_places(documents: DataFrame, edits: int, min_chars: int, bucket_li
     firsts = lines.groupBy("digest").agg(F.min(F.struct("place", "keys")).alias("first"), F.count("*").alias("copies"))
     firsts = materialize(firsts.select("digest", "copies", "first.*"), "distinct-lines")
     copied = firsts.where("copies > 1").select("digest", F.col("place").alias("first"))
-    copies = lines.join(broadcast_if_small(copied, 5), "digest").where("place <> first").select("place")
+    copies = join_few(lines, copied, "digest", 5).where("place <> first").select("place")
 
     keys = firsts.select("place", F.posexplode(F.array_distinct("keys")).alias("at", "bucket"))
     entries = _in_shared_buckets(keys.select("bucket", "place", (F.col("at") <= edits).alias("indexed")))
