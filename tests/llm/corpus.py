@@ -47,3 +47,9 @@ def assert_passed_through(result: DataFrame) -> None:
 def assert_native(result: DataFrame) -> None:
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not any(node in plan for node in ("Python", "Pandas", "InArrow", "Cartesian", "NestedLoop"))
+
+
+def assert_hashed_before_exploding(result: DataFrame) -> None:
+    """No step above a generator sees the whole text, which would cost its length for every generated row."""
+    above, generator, _ = result._jdf.queryExecution().optimizedPlan().toString().rpartition("Generate")
+    assert generator and "(text#" not in above

@@ -1,17 +1,19 @@
 """Every credential in this file is made up for the tests, most of them at random."""
 
 import random
+import re
 import string
 import uuid
 
 import pytest
 
-from tests.llm.corpus import ODD_TEXTS, assert_native, documents
+from tests.llm.corpus import ODD_TEXTS, assert_hashed_before_exploding, assert_native, documents
 from wattloom.llm.secret_scan import (
     common_words,
     find_candidates,
     fit_secret_forest,
     label_clear_cases,
+    longest_word_pattern,
     scan_secrets,
     score_candidates,
 )
@@ -91,3 +93,16 @@ def test_without_findings_no_candidate_is_removed(spark):
     forest = fit_secret_forest(small_table(spark, [], FINDING), common_words(documents(spark, [])))
     assert scan_secrets(documents(spark, [(0, "incomprehensibilities")]), forest, path="key").count() == 1
     assert scan_secrets(documents(spark, []), forest, path="key").isEmpty()
+
+
+@pytest.mark.parametrize("size", [0, 1, 5, 40])
+def test_the_nested_pattern_finds_what_trying_the_longest_words_first_does(size):
+    draw = random.Random(size)
+    words = ["".join(draw.choices("ab.", k=draw.randint(1, 5))) for _ in range(size)]
+    plain = "|".join(map(re.escape, sorted(words, key=len, reverse=True))) or "(?!)"
+    text = "".join(draw.choices("ab.c", k=2000))
+    assert re.findall(longest_word_pattern(words), text) == re.findall(plain, text)
+
+
+def test_a_text_is_hashed_once_however_many_candidates_it_has(spark):
+    assert_hashed_before_exploding(find_candidates(documents(spark, [(1, "text")]), path="place"))

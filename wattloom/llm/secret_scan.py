@@ -10,6 +10,8 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
@@ -62,11 +64,11 @@ def find_candidates(documents: DataFrame, path: str = "source") -> DataFrame:
 
         return F.when(F.size(parts) > 1, F.transform(F.sequence(F.lit(1), F.size(parts) - 2, F.lit(2)), candidate))
 
-    found = documents.select(
-        document_key().alias("document"),
-        F.coalesce(F.col(path).cast("string"), F.lit("")).alias("path"),
-        F.inline(let(F.split(marked, _MARK), described)),
+    # Beside the inline, the key would hash the whole text once for each candidate.
+    keyed = documents.select(
+        document_key().alias("document"), F.coalesce(F.col(path).cast("string"), F.lit("")).alias("path"), "text"
     )
+    found = keyed.select("document", "path", F.inline(let(F.split(marked, _MARK), described)))
     end = F.sum(F.col("gap") + F.length("value")).over(Window.partitionBy("document", "path").orderBy("at"))
     start = (end - F.length("value")).alias("start")
     return found.distinct().select("document.doc_id", start, "value", "before", "after", "path")
@@ -79,10 +81,19 @@ def common_words(documents: DataFrame, size: int = 2000) -> list[str]:
     return [row.word for row in counts.orderBy(F.desc("count"), "word").limit(size).collect()]
 
 
+def longest_word_pattern(words: Sequence[str]) -> str:
+    """A pattern for the longest of the words. They are nested by prefix, so a match never tries them one by one."""
+    by_initial = groupby(sorted(filter(None, words)), itemgetter(0))
+    branches = [re.escape(initial) + longest_word_pattern([word[1:] for word in own]) for initial, own in by_initial]
+    if not branches:
+        return "" if words else "(?!)"
+    return f"(?:{'|'.join(branches)}){'?' if '' in words else ''}"
+
+
 def _features(dictionary: Sequence[str]) -> dict[str, Column]:
     value, before, after, path = (F.coalesce(name, F.lit("")) for name in ("value", "before", "after", "path"))
     length = F.greatest(F.length(value), F.lit(1))
-    words = "|".join(map(re.escape, sorted(dictionary, key=len, reverse=True))) or "(?!)"
+    words = longest_word_pattern(dictionary)
 
     def share(pattern: str) -> Column:
         return F.regexp_count(value, F.lit(pattern)) / length
