@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# The JVM only interprets methods above this size, and whole-stage code over a wide table can exceed it. With the limit,
+# Spark runs such a stage operator by operator, in methods that are compiled.
+_METHOD_LIMIT, _COMPILED_BYTES = "spark.sql.codegen.hugeMethodLimit", "8000"
+
 
 def local_session(
     cores: int | str = "*", name: str = "wattloom", config: Mapping[str, str] | None = None
@@ -31,6 +35,7 @@ def local_session(
         "spark.sql.files.openCostInBytes": "512k",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        _METHOD_LIMIT: _COMPILED_BYTES,
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName(name)
     return builder.config(map={**defaults, **(config or {})}).getOrCreate()
@@ -38,9 +43,11 @@ def local_session(
 
 def application_session() -> SparkSession:
     """The session that spark-submit has prepared, or else a local one."""
-    if "PYSPARK_GATEWAY_PORT" in os.environ:
-        return SparkSession.builder.getOrCreate()
-    return SparkSession.getActiveSession() or local_session()
+    if "PYSPARK_GATEWAY_PORT" not in os.environ:
+        return SparkSession.getActiveSession() or local_session()
+    spark = SparkSession.builder.getOrCreate()
+    spark.conf.set(_METHOD_LIMIT, spark.conf.get(_METHOD_LIMIT, _COMPILED_BYTES))
+    return spark
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any], at_most: int = 16) -> list[Any]:
