@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -90,17 +91,24 @@ class GapFree:
 
     @classmethod
     def of(cls, anchors: Anchors) -> GapFree:
-        """One aggregate over all feeds finds the first values."""
-        rows = union_by_name(assign(rows, _feed=literal(feed.table)) for feed, rows in anchors.rows.items())
-        firsts = {}
-        for feed, table in anchors.rows.items():
-            own_time = f"if(_feed = {literal(feed.table)}, ts, NULL)"
-            overlaps = f"min({own_time}) <= span_end AND max({own_time}) >= span_start"
-            for column in value_columns(table):
-                valid_time = f"if({quoted(column)} IS NOT NULL AND {_REACHES_TABLE[feed]}, ts, NULL)"
-                firsts[column] = f"if({overlaps}, min_by({quoted(column)}, {valid_time}), NULL)"
-        found = aggregate(rows.join(anchors.spans, list(MARKET)), anchors.spans.columns, **firsts)
-        return cls(anchors, materialize(found, "first-values"))
+        """One narrow aggregate over the cells of all feeds finds the first values."""
+        features = [column for rows in anchors.rows.values() for column in value_columns(rows)]
+        span = anchors.spans.columns
+
+        def cells_of(feed: Feed, rows: DataFrame) -> DataFrame:
+            columns, reaches = value_columns(rows), f"{_REACHES_TABLE[feed]} AS reaches"
+            numbered = f"posexplode(array({listed(columns)})) AS (feature, value)"
+            cells = rows.join(anchors.spans, list(MARKET)).selectExpr(*span, "ts", reaches, numbered)
+            return assign(cells, feature=f"feature + {features.index(columns[0])}")
+
+        overlaps = "min(ts) <= span_end AND max(ts) >= span_start"
+        firsts = aggregate(
+            union_by_name(starmap(cells_of, anchors.rows.items())),
+            [*span, "feature"],
+            value=f"if({overlaps}, min_by(value, ts) FILTER (WHERE value IS NOT NULL AND reaches), NULL)",
+        )
+        wide = {name: f"max(value) FILTER (WHERE feature = {number})" for number, name in enumerate(features)}
+        return cls(anchors, materialize(aggregate(firsts, span, **wide), "first-values"))
 
     @property
     def features(self) -> list[str]:
