@@ -22,7 +22,7 @@ from wattloom.session import small_table
 from wattloom.settings import DEFAULTS
 from wattloom.sources.archives import extract_pieces, load_pieces, write_members
 from wattloom.sources.feed_files import layout_of, parse_files
-from wattloom.sources.landing import landed_downloads
+from wattloom.sources.landing import FeedFolders, landed_downloads
 from wattloom.sources.tables import SCHEMAS, require_columns
 
 
@@ -213,3 +213,14 @@ def test_a_file_read_in_pieces_keeps_its_lines_and_their_numbers(spark, tmp_path
     for pieces in (extract_pieces(downloads, size), load_pieces(write_members(downloads, root), root, size)):
         assert pieces.selectExpr("max(length(content))").first()[0] < size + 100
         assert_same_rows(parse_files(pieces, layout), parse_files(whole, layout))
+
+
+def test_a_long_plain_file_is_read_in_pieces_whatever_its_name(spark, tmp_path):
+    root, name = tmp_path / "feed files", "20170101/day 1 (50%) é.csv"
+    put(root / "-8/pal" / name, b"\n".join([LOADS] * 20))
+    put(root / "-8/pal/20170101/empty.csv", b"")
+    folders, layout = FeedFolders(spark, str(root), DEFAULTS.years), layout_of(REALTIME_LOADS, DEFAULTS)
+    whole, pieces = folders.pieces(REALTIME_LOADS), folders.pieces(REALTIME_LOADS, 200)
+    assert whole.collect() == [(-8, name, 0, b"\n".join([LOADS] * 20))]
+    assert pieces.selectExpr("max(length(content))").first()[0] < 300
+    assert_same_rows(parse_files(pieces, layout), parse_files(whole, layout))

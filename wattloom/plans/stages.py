@@ -160,7 +160,7 @@ def archives_to_feature_table(
 
 def _missing_month_folders(folders: FeedFolders, settings: Settings) -> DataFrame:
     """The study's months for which a market with any file has none of a feed."""
-    files = union_by_name(assign(folders.files(feed), feed=literal(feed.archive)) for feed in ALL_FEEDS)
+    files = union_by_name(assign(folders.catalog(feed), feed=literal(feed.archive)) for feed in ALL_FEEDS)
     found = materialize(files.selectExpr("market_id", "feed", "left(file_path, 8) AS month_key").distinct(), "months")
     return expected_archives(found, ARCHIVE_FEEDS, settings.years, range(1, 13)).drop("archive_path").subtract(found)
 
@@ -182,7 +182,7 @@ def feature_table_from_folders(
     work = Workspace(spark, output_folder(spark, out_dir), settings)
 
     def read_and_consolidate(feed: Feed) -> None:
-        lines = materialize(parse_files(folders.files(feed), layout_of(feed, settings)), "lines")
+        lines = materialize(parse_files(folders.pieces(feed), layout_of(feed, settings)), "lines")
         bad = lines.where("reason IS NOT NULL").select(*MARKET, *SOURCE_ORDER, "reason", "line")
         work.table(f"quarantine/{feed.archive}_files").replace(bad)
         work.consolidate(feed, lines.where("reason IS NULL").drop("reason", "line"), inputs=uuid4())

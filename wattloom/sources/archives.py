@@ -12,7 +12,7 @@ import io
 import json
 import re
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import IO
 from urllib.parse import quote
 
@@ -31,7 +31,8 @@ DOWNLOAD_ORDER = ("landed_at", "archive_id")
 PIECE_BYTES = 1 << 20
 
 _LONGEST_NAME = 200
-_PIECE = "market_id bigint, archive_path string, member string, skipped_lines bigint, content binary"
+_MEMBER = "market_id bigint, archive_path string, member string"
+_PIECE = "skipped_lines bigint, content binary"
 
 
 def _members(content: bytes) -> Iterator[tuple[str, IO[bytes]]]:
@@ -86,7 +87,7 @@ def extract_members(downloads: DataFrame, first_lines: bool = False) -> DataFram
         for name, file in _members(download["content"]):
             yield {"member": name, "content": file.readline() if first_lines else file.read()}
 
-    return expand_rows(downloads, members, "market_id bigint, archive_path string, member string, content binary")
+    return expand_rows(downloads, members, f"{_MEMBER}, content binary")
 
 
 def extract_pieces(downloads: DataFrame, size: int = PIECE_BYTES) -> DataFrame:
@@ -99,7 +100,7 @@ def extract_pieces(downloads: DataFrame, size: int = PIECE_BYTES) -> DataFrame:
         for name, file in _members(download["content"]):
             yield from ({"member": name} | piece for piece in _pieces(file, size))
 
-    return expand_rows(downloads, pieces, _PIECE)
+    return expand_rows(downloads, pieces, f"{_MEMBER}, {_PIECE}")
 
 
 def path_segment(name: str) -> str:
@@ -170,12 +171,15 @@ def retire_members(downloads: DataFrame, out_dir: str) -> None:
     expand_rows(downloads.select(*ARCHIVE, "archive_id"), retire, "archive_id bigint").count()
 
 
-def load_pieces(catalog: DataFrame, root: str, size: int = PIECE_BYTES) -> DataFrame:
-    """Catalogued files, as :func:`extract_pieces` gives them. Tasks open them by location, so no folder is listed."""
+def load_pieces(catalog: DataFrame, root: str, size: int = PIECE_BYTES, keys: Sequence[str] = MEMBER) -> DataFrame:
+    """Catalogued files in pieces like those of :func:`extract_pieces`, under the ``keys`` that name a file.
+
+    Tasks open them by ``location``, so no folder is listed.
+    """
     files = TaskFiles(root)
 
     def pieces(entry: dict) -> Iterator[dict]:
         with io.BufferedReader(files.open(entry["location"])) as file:
             yield from _pieces(file, size)
 
-    return expand_rows(catalog.select(*MEMBER, "location"), pieces, _PIECE)
+    return expand_rows(catalog.select(*keys, "location"), pieces, f"{catalog.select(*keys).schema.toDDL()}, {_PIECE}")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.feeds import WEATHER, Feed
 from wattloom.functions.times import from_micros
+from wattloom.sources.archives import PIECE_BYTES, load_pieces
 from wattloom.sources.folders import Folder
 
 
@@ -32,17 +33,22 @@ class FeedFolders:
 
     def __init__(self, spark: SparkSession, root: str, years: Iterable[int]):
         self._files = spark.read.format("binaryFile").load(root, recursiveFileLookup=True, pathGlobFilter="*.csv")
-        depth = len(re.split("/+", Folder(spark, root).uri.rstrip("/")))
+        self._root = Folder(spark, root).uri.rstrip("/")
+        depth = len(re.split("/+", self._root))
         self._place = f"regexp_replace(_metadata.file_path, '^([^/]+/+){{{depth}}}', '')"
         self._months = f"({'|'.join(map(str, years))})(0[1-9]|1[0-2])01"
 
-    def files(self, feed: Feed) -> DataFrame:
-        """A feed's files as ``market_id``, ``file_path`` within the feed's folder, and ``content`` in one piece."""
+    def catalog(self, feed: Feed) -> DataFrame:
+        """A feed's files, unread: ``market_id``, ``file_path`` in the feed's folder and ``location`` under the root."""
         names = "Zone[A-Z]" if feed == WEATHER else f"{self._months}/[^/]*"
+        depth = 1 if feed == WEATHER else 2
         own = self._files.where(f"{self._place} RLIKE '^-?[0-9]+/{feed.archive}/{names}[.]csv$'")
         return own.selectExpr(
             f"bigint(substring_index({self._place}, '/', 1)) AS market_id",
-            f"substring_index(path, '/', {-1 if feed == WEATHER else -2}) AS file_path",
-            "0L AS skipped_lines",
-            "content",
+            f"substring_index(path, '/', {-depth}) AS file_path",
+            f"substring_index(path, '/', {-depth - 2}) AS location",
         )
+
+    def pieces(self, feed: Feed, size: int = PIECE_BYTES) -> DataFrame:
+        """The content of a feed's files in pieces of bounded size, as one weather file covers a market's whole life."""
+        return load_pieces(self.catalog(feed), self._root, size, ["market_id", "file_path"])
