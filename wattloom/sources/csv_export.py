@@ -13,9 +13,12 @@ import shutil
 from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
 from itertools import groupby
+from operator import itemgetter
 from uuid import uuid4
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.functions.csv import header_fields, quote_if_needed, split_fields, unquote
@@ -46,12 +49,20 @@ def _cell(value: str) -> str:
     return f"coalesce(string({value}), '')"
 
 
+def _week_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], pa.Buffer]]:
+    """Each batch's sorted lines, joined into one buffer per market and week."""
+    for batch in batches:
+        keys = np.column_stack([batch["market_id"], batch["week"]])
+        bounds = [0, *np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1, len(keys)]
+        texts = pc.binary_join(pa.ListArray.from_arrays(bounds, batch["line"].cast(pa.binary())), b"")
+        yield from zip(keys[bounds[:-1]].tolist(), (text.as_buffer() for text in texts))
+
+
 def _write_weeks(batches: Iterator[pa.RecordBatch], parts: TaskFiles) -> Iterator[pa.RecordBatch]:
     """Write a task's sorted lines as a part per market and week, and list the parts."""
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-    for (market, week), lines in groupby(rows, lambda row: row[:2]):
+    for (market, week), texts in groupby(_week_texts(filter(len, batches)), itemgetter(0)):
         with parts.writing(f"{market}/{week}", f"{market}/draft-{uuid4().hex}") as part:
-            part.writelines(line for _, _, line in lines)
+            part.writelines(text for _, text in texts)
         yield pa.record_batch({"market_id": [market], "week": [week]})
 
 
@@ -78,14 +89,15 @@ def _write_files(lines: DataFrame, headers: DataFrame | str, folder: str) -> Non
     written = weeks.selectExpr("market_id", "week", r"binary(line || '\n') AS line").mapInArrow(
         partial(_write_weeks, parts=parts), "market_id bigint, week bigint"
     )
+    # The list of parts says little about their bytes, so Spark must not size the copying tasks by it.
+    written = written.repartition(spark.sparkContext.defaultParallelism, "market_id")
     markets = aggregate(written, ["market_id"], weeks="sort_array(collect_list(week))")
     if isinstance(headers, str):
         markets = assign(markets, header=literal(headers))
     else:
         markets = markets.join(headers, "market_id")
-    # The list of parts says little about their bytes, so Spark must not size these tasks by it.
-    markets = markets.repartition(spark.sparkContext.defaultParallelism, "market_id")
-    expand_rows(markets, partial(_join_weeks, parts=parts, files=TaskFiles(target.uri)), "market_id bigint").count()
+    joined = expand_rows(markets, partial(_join_weeks, parts=parts, files=TaskFiles(target.uri)), "market_id bigint")
+    joined.write.format("noop").mode("append").save()
 
 
 def _write_table(df: DataFrame, folder: str, columns: Iterable[str], header: str, wall_time: str) -> None:
