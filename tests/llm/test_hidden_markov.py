@@ -57,6 +57,15 @@ def test_scores_equal_a_plain_recursion_over_exact_counts(spark, model):
         assert row.score == pytest.approx(plain_score(model, counts, text), rel=1e-9)
 
 
+def test_a_rare_or_unknown_token_counts_at_every_repeat(spark, model):
+    counts = Counter(token for text in TRAINING for token in tokens_of(text))
+    rare = min(counts.keys() - set(model.lexicon.tokens.to_pylist()))
+    text = f"{rare} never-seen " * 1000
+    row = score_likelihood(documents(spark, [(0, text)]), model).first()
+    assert (row.n_tokens, row.n_known) == (2001, 1001)
+    assert row.score == pytest.approx(plain_score(model, counts, text), rel=1e-9)
+
+
 def test_iterations_raise_the_likelihood_whatever_the_partitioning(training, model):
     early, again = (fit_hidden_markov(training.repartition(parts), iterations=1) for parts in (1, 5))
     assert early.parameters.emission == pytest.approx(again.parameters.emission)

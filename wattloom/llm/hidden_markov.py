@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 
 from wattloom.llm.batches import (
     Words,
-    bounds_of,
     byte_runs,
     flat_bytes,
     lists,
     map_texts,
+    owners_of,
     split_words,
     strings,
     sum_over_tasks,
@@ -178,18 +178,27 @@ def fit_hidden_markov(
     return HiddenMarkovModel(parameters, lexicon, counts, total, distinct)
 
 
+def _uses_per_text(tokens: Words, wanted: np.ndarray) -> pa.Array:
+    """For each text, a ``token`` and its ``uses`` for every distinct token of it that is wanted."""
+    kinds, chosen = len(tokens.vocabulary), wanted[tokens.ids]
+    pairs, uses = np.unique(owners_of(tokens.lengths)[chosen] * kinds + tokens.ids[chosen], return_counts=True)
+    records = pa.record_batch({"token": tokens.vocabulary.take(pairs % kinds), "uses": uses}).to_struct_array()
+    return lists(records, np.searchsorted(pairs, np.arange(len(tokens.bounds)) * kinds))
+
+
 def _score_listed(texts: pa.Array, parameters: Parameters, lexicon: Lexicon) -> dict:
     """Scores that take each unlisted token for unknown, and those tokens, whose counts are still to be added."""
     tokens = tokens_of(texts)
     symbols, counts = lexicon.look_up(tokens.vocabulary)
-    log_counts, unlisted = np.log10(counts + 1.0), (counts == 0)[tokens.ids]
+    log_counts = np.log10(counts + 1.0)
     choices = (symbols < _SHARED_SYMBOLS) * (log_counts - np.log10(lexicon.shared_mass.take(symbols, mode="clip")))
     steps = parameters.log10_steps(symbols[tokens.ids], tokens.lengths)
     return {
         "n_tokens": tokens.lengths,
+        "n_listed": tokens.sum((counts > 0)[tokens.ids]),
         "log_counts": tokens.sum(log_counts[tokens.ids]),
         "score": tokens.sum(steps + choices[tokens.ids]),
-        "unlisted": lists(tokens.vocabulary.take(tokens.ids[unlisted]), bounds_of(unlisted)[tokens.bounds]),
+        "unlisted": _uses_per_text(tokens, counts == 0),
     }
 
 
@@ -198,27 +207,29 @@ def score_likelihood(documents: DataFrame, model: HiddenMarkovModel) -> DataFram
 
     ``score`` is the exact log10 probability of the whole text under the model, and ``unigram_score`` that under
     add-one token counts, to compare it with. ``n_known`` counts the tokens seen in training. A null or empty text is
-    one end token. Ids may be null or repeated.
+    one end token. Ids may be null or repeated. A token outside the lexicon is looked up once per document, however
+    often the document repeats it.
     """
     listed = map_texts(
         partial(_score_listed, parameters=model.parameters, lexicon=model.lexicon),
-        "n_tokens long, log_counts double, score double, unlisted array<string>",
+        "n_tokens long, n_listed long, log_counts double, score double, "
+        "unlisted array<struct<token: string, uses: long>>",
     )
     # The row numbers are fixed by being written, before anything is joined on them.
     rows = documents.select("doc_id", listed.alias("listed")).select("doc_id", "listed.*")
     rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()), "likelihoods")
     rare = (
-        rows.select("row", F.explode("unlisted").alias("token"))
+        rows.select("row", F.inline("unlisted"))
         .join(model.counts, "token")
         .groupBy("row")
-        .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_log_counts"))
+        .agg(F.sum("uses").alias("rare_known"), F.sum(F.col("uses") * F.log10(F.col("n") + 1)).alias("rare_log_counts"))
     )
     mass = F.log10(F.lit(model.train_tokens + model.distinct_tokens + 1))
     scored = rows.join(rare, "row", "left").fillna(0, ["rare_known", "rare_log_counts"])
     return scored.select(
         "doc_id",
         "n_tokens",
-        (F.col("n_tokens") - F.size("unlisted") + F.col("rare_known")).alias("n_known"),
+        (F.col("n_listed") + F.col("rare_known")).alias("n_known"),
         (F.col("log_counts") + F.col("rare_log_counts") - F.col("n_tokens") * mass).alias("unigram_score"),
         (F.col("score") + F.col("rare_log_counts")).alias("score"),
     ).withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
