@@ -16,13 +16,13 @@ from wattloom.feeds import (
     ZONE_TIME,
     Feed,
 )
-from wattloom.functions.sql import aggregate, pick
-from wattloom.functions.times import on_grid
+from wattloom.functions.sql import aggregate, assign, pick
+from wattloom.functions.times import floor_time, on_grid
 from wattloom.operators.dedup import keep_last
 from wattloom.operators.reshape import union_by_name, unpivot
 from wattloom.plans.features import Anchors, day_ahead_spans, filled_anchors, for_each_feed
 from wattloom.plans.lines import read_feed, timed_lines, valued_lines, wide_table
-from wattloom.settings import DEFAULTS, Settings
+from wattloom.settings import DEFAULTS, WEEK, Settings
 from wattloom.sources.scratch import materialize, output_folder, working_tables
 from wattloom.sources.store import StoredTable
 
@@ -34,18 +34,21 @@ def _zone_rows(lines: DataFrame, feed: Feed, settings: Settings) -> DataFrame:
         rows = unpivot(wide_table(lines, feed, settings), MARKET_TIME, columns, "zone", "load")
     else:
         named = timed_lines(lines, feed, settings).where("ts IS NOT NULL AND zone != ''")
-        rows = keep_last(valued_lines(named, feed, settings), ZONE_TIME, SOURCE_ORDER)
+        rows = keep_last(valued_lines(named, feed, settings), ZONE_TIME, SOURCE_ORDER, time="ts")
     return rows.selectExpr(*ZONE_TIME, *(f"{measure} AS {feed.prefix}{measure}" for measure in feed.measures))
 
 
 def _at_feed_times(rows: DataFrame, feed: Feed, settings: Settings) -> DataFrame:
     """Give each zone an empty row at the feed's other times that matter: its steps, or an hourly feed's end."""
     if feed in REALTIME_FEEDS:
-        times = rows.where(on_grid("ts", settings.step)).select(*MARKET_TIME).distinct()
+        steps = assign(rows.where(on_grid("ts", settings.step)), week=floor_time("ts", WEEK))
+        times = aggregate(steps, [*MARKET, "week"], times="sort_array(collect_set(ts))")
     else:
-        times = aggregate(rows, MARKET, ts="max(ts)")
-    wanted = times.join(materialize(rows.select(*ZONE).distinct(), "zones"), list(MARKET))
-    return pick(rows.join(wanted, list(ZONE_TIME), "full"), *rows.columns)
+        times = aggregate(rows, MARKET, times="array(max(ts))")
+    zones = materialize(rows.select(*ZONE).distinct(), "zones")
+    wanted = times.join(zones, list(MARKET)).selectExpr(*ZONE, "explode(times) AS ts", "false AS given")
+    both = union_by_name([assign(rows, given="true"), wanted])
+    return pick(keep_last(both, ZONE_TIME, ["given"], time="ts"), *rows.columns)
 
 
 @working_tables()
