@@ -164,3 +164,12 @@ def test_drawn_starts_are_distinct_uniform_and_repeatable(spark):
     assert column(drawn.where("key > 1"), "start", "draw") == [0, 1, 2, 3]
     assert starts == column(sample_starts(series.where("key = 1").repartition(7), ["key"], 37), "start", "draw")
     assert starts != column(sample_starts(series.where("key = 1"), ["key"], 38), "start", "draw")
+
+
+def test_dense_starts_do_not_multiply_the_shuffled_rows(spark, monkeypatch):
+    shuffled = []
+    monkeypatch.setattr("wattloom.operators.windows.before_explode", lambda df, *_: shuffled.append(df) or df)
+    starts = spark.range(0, 16_000, 100).selectExpr("1 AS key", "id AS start")
+    windows = horizon_windows(counting(spark, 20_000), starts, ["key"], ["v"], length=4000, period=1000, horizon=2)
+    assert column(windows.select("start", "y"), "y", "start") == [[s + 4000, s + 4001] for s in range(0, 16_000, 100)]
+    assert shuffled[0].selectExpr("sum(size(_rows))").first()[0] <= 2 * 20_000
