@@ -6,6 +6,7 @@ from tests.compare import assert_same_rows
 from wattloom.feeds import REALTIME_LOADS
 from wattloom.operators.dedup import deduplicate
 from wattloom.operators.groups import Groups
+from wattloom.operators.reshape import pivot_wide
 from wattloom.plans.zones import _at_feed_times
 from wattloom.settings import DEFAULTS
 
@@ -39,3 +40,10 @@ def test_zones_get_their_markets_times_without_a_join_of_all_rows(lines):
     padded = _at_feed_times(rows, REALTIME_LOADS, DEFAULTS)
     assert_same_rows(padded, wanted.join(rows, keys, "left"))
     assert "FullOuter" not in padded._jdf.queryExecution().executedPlan().toString()
+
+
+def test_packed_weeks_pivot_to_the_same_table_and_refuse_repeated_cells(lines):
+    arguments = (lines, ["market_id", "ts"], "zone", ["A", "B", "ABSENT"], ["v"])
+    assert_same_rows(pivot_wide(*arguments, latest_by=["line"], time="ts"), pivot_wide(*arguments, latest_by=["line"]))
+    with pytest.raises(Exception, match="more than one row for zone"):
+        pivot_wide(*arguments, time="ts").collect()

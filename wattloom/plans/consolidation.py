@@ -46,12 +46,12 @@ class _Judged:
         self._feed, self._settings = feed, settings
         self.lines = materialize(timed_lines(lines, feed, settings).drop("ptid", "time_zone", "status"), feed.table)
         accepted = valued_lines(self.lines.where("reason IS NULL"), feed, settings)
-        self._winners = materialize(deduplicate(accepted, line_key(feed), SOURCE_ORDER), "winners")
+        self._winners = materialize(deduplicate(accepted, line_key(feed), SOURCE_ORDER, time="ts"), "winners")
 
     def wide(self) -> DataFrame:
         table = self._winners
         if self._feed != LOAD_FORECASTS:
-            table = pivot_wide(table, MARKET_TIME, "zone", self._settings.zones, list(self._feed.measures))
+            table = pivot_wide(table, MARKET_TIME, "zone", self._settings.zones, list(self._feed.measures), time="ts")
         return pick(table, *MARKET_TIME, *self._feed.columns(self._settings))
 
     def left_out(self) -> DataFrame:
