@@ -3,10 +3,12 @@
 import pytest
 
 from tests.compare import assert_same_rows
-from wattloom.feeds import REALTIME_LOADS
+from wattloom.feeds import REALTIME_LOADS, REALTIME_PRICES
 from wattloom.operators.dedup import deduplicate
 from wattloom.operators.groups import Groups
 from wattloom.operators.reshape import pivot_wide
+from wattloom.plans.lines import read_feed
+from wattloom.plans.prices import zone_prices
 from wattloom.plans.zones import _at_feed_times
 from wattloom.settings import DEFAULTS
 
@@ -47,3 +49,8 @@ def test_packed_weeks_pivot_to_the_same_table_and_refuse_repeated_cells(lines):
     assert_same_rows(pivot_wide(*arguments, latest_by=["line"], time="ts"), pivot_wide(*arguments, latest_by=["line"]))
     with pytest.raises(Exception, match="more than one row for zone"):
         pivot_wide(*arguments, time="ts").collect()
+
+
+def test_winning_prices_are_found_without_sorting_all_lines(spark, built_dir):
+    prices = zone_prices(read_feed(spark, built_dir, REALTIME_PRICES, DEFAULTS), REALTIME_PRICES, DEFAULTS)
+    assert "SortAggregate" not in prices._jdf.queryExecution().executedPlan().toString()

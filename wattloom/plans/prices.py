@@ -25,7 +25,8 @@ _PRICE_NAMES = {DAY_AHEAD_PRICES: "day_ahead", REALTIME_PRICES: "realtime"}
 def zone_prices(lines: DataFrame, feed: Feed, settings: Settings) -> DataFrame:
     """A price feed's winning price per market, zone and instant, named ``day_ahead`` or ``realtime``."""
     accepted = pick(accepted_lines(lines, feed, settings), *ZONE_TIME, *SOURCE_ORDER, "lbmp")
-    return keep_last(accepted, ZONE_TIME, SOURCE_ORDER).selectExpr(*ZONE_TIME, f"lbmp AS {_PRICE_NAMES[feed]}")
+    winners = keep_last(accepted, ZONE_TIME, SOURCE_ORDER, time="ts")
+    return winners.selectExpr(*ZONE_TIME, f"lbmp AS {_PRICE_NAMES[feed]}")
 
 
 def _read_prices(spark: SparkSession, data_dir: str, settings: Settings) -> list[DataFrame]:
