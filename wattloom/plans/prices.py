@@ -13,10 +13,10 @@ from wattloom.operators.asof import join_as_of
 from wattloom.operators.dedup import keep_last
 from wattloom.operators.fill import fill, linear, resample
 from wattloom.operators.grid import Track, sample_on_grid
-from wattloom.operators.series import AFTER, neighbours
+from wattloom.operators.series import AFTER, neighbours, time_axis
 from wattloom.plans.lines import accepted_lines, read_feed, wide_table, winning_lines
 from wattloom.session import concurrently
-from wattloom.settings import DAY, DEFAULTS, HOUR, Settings
+from wattloom.settings import DAY, DEFAULTS, HOUR, WEEK, Settings
 from wattloom.sources.scratch import materialize
 
 _PRICE_NAMES = {DAY_AHEAD_PRICES: "day_ahead", REALTIME_PRICES: "realtime"}
@@ -39,7 +39,7 @@ def price_grid(day_ahead: DataFrame, realtime: DataFrame, settings: Settings, ke
     The day-ahead price is carried forward. Null real-time prices are first interpolated over all ticks; then the
     ticks on the span's steps anchor the steps that have none.
     """
-    step, is_step = settings.step, on_grid("ts", settings.step)
+    step, is_step, by_week = settings.step, on_grid("ts", settings.step), time_axis(chunk=WEEK)
 
     def hours_and_spans() -> tuple[DataFrame, DataFrame]:
         hours = materialize(day_ahead, "day-ahead")
@@ -49,7 +49,7 @@ def price_grid(day_ahead: DataFrame, realtime: DataFrame, settings: Settings, ke
     (hours, spans), ticks = concurrently(
         day_ahead.sparkSession,
         hours_and_spans,
-        lambda: materialize(fill(realtime, keys, ["realtime"], linear).where(is_step).dropna(), "ticks"),
+        lambda: materialize(fill(realtime, keys, ["realtime"], linear, by_week).where(is_step).dropna(), "ticks"),
     )
     anchors = pick(ticks.join(spans, list(keys)).where("ts BETWEEN span_start AND span_end"), *ticks.columns)
     tracks = [
