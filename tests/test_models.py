@@ -3,7 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark import SparkContext
+from pyspark import RDD, SparkContext
 
 from tests.compare import defined, run_together, stored
 from wattloom.feeds import all_features
@@ -174,3 +174,10 @@ def test_too_few_rows_give_a_constant_or_no_forecast(planted):
     one = planted.where("validation").limit(1)
     for rows, expected in ((one, one.first().label), (planted.where("false"), None)):
         assert fit_boosted(rows, [], ["signal"], patience=5, most_trees=9).predict(one).first().predicted == expected
+
+
+def test_a_boosted_tree_takes_one_pass_per_level_and_none_for_its_loss(planted, monkeypatch):
+    passes, reduce = [], RDD.reduce
+    monkeypatch.setattr(RDD, "reduce", lambda blocks, merge: passes.append(blocks) or reduce(blocks, merge))
+    model = fit_boosted(planted, [], planted.columns[:3], patience=3, most_trees=3)
+    assert len(model.validation_losses) == 3 and len(passes) == 1 + 3 * 4
