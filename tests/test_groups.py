@@ -10,7 +10,9 @@ from wattloom.operators.reshape import pivot_wide
 from wattloom.plans.lines import read_feed
 from wattloom.plans.prices import zone_prices
 from wattloom.plans.zones import _at_feed_times
+from wattloom.session import batch_by_bytes
 from wattloom.settings import DEFAULTS
+from wattloom.sources.files import expand_rows
 
 
 @pytest.fixture(scope="module")
@@ -54,3 +56,16 @@ def test_packed_weeks_pivot_to_the_same_table_and_refuse_repeated_cells(lines):
 def test_winning_prices_are_found_without_sorting_all_lines(spark, built_dir):
     prices = zone_prices(read_feed(spark, built_dir, REALTIME_PRICES, DEFAULTS), REALTIME_PRICES, DEFAULTS)
     assert "SortAggregate" not in prices._jdf.queryExecution().executedPlan().toString()
+
+
+def test_series_lift_the_byte_limit_of_batches_until_large_rows_need_it(spark):
+    session, limit = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
+    rows = session.range(3).selectExpr("id", "1D AS v")
+    Groups.of([rows], ["id"])
+    assert session.conf.get(limit) == str(2**31 - 1)
+    expand_rows(rows.selectExpr("binary('a') AS content"), lambda _: [], "id bigint")
+    Groups.of([rows], ["id"])
+    assert session.conf.get(limit) == str(64 << 20)
+    batch_by_bytes(session, 1000)
+    batch_by_bytes(session)
+    assert session.conf.get(limit) == "1000"

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from wattloom.functions.numbers import finite
 from wattloom.functions.sql import aggregate, literal
-from wattloom.session import ship_with_tasks, small_table
+from wattloom.session import batch_by_bytes, ship_with_tasks, small_table
 
 ship_with_tasks(__name__)
 
@@ -147,4 +147,5 @@ def map_windows(
     schema = StructType(list(windows.drop("x").schema))
     for axis in axes:
         schema.add(axis, "integer")
+    batch_by_bytes(windows.sparkSession)
     return windows.mapInArrow(run, schema.add("value", "double"))

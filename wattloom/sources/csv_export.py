@@ -26,7 +26,7 @@ from wattloom.functions.numbers import finite, floor_div
 from wattloom.functions.sql import aggregate, assign, literal, quoted
 from wattloom.functions.times import MICROSECOND, format_with_offset, parse_with_offset, to_micros
 from wattloom.operators.series import number_rows
-from wattloom.session import ship_with_tasks
+from wattloom.session import batch_by_bytes, ship_with_tasks
 from wattloom.settings import WEEK
 from wattloom.sources.files import TaskFiles, expand_rows
 from wattloom.sources.folders import Folder
@@ -127,6 +127,7 @@ def write_two_header_csv_by_name(
     The names never leave the cluster. The largest group is one CSV line, which has to be whole anyway. Its cells are
     sorted by column number, and each is led by a comma for every column since the cell before it.
     """
+    batch_by_bytes(long.sparkSession)
     names = materialize(aggregate(long, ["market_id"], _names=f"sort_array(collect_set({quoted(name)}))"), "names")
     numbered = f"posexplode(_names) AS (_column, {quoted(name)})"
     columns = names.selectExpr("market_id", "size(_names) AS _width", numbered)

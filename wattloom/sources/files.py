@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wattloom.session import ship_with_tasks
+from wattloom.session import batch_by_bytes, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -38,6 +38,8 @@ def expand_rows(df: DataFrame, expand: Callable[[dict], Iterable[dict]], ddl: st
         if rows:
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
+    if any("binary" in kind for _, kind in df.dtypes):
+        batch_by_bytes(df.sparkSession)
     return df.mapInArrow(run, schema)
 
 
