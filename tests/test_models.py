@@ -4,6 +4,8 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark import RDD, SparkContext
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression
 
 from tests.compare import defined, run_together, stored
 from wattloom.feeds import all_features
@@ -181,3 +183,21 @@ def test_a_boosted_tree_takes_one_pass_per_level_and_none_for_its_loss(planted,
     monkeypatch.setattr(RDD, "reduce", lambda blocks, merge: passes.append(blocks) or reduce(blocks, merge))
     model = fit_boosted(planted, [], planted.columns[:3], patience=3, most_trees=3)
     assert len(model.validation_losses) == 3 and len(passes) == 1 + 3 * 4
+
+
+def test_ridge_reads_its_rows_once_and_equals_the_fit_of_mllib(spark, planted):
+    rows = planted.selectExpr("signal", "useless + 50 AS useless", "label + signal AS label", "abs(signal) AS weight")
+    features, read = rows.columns[:2], spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    model = fit_ridge(rows.mapInArrow(counted, rows.schema), features, 0.3)
+    assert read.value == 3000
+    vectors = VectorAssembler(inputCols=features, outputCol="features").transform(rows)
+    penalty = 0.3 * rows.selectExpr("stddev_pop(label)").first()[0]
+    wanted = LinearRegression(weightCol="weight", solver="normal", regParam=penalty).fit(vectors)
+    both = model.predict(wanted.transform(vectors))
+    assert both.selectExpr("max(abs(predicted - prediction))").first()[0] < 1e-9
