@@ -5,7 +5,7 @@ import pytest
 from tests.compare import assert_same_rows
 from wattloom.feeds import REALTIME_LOADS, REALTIME_PRICES
 from wattloom.operators.dedup import deduplicate
-from wattloom.operators.groups import Groups
+from wattloom.operators.groups import Groups, columns_of
 from wattloom.operators.reshape import pivot_wide
 from wattloom.plans.lines import read_feed
 from wattloom.plans.prices import zone_prices
@@ -69,3 +69,17 @@ def test_series_lift_the_byte_limit_of_batches_until_large_rows_need_it(spark):
     batch_by_bytes(session, 1000)
     batch_by_bytes(session)
     assert session.conf.get(limit) == "1000"
+
+
+def test_times_line_numbers_and_file_names_take_almost_no_room_in_a_pack(spark):
+    rows = spark.range(0, 20_000, 1, 1).selectExpr(
+        "timestamp_ntz'2017-01-05' + INTERVAL 5 MINUTE * id AS ts", "id AS line", "concat('file', id div 288) AS path"
+    )
+    assert Groups.by_week(rows, ["ts"], "ts").packs.selectExpr("sum(length(_pack))").first()[0] < 10_000
+
+
+def test_extreme_and_missing_values_come_out_of_a_pack_unchanged(spark):
+    values = [(0, 2**63 - 1, "a"), (0, -(2**63), None), (0, 5, ""), (1, None, None), (1, 7, None)]
+    rows = spark.createDataFrame(values, "key int, number bigint, text string").coalesce(1)
+    unpacked = Groups.of([rows], ["key"]).apply(columns_of, rows.schema[1:])
+    assert sorted(map(tuple, unpacked.collect()), key=repr) == sorted(values, key=repr)
