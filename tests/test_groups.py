@@ -4,6 +4,7 @@ import pytest
 
 from tests.compare import assert_same_rows
 from wattloom.feeds import REALTIME_LOADS, REALTIME_PRICES
+from wattloom.operators.changes import changed_rows
 from wattloom.operators.dedup import deduplicate
 from wattloom.operators.groups import Groups, columns_of
 from wattloom.operators.reshape import pivot_wide
@@ -13,6 +14,7 @@ from wattloom.plans.zones import _at_feed_times
 from wattloom.session import batch_by_bytes
 from wattloom.settings import DEFAULTS
 from wattloom.sources.files import expand_rows
+from wattloom.sources.store import KeyedTable
 
 
 @pytest.fixture(scope="module")
@@ -83,3 +85,34 @@ def test_extreme_and_missing_values_come_out_of_a_pack_unchanged(spark):
     rows = spark.createDataFrame(values, "key int, number bigint, text string").coalesce(1)
     unpacked = Groups.of([rows], ["key"]).apply(columns_of, rows.schema[1:])
     assert sorted(map(tuple, unpacked.collect()), key=repr) == sorted(values, key=repr)
+
+
+@pytest.fixture(scope="module")
+def steps(spark):
+    """Two gap-free series of a few weeks, with some null values."""
+    return spark.range(0, 2000, 1, 2).selectExpr(
+        "id % 2 AS market_id",
+        "timestamp_ntz'2017-01-01' + INTERVAL 1 HOUR * (id div 2) AS ts",
+        "id div 2 AS position",
+        "double(id) AS label",
+        "if(id % 7 = 0, NULL, double(id)) AS v",
+    )
+
+
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_packed_weeks_find_and_apply_the_same_changes(spark, steps, tmp_path):
+    keys, value = ["market_id", "ts"], "if(position % 11 = 0, double('NaN'), v)"
+    altered = f"CASE position % 9 WHEN 0 THEN NULL WHEN 1 THEN 1D ELSE {value} END AS v"
+    old = steps.where("position < 800").selectExpr(*keys, f"{value} AS v", "'old' AS origin")
+    new = steps.where("position > 200 AND position % 5 > 0").selectExpr(*keys, altered, "'new' AS origin")
+    changes = changed_rows(new, old, keys, ["origin"], time="ts")
+    joined = changed_rows(new, old, keys, ["origin"])
+    assert_same_rows(*(rows.replace(float("nan"), -1) for rows in (changes, joined)))
+    table = KeyedTable(spark, str(tmp_path / "table"), keys, along="ts")
+    table.append(old)
+    table.append(changes)
+    assert_same_rows(*(rows.drop("origin").replace(float("nan"), -1) for rows in (table.read(), new)))
+    assert "Join" not in plan_of(changes) and "SortAggregate" not in plan_of(table.read())

@@ -3,20 +3,56 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.types import BooleanType, StructField
 
-from wattloom.functions.sql import listed, quoted
+from wattloom.functions.sql import listed, pick, quoted
+from wattloom.operators.groups import Columns, Groups, columns_of, in_order
+from wattloom.session import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 DELETED = "_deleted"
 
 
-def changed_rows(new: DataFrame, old: DataFrame, keys: Sequence[str], keep_old: Sequence[str] = ()) -> DataFrame:
+def _alike(new: pa.ChunkedArray, old: pa.ChunkedArray) -> pa.ChunkedArray:
+    """Spark's null-safe equality, under which NaN equals itself too."""
+    equal = pc.or_(pc.equal(new, old), pc.and_(pc.not_equal(new, new), pc.not_equal(old, old)))
+    return pc.coalesce(equal, pc.and_(new.is_null(), old.is_null()))
+
+
+def _changed_times(new: pa.Table, old: pa.Table, time: str, values: Sequence[str], keep_old: Sequence[str]) -> Columns:
+    left, right = (pa.table({"at": t[time], side: np.arange(len(t))}) for side, t in (("new", new), ("old", old)))
+    pairs = in_order(left.join(right, "at", join_type="full outer", use_threads=False), "at")
+    new, old = new.take(pairs["new"]), old.take(pairs["old"])
+    gone, added = pairs["new"].is_null(), pairs["old"].is_null()
+    changed = pc.or_(gone, added)
+    for column in values:
+        changed = pc.or_(changed, pc.invert(_alike(new[column], old[column])))
+    rows = {c: new[c] if c in values else pc.if_else(gone, old[c], new[c]) for c in new.column_names}
+    rows |= {column: pc.if_else(added, new[column], old[column]) for column in keep_old}
+    return columns_of(pa.table({**rows, DELETED: gone}).filter(changed))
+
+
+def changed_rows(
+    new: DataFrame, old: DataFrame, keys: Sequence[str], keep_old: Sequence[str] = (), *, time: str | None = None
+) -> DataFrame:
     """The rows that turn ``old`` into ``new``: added and altered ones, and vanished ones with ``DELETED`` set.
 
-    Columns in ``keep_old`` are not compared, and an altered row keeps its old values in them.
+    Columns in ``keep_old`` are not compared, and an altered row keeps its old values in them. ``time`` names the key
+    along which rows without nested columns form series, if they do; they are then shuffled in packed weeks.
     """
     values = [column for column in new.columns if column not in keys and column not in keep_old]
+    if time:
+        fields = [*(f for f in new.schema if f.name == time or f.name not in keys), StructField(DELETED, BooleanType())]
+        weeks = Groups.by_week(new, keys, time, pick(old, *new.columns))
+        changes = weeks.apply(partial(_changed_times, time=time, values=values, keep_old=keep_old), fields)
+        return pick(changes, *new.columns, DELETED)
 
     def packed(df: DataFrame, side: str) -> DataFrame:
         kept = [f"{quoted(column)} AS {quoted(side + column)}" for column in keep_old]

@@ -134,7 +134,7 @@ def refresh_features(
     rows = assign(_on_days(anchors, affected), first_delivery=literal(delivery))
     if table.exists():
         stored = table.read(within_days(affected), affected)
-        rows = changed_rows(rows, stored, [*MARKET_TIME, "day"], keep_old=["first_delivery"])
+        rows = changed_rows(rows, stored, MARKET_TIME, keep_old=["day", "first_delivery"], time="ts")
     table.append(rows)
     calendar.append(changes)
 
@@ -152,7 +152,7 @@ def refresh_feature_table(
     early = {feed: lines[feed].where(test) for feed, test in is_early.items()}
     late = {feed: lines[feed].where(f"NOT {test}") for feed, test in is_early.items()}
 
-    table = KeyedTable(spark, f"{output_folder(spark, out_dir)}/refreshed_feature_table", MARKET_TIME, "day")
+    table = KeyedTable(spark, f"{output_folder(spark, out_dir)}/refreshed_feature_table", MARKET_TIME, "day", "ts")
     first = f"before-{year}"
     if not _calendar_of(table).exists():
         refresh_features(table, early, early, first, settings)
