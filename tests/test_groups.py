@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, written_plans
 from wattloom.feeds import REALTIME_LOADS, REALTIME_PRICES
 from wattloom.operators.changes import changed_rows
 from wattloom.operators.dedup import deduplicate
@@ -15,6 +15,7 @@ from wattloom.session import batch_by_bytes
 from wattloom.settings import DEFAULTS
 from wattloom.sources.files import expand_rows
 from wattloom.sources.store import KeyedTable
+from wattloom.streaming.price_grid import stream_zone_price_grid
 
 
 @pytest.fixture(scope="module")
@@ -116,3 +117,9 @@ def test_packed_weeks_find_and_apply_the_same_changes(spark, steps, tmp_path):
     table.append(changes)
     assert_same_rows(*(rows.drop("origin").replace(float("nan"), -1) for rows in (table.read(), new)))
     assert "Join" not in plan_of(changes) and "SortAggregate" not in plan_of(table.read())
+
+
+def test_the_streamed_price_grid_is_revised_without_joining_or_sorting_its_steps(spark, built_dir):
+    with written_plans() as plans:
+        grid = stream_zone_price_grid(spark, built_dir, batches=2)
+    assert plans and "FullOuter" not in "".join(plans) and "SortAggregate" not in plan_of(grid)

@@ -66,7 +66,7 @@ def maintain_price_grid(
 ) -> Upkeep:
     """Both prices for every zone and step, with provisional fills revised as gaps close."""
     spark = day_ahead.sparkSession
-    table = KeyedTable(spark, f"{out_dir}/zone_price_grid", ZONE_TIME, "day")
+    table = KeyedTable(spark, f"{out_dir}/zone_price_grid", ZONE_TIME, "day", along="ts")
     calendar = KeyedTable(spark, f"{table.path}.calendar", _ZONE_DAY)
     journal = Journal(table, ZONE)
 
@@ -91,7 +91,7 @@ def maintain_price_grid(
         grid = _between_firm_steps(with_local_day(grid, settings), reach)
         if not table.exists():
             return grid
-        return changed_rows(grid, _between_firm_steps(needed.read(table), reach), [*ZONE_TIME, "day"])
+        return changed_rows(grid, _between_firm_steps(needed.read(table), reach), ZONE_TIME, ["day"], time="ts")
 
     stream = journal_lines({DAY_AHEAD_PRICES: day_ahead, REALTIME_PRICES: realtime}, settings)
     return Upkeep(stream, table, changes, settings)
