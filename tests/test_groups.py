@@ -8,6 +8,7 @@ from wattloom.operators.changes import changed_rows
 from wattloom.operators.dedup import deduplicate
 from wattloom.operators.groups import Groups, columns_of
 from wattloom.operators.reshape import pivot_wide
+from wattloom.operators.series import lag_rows
 from wattloom.plans.lines import read_feed
 from wattloom.plans.prices import zone_prices
 from wattloom.plans.zones import _at_feed_times
@@ -123,3 +124,10 @@ def test_the_streamed_price_grid_is_revised_without_joining_or_sorting_its_steps
     with written_plans() as plans:
         grid = stream_zone_price_grid(spark, built_dir, batches=2)
     assert plans and "FullOuter" not in "".join(plans) and "SortAggregate" not in plan_of(grid)
+
+
+def test_rows_are_lagged_in_packed_chunks(steps):
+    lagged = lag_rows(steps, ["market_id"], ["v"], 24, "position - 500")
+    earlier = "lag(v, 24) OVER (PARTITION BY market_id ORDER BY ts) AS v"
+    assert_same_rows(lagged, steps.selectExpr(*steps.columns[:-1], earlier).where("position >= 24"))
+    assert "Window" not in plan_of(lagged)
