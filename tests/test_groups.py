@@ -9,6 +9,7 @@ from wattloom.operators.dedup import deduplicate
 from wattloom.operators.groups import Groups, columns_of
 from wattloom.operators.reshape import pivot_wide
 from wattloom.operators.series import lag_rows
+from wattloom.operators.windows import blocks
 from wattloom.plans.lines import read_feed
 from wattloom.plans.prices import zone_prices
 from wattloom.plans.zones import _at_feed_times
@@ -131,3 +132,12 @@ def test_rows_are_lagged_in_packed_chunks(steps):
     earlier = "lag(v, 24) OVER (PARTITION BY market_id ORDER BY ts) AS v"
     assert_same_rows(lagged, steps.selectExpr(*steps.columns[:-1], earlier).where("position >= 24"))
     assert "Window" not in plan_of(lagged)
+
+
+def test_rows_travel_packed_to_their_blocks(steps):
+    cut = blocks(steps.where("market_id = 0"), ["market_id"], ["v"], 400)
+    assert [(row.block, row.label, row.v) for row in cut.orderBy("block").collect()] == [
+        (block, 800 * (block + 1), [n if n % 7 else None for n in range(800 * block, 800 * (block + 1), 2)])
+        for block in range(2)
+    ]
+    assert "collect_list" not in plan_of(cut)
