@@ -10,8 +10,10 @@ from wattloom.operators.groups import Groups, columns_of
 from wattloom.operators.reshape import pivot_wide
 from wattloom.operators.series import lag_rows
 from wattloom.operators.windows import blocks
+from wattloom.plans.features import Anchors
 from wattloom.plans.lines import read_feed
 from wattloom.plans.prices import zone_prices
+from wattloom.plans.supervised import GapFree
 from wattloom.plans.zones import _at_feed_times
 from wattloom.session import batch_by_bytes
 from wattloom.settings import DEFAULTS
@@ -141,3 +143,12 @@ def test_rows_travel_packed_to_their_blocks(steps):
         for block in range(2)
     ]
     assert "collect_list" not in plan_of(cut)
+
+
+def test_first_values_are_found_before_rows_become_cells(spark, steps):
+    ends = ("timestamp_ntz'2017-01-01 07:00' AS span_start", "timestamp_ntz'2017-01-09' AS span_end")
+    spans = spark.range(2).selectExpr("id AS market_id", *ends)
+    with written_plans() as plans:
+        firsts = GapFree.of(Anchors({REALTIME_LOADS: steps.select("market_id", "ts", "v")}, spans, DEFAULTS)).firsts
+    assert {row.market_id: row.v for row in firsts.collect()} == {0: 16, 1: 15}
+    assert plans[0].rindex("Generate") < plans[0].index("min_by")
