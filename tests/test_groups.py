@@ -17,6 +17,7 @@ from wattloom.plans.supervised import GapFree
 from wattloom.plans.zones import _at_feed_times
 from wattloom.session import batch_by_bytes
 from wattloom.settings import DEFAULTS
+from wattloom.sources import csv_export
 from wattloom.sources.files import expand_rows
 from wattloom.sources.store import KeyedTable
 from wattloom.streaming.price_grid import stream_zone_price_grid
@@ -152,3 +153,12 @@ def test_first_values_are_found_before_rows_become_cells(spark, steps):
         firsts = GapFree.of(Anchors({REALTIME_LOADS: steps.select("market_id", "ts", "v")}, spans, DEFAULTS)).firsts
     assert {row.market_id: row.v for row in firsts.collect()} == {0: 16, 1: 15}
     assert plans[0].rindex("Generate") < plans[0].index("min_by")
+
+
+def test_csv_lines_travel_packed_and_are_written_in_time_order(steps, tmp_path, monkeypatch):
+    plans = []
+    monkeypatch.setattr(csv_export, "expand_rows", lambda df, *how: plans.append(plan_of(df)) or expand_rows(df, *how))
+    csv_export.write_flat_csv(steps.sortWithinPartitions(-steps.label), str(tmp_path), {"position": "place"}, "ts")
+    written = (tmp_path / "1.csv").read_text().splitlines()
+    assert [line.split(",")[1] for line in written] == ["place", *map(str, range(1000))]
+    assert "_pack" in plans[0]

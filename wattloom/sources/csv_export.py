@@ -10,13 +10,10 @@ from __future__ import annotations
 import csv
 import io
 import shutil
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Mapping
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
 from uuid import uuid4
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +22,7 @@ from wattloom.functions.csv import header_fields, quote_if_needed, split_fields,
 from wattloom.functions.numbers import finite, floor_div
 from wattloom.functions.sql import aggregate, assign, literal, quoted
 from wattloom.functions.times import MICROSECOND, format_with_offset, parse_with_offset, to_micros
+from wattloom.operators.groups import Columns, Groups, in_order
 from wattloom.operators.series import number_rows
 from wattloom.session import batch_by_bytes, ship_with_tasks
 from wattloom.settings import WEEK
@@ -49,21 +47,12 @@ def _cell(value: str) -> str:
     return f"coalesce(string({value}), '')"
 
 
-def _week_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], pa.Buffer]]:
-    """Each batch's sorted lines, joined into one buffer per market and week."""
-    for batch in batches:
-        keys = np.column_stack([batch["market_id"], batch["week"]])
-        bounds = [0, *np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1, len(keys)]
-        texts = pc.binary_join(pa.ListArray.from_arrays(bounds, batch["line"].cast(pa.binary())), b"")
-        yield from zip(keys[bounds[:-1]].tolist(), (text.as_buffer() for text in texts))
-
-
-def _write_weeks(batches: Iterator[pa.RecordBatch], parts: TaskFiles) -> Iterator[pa.RecordBatch]:
-    """Write a task's sorted lines as a part per market and week, and list the parts."""
-    for (market, week), texts in groupby(_week_texts(filter(len, batches)), itemgetter(0)):
-        with parts.writing(f"{market}/{week}", f"{market}/draft-{uuid4().hex}") as part:
-            part.writelines(text for _, text in texts)
-        yield pa.record_batch({"market_id": [market], "week": [week]})
+def _write_week(lines: pa.Table, parts: TaskFiles) -> Columns:
+    """Write the lines of one market and week in time order, as the part that they name."""
+    part, ordered = lines["part"][0].as_py(), in_order(lines, "ts")["line"].combine_chunks()
+    with parts.writing(part, f"{part}-draft-{uuid4().hex}") as file:
+        file.write(pc.binary_join(pa.ListArray.from_arrays([0, len(ordered)], ordered), b"")[0].as_buffer())
+    return {"part": pa.array([part])}
 
 
 def _join_weeks(market: dict, parts: TaskFiles, files: TaskFiles) -> list[dict]:
@@ -79,16 +68,14 @@ def _join_weeks(market: dict, parts: TaskFiles, files: TaskFiles) -> list[dict]:
 def _write_files(lines: DataFrame, headers: DataFrame | str, folder: str) -> None:
     """Write a file per market, under one header for all or its own.
 
-    Lines are rendered, sorted and written by market and week, in parallel. A market's task only copies the bytes of
-    its finished parts, a buffer at a time.
+    Lines are rendered, packed, sorted and written by market and week, in parallel. A market's task only copies the
+    bytes of its finished parts, a buffer at a time.
     """
     spark, target = lines.sparkSession, Folder(lines.sparkSession, folder)
     target.create()
     parts = TaskFiles(working_folder(spark, "csv-parts").uri)
-    weeks = assign(lines, week=_WEEK).repartition("market_id", "week").sortWithinPartitions("market_id", "week", "ts")
-    written = weeks.selectExpr("market_id", "week", r"binary(line || '\n') AS line").mapInArrow(
-        partial(_write_weeks, parts=parts), "market_id bigint, week bigint"
-    )
+    weeks = assign(assign(lines, week=_WEEK), part="concat(market_id, '/', week)", line=r"binary(line || '\n')")
+    written = Groups.of([weeks], ["market_id", "week"]).apply(partial(_write_week, parts=parts), [weeks.schema["part"]])
     # The list of parts says little about their bytes, so Spark must not size the copying tasks by it.
     written = written.repartition(spark.sparkContext.defaultParallelism, "market_id")
     markets = aggregate(written, ["market_id"], weeks="sort_array(collect_list(week))")
