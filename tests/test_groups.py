@@ -7,6 +7,7 @@ from wattloom.feeds import REALTIME_LOADS, REALTIME_PRICES
 from wattloom.operators.changes import changed_rows
 from wattloom.operators.dedup import deduplicate
 from wattloom.operators.groups import Groups, columns_of
+from wattloom.operators.quality import profile_null_runs
 from wattloom.operators.reshape import pivot_wide
 from wattloom.operators.series import lag_rows
 from wattloom.operators.windows import blocks
@@ -162,3 +163,10 @@ def test_csv_lines_travel_packed_and_are_written_in_time_order(steps, tmp_path,
     written = (tmp_path / "1.csv").read_text().splitlines()
     assert [line.split(",")[1] for line in written] == ["place", *map(str, range(1000))]
     assert "_pack" in plans[0]
+
+
+def test_null_runs_are_profiled_without_a_row_per_value(steps):
+    gappy = steps.where("market_id = 1").selectExpr("market_id", "ts", "nullif(position div 100 % 5, 2) AS v")
+    profile = profile_null_runs(gappy, ["market_id"], ["v"])
+    assert profile.select("row_count", "nulls", "runs", "longest_run").collect() == [(1000, 200, 2, 100)]
+    assert "Generate" not in plan_of(profile)
