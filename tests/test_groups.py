@@ -1,9 +1,11 @@
 """Series that travel in packed weeks give the same rows as plain aggregates."""
 
+import pyarrow as pa
 import pytest
 
 from tests.compare import assert_same_rows, written_plans
-from wattloom.feeds import REALTIME_LOADS, REALTIME_PRICES
+from wattloom.feeds import DAY_AHEAD_PRICES, REALTIME_LOADS, REALTIME_PRICES
+from wattloom.operators import reshape
 from wattloom.operators.changes import changed_rows
 from wattloom.operators.dedup import deduplicate
 from wattloom.operators.groups import Groups, columns_of
@@ -11,7 +13,7 @@ from wattloom.operators.quality import profile_null_runs
 from wattloom.operators.reshape import pivot_wide
 from wattloom.operators.series import lag_rows
 from wattloom.operators.windows import blocks
-from wattloom.plans.features import Anchors
+from wattloom.plans.features import Anchors, filled_anchors
 from wattloom.plans.lines import read_feed
 from wattloom.plans.prices import zone_prices
 from wattloom.plans.supervised import GapFree
@@ -170,3 +172,20 @@ def test_null_runs_are_profiled_without_a_row_per_value(steps):
     profile = profile_null_runs(gappy, ["market_id"], ["v"])
     assert profile.select("row_count", "nulls", "runs", "longest_run").collect() == [(1000, 200, 2, 100)]
     assert "Generate" not in plan_of(profile)
+
+
+def test_an_hourly_series_is_filled_months_at_a_time(steps, monkeypatch):
+    made, apply = [], Groups.apply
+    monkeypatch.setattr(Groups, "apply", lambda groups, *how: made.append(groups) or apply(groups, *how))
+    hourly = steps.select("market_id", "ts", "v").coalesce(1)
+    carried = hourly.selectExpr("market_id", "ts", "last(v, true) OVER (PARTITION BY market_id ORDER BY ts) AS v")
+    assert_same_rows(filled_anchors(hourly, DAY_AHEAD_PRICES, ["market_id"], DEFAULTS), carried)
+    assert made[0].packs.count() == 2
+
+
+def test_a_pivot_sorts_only_the_rows_that_compete_for_a_cell(monkeypatch):
+    sizes, in_order = [], reshape.in_order
+    monkeypatch.setattr(reshape, "in_order", lambda rows, *order: sizes.append(len(rows)) or in_order(rows, *order))
+    rows = pa.table({"at": [3, 1, 2, 1], "zone": ["A"] * 4, "line": [0, 9, 2, 3], "v": [1.0, 2.0, 3.0, 4.0]})
+    wide = reshape._pivot_times(rows, "at", "zone", ["A"], ["v"], ["line"])
+    assert wide["v_a"].to_pylist() == [2, 3, 1] and sizes == [2]
