@@ -5,6 +5,7 @@ import pytest
 
 from tests.compare import assert_same_rows, written_plans
 from wattloom.feeds import DAY_AHEAD_PRICES, REALTIME_LOADS, REALTIME_PRICES
+from wattloom.functions.sql import aggregate
 from wattloom.operators import reshape
 from wattloom.operators.changes import changed_rows
 from wattloom.operators.dedup import deduplicate
@@ -12,7 +13,7 @@ from wattloom.operators.groups import Groups, columns_of
 from wattloom.operators.quality import profile_null_runs
 from wattloom.operators.reshape import pivot_wide
 from wattloom.operators.series import lag_rows
-from wattloom.operators.windows import blocks
+from wattloom.operators.windows import blocks, count_windows, rows_by_window, same_slot_history
 from wattloom.plans.features import Anchors, filled_anchors
 from wattloom.plans.lines import read_feed
 from wattloom.plans.prices import zone_prices
@@ -189,3 +190,24 @@ def test_a_pivot_sorts_only_the_rows_that_compete_for_a_cell(monkeypatch):
     rows = pa.table({"at": [3, 1, 2, 1], "zone": ["A"] * 4, "line": [0, 9, 2, 3], "v": [1.0, 2.0, 3.0, 4.0]})
     wide = reshape._pivot_times(rows, "at", "zone", ["A"], ["v"], ["line"])
     assert wide["v_a"].to_pylist() == [2, 3, 1] and sizes == [2]
+
+
+def test_histories_from_packed_chunks_equal_sliding_means_and_carry_notes(steps):
+    notes = steps.where("position % 3 = 0").selectExpr("market_id", "position + 500 AS position", "-label AS note")
+    described, names = same_slot_history(steps, ["market_id"], ["v"], 5, 14, [notes])
+    frame = "PARTITION BY market_id, position % {} ORDER BY position ROWS BETWEEN {} PRECEDING AND 1 PRECEDING"
+    means = (f"avg(v) OVER ({frame.format(*how)}) AS {name}" for name, how in zip(names, [(5, 1), (35, 2), (5, 14)]))
+    wanted = steps.selectExpr("*", *means).where("position >= 70").join(notes, ["market_id", "position"], "left")
+    assert_same_rows(described, wanted.select(described.columns), tolerance=0)
+    assert "Window" not in plan_of(described) and "Join" not in plan_of(described)
+
+
+def test_windows_are_counted_and_given_their_rows_without_moving_their_steps(steps):
+    starts = steps.where("pmod(hash(label), 9) = 0").selectExpr("market_id", "position AS start")
+    keys, each = ["market_id", "position"], starts.selectExpr("*", "explode(sequence(0, 11)) AS step")
+    each = each.selectExpr("*", "start + 40 + step AS position")
+    counts = count_windows(starts, ["market_id"], 40, 12, even="start % 2 = 0")
+    assert_same_rows(counts, aggregate(each, keys, even="count_if(start % 2 = 0)"))
+    repeated = rows_by_window(steps, starts, ["market_id"], 40, 12)
+    assert_same_rows(repeated, each.join(steps, keys).select(repeated.columns))
+    assert "Broadcast" not in plan_of(repeated)
