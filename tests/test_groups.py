@@ -211,3 +211,10 @@ def test_windows_are_counted_and_given_their_rows_without_moving_their_steps(ste
     repeated = rows_by_window(steps, starts, ["market_id"], 40, 12)
     assert_same_rows(repeated, each.join(steps, keys).select(repeated.columns))
     assert "Broadcast" not in plan_of(repeated)
+
+
+def test_weeks_are_numbered_without_calendar_arithmetic_on_each_row(lines):
+    weeks = Groups.by_week(lines.select("ts"), ["ts"], "ts")
+    wanted = lines.selectExpr("bigint(floor(unix_date(date(ts)) / 7)) AS _week", "ts")
+    assert_same_rows(weeks.apply(columns_of, [lines.schema["ts"]]), wanted)
+    assert "1970" not in plan_of(weeks.packs)
