@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.compare import column
+from tests.compare import assert_same_rows, column
 from wattloom.functions.sql import assign
 from wattloom.operators.changes import changed_rows
 from wattloom.operators.dedup import deduplicate
@@ -173,3 +173,17 @@ def test_dense_starts_do_not_multiply_the_shuffled_rows(spark, monkeypatch):
     windows = horizon_windows(counting(spark, 20_000), starts, ["key"], ["v"], length=4000, period=1000, horizon=2)
     assert column(windows.select("start", "y"), "y", "start") == [[s + 4000, s + 4001] for s in range(0, 16_000, 100)]
     assert shuffled[0].selectExpr("sum(size(_rows))").first()[0] <= 2 * 20_000
+
+
+def test_exact_quartiles_read_their_rows_once(spark):
+    rows, read = spark.range(0, 9000, 1, 3).selectExpr("sin(id % 2500) AS v"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    described = describe(rows.mapInArrow(counted, rows.schema), [], ["v"]).select("std", "p25", "p50", "p75")
+    quartiles = (f"percentile(v, {share / 100}) AS p{share}" for share in (25, 50, 75))
+    assert_same_rows(described, rows.selectExpr("stddev(v) AS std", *quartiles))
+    assert read.value == 9000

@@ -43,8 +43,7 @@ def missing_step_ranges(spark: SparkSession, data_dir: str, *, settings: Setting
 
 def describe_features(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Summarize every filled feature of every market, with exact quartiles."""
-    filled = materialize(filled_rows(spark, data_dir, settings).drop("ts"), "filled")
-    return describe(filled, MARKET, all_features(settings))
+    return describe(filled_rows(spark, data_dir, settings), MARKET, all_features(settings))
 
 
 def describe_features_approx(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
