@@ -3,10 +3,11 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, defined
 from wattloom.feeds import REALTIME_LOADS
 from wattloom.operators.scaling import SCALINGS
 from wattloom.plans.lines import read_feed
+from wattloom.plans.selection import lasso_path
 from wattloom.plans.training import TrainingSet, load_training_set
 from wattloom.settings import DEFAULTS
 
@@ -34,3 +35,13 @@ def test_a_session_made_elsewhere_gets_a_method_limit_unless_it_has_one(spark, e
     session.conf.set(limit, "20000")
     read_feed(session, empty_dir, REALTIME_LOADS, DEFAULTS)
     assert session.conf.get(limit) == "20000"
+
+
+def test_the_lasso_path_stores_all_train_rows_and_no_others(spark, awkward_dir, monkeypatch):
+    kept, fit = [], TrainingSet.from_rows
+    monkeypatch.setattr(TrainingSet, "from_rows", lambda rows, *how: kept.append(rows.toArrow()) or fit(rows, *how))
+    lasso_path(spark, awkward_dir)
+    rows = defined("lagged_features", awkward_dir)
+    train = rows.filter(rows["split"].to_numpy() == "train")
+    assert 0 < len(train) < len(rows)
+    assert_same_rows(kept[0].select(rows.column_names), train)

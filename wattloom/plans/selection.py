@@ -130,7 +130,7 @@ def stored_selection(spark: SparkSession, data_dir: str, out_dir: str, settings:
 @working_tables()
 def lasso_path(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Trace the Lasso coefficients over falling penalties, to see the order in which features enter."""
-    data = TrainingSet.build(spark, data_dir, settings)
+    data = TrainingSet.build(spark, data_dir, settings, with_test=False)
     (train,) = moments_by_group(data.model_rows().where(IS_TRAIN), data.features, "label", "0", 1)
     records = []
     if train.n:
@@ -148,7 +148,7 @@ def lasso_path(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAU
 @working_tables()
 def lasso_cv(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Choose the Lasso penalty on folds that are contiguous in time, and report which features survive."""
-    linear = LinearSelection.fit(TrainingSet.build(spark, data_dir, settings), settings)
+    linear = LinearSelection.fit(TrainingSet.build(spark, data_dir, settings, with_test=False), settings)
     records = []
     if choice := linear.choice:
         records = [
@@ -186,7 +186,7 @@ def ols_refit(
 @working_tables()
 def forest_importance(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Rank the features by their share of a random forest's decrease in squared error."""
-    _, importances = price_forest(TrainingSet.build(spark, data_dir, settings), settings)
+    _, importances = price_forest(TrainingSet.build(spark, data_dir, settings, with_test=False), settings)
     records = [
         {"feature": feature, "importance": importances[feature], "rank": rank, "top_fifteen": rank <= 15}
         for feature, rank in ranks(importances).items()
