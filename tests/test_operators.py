@@ -187,3 +187,13 @@ def test_exact_quartiles_read_their_rows_once(spark):
     quartiles = (f"percentile(v, {share / 100}) AS p{share}" for share in (25, 50, 75))
     assert_same_rows(described, rows.selectExpr("stddev(v) AS std", *quartiles))
     assert read.value == 9000
+
+
+def test_scattered_rows_reach_their_windows_without_a_join(spark):
+    rows = counting(spark, 500).repartition(4)
+    starts = spark.range(0, 500, 7).selectExpr("1 AS key", "id AS start")
+    windows = horizon_windows(rows, starts, ["key"], ["v"], length=40, period=20, horizon=3)
+    assert [(np.ravel(row.x).tolist(), row.y) for row in windows.orderBy("start").collect()] == [
+        (list(range(start, start + 40)), list(range(start + 40, start + 43))) for start in range(0, 458, 7)
+    ]
+    assert "Join" not in windows._jdf.queryExecution().executedPlan().toString()
