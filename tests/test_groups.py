@@ -218,3 +218,12 @@ def test_weeks_are_numbered_without_calendar_arithmetic_on_each_row(lines):
     wanted = lines.selectExpr("bigint(floor(unix_date(date(ts)) / 7)) AS _week", "ts")
     assert_same_rows(weeks.apply(columns_of, [lines.schema["ts"]]), wanted)
     assert "1970" not in plan_of(weeks.packs)
+
+
+def test_decimals_are_packed_by_their_digits_and_no_double_changes(spark):
+    odd = "array(NULL, double('NaN'), double('-Infinity'), double('-0.0'), 1e308, 4.9e-324, -21474836.48D, 1D / 3)"
+    price = "(pmod(hash(id), 20000) - 5000) / 100"
+    rows = spark.range(0, 8000, 1, 1).selectExpr("0 AS key", f"if(id < 8, get({odd}, int(id)), {price}) AS v")
+    groups = Groups.of([rows], ["key"])
+    assert repr(groups.apply(columns_of, rows.schema[1:]).collect()) == repr(rows.collect())
+    assert groups.packs.selectExpr("sum(length(_pack))").first()[0] < 2.2 * 8000
