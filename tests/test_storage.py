@@ -108,3 +108,14 @@ def test_wrong_input_columns_are_named(spark, tmp_path: Path):
     spark.range(1).selectExpr("id AS run_id", "'1' AS epoch").write.parquet(str(tmp_path / "epoch_losses.parquet"))
     with pytest.raises(SchemaError, match="epoch is string, not int; loss is absent"):
         read_table(spark, str(tmp_path), "epoch_losses")
+
+
+def stored_bytes(table) -> int:
+    return sum(Path(file.removeprefix("file:")).stat().st_size for file in table.inputFiles())
+
+
+def test_a_working_table_of_series_takes_less_room(spark):
+    rows = spark.range(0, 50_000, 1, 1).selectExpr("pmod(hash(id), 1000000) / 100 AS load")
+    dense = materialize(rows, "loads", series=True)
+    assert dense.collect() == rows.collect()
+    assert stored_bytes(dense) < 0.8 * stored_bytes(materialize(rows, "loads"))

@@ -84,7 +84,8 @@ def next_day_forecast(
     forecast. Issues are kept by market and time of issue, so issuing again replaces the same rows.
     """
     out_dir = output_folder(spark, out_dir)
-    rows = materialize(rows_known_at_issue(read_feeds(spark, data_dir, settings), settings), "supervised")
+    known = rows_known_at_issue(read_feeds(spark, data_dir, settings), settings)
+    rows = materialize(known, "supervised", series=True)
     saved = StoredTable(spark, f"{out_dir}/models/next_day_forecast")
     saved.replace(fit_price_model(rows.where("ts <= issued_ts"), all_features(settings)))
     forecasts = issue_forecasts(rows, saved.read(), settings)
