@@ -119,3 +119,11 @@ def test_a_working_table_of_series_takes_less_room(spark):
     dense = materialize(rows, "loads", series=True)
     assert dense.collect() == rows.collect()
     assert stored_bytes(dense) < 0.8 * stored_bytes(materialize(rows, "loads"))
+
+
+def test_the_times_and_positions_of_a_stored_series_take_almost_no_room(spark):
+    rows = spark.range(0, 50_000, 1, 1).selectExpr("id", "timestamp_ntz'2017-01-01' + INTERVAL 5 MINUTE * id AS ts")
+    dense = materialize(rows, "steps", series=True)
+    assert dense.collect() == rows.collect()
+    assert dense.where("id > 45000").collect() == rows.where("id > 45000").collect()
+    assert stored_bytes(dense) < 5000
