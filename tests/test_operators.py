@@ -197,3 +197,12 @@ def test_scattered_rows_reach_their_windows_without_a_join(spark):
         (list(range(start, start + 40)), list(range(start + 40, start + 43))) for start in range(0, 458, 7)
     ]
     assert "Join" not in windows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_at_most_every_second_row_is_copied_for_regular_windows(spark, monkeypatch):
+    shuffled = []
+    monkeypatch.setattr("wattloom.operators.windows.before_explode", lambda df, *_: shuffled.append(df) or df)
+    starts = spark.range(0, 4000, 100).selectExpr("1 AS key", "id AS start")
+    windows = horizon_windows(counting(spark, 4000), starts, ["key"], ["v"], length=400, period=100, horizon=2)
+    assert column(windows, "y", "start") == [[start + 400, start + 401] for start in range(0, 3600, 100)]
+    assert shuffled[0].where("_rows IS NOT NULL").selectExpr("sum(size(_rows))").first()[0] <= 1.5 * 4000
